@@ -1,0 +1,59 @@
+"""Reading arrivals from a folder and handing them to a job, one micro-batch at a time.
+
+No stream here has a watermark, since nothing may be dropped for being late. State that grows with
+the bookings therefore lives in Parquet tables, where a micro-batch reads only the months it needs.
+Each table takes the micro-batch's number as its batch number, which makes a replay harmless.
+"""
+
+import contextlib
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tripledger.operators.cleaning import clean_cells
+from tripledger.schemas import CELLS, TABLE_SCHEMAS, text_fields
+from tripledger.sources.folders import make_folder, temporary_table
+
+# Snapshots arrive as their rows plus, with a null `row_no`, their line of the catalog.
+SNAPSHOT_RECORDS = f"{TABLE_SCHEMAS['snapshot_files']}, row_no bigint, {text_fields(CELLS)}"
+
+
+def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+    """The stream of Parquet files that arrive below a folder.
+
+    Files that belong together should be moved in as one folder: a micro-batch takes all there is.
+    """
+    make_folder(spark, inbox)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+
+
+def follow(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start handling a stream where the job in `folder` left off.
+
+    The query looks for arrivals `every` so often, such as "1 minute"; without that it stops once
+    it has handled what is there.
+    """
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
+def snapshot_records(catalog: DataFrame, raw_rows: DataFrame) -> DataFrame:
+    """Snapshots in the form in which they arrive. An empty one is just its catalog line."""
+    return catalog.unionByName(raw_rows, allowMissingColumns=True)
+
+
+@contextlib.contextmanager
+def arrived_snapshots(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The catalog and the cleaned rows in a micro-batch of `snapshot_records`."""
+    rows = records.where("row_no IS NOT NULL").select("snapshot_id", "row_no", *CELLS)
+    lines = records.where("row_no IS NULL").drop("row_no", *CELLS)
+    with temporary_table(lines.distinct()) as catalog:
+        yield catalog, clean_cells(rows)
