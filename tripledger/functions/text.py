@@ -48,11 +48,16 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
-def clean(name: str) -> Column:
-    """The named text column with null as '' and no white space at either end.
+def clean(text: Column | str) -> Column:
+    """The text with null as '' and no white space at either end."""
+    return strip(F.coalesce(text, F.lit("")))
+
+
+def clean_quickly(name: str) -> Column:
+    """As `clean` for a named column, about three times faster but with three times the code.
 
     Trimming by a set of characters decodes the whole value. Nearly all cells start and end with a
-    visible ASCII character, and testing those two bytes first is about three times faster.
+    visible ASCII character, which a look at two bytes can tell.
     """
     text = f"coalesce({quoted(name)}, '')"
     last_byte = f"substring(cast({text} AS binary), -1)"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.functions.bookings import has_number
+from tripledger.functions.text import clean_quickly
 from tripledger.operators.latest import STATE_KEY, combine_states, latest_state
 from tripledger.operators.skew import look_up
 from tripledger.schemas import CELLS, text_fields
@@ -36,7 +36,7 @@ class BookingState:
         batch = self._loads.next_batch()
         self._loads.append(fresh, batch)
         loaded = look_up(rows, self._loads.read([batch]), ["snapshot_id"])
-        self._unnumbered.append(loaded.where(~has_number()), batch)
+        self._unnumbered.append(loaded.where(clean_quickly("booking_no") == ""), batch)
         self._state.upsert(combine_states(latest_state(loaded), self.current()), batch)
 
     def current(self) -> DataFrame:

@@ -1,55 +1,52 @@
 """The jobs that a scheduler starts once a day. The run date is an argument, never the clock."""
 
-from datetime import date, time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.periods import is_current_month
-from tripledger.jobs.extract import DEFAULT_RUN_TIME, ExtractRun
+from tripledger.jobs.extract import ExtractRun
+from tripledger.jobs.handover import Handover
 from tripledger.jobs.manifest_reports import ManifestReportJob
 from tripledger.jobs.mirror import Mirror
 from tripledger.operators.rules import Rules
 
 
-def run_extract(
-    portal: DataFrame, run_date: date, folder: str, run_time: time = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """The download step alone: land workbooks and manifests, then refresh the mirror.
+def run_download(run: ExtractRun, portal: DataFrame) -> DataFrame:
+    """The first step alone: land workbooks and manifests, then refresh the mirror.
 
     Returns the run's tasks; `mirrored` marks those whose rows their branch's mirror now holds.
     """
-    spark = portal.sparkSession
-    extract = ExtractRun(spark, folder, run_date, run_time)
-    extract.land(portal)
-    mirror = Mirror(spark, folder)
-    if not mirror.try_refresh(extract.handover(mirror_only=True)):
-        return extract.tasks().withColumn("mirrored", F.lit(False))
-    is_source = F.col("source_id").eqNullSafe(extract.run_id)
-    tasks = extract.tasks().join(mirror.groups(), "branch_id", "left")
+    run.land(portal)
+    mirror = Mirror(run.spark, run.folder)
+    if not mirror.try_refresh(lambda: run.handover(mirror_only=True)):
+        return run.tasks().withColumn("mirrored", F.lit(False))
+    is_source = F.col("source_id").eqNullSafe(run.run_id)
+    tasks = run.tasks().join(mirror.groups(), "branch_id", "left")
     return tasks.withColumn("mirrored", is_source & is_current_month("from_date", "run_at"))
 
 
-def run_daily(
-    portal: DataFrame,
+def run_reporting(
+    run: ExtractRun,
     ledger: DataFrame,
     rules: Rules,
     route_settings: DataFrame,
-    run_date: date,
-    folder: str,
-    run_time: time = DEFAULT_RUN_TIME,
+    handover: Handover | None = None,
 ) -> DataFrame:
-    """Download, mirror and report for all branches, and return the run's report rows.
+    """The second step alone: report on the files that the run landed, and return its report rows.
 
-    Reporting starts from the landed files, so a branch with a failed task, which has no manifest,
-    is left for the next run.
+    A branch with a failed task has no manifest, and so is left for the next run.
     """
-    spark = portal.sparkSession
-    extract = ExtractRun(spark, folder, run_date, run_time)
-    extract.land(portal)
-    handover = extract.handover()
-    Mirror(spark, folder).try_refresh(handover)
-    job = ManifestReportJob(spark, folder, rules, route_settings)
+    job = ManifestReportJob(run.spark, run.folder, rules, route_settings)
     job.import_numbers(ledger)
-    job.process_handover(handover)
-    return job.report_rows.read().where(F.col("snapshot_id.manifest_id") == extract.run_id)
+    job.process_handover(handover or run.handover())
+    return job.report_rows.read().where(F.col("snapshot_id.manifest_id") == run.run_id)
+
+
+def run_daily(
+    run: ExtractRun, portal: DataFrame, ledger: DataFrame, rules: Rules, route_settings: DataFrame
+) -> DataFrame:
+    """Both steps, which here share one reading of the landed files. Returns the report rows."""
+    run.land(portal)
+    handover = run.handover()
+    Mirror(run.spark, run.folder).try_refresh(lambda: handover)
+    return run_reporting(run, ledger, rules, route_settings, handover)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import has_number, is_cancelled
-from tripledger.operators.cleaning import clean_cells
+from tripledger.operators.cleaning import clean_deciding
 from tripledger.schemas import CELLS, WORKBOOK_KEY, text_fields
 from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import BatchTable
-from tripledger.sources.workbooks import Sheets, read_workbooks
+from tripledger.sources.workbooks import Sheets, read_workbooks, with_part_no
 
 
 class WorkbookLanding:
@@ -31,9 +31,13 @@ class WorkbookLanding:
             self._landed.append(files.where("reason IS NULL"), batch)
 
     def load_new(self, workbook_files: DataFrame) -> None:
-        """Load those of the workbooks that are neither landed nor in quarantine."""
-        loaded = self._loaded_files().select(*WORKBOOK_KEY)
-        self.load(workbook_files.join(loaded, WORKBOOK_KEY, "left_anti"), self._rows.next_batch())
+        """Load the workbooks that no earlier load has seen."""
+        self.load(self.unloaded(workbook_files), self._rows.next_batch())
+
+    def unloaded(self, workbook_files: DataFrame) -> DataFrame:
+        """Those of the workbooks that are neither landed nor in quarantine."""
+        files = with_part_no(workbook_files)
+        return files.join(self._loaded_files(), [*WORKBOOK_KEY, "part_no"], "left_anti")
 
     def rows(self) -> DataFrame:
         """The data rows of all landed workbooks, with their cells as written."""
@@ -46,7 +50,7 @@ class WorkbookLanding:
     def summary(self) -> DataFrame:
         """Per workbook, its `outcome` and counts of what is stored for it."""
         counts = (
-            clean_cells(self.rows())
+            clean_deciding(self.rows())
             .groupBy(*WORKBOOK_KEY)
             .agg(
                 F.count("*").alias("row_count"),

@@ -1,11 +1,13 @@
 """The mirror: each branch's unfiltered six-column copy of its current month."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.jobs.handover import Handover
+from tripledger.operators.cleaning import clean_cells
 from tripledger.schemas import MANIFEST_KEY, MIRROR_CELLS, text_fields
 from tripledger.sources.stored import GroupedTable, KeyedTable
 from tripledger.sources.workbooks import lacking_headers
@@ -56,12 +58,12 @@ class Mirror(GroupedTable):
         )
         self.rejected.upsert(sources.where("reason IS NOT NULL"), self.rejected.next_batch())
         newest = self.newer_sources(sources.where("reason IS NULL"))
-        self.replace(newest, handover.rows_of(newest, ["source_id"]))
+        self.replace(newest, clean_cells(handover.rows_of(newest, ["source_id"]), MIRROR_CELLS))
 
-    def try_refresh(self, handover: Handover) -> bool:
+    def try_refresh(self, read_handover: Callable[[], Handover]) -> bool:
         """As `refresh`, for jobs that must go on without the mirror. Returns whether it worked."""
         try:
-            self.refresh(handover)
+            self.refresh(read_handover())
         except Exception:
             logger.exception("the mirror was not refreshed and keeps its earlier rows")
             return False

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import has_number, is_cancelled
 from tripledger.functions.periods import cell_day, month_start
-from tripledger.operators.ledger import mark_unseen, merge_ledger
-from tripledger.operators.routing import UNROUTED
+from tripledger.operators.cleaning import clean_deciding, clean_details
+from tripledger.operators.ledger import eligible_rows, mark_unseen, merge_ledger, new_rows
+from tripledger.operators.routing import REPORT_KEY, UNROUTED, fan_out
 from tripledger.operators.rules import Rules
 from tripledger.operators.skew import look_up
 from tripledger.schemas import BOOKING_KEY, CELLS, MONTH_KEY
 
 
+def _tested(rows: DataFrame, rules: Rules) -> DataFrame:
+    return clean_deciding(rows).withColumn("is_eligible", rules.is_eligible)
+
+
 def funnel(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Per snapshot, the rows left and removed by each filter. A row fails only its first."""
     left_after = {
@@ -23,7 +28,7 @@ def funnel(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules)
         "after_corporate": F.col("is_eligible"),
         "after_ledger": F.col("is_eligible") & F.col("is_unseen"),
     }
-    tested = rows.withColumns({"is_live": ~is_cancelled(), "is_eligible": rules.is_eligible})
+    tested = _tested(rows, rules).withColumn("is_live", ~is_cancelled())
     counts = (
         mark_unseen(tested, merge_ledger(rows, catalog, ledger, rules))
         .groupBy("snapshot_id")
@@ -52,7 +57,7 @@ def outcomes(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rule
         .when(rules.is_routed, routes)
         .otherwise(UNROUTED)
     )
-    tested = rows.withColumns({"outcome": unless_seen, "is_eligible": rules.is_eligible})
+    tested = _tested(rows, rules).withColumn("outcome", unless_seen)
     located = look_up(tested, catalog, ["snapshot_id"])
     added_here = F.col("added_by").eqNullSafe(F.col("snapshot_id"))
     is_seen = F.col("is_eligible") & has_number() & ~added_here
@@ -82,8 +87,9 @@ def repeated_numbers(new: DataFrame) -> DataFrame:
 
 def unnumbered_trips(rows: DataFrame, catalog: DataFrame, rules: Rules) -> DataFrame:
     """The trips without a number that passed the filters in more than one snapshot."""
+    unnumbered = clean_details(eligible_rows(rows, rules).where(~has_number()))
     return (
-        look_up(rows.where(~has_number() & rules.is_eligible), catalog, ["snapshot_id"])
+        look_up(unnumbered, catalog, ["snapshot_id"])
         .groupBy(*MONTH_KEY, "corporate", "traveller", "cab_required_on")
         .agg(
             F.count_distinct("snapshot_id").alias("snapshot_count"),
@@ -104,12 +110,12 @@ def late_cancellations(
 ) -> DataFrame:
     """The reported bookings that a later snapshot lists only as cancelled."""
     listings = (
-        look_up(rows.where(has_number()), catalog, ["snapshot_id"])
+        look_up(_tested(rows, rules).where(has_number()), catalog, ["snapshot_id"])
         .groupBy(*BOOKING_KEY, "snapshot_id", "run_date")
         .agg(
             F.bool_and(is_cancelled()).alias("is_cancelled"),
-            F.bool_or(rules.is_eligible).alias("is_eligible"),
-            F.bool_or(rules.is_eligible & rules.is_routed).alias("is_routed"),
+            F.bool_or("is_eligible").alias("is_eligible"),
+            F.bool_or(F.col("is_eligible") & rules.is_routed).alias("is_routed"),
         )
     )
     snapshot, cancelled = F.col("snapshot_id"), F.col("is_cancelled")
@@ -138,7 +144,7 @@ def suppressed(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Ru
     """The bookings that entered the ledger unrouted and got a route only when it was too late."""
     routed_row = F.when(rules.is_routed, F.struct("snapshot_id", "row_no", "corporate", "booking_by"))
     found = (
-        look_up(rows.where(rules.is_eligible & has_number()), catalog, ["snapshot_id"])
+        look_up(eligible_rows(rows, rules).where(has_number()), catalog, ["snapshot_id"])
         .groupBy(*BOOKING_KEY)
         .agg(F.min("snapshot_id").alias("stored_snapshot_id"), F.min(routed_row).alias("routed"))
         .where("routed.snapshot_id > stored_snapshot_id")
@@ -181,9 +187,9 @@ def unprocessed_bookings(
     portal: DataFrame, rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules
 ) -> DataFrame:
     """The eligible portal bookings of closed months that no run processed, with the `reason`."""
-    fetched = look_up(rows.withColumn("is_processed", rules.is_eligible), catalog, ["snapshot_id"])
+    fetched = look_up(_tested(rows, rules), catalog, ["snapshot_id"])
     known = (
-        fetched.select(*BOOKING_KEY, "is_processed")
+        fetched.select(*BOOKING_KEY, F.col("is_eligible").alias("is_processed"))
         .unionByName(ledger.select(*BOOKING_KEY, F.lit(True).alias("is_processed")))
         .groupBy(*BOOKING_KEY)
         .agg(F.bool_or("is_processed").alias("is_processed"))
@@ -199,6 +205,44 @@ def unprocessed_bookings(
     )
 
 
+def stray_numbers(merged_ledger: DataFrame, portal: DataFrame) -> DataFrame:
+    """The processed numbers that the portal no longer has in that month, and where they went."""
+    pickups = portal.select(
+        "branch_id", "booking_no", month_start("cab_required_on").alias("file_month")
+    ).distinct()
+    elsewhere = pickups.groupBy("branch_id", "booking_no").agg(
+        F.when(F.count("file_month") > 0, "moved").otherwise("undated").alias("fate"),
+        F.max("file_month").alias("portal_month"),
+    )
+    return (
+        merged_ledger.join(pickups, BOOKING_KEY, "left_anti")
+        .join(elsewhere, ["branch_id", "booking_no"], "left")
+        .fillna("vanished", ["fate"])
+        .select(*BOOKING_KEY, "added_by", "fate", "portal_month")
+    )
+
+
+def rule_change_effects(
+    rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules, proposed: Rules
+) -> DataFrame:
+    """Per branch, month and report, the rows it would have gained and lost under other rules."""
+
+    def reported(under: Rules, sign: int) -> DataFrame:
+        routed = fan_out(new_rows(rows, catalog, ledger, under), under)
+        return routed.select(*MONTH_KEY, *REPORT_KEY, "row_no", F.lit(sign).alias("sign"))
+
+    change = F.col("change")
+    return (
+        reported(proposed, +1)
+        .union(reported(rules, -1))
+        .groupBy(*MONTH_KEY, *REPORT_KEY, "row_no")
+        .agg(F.sum("sign").alias("change"))
+        .where(change != 0)
+        .groupBy(*MONTH_KEY, "route")
+        .agg(F.count_if(change > 0).alias("rows_gained"), F.count_if(change < 0).alias("rows_lost"))
+    )
+
+
 def processing_lag(new: DataFrame) -> DataFrame:
     """Per month and hub, the days from entering a booking to the run that first processed it."""
     lag = F.datediff("run_date", cell_day(F.col("booking_on")))

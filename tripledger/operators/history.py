@@ -10,16 +10,26 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import has_number, is_cancelled, payment_key, status_key
+from tripledger.functions.text import clean
 from tripledger.operators.catalog import with_neighbours
+from tripledger.operators.cleaning import clean_cells
 from tripledger.operators.skew import look_up
 from tripledger.schemas import BOOKING_KEY, CELLS, MONTH_KEY
 
+BILLING_FIELDS = ("corporate", "status", "payment_mode", "cost_code")
+
 # The fields whose changes billing is alerted to.
 WATCHED_FIELDS = ("payment_mode", "cost_code", "cancelled")
 
 
+def _billing_cells(rows: DataFrame) -> DataFrame:
+    """The rows with their number and billing fields as they are compared."""
+    cleaned = clean_cells(rows, ["booking_no", *BILLING_FIELDS])
+    return cleaned.withColumns({"status": status_key(), "payment_mode": payment_key()})
+
+
 def sightings(rows: DataFrame, catalog: DataFrame, values: Sequence[Column | str]) -> DataFrame:
-    """Per snapshot and number, the `values` of its top row, with the snapshot's catalog columns."""
+    """Per snapshot and cleaned number, the `values` of its top row, with the catalog's columns."""
     top_rows = (
         rows.where(has_number())
         .groupBy("snapshot_id", "booking_no")
@@ -33,10 +43,17 @@ def _timeline() -> WindowSpec:
     return Window.partitionBy(*BOOKING_KEY).orderBy("snapshot_id")
 
 
+def _is_edited(cell: str) -> Column:
+    # Cells that are equal as written, as nearly all are, need no cleaning.
+    now, before = F.col(cell), F.col(f"before.{cell}")
+    return ~now.eqNullSafe(before) & (clean(now) != clean(before))
+
+
 def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The bookings added, removed or edited in each snapshot since the one before it."""
     compared = [cell for cell in CELLS if cell != "booking_no"]
-    seen = sightings(rows, with_neighbours(catalog), compared).withColumns(
+    numbered = clean_cells(rows, ["booking_no"])
+    seen = sightings(numbered, with_neighbours(catalog), compared).withColumns(
         {
             "before": F.lag(F.struct("snapshot_id", *compared)).over(_timeline()),
             "next_seen": F.lead("snapshot_id").over(_timeline()),
@@ -44,7 +61,7 @@ def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     snapshot, previous = F.col("snapshot_id"), F.col("previous_snapshot_id")
     was_listed = F.col("before.snapshot_id") == previous
-    edits = F.concat_ws(",", *(F.when(F.col(c) != F.col(f"before.{c}"), c) for c in compared))
+    edits = F.concat_ws(",", *(F.when(_is_edited(cell), cell) for cell in compared))
 
     def change(at: Column, since: Column, kind: Column, columns: Column) -> Column:
         return F.struct(
@@ -69,17 +86,15 @@ def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def versions(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per booking and stretch of snapshots in which its billing fields stay the same."""
-    fields = ["corporate", "status", "payment_mode", "cost_code"]
-    compared = rows.withColumns({"status": status_key(), "payment_mode": payment_key()})
-    billing = F.struct(*fields)
+    billing = F.struct(*BILLING_FIELDS)
     return (
-        sightings(compared, catalog, fields)
+        sightings(_billing_cells(rows), catalog, BILLING_FIELDS)
         .withColumn("is_unchanged", billing.eqNullSafe(F.lag(billing).over(_timeline())))
         .where("NOT is_unchanged")
         .select(
             *BOOKING_KEY,
             F.row_number().over(_timeline()).alias("version_no"),
-            *fields,
+            *BILLING_FIELDS,
             F.col("snapshot_id").alias("from_snapshot_id"),
             F.col("run_date").alias("from_date"),
             F.lead("snapshot_id").over(_timeline()).alias("to_snapshot_id"),
@@ -90,7 +105,7 @@ def versions(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def status_moves(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per month, how often and by how many bookings each change of status was made."""
     return (
-        sightings(rows, catalog, [status_key().alias("to_status")])
+        sightings(_billing_cells(rows), catalog, [F.col("status").alias("to_status")])
         .withColumn("from_status", F.lag("to_status").over(_timeline()))
         .where("from_status != to_status")
         .groupBy(*BOOKING_KEY, "from_status", "to_status")
@@ -103,7 +118,7 @@ def status_moves(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def correction_delays(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per client, how many payment modes and cost codes were corrected, and after how many days."""
     fields = ("payment_mode", "cost_code")
-    seen = sightings(rows.withColumn("payment_mode", payment_key()), catalog, ["corporate", *fields])
+    seen = sightings(_billing_cells(rows), catalog, ["corporate", *fields])
     first = F.first(F.struct("corporate", "run_date", *fields)).over(_timeline())
     days_since_first = F.datediff("run_date", "first.run_date")
 
@@ -129,7 +144,7 @@ def correction_delays(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def billing_sightings(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The watched fields of every booking in every snapshot."""
     cancelled = F.when(is_cancelled(), "yes").otherwise("no")
-    watched = rows.withColumns({"payment_mode": payment_key(), "cancelled": cancelled})
+    watched = _billing_cells(rows).withColumn("cancelled", cancelled)
     seen = sightings(watched, catalog, WATCHED_FIELDS)
     return seen.select(*BOOKING_KEY, "snapshot_id", *WATCHED_FIELDS)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import has_number
+from tripledger.operators.cleaning import clean_cells
 from tripledger.schemas import CELLS
 
 # A booking keeps its number when it moves to another month, so the month is no part of this key.
@@ -14,7 +15,8 @@ _LATEST = [*(cell for cell in CELLS if cell not in STATE_KEY), "file_month", "la
 
 def latest_state(rows: DataFrame) -> DataFrame:
     """Per booking, its top row in the last snapshot that lists it, and how many snapshots do."""
-    numbered = rows.where(has_number()).withColumn("last_snapshot_id", F.col("snapshot_id"))
+    numbered = clean_cells(rows, ["booking_no"]).where(has_number())
+    numbered = numbered.withColumn("last_snapshot_id", F.col("snapshot_id"))
     recency = F.struct("snapshot_id", -F.col("row_no"))
     # Counting distinct snapshots in the same aggregate would shuffle the cells of every snapshot.
     cells = numbered.groupBy(*STATE_KEY).agg(F.max_by(F.struct(*_LATEST), recency).alias("latest"))
@@ -22,7 +24,7 @@ def latest_state(rows: DataFrame) -> DataFrame:
         F.min("snapshot_id").alias("first_snapshot_id"),
         F.count_distinct("snapshot_id").alias("snapshot_count"),
     )
-    return cells.select(*STATE_KEY, "latest.*").join(counts, STATE_KEY)
+    return clean_cells(cells.select(*STATE_KEY, "latest.*").join(counts, STATE_KEY), _LATEST)
 
 
 def combine_states(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 Processing snapshots one after another adds each number to the ledger in the first snapshot where
 it is eligible. That is a minimum per number, so any length of history takes one aggregate.
 
-`rows` are cleaned snapshot rows, `catalog` has one row per snapshot, and `ledger` holds the
-cleaned numbers stored before them. `snapshot_id` may have any type that sorts in processing order.
+`rows` are raw snapshot rows, `catalog` has one row per snapshot, and `ledger` holds the cleaned
+numbers stored before them. `snapshot_id` may have any type that sorts in processing order.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import has_number
-from tripledger.operators.cleaning import clean_cells
+from tripledger.operators.cleaning import clean_cells, clean_deciding, clean_details
 from tripledger.operators.rules import Rules
 from tripledger.operators.skew import look_up
 from tripledger.schemas import BOOKING_KEY, MONTH_KEY
@@ -22,9 +22,14 @@ def ledger_numbers(ledger_keys: DataFrame) -> DataFrame:
     return clean_cells(ledger_keys.select(*BOOKING_KEY)).where(has_number())
 
 
+def eligible_rows(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The rows that pass the status filter and the deny-list, with their deciding cells cleaned."""
+    return clean_deciding(rows).where(rules.is_eligible)
+
+
 def merge_ledger(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """The ledger after all snapshots. `added_by` is null for the numbers that it held already."""
-    sightings = look_up(rows.where(rules.is_eligible & has_number()), catalog, ["snapshot_id"])
+    sightings = look_up(eligible_rows(rows, rules).where(has_number()), catalog, ["snapshot_id"])
     was_stored = F.bool_or(F.col("snapshot_id").isNull())
     return (
         sightings.select(*BOOKING_KEY, "snapshot_id")
@@ -47,12 +52,12 @@ def new_rows_under(
     rows: DataFrame, catalog: DataFrame, merged_ledger: DataFrame, rules: Rules
 ) -> DataFrame:
     """As `new_rows`, for a caller that already has the result of `merge_ledger`."""
-    unseen = mark_unseen(rows.where(rules.is_eligible), merged_ledger).where("is_unseen")
-    return look_up(unseen.drop("is_unseen"), catalog, ["snapshot_id"])
+    unseen = mark_unseen(eligible_rows(rows, rules), merged_ledger).where("is_unseen")
+    return clean_details(look_up(unseen.drop("is_unseen"), catalog, ["snapshot_id"]))
 
 
 def new_rows(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
-    """The rows that pass all filters when their snapshot's turn comes, with its catalog columns.
+    """The cleaned rows that pass all filters at their snapshot's turn, with its catalog columns.
 
     Rows that share a number within a snapshot all stay, and rows without one are new every time.
     """

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import is_cancelled
 from tripledger.functions.text import clean, fold
-from tripledger.operators.rules import Rules
+from tripledger.operators.cleaning import clean_deciding
+from tripledger.operators.rules import LIST_CELLS, Rules
 from tripledger.operators.skew import look_up
 from tripledger.operators.spelling import near_matches
 from tripledger.schemas import CELLS
 
 
-def cell_profile(raw_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def cell_profile(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per month and cell, what cleaning fills or strips and how varied and long the values are."""
-    raw, value, rows = F.col("raw"), F.col("value"), F.col("count")
+    raw, value, count = F.col("raw"), F.col("value"), F.col("count")
     tests = {
         "row_count": F.lit(True),
         "null_rows": raw.isNull(),
@@ -24,14 +25,14 @@ def cell_profile(raw_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     }
     # Snapshots repeat their values, so each is counted first and then looked at only once.
     return (
-        look_up(raw_rows, catalog.select("snapshot_id", "file_month"), ["snapshot_id"])
+        look_up(rows, catalog.select("snapshot_id", "file_month"), ["snapshot_id"])
         .unpivot("file_month", list(CELLS), "column_name", "raw")
         .groupBy("file_month", "column_name", "raw")
         .count()
         .withColumn("value", clean("raw"))
         .groupBy("file_month", "column_name")
         .agg(
-            *(F.sum(F.when(test, rows).otherwise(0)).alias(name) for name, test in tests.items()),
+            *(F.sum(F.when(test, count).otherwise(0)).alias(name) for name, test in tests.items()),
             F.count_distinct(F.when(value != "", value)).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
         )
@@ -40,23 +41,19 @@ def cell_profile(raw_rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _entries(rules: Rules) -> DataFrame:
     """Each distinct `entry` of each list, its `copies` and the `cell` it is matched with."""
-    lists = [
-        ("denied_corporates", rules.denied_corporates, "corporate"),
-        ("key_accounts", rules.key_accounts, "corporate"),
-        ("allowed_agents", rules.allowed_agents, "booking_by"),
-    ]
-    entries = (
-        table.select(F.lit(name), F.lit(cell), cell).toDF("list_name", "cell", "entry")
-        for name, table, cell in lists
+    lists = (
+        getattr(rules, name).select(F.lit(name), F.lit(cell), cell)
+        for name, cell in LIST_CELLS.items()
     )
-    every_copy = reduce(lambda some, more: some.union(more), entries)
+    every_copy = reduce(lambda a, b: a.union(b), lists).toDF("list_name", "cell", "entry")
     return every_copy.groupBy("list_name", "cell", "entry").agg(F.count("*").alias("copies"))
 
 
 def _spellings(rows: DataFrame) -> DataFrame:
     """Each distinct `spelling` in the two cells that lists are matched with, and its use."""
     return (
-        rows.withColumn("is_live", ~is_cancelled())
+        clean_deciding(rows)
+        .withColumn("is_live", ~is_cancelled())
         .unpivot(["snapshot_id", "is_live"], ["corporate", "booking_by"], "cell", "spelling")
         .groupBy("cell", "spelling")
         .agg(
@@ -96,3 +93,13 @@ def near_misses(rows: DataFrame, rules: Rules, max_distance: int = 2) -> DataFra
         .join(listed, ["list_name", "spelling"], "left_anti")
         .select("list_name", "entry", "spelling", "distance", "row_count")
     )
+
+
+def extend_rules(rules: Rules, additions: DataFrame) -> Rules:
+    """The rules with each `spelling` of `additions` put on the list called `list_name`."""
+
+    def extended(name: str, cell: str) -> DataFrame:
+        spellings = additions.where(F.col("list_name") == name).select("spelling")
+        return getattr(rules, name).select(cell).union(spellings)
+
+    return Rules(**{name: extended(name, cell) for name, cell in LIST_CELLS.items()})

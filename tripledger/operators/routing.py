@@ -21,7 +21,7 @@ def with_label(rows: DataFrame) -> DataFrame:
 
 def fan_out(new: DataFrame, rules: Rules) -> DataFrame:
     """One row per new row and `route`. A key account's row may also be on a payment report."""
-    return new.withColumn("route", F.explode(rules.routes))
+    return new.withColumn("route", rules.routes).withColumn("route", F.explode("route"))
 
 
 def report_lines(new: DataFrame, rules: Rules) -> DataFrame:
@@ -52,5 +52,5 @@ def report_sizes(
 
 def route_totals(new: DataFrame, catalog: DataFrame, rules: Rules) -> DataFrame:
     """As `report_sizes`, with a fourth route for the new rows that reach no report."""
-    routed = new.withColumn("route", F.explode_outer(rules.routes)).fillna(UNROUTED, ["route"])
-    return report_sizes(routed, catalog, (*ROUTES, UNROUTED))
+    routed = new.withColumn("route", rules.routes).withColumn("route", F.explode_outer("route"))
+    return report_sizes(routed.fillna(UNROUTED, ["route"]), catalog, (*ROUTES, UNROUTED))

@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 from tripledger.functions.bookings import is_btc, is_cancelled
 from tripledger.functions.reports import BTC, KEY_ACCOUNT, NON_BTC, Report
 
+# The three lists, each with the cell that it is matched with.
+LIST_CELLS = {
+    "denied_corporates": "corporate",
+    "key_accounts": "corporate",
+    "allowed_agents": "booking_by",
+}
+
 # A list of up to this many entries travels inside the query plan. A longer one is joined.
 MAX_INLINE_ENTRIES = 2_000
 
 
 def is_listed(cell: str, entries: DataFrame) -> Column:
     """Whether the named cell equals an entry, as written, in the list's column of that name."""
-    head = entries.select(cell).where(F.col(cell).isNotNull()).take(MAX_INLINE_ENTRIES + 1)
+    listed = entries.select(cell).dropna()
+    head = listed.take(MAX_INLINE_ENTRIES + 1)
     if len(head) <= MAX_INLINE_ENTRIES:
         return F.col(cell).isin(sorted({entry for (entry,) in head}))
-    listed = entries.select(F.col(cell).alias("_entry"))
-    return listed.where(F.col("_entry") == F.col(cell).outer()).exists()
+    # Negating a bare IN would call for a null-aware join, which compares all pairs.
+    return F.coalesce(F.col(cell).isin(listed), F.lit(False))
 
 
 @dataclass(frozen=True, eq=False)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import has_number
 from tripledger.functions.periods import seconds_between
+from tripledger.operators.cleaning import clean_deciding
 from tripledger.operators.rules import Rules
 from tripledger.operators.skew import look_up
 from tripledger.schemas import BOOKING_KEY, MONTH_KEY
@@ -26,7 +27,7 @@ def booking_sketches(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per client and month, its numbered rows and a mergeable `sketch` of its distinct bookings."""
     sketch = F.hll_sketch_agg(F.xxhash64("branch_id", "booking_no"), SKETCH_PRECISION)
     return (
-        look_up(rows.where(has_number()), catalog, ["snapshot_id"])
+        look_up(clean_deciding(rows).where(has_number()), catalog, ["snapshot_id"])
         .groupBy("corporate", "file_month")
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
@@ -60,7 +61,7 @@ def heavy_clients(rows: DataFrame, rules: Rules, one_in: int = 200) -> DataFrame
 
     Tasks count their own rows before the shuffle, so exact counts cost no more than a sketch.
     """
-    counts = rows.where("corporate != ''").groupBy("corporate").count()
+    counts = clean_deciding(rows).where("corporate != ''").groupBy("corporate").count()
     rule_name = (
         F.when(rules.is_denied, "denied").when(rules.is_key_account, "key_account").otherwise("none")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators import audit, quality
 from tripledger.plans.inputs import Inputs
+from tripledger.sources.folders import materialize
 
 
 def filter_funnel(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,6 +55,12 @@ def missed_bookings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def ledger_orphans(spark: SparkSession, tables: str) -> DataFrame:
+    """The processed bookings that have since moved to another month or left the portal."""
+    inputs = Inputs(spark, tables)
+    return audit.stray_numbers(inputs.merged_ledger(), inputs.portal)
+
+
 def report_lag(spark: SparkSession, tables: str) -> DataFrame:
     """Per month and hub, the days between entering a booking and first processing it."""
     return audit.processing_lag(Inputs(spark, tables).new_rows())
@@ -62,7 +69,7 @@ def report_lag(spark: SparkSession, tables: str) -> DataFrame:
 def cell_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per month and column, the null, blank and padded cells and the variety of the values."""
     inputs = Inputs(spark, tables)
-    return quality.cell_profile(inputs.table("booking_rows"), inputs.catalog)
+    return quality.cell_profile(inputs.rows, inputs.catalog)
 
 
 def rule_list_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,3 +82,13 @@ def rule_near_misses(spark: SparkSession, tables: str, max_distance: int = 2) ->
     """The spellings of clients and agents that slip past a rule list by case, marks or a typo."""
     inputs = Inputs(spark, tables)
     return quality.near_misses(inputs.rows, inputs.rules, max_distance)
+
+
+def rule_change_impact(spark: SparkSession, tables: str, max_distance: int = 2) -> DataFrame:
+    """How each branch's reports would have differed had the lists held all their near misses."""
+    inputs = Inputs(spark, tables)
+    additions = materialize(quality.near_misses(inputs.rows, inputs.rules, max_distance))
+    proposed = quality.extend_rules(inputs.rules, additions)
+    return audit.rule_change_effects(
+        inputs.rows, inputs.catalog, inputs.ledger, inputs.rules, proposed
+    )

@@ -11,6 +11,7 @@ from tripledger.plans.inputs_sql import (
     cleaned,
     month_of,
 )
+from tripledger.plans.ledgers_sql import LEDGER_MERGE
 from tripledger.schemas import CELLS
 
 _WITH_RULE_USE = f"""{WITH_INPUTS},
@@ -115,6 +116,16 @@ ANTI JOIN ledger USING ({BOOKING}) ANTI JOIN eligible USING ({BOOKING})
 LEFT JOIN (SELECT DISTINCT {BOOKING}, 'filtered_out' AS reason FROM listed) USING ({BOOKING})
 """
 
+LEDGER_ORPHANS = f"""{WITH_INPUTS},
+pickups AS (SELECT *, {month_of("cab_required_on")} AS pickup_month FROM portal)
+SELECT {BOOKING}, added_by,
+       CASE WHEN count(booking_id) = 0 THEN 'vanished'
+            WHEN count(pickup_month) = 0 THEN 'undated' ELSE 'moved' END AS fate,
+       max(pickup_month) AS portal_month
+FROM ({LEDGER_MERGE}) LEFT JOIN pickups USING (branch_id, booking_no)
+GROUP BY {BOOKING}, added_by HAVING count(*) FILTER (WHERE pickup_month = file_month) = 0
+"""
+
 REPORT_LAG = f"""{WITH_INPUTS},
 parsed AS (
     SELECT *, try_strptime(booking_on, ['%Y-%m-%d %H:%M:%S', '%d/%m/%Y %H:%M']) AS entered
@@ -162,3 +173,24 @@ SELECT list_name, entry, spelling,
        CAST(levenshtein(folded_entry, folded_spelling) AS INTEGER) AS distance, row_count
 FROM pairs WHERE folded_entry <> '' AND folded_spelling <> '' AND distance <= 2
 """
+
+_REPORTED = f"{WITH_INPUTS} SELECT branch_id, file_month, route, snapshot_id, row_no FROM routed"
+
+# Inside `proposed`, the extended lists stand in for the tables of the same names.
+RULE_CHANGE_IMPACT = f"""
+WITH extended AS MATERIALIZED (
+    SELECT list_name, spelling AS entry FROM ({RULE_NEAR_MISSES})
+    UNION ({_WITH_RULE_USE} SELECT list_name, entry FROM entries)),
+actual AS ({_REPORTED}),
+proposed AS (
+    WITH denied_corporates(corporate) AS (
+             SELECT entry FROM extended WHERE list_name = 'denied_corporates'),
+         key_accounts(corporate) AS (SELECT entry FROM extended WHERE list_name = 'key_accounts'),
+         allowed_agents(booking_by) AS (
+             SELECT entry FROM extended WHERE list_name = 'allowed_agents')
+    SELECT * FROM ({_REPORTED}))
+SELECT branch_id, file_month, route, count(*) - count(actual.row_no) AS rows_gained,
+       count(*) - count(proposed.row_no) AS rows_lost
+FROM actual FULL JOIN proposed USING (branch_id, file_month, route, snapshot_id, row_no)
+GROUP BY ALL HAVING rows_gained + rows_lost > 0
+"""

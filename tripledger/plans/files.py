@@ -32,7 +32,7 @@ def manifest_scan(spark: SparkSession, tables: str, output: str | None = None) -
     manifests = parse_manifests(Inputs(spark, tables).table("manifest_files"))
     invalid = manifests.where("defect IS NOT NULL")
     quarantined = invalid.select(*MANIFEST_KEY, F.col("defect").alias("reason"), "body")
-    save_edition(quarantined, f"{output_folder(spark, output)}/quarantine")
+    save_edition(quarantined, f"{output_folder(spark, output)}/invalid_manifests")
     file = ["shape", "file_path", "file_date", "is_current_month", "is_mirror_source"]
     return manifest_entries(manifests).select("manifest_id", "entry_no", "branch_id", *file)
 

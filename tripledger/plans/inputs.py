@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators.cleaning import clean_cells
 from tripledger.operators.ledger import ledger_numbers, merge_ledger, new_rows
-from tripledger.operators.rules import Rules
+from tripledger.operators.rules import LIST_CELLS, Rules
 from tripledger.sources.folders import work_folder
 from tripledger.sources.tables import read_table
 
 
 class Inputs:
-    """The input tables in a folder. Those that have an attribute of their own come cleaned."""
+    """The input tables in a folder, in the form that the operators take."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -24,8 +24,8 @@ class Inputs:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The rows of all snapshots."""
-        return clean_cells(self.table("booking_rows"))
+        """The rows of all snapshots, not cleaned."""
+        return self.table("booking_rows")
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -34,18 +34,18 @@ class Inputs:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The numbers that were processed before the first snapshot."""
+        """The cleaned numbers that were processed before the first snapshot."""
         return ledger_numbers(self.table("ledger_keys"))
 
     @cached_property
     def portal(self) -> DataFrame:
-        """The bookings as the portal holds them now."""
+        """The cleaned bookings as the portal holds them now."""
         return clean_cells(self.table("portal_bookings"))
 
     @cached_property
     def rules(self) -> Rules:
         """The three rule lists."""
-        return Rules(*map(self.table, ["denied_corporates", "key_accounts", "allowed_agents"]))
+        return Rules(**{name: self.table(name) for name in LIST_CELLS})
 
     def new_rows(self) -> DataFrame:
         """The rows that are new when their snapshot is processed."""

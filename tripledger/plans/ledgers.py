@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.functions.bookings import has_number
 from tripledger.jobs.ledger import StoredLedger
+from tripledger.operators.cleaning import clean_deciding
 from tripledger.operators.ledger import ledger_growth, merge_ledger
 from tripledger.operators.skew import look_up
 from tripledger.operators.summaries import ledger_filter, screen_numbers
@@ -43,5 +44,6 @@ def ledger_membership_screen(
     """Store a compact filter of the ledger, and tell by it alone which numbers are surely new."""
     inputs, folder = Inputs(spark, tables), output_folder(spark, output)
     words = save_edition(ledger_filter(inputs.ledger), f"{folder}/ledger_filter")
-    listed = look_up(inputs.rows.where(has_number()), inputs.catalog, ["snapshot_id"])
+    numbered = clean_deciding(inputs.rows).where(has_number())
+    listed = look_up(numbered, inputs.catalog, ["snapshot_id"])
     return screen_numbers(listed.select(*BOOKING_KEY).distinct(), words)

@@ -7,11 +7,16 @@ from tripledger.jobs.report_files import export_reports
 from tripledger.operators import outbox, routing
 from tripledger.operators.routing import REPORT_KEY
 from tripledger.plans.inputs import Inputs, output_folder
-from tripledger.schemas import BOOKING_KEY, CELLS
+from tripledger.schemas import BOOKING_KEY, CELLS, MONTH_KEY
 from tripledger.sources.folders import materialize
 from tripledger.sources.stored import save_edition
 
 
+def unseen_bookings(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows of every snapshot that pass all three filters, whichever report they go on."""
+    return Inputs(spark, tables).new_rows().select("snapshot_id", "row_no", *MONTH_KEY, *CELLS)
+
+
 def key_account_report(spark: SparkSession, tables: str) -> DataFrame:
     """The key account's new bookings in every snapshot, with a column for corrected cost codes."""
     inputs = Inputs(spark, tables)
@@ -46,6 +51,14 @@ def route_counts(spark: SparkSession, tables: str) -> DataFrame:
     return totals.select(*REPORT_KEY, "row_count")
 
 
+def empty_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """The reports that have headers only. Many in a row can mean that a rule list is out of date."""
+    inputs = Inputs(spark, tables)
+    sizes = routing.report_sizes(routing.fan_out(inputs.new_rows(), inputs.rules), inputs.catalog)
+    empty = routing.with_label(sizes.where("row_count = 0"))
+    return empty.select(*REPORT_KEY, *MONTH_KEY, "report_label")
+
+
 def report_workbook_export(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
@@ -79,3 +92,19 @@ def report_mail_messages(spark: SparkSession, tables: str) -> DataFrame:
 def recipient_lists(spark: SparkSession, tables: str) -> DataFrame:
     """The usable addresses in the To, Cc and Bcc settings of all branches."""
     return outbox.recipients(Inputs(spark, tables).table("route_settings"))
+
+
+def mail_settings_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """The reports that have no recipient, and the items in address lists that will not arrive."""
+    inputs = Inputs(spark, tables)
+    settings = inputs.table("route_settings")
+    branches = settings.select("branch_id").union(inputs.catalog.select("branch_id"))
+    return outbox.settings_problems(settings, branches)
+
+
+def unsent_bookings(spark: SparkSession, tables: str) -> DataFrame:
+    """The report rows that count as processed although their mail had no one to go to."""
+    inputs = Inputs(spark, tables)
+    routed = routing.fan_out(inputs.new_rows(), inputs.rules)
+    unsent = outbox.unaddressed_rows(routed, inputs.table("route_settings"))
+    return unsent.select(*REPORT_KEY, "row_no", *BOOKING_KEY, "corporate")

@@ -20,6 +20,10 @@ reports AS (
     FROM (SELECT *, unnest(['key_account', 'btc', 'non_btc']) AS route FROM snapshot_files) AS grid)
 """
 
+UNSEEN_BOOKINGS = f"""{WITH_INPUTS}
+SELECT snapshot_id, row_no, branch_id, file_month, {ALL_CELLS} FROM new_rows
+"""
+
 KEY_ACCOUNT_REPORT = f"""{WITH_INPUTS}
 SELECT snapshot_id, {_LINE_NO}, booking_no, corporate, traveller, cab_required_on, mobile, email,
        payment_mode, status, hub, cost_code, '' AS correct_cost_code
@@ -47,6 +51,11 @@ FROM snapshot_files LEFT JOIN (SELECT * FROM new_rows WHERE NOT {ROUTED}) USING
 GROUP BY snapshot_id
 """
 
+EMPTY_REPORTS = f"""{_WITH_REPORTS}
+SELECT snapshot_id, route, branch_id, file_month, label AS report_label
+FROM reports WHERE row_count = 0
+"""
+
 # All columns but the path, which depends on the output folder.
 REPORT_WORKBOOK_NAMES = f"""{_WITH_REPORTS}
 SELECT snapshot_id, route,
@@ -96,3 +105,32 @@ SELECT branch_id, route, list_name, CAST(generate_subscripts(items, 1) AS INTEGE
        unnest(items) AS address
 FROM lists
 """
+
+MAIL_SETTINGS_AUDIT = f"""
+WITH due AS (
+    SELECT branch_id, unnest(['key_account', 'btc', 'non_btc']) AS route
+    FROM (SELECT branch_id FROM route_settings UNION SELECT branch_id FROM snapshot_files)),
+lists AS (
+    SELECT branch_id, route, unnest(['to', 'cc', 'bcc']) AS list_name,
+           string_split(unnest([to_raw, cc_raw, bcc_raw]), ',') AS parts
+    FROM route_settings),
+items AS (
+    SELECT *, CAST(generate_subscripts(parts, 1) AS INTEGER) AS item_no, unnest(parts) AS part
+    FROM lists)
+SELECT branch_id, route,
+       CASE WHEN contains(item, '***') THEN 'masked'
+            WHEN NOT contains(item, '@') THEN 'not_an_address'
+            WHEN contains(item, ';') THEN 'semicolon' END AS problem,
+       list_name, item_no, item
+FROM (SELECT *, {cleaned("part")} AS item FROM items) WHERE item <> '' AND problem IS NOT NULL
+UNION ALL
+SELECT branch_id, route, if(settings.route IS NULL, 'no_settings', 'no_recipient'), NULL, NULL, NULL
+FROM due LEFT JOIN route_settings AS settings USING (branch_id, route)
+WHERE len({addresses_in("to_raw")}) = 0
+"""
+
+UNSENT_BOOKINGS = f"""{WITH_INPUTS}
+SELECT snapshot_id, route, row_no, {BOOKING}, corporate
+FROM routed LEFT JOIN route_settings USING (branch_id, route)
+WHERE len({addresses_in("to_raw")}) = 0
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.periods import is_close_out
-from tripledger.jobs.daily import run_daily, run_extract
-from tripledger.jobs.extract import DEFAULT_RUN_TIME
+from tripledger.jobs.daily import run_daily, run_download
+from tripledger.jobs.extract import DEFAULT_RUN_TIME, ExtractRun
 from tripledger.jobs.manifest_reports import run_manifest_reports
 from tripledger.jobs.reporting import ReportJob, run_reports
 from tripledger.operators.catalog import in_parts, newest_snapshots, with_row_counts
@@ -35,8 +35,8 @@ def daily_booking_run(
     """The whole daily job: download, mirror, report, queue the mails and commit the ledger."""
     inputs = Inputs(spark, tables)
     portal, settings = inputs.table("portal_bookings"), inputs.table("route_settings")
-    folder = output_folder(spark, output)
-    reported = run_daily(portal, inputs.ledger, inputs.rules, settings, run_date, folder, run_time)
+    run = ExtractRun(spark, output_folder(spark, output), run_date, run_time)
+    reported = run_daily(run, portal, inputs.ledger, inputs.rules, settings)
     cells = ["booking_no", "corporate", "traveller", *_DECIDING_CELLS, "cost_code"]
     return reported.select(*MONTH_KEY, "route", "row_no", "report_label", *cells)
 
@@ -51,7 +51,7 @@ def daily_extract_run(
     """The download step alone: land each branch's workbooks and manifest, and refresh its mirror."""
     folder = output_folder(spark, output)
     portal = Inputs(spark, tables).table("portal_bookings")
-    return run_extract(portal, run_date, folder, run_time).select(
+    return run_download(ExtractRun(spark, folder, run_date, run_time), portal).select(
         "branch_id",
         "task_no",
         "from_date",

@@ -1,97 +1,99 @@
 """The streaming jobs, backfilled from the stored tables. Each query returns what its job stored.
 
-Afterwards the job can go live on the same output folder and its `inbox` folder.
+Given `every`, such as "1 minute", a job does not stop there but keeps following `<output>/inbox`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.jobs.reporting import ReportJob
 from tripledger.operators.routing import REPORT_KEY
 from tripledger.plans.inputs import Inputs, output_folder
 from tripledger.schemas import BOOKING_KEY, MIRROR_CELLS, RUN_KEY
 from tripledger.streaming.arrivals import ArrivalStream
-from tripledger.streaming.backfill import any_slice, feed_tables, feed_workbooks, ordered_slice
+from tripledger.streaming.backfill import (
+    feed_tables,
+    feed_workbooks,
+    in_any_order,
+    in_snapshot_order,
+)
 from tripledger.streaming.billing_changes import BillingChangeStream
 from tripledger.streaming.gate import GateStream
-from tripledger.streaming.inbox import snapshot_records
 from tripledger.streaming.intake import IntakeStream
 from tripledger.streaming.landing import LandingStream
 from tripledger.streaming.mirror import MirrorStream
 from tripledger.streaming.reports import ReportStream
 
 
-def _snapshots_in_order(inputs: Inputs) -> DataFrame:
-    records = snapshot_records(inputs.catalog, inputs.table("booking_rows"))
-    return records.withColumn("slice", ordered_slice(inputs.catalog))
-
-
-def incremental_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def incremental_stream(
+    spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Report each booking the first time it is eligible in its month, as snapshots arrive."""
     inputs, folder = Inputs(spark, tables), output_folder(spark, output)
-    settings, inbox = inputs.table("route_settings"), f"{folder}/inbox"
-    job = ReportStream(spark, folder, inputs.rules, settings, with_workbooks=False)
+    settings = inputs.table("route_settings")
+    job = ReportJob(spark, folder, inputs.rules, settings, with_workbooks=False)
     job.import_numbers(inputs.ledger)
-    feed_tables({inbox: _snapshots_in_order(inputs)}, lambda: job.start(inbox))
+    snapshots = in_snapshot_order(inputs.catalog, inputs.rows)
+    feed_tables(ReportStream(job), {"snapshots": snapshots}, every)
     cells = ["corporate", "payment_mode", "booking_by", "status"]
     return job.report_rows.read().select(*REPORT_KEY, "row_no", *BOOKING_KEY, *cells)
 
 
-def billing_change_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def billing_change_stream(
+    spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Alert billing when a known booking is cancelled, reinstated or billed differently."""
-    job = BillingChangeStream(spark, output_folder(spark, output))
-    inbox = f"{job.folder}/inbox"
-    feed_tables({inbox: _snapshots_in_order(Inputs(spark, tables))}, lambda: job.start(inbox))
+    inputs, job = Inputs(spark, tables), BillingChangeStream(spark, output_folder(spark, output))
+    feed_tables(job, {"snapshots": in_snapshot_order(inputs.catalog, inputs.rows)}, every)
     return job.alerts.read()
 
 
-def mirror_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def mirror_stream(
+    spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep every branch's mirror current, never letting an older snapshot replace a newer one."""
     job = MirrorStream(spark, output_folder(spark, output), lambda: Inputs(spark, tables).rows)
-    inbox = f"{job.folder}/inbox"
-    catalog = Inputs(spark, tables).catalog.withColumn("slice", any_slice("snapshot_id"))
-    feed_tables({inbox: catalog}, lambda: job.start(inbox))
+    catalog = in_any_order(Inputs(spark, tables).catalog, "snapshot_id")
+    feed_tables(job, {"snapshot_files": catalog}, every)
     source = F.col("source_id").alias("snapshot_id")
-    return job.read().select("branch_id", "row_no", source, *MIRROR_CELLS)
+    return job.mirror.read().select("branch_id", "row_no", source, *MIRROR_CELLS)
 
 
-def booking_intake_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def booking_intake_stream(
+    spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep daily counts of entered bookings per hub, counting double submissions once."""
     job = IntakeStream(spark, output_folder(spark, output))
-    inbox = f"{job.folder}/inbox"
-    portal = Inputs(spark, tables).table("portal_bookings")
-    feed_tables({inbox: portal.withColumn("slice", any_slice("booking_id"))}, lambda: job.start(inbox))
+    portal = in_any_order(Inputs(spark, tables).table("portal_bookings"), "booking_id")
+    feed_tables(job, {"portal_bookings": portal}, every)
     return job.daily_counts.current()
 
 
-def extract_gate_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def extract_gate_stream(
+    spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Follow the download log and release each run once all its expected tasks have succeeded."""
     job = GateStream(spark, output_folder(spark, output))
-    inbox = f"{job.folder}/inbox"
-    log = Inputs(spark, tables).table("extract_log").withColumn("slice", any_slice(*RUN_KEY, "task_no"))
-    feed_tables({inbox: log}, lambda: job.start(inbox))
+    log = in_any_order(Inputs(spark, tables).table("extract_log"), *RUN_KEY, "task_no")
+    feed_tables(job, {"extract_log": log}, every)
     return job.outcomes.current()
 
 
 def manifest_arrival_stream(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pair manifests with workbooks as both arrive, and release each once its files are there."""
     inputs, job = Inputs(spark, tables), ArrivalStream(spark, output_folder(spark, output))
-    inbox = f"{job.folder}/inbox"
-    manifests, workbooks = inputs.table("manifest_files"), inputs.table("workbook_files")
-    arrivals = {
-        f"{inbox}/manifest_files": manifests.withColumn("slice", any_slice("manifest_id")),
-        f"{inbox}/workbook_files": workbooks.drop("file_bytes").withColumn("slice", any_slice("file_path")),
-    }
-    feed_tables(arrivals, lambda: job.start(inbox))
+    manifests = in_any_order(inputs.table("manifest_files"), "manifest_id")
+    workbooks = in_any_order(inputs.table("workbook_files").drop("file_bytes"), "file_path")
+    feed_tables(job, {"manifest_files": manifests, "workbook_files": workbooks}, every)
     return job.status.current().drop("awaited")
 
 
 def workbook_landing_stream(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load each workbook that arrives in a folder exactly once, and quarantine the broken ones."""
     job = LandingStream(spark, output_folder(spark, output))
-    inbox = f"{job.folder}/inbox"
-    feed_workbooks(Inputs(spark, tables).table("workbook_files"), inbox, lambda: job.start(inbox))
-    return job.summary()
+    feed_workbooks(job, Inputs(spark, tables).table("workbook_files"), every)
+    return job.landing.summary()

@@ -22,6 +22,10 @@ CELL_HEADERS = {
 }
 CELLS = tuple(CELL_HEADERS)
 
+# The cells that decide whether and where a booking is reported, and those that are only carried.
+DECIDING_CELLS = ("booking_no", "corporate", "payment_mode", "booking_by", "status")
+DETAIL_CELLS = tuple(cell for cell in CELLS if cell not in DECIDING_CELLS)
+
 # The cells that the portal holds as timestamps. In snapshots they are text like the rest.
 TIME_CELLS = ("cab_required_on", "booking_on")
 

@@ -8,6 +8,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Generate a stage in pieces rather than as one method too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job has many short stages, whose code and description would otherwise be made over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,6 +24,7 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

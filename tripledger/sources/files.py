@@ -1,4 +1,4 @@
-"""Writing many named files at once, from the executors.
+"""Working with many named files at once, from the executors.
 
 Spark's own writers choose the file names. Reports, manifests and ledgers are for people and other
 programs, who expect theirs.
@@ -14,11 +14,11 @@ from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.skew import spread
-from tripledger.sources.folders import full_uri
+from tripledger.sources.folders import child_names, full_uri
 
 # Writes one file, given its head and its lines in order.
 Encoder = Callable[[BinaryIO, Any, Iterator[Any]], None]
@@ -44,6 +44,28 @@ def safe_name(path: Column | str) -> Column:
     return F.when(is_safe, name).otherwise("workbook.xlsx")
 
 
+def _task_uri(spark: SparkSession, folder: str) -> str:
+    """A folder as tasks address it, which they do through Arrow's file systems."""
+    return full_uri(spark, folder).replace("s3a://", "s3://", 1)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of each file without bytes below a folder. Spark's readers pass over those."""
+    root_uri = _task_uri(spark, folder)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(root_uri)
+        for child in itertools.chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+            found = [file_system.get_file_info(f"{root}/{child}")]
+            if found[0].type == fs.FileType.Directory:
+                found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
+            paths = [info.path for info in found if info.is_file and info.size == 0]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    children = pa.table({"name": pa.array(child_names(spark, folder), pa.string())})
+    return spark.createDataFrame(children).mapInArrow(search, "path string")
+
+
 @contextlib.contextmanager
 def _whole_file(file_system: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
     """A stream whose content appears at the path only once complete, so tasks can be retried."""
@@ -65,7 +87,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Any, Any]
 
 
 def _write_sorted(records: DataFrame, folder: str, encode: Encoder, keep_going: bool) -> DataFrame:
-    root_uri = full_uri(records.sparkSession, folder).replace("s3a://", "s3://", 1)
+    root_uri = _task_uri(records.sparkSession, folder)
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         file_system, root = fs.FileSystem.from_uri(root_uri)

@@ -11,7 +11,7 @@ from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -20,7 +20,7 @@ from tripledger.functions.text import WHITESPACE, is_null_token
 from tripledger.operators.skew import spread
 from tripledger.schemas import CELL_HEADERS, CELLS, MIRROR_CELLS, WORKBOOK_KEY
 from tripledger.sources import xlsx
-from tripledger.sources.files import PART_PATTERN, part_path, write_files
+from tripledger.sources.files import PART_PATTERN, empty_files, part_path, write_files
 from tripledger.sources.folders import materialize
 
 _ROWS_PER_BATCH = 10_000
@@ -29,7 +29,7 @@ _ROWS_PER_BATCH = 10_000
 _ZIP64_FROM_ROWS = 50_000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LANDING_PATTERN = r"landing/[^/]+/(-?[0-9]+)/(-?[0-9]+)/[^/]+\z"
+_LANDING_PATTERN = r"landing/[^/._][^/]*/(-?[0-9]+)/(-?[0-9]+)/[^/._][^/]*\.xlsx\z"
 
 
 @dataclass(frozen=True, eq=False)
@@ -200,6 +200,15 @@ def landed_files(
         .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
         .load(f"{folder}/landing/{delivery}")
     )
+    return _identified(files)
+
+
+def empty_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The downloads that broke off before their first byte, which `landed_files` cannot see."""
+    return _identified(empty_files(spark, f"{folder}/landing").withColumn("content", F.lit(b"")))
+
+
+def _identified(files: DataFrame) -> DataFrame:
     path, branch, workbook = (F.regexp_extract("path", _LANDING_PATTERN, at) for at in range(3))
     part_no = F.regexp_extract("path", PART_PATTERN, 1).try_cast("int")
     return files.where(path != "").select(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.operators.handover import FILE_KEY
 from tripledger.operators.skew import look_up
@@ -10,7 +9,7 @@ from tripledger.schemas import MANIFEST_KEY, TABLE_SCHEMAS
 from tripledger.sources.folders import temporary_table
 from tripledger.sources.manifests import parse_manifests
 from tripledger.sources.stored import BatchTable, KeyedTable
-from tripledger.streaming.inbox import follow, read_inbox
+from tripledger.streaming.inbox import StreamJob
 
 _MANIFEST_FIELDS = "manifest_id bigint, branch_id bigint"
 _STATUS_FIELDS = (
@@ -50,24 +49,20 @@ def _advance(status: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-class ArrivalStream:
+class ArrivalStream(StreamJob):
     """The `status` of every manifest, and those `released`, each of which is listed there once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+        super().__init__(spark, folder)
         self.status = KeyedTable(spark, f"{folder}/manifest_status", _STATUS_FIELDS, MANIFEST_KEY)
         self.released = BatchTable(spark, f"{folder}/released", _MANIFEST_FIELDS)
         self._files = BatchTable(spark, f"{folder}/arrived_files", _FILE_FIELDS)
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Follow `manifest_files` and `workbook_files` below an inbox. Either may come first."""
-        manifests = read_inbox(self.spark, f"{inbox}/manifest_files", TABLE_SCHEMAS["manifest_files"])
-        files = read_inbox(self.spark, f"{inbox}/workbook_files", _FILE_FIELDS)
-        arrivals = manifests.unionByName(files, allowMissingColumns=True)
-        return follow(arrivals, self._handle, self.folder, every)
+    def source(self) -> DataFrame:
+        files = self.read_inbox("workbook_files", _FILE_FIELDS)
+        return self.read_inbox("manifest_files").unionByName(files, allowMissingColumns=True)
 
-    def _handle(self, arrivals: DataFrame, batch: int) -> None:
+    def handle(self, arrivals: DataFrame, batch: int) -> None:
         self._files.append(arrivals.where("file_path IS NOT NULL"), batch)
         known = self.status.current()
         unknown = arrivals.where("manifest_id IS NOT NULL").join(known, MANIFEST_KEY, "left_anti")

@@ -1,71 +1,66 @@
 """Bringing a new streaming job up to date by feeding it stored history, a slice at a time.
 
 The job is started anew for each slice and resumes from its folder, just as it will when live.
+Slices that an earlier backfill delivered are not delivered again.
 """
 
+import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.operators.catalog import order_boundaries
 from tripledger.sources.files import safe_name, save_contents
 from tripledger.sources.folders import exists, make_folder, publish_folder
 from tripledger.sources.workbooks import landing_path
+from tripledger.streaming.inbox import StreamJob, snapshot_records
 
 SLICES = 3
 
 
-def any_slice(*key: str) -> Column:
-    """A slice for each row of a table whose order does not matter."""
-    return F.pmod(F.xxhash64(*key), F.lit(SLICES))
+def in_any_order(table: DataFrame, *key: str) -> DataFrame:
+    """Add a `slice` to a table whose order does not matter."""
+    return table.withColumn("slice", F.pmod(F.xxhash64(*key), F.lit(SLICES)))
 
 
-def ordered_slice(catalog: DataFrame) -> Column:
-    """A slice for each row with a `snapshot_id`, such that snapshots come whole and in order."""
-    boundaries = order_boundaries(catalog, SLICES)
-    return sum(((F.col("snapshot_id") > last).cast("int") for last in boundaries), F.lit(0))
+def in_snapshot_order(catalog: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `snapshot_records` of a history with a `slice`, such that they come whole and in order."""
+    cuts = order_boundaries(catalog, SLICES)[:-1]
+    cuts_passed = sum(((F.col("snapshot_id") > cut).cast("int") for cut in cuts), F.lit(0))
+    return snapshot_records(catalog, rows).withColumn("slice", cuts_passed)
 
 
-def _staging_folder(inbox: str) -> str:
+def _staging_folder(job: StreamJob) -> str:
     """A new path beside the inbox, from which a folder can be moved in at once."""
-    return f"{inbox.rstrip('/')}-staging-{uuid.uuid4().hex}"
-
-
-def _deliver(
-    spark: SparkSession, slices: Sequence[Mapping[str, str]], start: Callable[[], StreamingQuery]
-) -> None:
-    """Move each slice's staged folders to their targets in an inbox, and run the job on them."""
-    for targets in slices:
-        for staged, target in targets.items():
-            if exists(spark, staged) and not exists(spark, target):
-                publish_folder(spark, staged, target)
-        start().awaitTermination()
-
-
-def feed_tables(inboxes: Mapping[str, DataFrame], start: Callable[[], StreamingQuery]) -> None:
-    """Deliver each table to its inbox folder in the order of its `slice` column."""
-    slices: list[dict[str, str]] = [{} for _ in range(SLICES)]
-    for inbox, table in inboxes.items():
-        staging = _staging_folder(inbox)
-        table.write.partitionBy("slice").parquet(staging)
-        make_folder(table.sparkSession, inbox)
-        for number, targets in enumerate(slices):
-            targets[f"{staging}/slice={number}"] = f"{inbox}/backfill-{number}"
-    _deliver(table.sparkSession, slices, start)
-
-
-def feed_workbooks(
-    workbook_files: DataFrame, inbox: str, start: Callable[[], StreamingQuery]
-) -> None:
-    """Deliver stored workbooks to an inbox folder as XLSX files, at their `landing_path`."""
-    spark = workbook_files.sparkSession
-    staging = _staging_folder(inbox)
-    delivery = F.format_string("backfill-%d", any_slice("workbook_id"))
-    path = landing_path(delivery, safe_name("file_path"))
-    save_contents(workbook_files.select(path.alias("path"), F.col("file_bytes").alias("content")), staging)
-    make_folder(spark, f"{inbox}/landing")
-    folders = (f"landing/backfill-{number}" for number in range(SLICES))
-    _deliver(spark, [{f"{staging}/{folder}": f"{inbox}/{folder}"} for folder in folders], start)
+    return f"{job.folder}/staging/{uuid.uuid4().hex}"
+
+
+def _deliver(job: StreamJob, staging: str, tables: Sequence[str], every: str | None) -> None:
+    for number in range(SLICES):
+        for table in tables:
+            staged, target = (f"{root}/{table}/slice={number}" for root in (staging, job.inbox))
+            if exists(job.spark, staged) and not exists(job.spark, target):
+                make_folder(job.spark, posixpath.dirname(target))
+                publish_folder(job.spark, staged, target)
+        job.start().awaitTermination()
+    if every:
+        job.start(every).awaitTermination()
+
+
+def feed_tables(job: StreamJob, tables: Mapping[str, DataFrame], every: str | None = None) -> None:
+    """Deliver tables, by name, in the order of their `slice` column; with `every`, then go live."""
+    staging = _staging_folder(job)
+    for name, table in tables.items():
+        table.write.partitionBy("slice").parquet(f"{staging}/{name}")
+    _deliver(job, staging, list(tables), every)
+
+
+def feed_workbooks(job: StreamJob, workbook_files: DataFrame, every: str | None = None) -> None:
+    """As `feed_tables` for stored workbooks, which arrive as XLSX files at their `landing_path`."""
+    staging = _staging_folder(job)
+    path = landing_path(F.format_string("slice=%d", "slice"), safe_name("file_path"))
+    files = in_any_order(workbook_files, "workbook_id")
+    save_contents(files.select(path.alias("path"), F.col("file_bytes").alias("content")), staging)
+    _deliver(job, staging, ["landing"], every)

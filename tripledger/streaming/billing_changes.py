@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.operators import history
 from tripledger.operators.catalog import in_months_of
 from tripledger.schemas import BOOKING_KEY, MONTH_KEY, TABLE_SCHEMAS, text_fields
 from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import BatchTable, KeyedTable
-from tripledger.streaming.inbox import SNAPSHOT_RECORDS, arrived_snapshots, follow, read_inbox
+from tripledger.streaming.inbox import SNAPSHOT_RECORDS, StreamJob, split_records
 
 _ALERT_FIELDS = (
     "snapshot_id bigint, booking_no string, field_name string, branch_id bigint, file_month date, "
@@ -20,31 +19,31 @@ _SIGHTING_FIELDS = (
 )
 
 
-class BillingChangeStream:
-    """The `alerts` so far, and the `last_known` values that the next ones are measured against."""
+class BillingChangeStream(StreamJob):
+    """The `alerts` so far, and the `last_known` values that the next ones are measured against.
+
+    Snapshots must arrive whole. One that comes again, or after a newer one, is ignored.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+        super().__init__(spark, folder)
         self.alerts = BatchTable(spark, f"{folder}/alerts", _ALERT_FIELDS)
         self.last_known = KeyedTable(
             spark, f"{folder}/last_known", _SIGHTING_FIELDS, BOOKING_KEY, ["file_month"]
         )
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Follow an inbox of `snapshot_records`. A snapshot that comes again or late is ignored."""
-        records = read_inbox(self.spark, inbox, SNAPSHOT_RECORDS)
-        return follow(records, self._handle, self.folder, every)
-
-    def _handle(self, records: DataFrame, batch: int) -> None:
-        with arrived_snapshots(records) as (catalog, rows):
-            known = self.last_known.current().where(in_months_of(catalog))
-            progress = known.groupBy(*MONTH_KEY).agg(F.max("snapshot_id").alias("newest_known"))
-            newer = catalog.join(progress, MONTH_KEY, "left").where(
-                "newest_known IS NULL OR snapshot_id > newest_known"
-            )
-            arrived = history.billing_sightings(rows, newer).withColumn("is_new", F.lit(True))
-            timeline = history.link_sightings(arrived.unionByName(known, allowMissingColumns=True))
-            with temporary_table(timeline.where("is_new")) as linked:
-                self.alerts.append(history.billing_alerts(linked), batch)
-                self.last_known.upsert(linked.where("is_last"), batch)
+    def source(self) -> DataFrame:
+        return self.read_inbox("snapshots", SNAPSHOT_RECORDS)
+
+    def handle(self, arrivals: DataFrame, batch: int) -> None:
+        catalog, rows = split_records(arrivals)
+        known = self.last_known.current().where(in_months_of(catalog))
+        progress = known.groupBy(*MONTH_KEY).agg(F.max("snapshot_id").alias("newest_known"))
+        newer = catalog.join(progress, MONTH_KEY, "left").where(
+            "newest_known IS NULL OR snapshot_id > newest_known"
+        )
+        arrived = history.billing_sightings(rows, newer).withColumn("is_new", F.lit(True))
+        timeline = history.link_sightings(arrived.unionByName(known, allowMissingColumns=True))
+        with temporary_table(timeline.where("is_new")) as linked:
+            self.alerts.append(history.billing_alerts(linked), batch)
+            self.last_known.upsert(linked.where("is_last"), batch)

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.functions.periods import extract_months
 from tripledger.schemas import RUN_KEY, TABLE_SCHEMAS
 from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import KeyedTable
-from tripledger.streaming.inbox import follow, read_inbox
+from tripledger.streaming.inbox import StreamJob
 
 _OUTCOME_FIELDS = (
     "branch_id bigint, run_at timestamp_ntz, expected_tasks int, succeeded_tasks int, "
@@ -35,20 +34,19 @@ def run_progress(extract_log: DataFrame) -> DataFrame:
     )
 
 
-class GateStream:
+class GateStream(StreamJob):
     """The `outcomes` of all runs. Their task numbers, one or two each, stay in Spark's state."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+        super().__init__(spark, folder)
         self.outcomes = KeyedTable(spark, f"{folder}/run_outcomes", _OUTCOME_FIELDS, RUN_KEY)
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Follow an inbox of log rows, which may come twice, out of order or days late."""
-        log = read_inbox(self.spark, inbox, TABLE_SCHEMAS["extract_log"])
-        return follow(run_progress(log), self._handle, self.folder, every, output_mode="update")
+    def source(self) -> DataFrame:
+        return run_progress(self.read_inbox("extract_log"))
 
-    def _handle(self, changed: DataFrame, batch: int) -> None:
+    def handle(self, arrivals: DataFrame, batch: int) -> None:
         # Spark saves its state by computing the micro-batch, so that must happen on a replay too.
-        with temporary_table(changed) as runs:
+        with temporary_table(arrivals) as runs:
             self.outcomes.upsert(runs, batch)

@@ -5,55 +5,65 @@ the bookings therefore lives in Parquet tables, where a micro-batch reads only t
 Each table takes the micro-batch's number as its batch number, which makes a replay harmless.
 """
 
-import contextlib
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripledger.operators.cleaning import clean_cells
 from tripledger.schemas import CELLS, TABLE_SCHEMAS, text_fields
-from tripledger.sources.folders import make_folder, temporary_table
+from tripledger.sources.folders import make_folder
+
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 # Snapshots arrive as their rows plus, with a null `row_no`, their line of the catalog.
 SNAPSHOT_RECORDS = f"{TABLE_SCHEMAS['snapshot_files']}, row_no bigint, {text_fields(CELLS)}"
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The stream of Parquet files that arrive below a folder.
+class StreamJob(ABC):
+    """A job that follows `<folder>/inbox` and keeps its results and progress in the folder."""
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.inbox = f"{folder}/inbox"
+
+    @abstractmethod
+    def source(self) -> DataFrame:
+        """The stream to follow."""
+
+    @abstractmethod
+    def handle(self, arrivals: DataFrame, batch: int) -> None:
+        """Store the effect of one micro-batch. After a failure it is handed over again."""
 
-    Files that belong together should be moved in as one folder: a micro-batch takes all there is.
-    """
-    make_folder(spark, inbox)
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Carry on where the job left off.
 
+        It looks for arrivals `every` so often, such as "1 minute"; without that it stops once it
+        has handled what is there.
+        """
+        writer = self.source().writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
+        timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return timed.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-def follow(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start handling a stream where the job in `folder` left off.
+    def read_inbox(self, table: str, schema: str | None = None) -> DataFrame:
+        """The stream of Parquet files that arrive below `<inbox>/<table>`.
 
-    The query looks for arrivals `every` so often, such as "1 minute"; without that it stops once
-    it has handled what is there.
-    """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
+        Move files that belong together in as one folder: a micro-batch takes all that is there.
+        """
+        make_folder(self.spark, f"{self.inbox}/{table}")
+        reader = self.spark.readStream.schema(schema or TABLE_SCHEMAS[table])
+        return reader.options(**FILE_STREAM_OPTIONS).parquet(f"{self.inbox}/{table}")
 
 
-def snapshot_records(catalog: DataFrame, raw_rows: DataFrame) -> DataFrame:
+def snapshot_records(catalog: DataFrame, rows: DataFrame) -> DataFrame:
     """Snapshots in the form in which they arrive. An empty one is just its catalog line."""
-    return catalog.unionByName(raw_rows, allowMissingColumns=True)
+    return catalog.unionByName(rows, allowMissingColumns=True)
 
 
-@contextlib.contextmanager
-def arrived_snapshots(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The catalog and the cleaned rows in a micro-batch of `snapshot_records`."""
-    rows = records.where("row_no IS NOT NULL").select("snapshot_id", "row_no", *CELLS)
-    lines = records.where("row_no IS NULL").drop("row_no", *CELLS)
-    with temporary_table(lines.distinct()) as catalog:
-        yield catalog, clean_cells(rows)
+def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The catalog and the rows in `snapshot_records`."""
+    catalog = records.where("row_no IS NULL").drop("row_no", *CELLS).distinct()
+    return catalog, records.where("row_no IS NOT NULL").select("snapshot_id", "row_no", *CELLS)

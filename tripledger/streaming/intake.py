@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.functions.bookings import is_btc
 from tripledger.functions.periods import month_start
@@ -11,7 +10,7 @@ from tripledger.operators.cleaning import clean_cells
 from tripledger.schemas import CELLS, TABLE_SCHEMAS
 from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import BatchTable, KeyedTable
-from tripledger.streaming.inbox import follow, read_inbox
+from tripledger.streaming.inbox import StreamJob
 
 _DAY_KEY = ["hub", "entry_day"]
 _COUNTS = ["submission_count", "btc_count", "repeat_count"]
@@ -29,12 +28,11 @@ def _submissions(bookings: DataFrame) -> DataFrame:
     ).count()
 
 
-class IntakeStream:
+class IntakeStream(StreamJob):
     """The `daily_counts`, and the `quarantine` of bookings without an entry time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+        super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.daily_counts = KeyedTable(
             spark, f"{folder}/daily_counts", f"hub string, entry_day date, {counts}", _DAY_KEY
@@ -44,14 +42,12 @@ class IntakeStream:
             spark, f"{folder}/seen", "fingerprint binary, entry_month date", ["entry_month"]
         )
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Follow an inbox of portal bookings, which may arrive in any order."""
-        bookings = read_inbox(self.spark, inbox, TABLE_SCHEMAS["portal_bookings"])
-        return follow(clean_cells(bookings), self._handle, self.folder, every)
+    def source(self) -> DataFrame:
+        return clean_cells(self.read_inbox("portal_bookings"))
 
-    def _handle(self, bookings: DataFrame, batch: int) -> None:
-        self.quarantine.append(bookings.where("booking_on IS NULL"), batch)
-        with temporary_table(_submissions(bookings.where("booking_on IS NOT NULL"))) as arrived:
+    def handle(self, arrivals: DataFrame, batch: int) -> None:
+        self.quarantine.append(arrivals.where("booking_on IS NULL"), batch)
+        with temporary_table(_submissions(arrivals.where("booking_on IS NOT NULL"))) as arrived:
             seen = self._seen.read().where(in_months_of(arrived, "entry_month"))
             marked = arrived.join(
                 seen.select("fingerprint", F.lit(True).alias("was_seen")), "fingerprint", "left"

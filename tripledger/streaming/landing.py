@@ -1,23 +1,27 @@
 """Loading each workbook that arrives in a landing folder exactly once."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.jobs.landing import WorkbookLanding
 from tripledger.sources.folders import make_folder
-from tripledger.sources.workbooks import landed_files
-from tripledger.streaming.inbox import follow
+from tripledger.sources.workbooks import empty_landed_files, landed_files
+from tripledger.streaming.inbox import FILE_STREAM_OPTIONS, StreamJob
 
 
-class LandingStream(WorkbookLanding):
-    """A landing job fed by XLSX files. Spark reads a path once, so each download needs its own."""
+class LandingStream(StreamJob):
+    """Follows the XLSX files that appear at their `landing_path` in the inbox.
+
+    Spark reads a path only once, so each download needs its own and must be moved there whole.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.spark = spark
-        self.folder = folder
+        self.landing = WorkbookLanding(spark, folder)
+
+    def source(self) -> DataFrame:
+        make_folder(self.spark, f"{self.inbox}/landing")
+        return landed_files(self.spark.readStream.options(**FILE_STREAM_OPTIONS), self.inbox)
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Follow the workbooks that appear at their `landing_path` below an inbox."""
-        make_folder(self.spark, f"{inbox}/landing")
-        return follow(landed_files(self.spark.readStream, inbox), self.load, self.folder, every)
+    def handle(self, arrivals: DataFrame, batch: int) -> None:
+        cut_off = self.landing.unloaded(empty_landed_files(self.spark, self.inbox))
+        self.landing.load(arrivals.unionByName(cut_off), batch)

@@ -4,37 +4,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.functions.periods import is_current_month
 from tripledger.jobs.mirror import Mirror
+from tripledger.operators.cleaning import clean_cells
 from tripledger.operators.skew import look_up
-from tripledger.schemas import TABLE_SCHEMAS
+from tripledger.schemas import MIRROR_CELLS
 from tripledger.sources.folders import temporary_table
-from tripledger.streaming.inbox import follow, read_inbox
+from tripledger.streaming.inbox import StreamJob
 
 
-class MirrorStream(Mirror):
-    """A mirror fed by catalog lines. `read_rows` gives the cleaned snapshot rows stored by now."""
+class MirrorStream(StreamJob):
+    """Follows the catalog. By the time a line arrives, `read_rows` must give its snapshot's rows."""
 
     def __init__(self, spark: SparkSession, folder: str, read_rows: Callable[[], DataFrame]):
         super().__init__(spark, folder)
-        self.folder = folder
+        self.mirror = Mirror(spark, folder)
         self.read_rows = read_rows
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Follow an inbox of catalog lines, each of which arrives after its snapshot's rows."""
-        catalog = read_inbox(self.spark, inbox, TABLE_SCHEMAS["snapshot_files"])
+    def source(self) -> DataFrame:
+        catalog = self.read_inbox("snapshot_files")
         current = catalog.where(is_current_month("file_month", "run_date"))
-        candidates = current.select("branch_id", F.col("snapshot_id").alias("source_id"))
-        return follow(candidates, self._handle, self.folder, every)
+        return current.select("branch_id", F.col("snapshot_id").alias("source_id"))
 
-    def _handle(self, candidates: DataFrame, _batch: int) -> None:
+    def handle(self, arrivals: DataFrame, batch: int) -> None:
         # A replayed snapshot is no newer than the mirror that it filled, and so is passed over.
-        with temporary_table(self.newer_sources(candidates)) as sources:
+        with temporary_table(self.mirror.newer_sources(arrivals)) as sources:
             first, last = sources.agg(F.min("source_id"), F.max("source_id")).first()
             if first is None:
                 return
             in_range = self.read_rows().where(F.col("snapshot_id").between(first, last))
-            rows = in_range.withColumnRenamed("snapshot_id", "source_id")
-            self.replace(sources, look_up(rows, sources, ["source_id"]))
+            rows = look_up(in_range.withColumnRenamed("snapshot_id", "source_id"), sources, ["source_id"])
+            self.mirror.replace(sources, clean_cells(rows, MIRROR_CELLS))

@@ -1,25 +1,25 @@
 """Reporting on snapshots as they arrive, with the same stored state as the batch job."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.jobs.reporting import ReportJob
-from tripledger.streaming.inbox import SNAPSHOT_RECORDS, arrived_snapshots, follow, read_inbox
+from tripledger.streaming.inbox import SNAPSHOT_RECORDS, StreamJob, split_records
 
 
-class ReportStream(ReportJob):
-    """A reporting job fed from an inbox of `snapshot_records`.
+class ReportStream(StreamJob):
+    """Feeds a reporting job. Snapshots must arrive whole and, within their month, in order.
 
     Streaming de-duplication would not do: rows that share a number within a snapshot must all be
     reported, and rows without a number every time.
     """
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Follow the inbox. Snapshots must arrive whole and, within their month, in order."""
-        records = read_inbox(self.spark, inbox, SNAPSHOT_RECORDS)
-        return follow(records, self._handle, self.folder, every)
+    def __init__(self, job: ReportJob):
+        super().__init__(job.spark, job.folder)
+        self.job = job
 
-    def _handle(self, records: DataFrame, _batch: int) -> None:
+    def source(self) -> DataFrame:
+        return self.read_inbox("snapshots", SNAPSHOT_RECORDS)
+
+    def handle(self, arrivals: DataFrame, batch: int) -> None:
         # The job knows its processed snapshots, so it needs no batch number to spot a replay.
-        with arrived_snapshots(records) as (catalog, rows):
-            self.process(catalog, rows)
+        self.job.process(*split_records(arrivals))
