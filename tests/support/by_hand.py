@@ -165,9 +165,10 @@ def process_manifests(folder):
             ledger = ledgers.setdefault((manifest.branch_id, entry.day.replace(day=1)), set())
             seen = set(ledger)
             for row_no, cells in entry.book.clean_rows():
-                if is_cancelled(cells) or cells["corporate"] in denied or cells["booking_no"] in seen:
+                number = cells["booking_no"]
+                if is_cancelled(cells) or cells["corporate"] in denied or number in seen:
                     continue
-                ledger |= {cells["booking_no"]} - {""}
+                ledger |= {number} - {""}
                 if cells["corporate"] in key_accounts:
                     reported.append((manifest, entry, "key_account", row_no, cells))
                 if cells["booking_by"] in agents:

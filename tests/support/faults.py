@@ -10,7 +10,7 @@ from tripledger.sources import stored
 
 @contextlib.contextmanager
 def stopped_before(table):
-    """Expect the job in the block to die with a batch of the named table written but not visible."""
+    """Expect the block to die with a batch of the named table written but not yet visible."""
     publish = stored.publish_folder
 
     def publish_or_stop(spark, draft, target):

@@ -24,6 +24,7 @@ ARROW_TYPES = {
 
 def start_session(checkpoint_folder):
     settings = {
+        "spark.master": "local[4, 2]",
         "spark.checkpoint.dir": checkpoint_folder,
         # A zone that skips an hour on 2024-03-10 shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -44,7 +45,8 @@ def arrow_table(schema, records):
 
 
 def frame(spark, schema, records):
-    return spark.createDataFrame(arrow_table(schema, list(records)), TABLE_SCHEMAS.get(schema, schema))
+    table = arrow_table(schema, list(records))
+    return spark.createDataFrame(table, TABLE_SCHEMAS.get(schema, schema))
 
 
 def rules_of(spark, denied=(), key_accounts=(), agents=()):

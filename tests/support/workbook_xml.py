@@ -60,7 +60,7 @@ def package(sheet_data, shared="", properties=""):
 
 
 def text_rows(rows):
-    """Sheet XML for lists of text, less the control characters that XML forbids. None is left out."""
+    """Sheet XML for lists of text, without None and the control characters that XML forbids."""
 
     def cell(name, text):
         allowed = re.sub(r"[\x00-\x08\x0b-\x1f]", "", text)

@@ -20,6 +20,8 @@ from tripledger.operators.cleaning import (
 from tripledger.operators.extracts import plan_tasks
 from tripledger.schemas import CELLS, MIRROR_CELLS
 
+CHARACTERS = st.sampled_from(WHITESPACE + "!~") | st.characters(codec="utf-8")
+
 
 def evaluate(spark, expression, kind, values):
     """The expression over a column `value`, for each of the values."""
@@ -32,7 +34,7 @@ def test_white_space_is_what_python_strips():
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.none() | st.text(st.sampled_from(WHITESPACE + "!~") | st.characters(codec="utf-8"))))
+@given(st.lists(st.none() | st.text(CHARACTERS)))
 def test_both_forms_of_cleaning_strip_like_python(spark, drawn):
     texts = [*drawn, *(f"x{space}" for space in WHITESPACE), *(f"{space}x" for space in WHITESPACE)]
     forms = F.array(clean("value"), clean_quickly("value"), clean(clean("value")))

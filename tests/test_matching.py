@@ -11,7 +11,7 @@ from tripledger.operators.components import label_components
 from tripledger.operators.spelling import near_matches, single_edit_links
 
 # Every text of up to six letters from a two-letter alphabet: full of repeats, and so of hard cases.
-TEXTS = ["".join(letters) for size in range(1, 7) for letters in itertools.product("ab", repeat=size)]
+TEXTS = ["".join(text) for size in range(1, 7) for text in itertools.product("ab", repeat=size)]
 
 
 def all_pairs(texts, max_distance):
@@ -38,7 +38,8 @@ def test_near_matches_miss_no_pair(spark, max_distance):
 def test_single_edit_links_connect_what_all_pairs_connect(spark):
     long_text = "abc" * 700
     texts = [*random.Random(3).sample(TEXTS, 25), "xy", "yx", long_text, long_text[:-2] + "c"]
-    nodes = frame(spark, "node bigint, text string", ({"node": n, "text": t} for n, t in enumerate(texts)))
+    records = ({"node": node, "text": text} for node, text in enumerate(texts))
+    nodes = frame(spark, "node bigint, text string", records)
     links = [(texts[a], texts[b]) for a, b in single_edit_links(nodes).collect()]
     assert components(texts, links) == components(texts, (pair[:2] for pair in all_pairs(texts, 1)))
 

@@ -47,12 +47,10 @@ def folders(awkward, empty):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected tests' queries, run a few at a time, since each leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["kind"]) for item in selected]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (case["name"], case["kind"]): pool.submit(QUERIES[case["name"]], spark, folders[case["kind"]])
-        for case in cases
-    }
+    yield {(name, kind): pool.submit(QUERIES[name], spark, folders[kind]) for name, kind in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -64,7 +62,7 @@ def test_query_equals_its_sql(results, folders, name, kind):
     result = results[name, kind].result().drop(*left_out)
 
     assert expected.num_rows > 0 or kind != "awkward"
-    assert result.dtypes == [(field.name, SPARK_TYPES[str(field.type)]) for field in expected.schema]
+    assert result.dtypes == [(f.name, SPARK_TYPES[str(f.type)]) for f in expected.schema]
     assert_rows(result, expected.to_pylist())
 
 

@@ -88,7 +88,7 @@ def test_one_month_of_the_archive_is_read_alone_and_without_a_join(spark, output
 
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_totals(large):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000)
-    rows = large.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("v"))
+    rows = large.range(90_000, numPartitions=8).withColumns({"key": key, "v": F.xxhash64("id")})
     joined = look_up(rows, rows.groupBy("key").count(), ["key"])
     result = joined.groupBy("key").agg(F.count("*") == F.max("count"), F.max("v"))
     assert all(row[1] for row in result.collect())
@@ -101,7 +101,8 @@ def test_a_large_group_is_numbered_by_several_tasks(large):
     )
     numbered = number_rows(rows, ["group"], "position", "line_no")
     offset = F.col("line_no") - F.col("position") / 10
-    summary = numbered.withColumn("task", F.spark_partition_id()).groupBy("group", offset.cast("int"))
+    with_task = numbered.withColumn("task", F.spark_partition_id())
+    summary = with_task.groupBy("group", offset.cast("int"))
     expected = [(False, 30_001, True), (True, -29_989, False)]
     assert_rows(summary.agg(F.count_distinct("task") > 3), expected)
 
@@ -112,7 +113,7 @@ def test_copies_of_one_booking_are_not_compared_with_each_other(large):
         "id AS booking_id",
         "if(id = 0, 'other', 'same') AS booking_no",
         *(f"if(id < 0, '', 'x') AS {cell}" for cell in ("corporate", "traveller", "status")),
-        "TIMESTAMP_NTZ '2024-05-01 09:00:00' + make_dt_interval(0, 0, 0, id % 3) AS cab_required_on",
+        "make_timestamp_ntz(2024, 5, 1, 9, id DIV 60 % 60, id % 60) AS cab_required_on",
     )
     assert close_pickups(portal).count() == copies
 

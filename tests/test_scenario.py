@@ -43,21 +43,27 @@ def test_replay_stores_reports_by_month_and_the_final_ledger(spark, history, out
         replayed.select("snapshot_id", "report_label").distinct(),
         [(1, "14-May-2024"), (2, "May-2024"), (3, "Jun-2024")],
     )
-    ledger = read_edition(spark, f"{output}/ledger")
+    ledger = read_edition(spark, f"{output}/replayed_ledger")
     assert_rows(ledger.select("booking_no", "added_by"), scenario.LEDGER)
-    months = {folder.name for folder in Path(output).glob("report_rows/*/file_month=*")}
+    months = {folder.name for folder in Path(output).glob("replayed_rows/*/file_month=*")}
     assert months == {"file_month=2024-05-01", "file_month=2024-06-01"}
 
 
-def test_close_out_is_filed_under_the_month_it_closes(spark, history, output):
+def test_close_out_is_filed_under_its_month_beside_the_report_of_the_first(spark, history, output):
+    catalog, rows = scenario.snapshots(spark, 1)
+    on_the_first = catalog.withColumn("run_date", catalog.file_month)
+    scenario.report_job(spark, output).process(on_the_first, rows)
     late = runs.late_catchup(spark, history, output).select("row_no", "report_label")
     assert_rows(late, [(3, "May-2024"), (4, "May-2024"), (6, "May-2024")])
     assert {path.name for path in Path(output).glob("**/file_month=*")} == {"file_month=2024-05-01"}
+    namesakes = sorted(Path(output).glob("reports/May-2024/7/*/BTC_Report_May-2024.xlsx"))
+    numbers = [[row[0] for row in open_sheet(path.read_bytes())[1][1:]] for path in namesakes]
+    assert numbers == [["B1", "B2", "B4"], ["B8", "b1"]]
 
 
 def test_outbox_tests_for_rows_before_it_tests_for_recipients(spark, history, output):
     reports.notification_outbox(spark, history, output)
-    stored = read_edition(spark, f"{output}/outbox").where("snapshot_id IN (2, 4)")
+    stored = read_edition(spark, f"{output}/replayed_outbox").where("snapshot_id IN (2, 4)")
     assert_rows(
         stored.select("snapshot_id", "send_order", "decision", "subject", "attachment_name"),
         [
@@ -107,7 +113,12 @@ def test_merging_the_ledger_twice_equals_merging_it_once(spark, history, output)
 
 @pytest.mark.parametrize(
     "query",
-    [audits.row_outcomes, audits.suppressed_bookings, billing.agent_scorecard, reports.route_counts],
+    [
+        audits.row_outcomes,
+        audits.suppressed_bookings,
+        billing.agent_scorecard,
+        reports.route_counts,
+    ],
 )
 def test_lists_too_long_to_inline_give_the_same_result(spark, awkward, monkeypatch, query):
     inlined = query(spark, awkward).collect()

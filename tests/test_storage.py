@@ -38,7 +38,8 @@ def test_a_keyed_table_needs_only_its_last_generation(spark, output):
     for batch, amounts in changes.items():
         table.upsert(pairs(spark, **amounts), batch)
     assert_rows(table.current(), [("a", 4), ("b", 2), ("c", 3)])
-    assert {Path(file).parent.name for file in table.current().inputFiles()} == {"batch=9", "batch=10"}
+    folders_read = {Path(file).parent.name for file in table.current().inputFiles()}
+    assert folders_read == {"batch=9", "batch=10"}
 
 
 def test_archiving_a_snapshot_again_replaces_only_its_rows(spark, output):

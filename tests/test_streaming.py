@@ -136,7 +136,7 @@ def test_mirror_takes_only_newer_snapshots_of_the_current_month(spark, output):
 
     rows = frame(spark, "booking_rows", ({"snapshot_id": n, "row_no": 1} for n in (1, 2, 3, 4, 5)))
     job = MirrorStream(spark, output, lambda: rows)
-    deliver(job, "snapshot_files", [line(2, branch_id=1), line(3, branch_id=2), line(4, branch_id=3)])
+    deliver(job, "snapshot_files", [line(2, 1), line(3, 2), line(4, 3)])
     run(job)
     older, close_out, empty = line(1, 1), line(5, 2, date(2024, 5, 1)), line(6, 3)
     deliver(job, "snapshot_files", [older, close_out, empty])

@@ -1,4 +1,4 @@
-"""Reading hand-written workbook XML, and writing workbooks and CSV ledgers that read back exactly."""
+"""Reading hand-written workbook XML, and writing workbooks and ledgers that read back exactly."""
 
 import io
 from datetime import date
@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.support.tables import assert_rows, frame
 from tests.support.workbook_xml import open_sheet, package, text_rows
+from tripledger.schemas import TABLE_SCHEMAS
 from tripledger.sources import xlsx
+from tripledger.sources.files import finish, write_files
 from tripledger.sources.ledger_csv import export_ledgers, parse_ledgers, read_ledger_files
 from tripledger.sources.workbooks import read_workbooks
 
@@ -85,7 +88,7 @@ def test_any_text_survives_writing_and_reading(texts, zip64):
 
 def test_a_workbook_that_lacks_a_part_is_unreadable(spark):
     file = {"workbook_id": 1, "branch_id": 1, "file_path": "a", "file_bytes": package("")}
-    schema = "workbook_id bigint, branch_id bigint, file_path string, file_bytes binary, part_no int"
+    schema = f"{TABLE_SCHEMAS['workbook_files']}, part_no int"
     parts = frame(spark, schema, [file | {"part_no": 1}, file | {"part_no": 3}])
     assert "missing" in read_workbooks(parts).books().first().error
 
@@ -97,3 +100,24 @@ def test_a_large_ledger_is_exported_in_parts_that_read_back_exactly(spark, outpu
     export_ledgers(frame(spark, "ledger_keys", records), output, numbers_per_file=10)
     assert len(list(Path(output).glob("May-2024/-4/*.csv"))) == 4
     assert_rows(parse_ledgers(read_ledger_files(spark, output)), records)
+
+
+def test_a_ledger_of_many_blocks_is_cut_only_between_records(spark):
+    body = "Note,BookingNo\n" + "".join(f'"two\nlines",B{n}\n\n' for n in range(25_000))
+    file = {"branch_id": 1, "file_month": date(2024, 5, 1), "body": body}
+    numbers = parse_ledgers(frame(spark, "ledger_files", [file])).select("booking_no")
+    assert_rows(numbers, [(f"B{n}",) for n in range(25_000)])
+
+
+def test_a_task_that_dies_midway_leaves_only_whole_files(spark, output):
+    def die_at_first(out, head, lines):
+        out.write(head.encode())
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stopped by the test")
+        out.write("".join(lines).encode())
+
+    files = spark.range(3).selectExpr("id", "id || '.txt' AS path", "'head ' AS head")
+    lines = spark.range(6).selectExpr("id DIV 3 AS id", "-id AS position", "string(id) AS line")
+    finish(write_files(files, lines, ["id"], output, die_at_first))
+    written = {path.name: path.read_text() for path in Path(output).glob("*.txt")}
+    assert written == {"0.txt": "head 210", "1.txt": "head 543", "2.txt": "head "}

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.periods import is_current_month
 from tripledger.jobs.extract import ExtractRun
-from tripledger.jobs.handover import Handover
 from tripledger.jobs.manifest_reports import ManifestReportJob
 from tripledger.jobs.mirror import Mirror
+from tripledger.jobs.steps import together
 from tripledger.operators.rules import Rules
 
 
@@ -26,11 +26,7 @@ def run_download(run: ExtractRun, portal: DataFrame) -> DataFrame:
 
 
 def run_reporting(
-    run: ExtractRun,
-    ledger: DataFrame,
-    rules: Rules,
-    route_settings: DataFrame,
-    handover: Handover | None = None,
+    run: ExtractRun, ledger: DataFrame, rules: Rules, route_settings: DataFrame
 ) -> DataFrame:
     """The second step alone: report on the files that the run landed, and return its report rows.
 
@@ -38,15 +34,15 @@ def run_reporting(
     """
     job = ManifestReportJob(run.spark, run.folder, rules, route_settings)
     job.import_numbers(ledger)
-    job.process_handover(handover or run.handover())
-    return job.report_rows.read().where(F.col("snapshot_id.manifest_id") == run.run_id)
+    return job.reported(job.process_handover(run.handover()))
 
 
 def run_daily(
     run: ExtractRun, portal: DataFrame, ledger: DataFrame, rules: Rules, route_settings: DataFrame
 ) -> DataFrame:
     """Both steps, which here share one reading of the landed files. Returns the report rows."""
-    run.land(portal)
-    handover = run.handover()
-    Mirror(run.spark, run.folder).try_refresh(lambda: handover)
-    return run_reporting(run, ledger, rules, route_settings, handover)
+    job = ManifestReportJob(run.spark, run.folder, rules, route_settings)
+    together(run.spark, lambda: run.land(portal), lambda: job.import_numbers(ledger))
+    handover, mirror = run.handover(), Mirror(run.spark, run.folder)
+    catalog = job.process_handover(handover, lambda: mirror.try_refresh(lambda: handover))
+    return job.reported(catalog)

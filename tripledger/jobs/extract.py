@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions import periods
 from tripledger.jobs.handover import Handover, open_handover
+from tripledger.jobs.steps import together
 from tripledger.operators.extracts import build_manifests, gate_runs, plan_tasks
 from tripledger.operators.skew import number_rows
 from tripledger.schemas import CELL_HEADERS, CELLS, TABLE_SCHEMAS, TIME_CELLS
@@ -31,7 +32,7 @@ _RUN_FIELDS = (
 class ExtractRun:
     """One download run of all branches.
 
-    Date and time name the run: the same again is a retry, and a later time is a second run that day.
+    Date and time name the run: the same again is a retry, a later time a second run that day.
     """
 
     def __init__(
@@ -46,12 +47,15 @@ class ExtractRun:
         self._outcomes = BatchTable(spark, f"{folder}/extract_runs", _RUN_FIELDS)
 
     def land(self, portal: DataFrame) -> None:
-        """Write the workbooks, log every task, and hand over the branches whose tasks all worked."""
+        """Write the workbooks, log every task, and hand over the branches without a failure."""
         if not self._log.has(self.run_id):
             self._log.append(self._download(portal), self.run_id)
         tasks = self.tasks()
-        self._outcomes.append(gate_runs(tasks), self.run_id)
-        write_manifests(build_manifests(tasks), self.folder)
+        together(
+            self.spark,
+            lambda: self._outcomes.append(gate_runs(tasks), self.run_id),
+            lambda: write_manifests(build_manifests(tasks), self.folder),
+        )
 
     def tasks(self) -> DataFrame:
         """The log of the run, one row per branch and task. Paths are relative to the folder."""

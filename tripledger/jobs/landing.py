@@ -12,7 +12,7 @@ from tripledger.sources.workbooks import Sheets, read_workbooks, with_part_no
 
 
 class WorkbookLanding:
-    """The loaded workbooks. A load counts once its last write, the list of landed files, is done."""
+    """The loaded workbooks. A load counts once its last write, that of the landed files, ends."""
 
     def __init__(self, spark: SparkSession, folder: str):
         row = f"workbook_id bigint, row_no bigint, branch_id bigint, {text_fields(CELLS)}"

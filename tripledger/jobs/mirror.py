@@ -21,10 +21,11 @@ class Mirror(GroupedTable):
     """The stored mirrors. `source_id` says what filled a branch's mirror, and rises with time."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        lineage = "branch_id bigint, row_no bigint, source_id bigint"
         super().__init__(
             spark,
             f"{folder}/mirror",
-            schema=f"branch_id bigint, row_no bigint, source_id bigint, {text_fields(MIRROR_CELLS)}",
+            schema=f"{lineage}, {text_fields(MIRROR_CELLS)}",
             group_schema="branch_id bigint, source_id bigint",
             key=["branch_id"],
         )
@@ -37,7 +38,7 @@ class Mirror(GroupedTable):
         )
 
     def newer_sources(self, candidates: DataFrame) -> DataFrame:
-        """Each branch's candidate with the highest `source_id`, if its mirror is older than that."""
+        """Each branch's candidate with the highest `source_id`, if its mirror is older."""
         age = F.row_number().over(Window.partitionBy("branch_id").orderBy(F.desc("source_id")))
         held = self.groups().withColumnRenamed("source_id", "_held_id")
         return (
@@ -56,7 +57,7 @@ class Mirror(GroupedTable):
             .withColumn("missing_headers", lacking_headers(MIRROR_CELLS))
             .withColumns({"reason": reason, "source_id": F.col("manifest_id")})
         )
-        self.rejected.upsert(sources.where("reason IS NOT NULL"), self.rejected.next_batch())
+        self.rejected.upsert(sources.where("reason IS NOT NULL"))
         newest = self.newer_sources(sources.where("reason IS NULL"))
         self.replace(newest, clean_cells(handover.rows_of(newest, ["source_id"]), MIRROR_CELLS))
 

@@ -1,4 +1,4 @@
-"""Suggesting a cost code by a vote: each clue to who travels backs the code it usually comes with."""
+"""Suggesting a cost code by a vote, in which each clue to the traveller backs its usual code."""
 
 from datetime import date
 
@@ -33,11 +33,13 @@ def has_usable_code() -> Column:
 
 def _clues(bookings: DataFrame) -> DataFrame:
     def clue(name: str, value: Column, weight: float) -> Column:
-        return F.struct(F.lit(name).alias("clue"), value.alias("value"), F.lit(weight).alias("weight"))
+        fields = F.lit(name).alias("clue"), value.alias("value"), F.lit(weight).alias("weight")
+        return F.struct(*fields)
 
     clues = [clue(cell, F.lower(cell), weight) for cell, weight in CLUE_WEIGHTS.items()]
     clues.append(clue("fallback", F.lit("any"), _FALLBACK_WEIGHT))
-    return bookings.select("booking_id", "cost_code", F.inline(F.array(*clues))).where("value != ''")
+    by_clue = bookings.select("booking_id", "cost_code", F.inline(F.array(*clues)))
+    return by_clue.where("value != ''")
 
 
 def _best(code: str, score: str) -> Column:

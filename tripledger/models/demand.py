@@ -36,7 +36,7 @@ def _weighted_days(cutoff: date, history_days: int) -> list[float]:
 
 
 def fit_rates(pickups: DataFrame, cutoff: date) -> DataFrame:
-    """Per hub, the pickups to expect on each weekday (`rates`), and its plain mean (`flat_count`)."""
+    """Per hub, the `rates` of pickups to expect by weekday, and its plain mean, `flat_count`."""
     age, count = F.datediff(F.lit(cutoff), "pickup_day"), F.col("actual_count")
     weighted = count * F.pow(0.5, age / HALF_LIFE_DAYS)
     by_weekday = [
@@ -52,7 +52,9 @@ def fit_rates(pickups: DataFrame, cutoff: date) -> DataFrame:
     for own, everywhere, days in zip(by_weekday, pooled, _weighted_days(cutoff, history_days)):
         share = (own + PRIOR_BOOKINGS * everywhere / sum(pooled)) / (total + PRIOR_BOOKINGS)
         rates.append(total * share / days if days else flat_count)
-    return training.groupBy("hub").agg(F.array(*rates).alias("rates"), flat_count.alias("flat_count"))
+    return training.groupBy("hub").agg(
+        F.array(*rates).alias("rates"), flat_count.alias("flat_count")
+    )
 
 
 def forecast_demand(portal: DataFrame, cutoff: date, days: int, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ MAX_LOG_ODDS = 10.0
 class Factor:
     """A way to group bookings. A level that is null or unseen shifts nothing.
 
-    Every level is credited with `prior_bookings` that behave as expected, so rare ones shift little.
+    Every level starts with `prior_bookings` that behave as expected, so rare ones shift little.
     """
 
     name: str

@@ -142,7 +142,8 @@ def late_cancellations(
 
 def suppressed(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """The bookings that entered the ledger unrouted and got a route only when it was too late."""
-    routed_row = F.when(rules.is_routed, F.struct("snapshot_id", "row_no", "corporate", "booking_by"))
+    row = F.struct("snapshot_id", "row_no", "corporate", "booking_by")
+    routed_row = F.when(rules.is_routed, row)
     found = (
         look_up(eligible_rows(rows, rules).where(has_number()), catalog, ["snapshot_id"])
         .groupBy(*BOOKING_KEY)

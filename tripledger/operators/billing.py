@@ -68,7 +68,7 @@ def fiscal_totals(portal: DataFrame, rules: Rules) -> DataFrame:
 
 
 def agent_months(portal: DataFrame, rules: Rules) -> DataFrame:
-    """Per agent and month of entry, their bookings and how many are cancelled, incomplete or late."""
+    """Per agent and month of entry, their bookings: all, cancelled, incomplete and late ones."""
     is_incomplete = ~has_number() | (F.col("payment_mode") == "") | (F.col("cost_code") == "")
     by_month = Window.partitionBy("booking_by").orderBy("entry_month")
     follows_on = F.lag("entry_month").over(by_month) == F.add_months("entry_month", -1)

@@ -10,7 +10,7 @@ from tripledger.schemas import MONTH_KEY
 
 
 def in_months_of(rows: DataFrame, month: str = "file_month") -> Column:
-    """A filter on the few months that the rows are in, with which a scan skips all other folders."""
+    """A filter on the few months that the rows are in, by which a scan skips all others."""
     return F.col(month).isin([value for (value,) in rows.select(month).distinct().collect()])
 
 
@@ -18,12 +18,13 @@ def order_boundaries(catalog: DataFrame, parts: int) -> list[int]:
     """The last `snapshot_id` in each of up to `parts` runs of snapshots of about equal length."""
     shares = [part / parts for part in range(1, parts)]
     snapshot = F.col("snapshot_id")
-    cuts, last = catalog.agg(F.percentile_approx(snapshot, shares or [1.0]), F.max(snapshot)).first()
+    quantiles = F.percentile_approx(snapshot, shares or [1.0])
+    cuts, last = catalog.agg(quantiles, F.max(snapshot)).first()
     return [] if last is None else sorted({*cuts, last})
 
 
 def in_parts(catalog: DataFrame, parts: int) -> list[Column]:
-    """Filters on `snapshot_id` that cut a history into consecutive parts, and that reach its scan."""
+    """Filters on `snapshot_id` that cut a history into consecutive parts and reach its scan."""
     snapshot, ends = F.col("snapshot_id"), order_boundaries(catalog, parts)
     starts = [F.lit(True), *(snapshot > end for end in ends)]
     return [after_start & (snapshot <= end) for after_start, end in zip(starts, ends)]
@@ -66,7 +67,7 @@ def with_rotation_tags(catalog: DataFrame) -> DataFrame:
 
 
 def volume_drops(catalog: DataFrame, rows: DataFrame, min_percent: int = 80) -> DataFrame:
-    """The snapshots with less than `min_percent` of the rows of their month's largest earlier one."""
+    """The snapshots with under `min_percent` of the rows of their month's largest earlier one."""
     in_order = Window.partitionBy(*MONTH_KEY).orderBy("snapshot_id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     sets_peak = F.col("peak_rows").isNull() | (F.col("row_count") > F.col("peak_rows"))

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from tripledger.functions.text import WHITESPACE, clean, clean_quickly, quoted
 from tripledger.schemas import CELL_HEADERS, CELLS, DECIDING_CELLS, DETAIL_CELLS
 
-# Spark puts a whole stage into one method, and the JVM compiles none beyond 8,000 bytes. The quick
-# form of cleaning stays below that for this many cells.
-MAX_QUICK_CELLS = 8
-
 
 def clean_cells(rows: DataFrame, cells: Sequence[str] = CELLS) -> DataFrame:
     """Turn null into '' and strip outer white space in those of the cells that are text."""
     text_cells = [name for name, kind in rows.dtypes if name in cells and kind == "string"]
-    quick = text_cells if len(text_cells) <= MAX_QUICK_CELLS else DECIDING_CELLS
-    return rows.withColumns({c: clean_quickly(c) if c in quick else clean(c) for c in text_cells})
+    return rows.withColumns({cell: clean_quickly(cell) for cell in text_cells})
 
 
 def clean_deciding(rows: DataFrame) -> DataFrame:
@@ -26,8 +21,12 @@ def clean_deciding(rows: DataFrame) -> DataFrame:
 
 
 def clean_details(rows: DataFrame) -> DataFrame:
-    """Clean the other cells. Snapshots mostly repeat each other, so do this after reducing them."""
-    return clean_cells(rows, DETAIL_CELLS)
+    """Clean the other cells, of the few rows that the filters leave.
+
+    This takes the short form of cleaning: Spark puts it into one method with those filters, and the
+    JVM compiles no method beyond 8,000 bytes.
+    """
+    return rows.withColumns({cell: clean(cell) for cell in DETAIL_CELLS})
 
 
 def trim_headers(table: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

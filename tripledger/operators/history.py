@@ -72,7 +72,7 @@ def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
             columns.alias("changed_columns"),
         )
 
-    # A sighting tells of a change in its own snapshot, and of a removal in the next if that lacks it.
+    # A sighting tells of a change in its snapshot, and of a removal if the next one lacks it.
     kind = F.when(was_listed, F.when(F.col("edits") != "", "edited")).otherwise("added")
     own = change(snapshot, previous, kind, F.col("edits"))
     removal = F.when(~F.col("next_seen").eqNullSafe(F.col("next_snapshot_id")), "removed")

@@ -13,6 +13,9 @@ from tripledger.sources.folders import materialize
 
 MIN_PHONE_DIGITS = 10
 
+# Where very many bookings do match each other, their pairs are made by up to this many tasks.
+PAIR_SALTS = 1024
+
 
 def name_clusters(portal: DataFrame) -> DataFrame:
     """Each client name with the most used name among those that a chain of typos connects it to."""
@@ -23,11 +26,12 @@ def name_clusters(portal: DataFrame) -> DataFrame:
         .withColumns({"text": fold("corporate"), "name_id": F.monotonically_increasing_id()})
     )
     forms = names.where("text != ''").groupBy("text").agg(F.min("name_id").alias("node"))
-    nodes = look_up(names, forms, ["text"], "left").withColumn("node", F.coalesce("node", "name_id"))
+    own_node = F.coalesce("node", "name_id")
+    nodes = look_up(names, forms, ["text"], "left").withColumn("node", own_node)
     members = label_components(nodes, "node", single_edit_links(spread(forms, ["node"])))
+    preference = F.struct(-F.col("booking_count"), "corporate")
     clusters = members.groupBy("node").agg(
-        F.min_by("corporate", F.struct(-F.col("booking_count"), "corporate")).alias("proposed_name"),
-        F.count("*").alias("cluster_size"),
+        F.min_by("corporate", preference).alias("proposed_name"), F.count("*").alias("cluster_size")
     )
     clustered = look_up(members, clusters, ["node"])
     return clustered.select("corporate", "booking_count", "proposed_name", "cluster_size")
@@ -73,38 +77,54 @@ def traveller_groups(portal: DataFrame, max_names: int = 5) -> DataFrame:
 def close_pickups(portal: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
     """The pairs of live bookings of one traveller, under different numbers, with close pickups.
 
-    Copies are first reduced to one *slot* per traveller, time and number, and a slot is compared
-    only with those in its own and the next stretch of time. Bookings come back in at the end, for
-    the slots that do match.
+    Time is cut into stretches as long as the gap, and a traveller's bookings with one number in one
+    stretch form a *cell*. Only cells are compared, each with those of its own and the next stretch,
+    so bookings that share a number never meet, however many they are.
     """
     max_gap = max_gap_minutes * 60
     person = ["corporate", "traveller"]
-    seconds = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("cab_required_on"))
+    at = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("cab_required_on"))
+    cell = F.struct(F.floor(at / (max_gap + 1)).cast("long").alias("stretch"), "booking_no")
     bookings = (
         portal.where("corporate != '' AND traveller != '' AND cab_required_on IS NOT NULL")
         .where(~is_cancelled())
         .withColumn("traveller", F.lower("traveller"))
-        .select(*person, "booking_id", F.struct(seconds.alias("at"), "booking_no").alias("slot"))
+        .withColumns({"at": at, "cell": cell, "salt": F.pmod(F.hash("booking_id"), PAIR_SALTS)})
+        .select(*person, "booking_id", "at", "cell", "salt")
+    )
+    cells = bookings.groupBy(*person, "cell").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("salt").alias("salts")
     )
-    slots = bookings.drop("booking_id").distinct()
-    stretch = F.floor(F.col("slot.at") / (max_gap + 1))
-    early = slots.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
-    late = slots.withColumn("stretch", stretch)
-    matches = look_up(
-        early.withColumnRenamed("slot", "early"),
-        late.withColumnRenamed("slot", "late"),
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.toDF(*(name if name in person else f"{prefix}_{name}" for name in rows.columns))
+
+    def within_gap(early: str, late: str) -> Column:
+        return F.col(late) - F.col(early) <= max_gap
+
+    own_and_next = F.array(*(F.col("early_cell.stretch") + step for step in (0, 1)))
+    cell_pairs = look_up(
+        side(cells, "early").withColumn("stretch", F.explode(own_and_next)),
+        side(cells, "late").withColumn("stretch", F.col("late_cell.stretch")),
         [*person, "stretch"],
     ).where(
-        (F.col("early") <= F.col("late"))
-        & (F.col("late.at") - F.col("early.at") <= max_gap)
-        & F.expr("early.booking_no != late.booking_no OR early.booking_no = ''")
+        F.expr("early_cell.booking_no != late_cell.booking_no OR early_cell.booking_no = ''")
+        & (F.col("early_cell") <= F.col("late_cell"))
+        & within_gap("early_last", "late_first")
+    )
+    half_pairs = (
+        look_up(side(bookings, "early"), cell_pairs, [*person, "early_cell"])
+        .where(within_gap("early_at", "late_first"))
+        .withColumn("late_salt", F.explode("late_salts"))
     )
-    for side in ("early", "late"):
-        ids = bookings.withColumnsRenamed({"slot": side, "booking_id": f"{side}_id"})
-        matches = look_up(ids, matches, [*person, side])
-    return matches.where("early != late OR early_id < late_id").select(
-        F.least("early_id", "late_id").alias("first_booking_id"),
-        F.greatest("early_id", "late_id").alias("second_booking_id"),
-        "corporate",
-        F.floor(F.col("late.at") - F.col("early.at")).cast("long").alias("gap_seconds"),
+    return (
+        look_up(half_pairs, side(bookings, "late"), [*person, "late_cell", "late_salt"])
+        .where(within_gap("early_at", "late_at"))
+        .where("early_cell != late_cell OR early_booking_id < late_booking_id")
+        .select(
+            F.least("early_booking_id", "late_booking_id").alias("first_booking_id"),
+            F.greatest("early_booking_id", "late_booking_id").alias("second_booking_id"),
+            "corporate",
+            F.floor(F.abs(F.col("late_at") - F.col("early_at"))).cast("long").alias("gap_seconds"),
+        )
     )

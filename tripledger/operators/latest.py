@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import has_number
+from tripledger.functions.text import clean
 from tripledger.operators.cleaning import clean_cells
 from tripledger.schemas import CELLS
 
@@ -24,7 +25,8 @@ def latest_state(rows: DataFrame) -> DataFrame:
         F.min("snapshot_id").alias("first_snapshot_id"),
         F.count_distinct("snapshot_id").alias("snapshot_count"),
     )
-    return clean_cells(cells.select(*STATE_KEY, "latest.*").join(counts, STATE_KEY), _LATEST)
+    state = cells.select(*STATE_KEY, "latest.*").join(counts, STATE_KEY)
+    return state.withColumns({cell: clean(cell) for cell in CELLS if cell not in STATE_KEY})
 
 
 def combine_states(incoming: DataFrame, stored: DataFrame) -> DataFrame:

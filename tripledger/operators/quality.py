@@ -65,7 +65,7 @@ def _spellings(rows: DataFrame) -> DataFrame:
 
 
 def rule_usage(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Per list entry, the rows that it decides, and whether it is repeated or in both client lists."""
+    """Per list entry, the rows it decides, and whether it is repeated or in both client lists."""
     use = _spellings(rows).withColumnsRenamed({"spelling": "entry", "row_count": "matched_rows"})
     counts = ["copies", "matched_rows", "live_rows"]
     return (

@@ -1,4 +1,4 @@
-"""Finding texts a few edits apart through equi-joins, without comparing all pairs or missing any."""
+"""Finding all texts that are a few edits apart through equi-joins, without comparing all pairs."""
 
 from collections.abc import Sequence
 
@@ -38,9 +38,10 @@ def near_matches(
     # There is an intact piece number i with at most i edits before it and the rest after it.
     piece_no, shift = F.col("_piece_no"), F.col("_shift")
     shift_from_end = F.length("text") - F.col("_length") - shift
+    # An empty text gets no lengths to try. A filter would be pushed below the caller's aggregate.
+    length = F.nullif(F.length("text"), F.lit(0))
     probes = (
-        texts.where("text != ''")
-        .withColumn("_length", _each(F.length("text") - max_distance, F.length("text") + max_distance))
+        texts.withColumn("_length", _each(length - max_distance, length + max_distance))
         .withColumn("_piece_no", _each(0, max_distance))
         .withColumn("_shift", _each(-piece_no, piece_no))
         .where((F.col("_length") > 0) & (F.abs(shift_from_end) <= max_distance - piece_no))

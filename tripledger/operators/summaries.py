@@ -44,7 +44,8 @@ def estimate_bookings(sketches: DataFrame, *by: str) -> DataFrame:
 def lead_time_quantiles(portal: DataFrame) -> DataFrame:
     """Per hub and kind of trip, quantiles of the hours from entry to pickup."""
     percents = (50, 90, 99)
-    lead = seconds_between(F.col("booking_on"), F.col("cab_required_on")).cast("double") / 3600
+    seconds = seconds_between(F.col("booking_on"), F.col("cab_required_on"))
+    lead = (seconds * 10**6).cast("double") / (3_600 * 10**6)
     quantiles = F.percentile_approx(lead, [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
         portal.where("booking_on IS NOT NULL AND cab_required_on IS NOT NULL")
@@ -63,7 +64,9 @@ def heavy_clients(rows: DataFrame, rules: Rules, one_in: int = 200) -> DataFrame
     """
     counts = clean_deciding(rows).where("corporate != ''").groupBy("corporate").count()
     rule_name = (
-        F.when(rules.is_denied, "denied").when(rules.is_key_account, "key_account").otherwise("none")
+        F.when(rules.is_denied, "denied")
+        .when(rules.is_key_account, "key_account")
+        .otherwise("none")
     )
     return counts.select(
         "corporate",
@@ -76,7 +79,7 @@ def heavy_clients(rows: DataFrame, rules: Rules, one_in: int = 200) -> DataFrame
 def _filter_slot() -> list[Column]:
     """The word of its month's filter that a number falls into, and the bits that it sets there."""
     pattern = F.xxhash64(*BOOKING_KEY, F.lit("bits"))
-    positions = (F.shiftrightunsigned(pattern, 6 * n).bitwiseAND(63) for n in range(BITS_PER_NUMBER))
+    positions = (F.shiftright(pattern, 6 * n).bitwiseAND(63) for n in range(BITS_PER_NUMBER))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in positions)
     word_no = F.pmod(F.xxhash64(*BOOKING_KEY), "word_count")
     own_bits = reduce(lambda some, more: some.bitwiseOR(more), bits)
@@ -101,7 +104,7 @@ def ledger_filter(ledger: DataFrame) -> DataFrame:
 
 
 def screen_numbers(numbers: DataFrame, words: DataFrame) -> DataFrame:
-    """Add `maybe_seen` from a `ledger_filter`. Where it is false, the ledger surely lacks the number."""
+    """Add `maybe_seen` from a `ledger_filter`. If it is false, the number is surely new."""
     sizes = words.select(*MONTH_KEY, "word_count").distinct()
     probes = look_up(numbers, sizes, MONTH_KEY, "left").select(*BOOKING_KEY, *_filter_slot())
     maybe_seen = F.col("bits").bitwiseAND(F.col("own_bits")).eqNullSafe(F.col("own_bits"))

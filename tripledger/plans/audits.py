@@ -20,7 +20,7 @@ def row_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def duplicate_booking_numbers(spark: SparkSession, tables: str) -> DataFrame:
-    """The numbers that pass the filters more than once in a snapshot, as copies or differing rows."""
+    """The numbers that pass the filters more than once in a snapshot, on equal or other rows."""
     return audit.repeated_numbers(Inputs(spark, tables).new_rows())
 
 
@@ -73,7 +73,7 @@ def cell_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rule_list_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Which entries of the rule lists are repeated, unused or in conflict, and what each decides."""
+    """Which rule-list entries are repeated, unused or in conflict, and what each decides."""
     inputs = Inputs(spark, tables)
     return quality.rule_usage(inputs.rows, inputs.rules)
 

@@ -46,7 +46,8 @@ reported AS (
     SELECT snapshot_id, row_no,
            coalesce(string_agg(route, '+' ORDER BY route <> 'key_account'), 'unrouted') AS routes
     FROM new_rows LEFT JOIN routed USING (snapshot_id, row_no) GROUP BY ALL),
-first_seen AS (SELECT DISTINCT {BOOKING}, snapshot_id AS first_id FROM new_rows WHERE booking_no > ''),
+first_seen AS (
+    SELECT DISTINCT {BOOKING}, snapshot_id AS first_id FROM new_rows WHERE booking_no <> ''),
 judged AS (
     SELECT *, CASE WHEN {CANCELLED} THEN 'drop_status' WHEN {DENIED} THEN 'drop_corporate'
                    ELSE coalesce(routes, 'drop_seen') END AS outcome

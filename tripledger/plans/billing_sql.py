@@ -90,7 +90,8 @@ contacts AS (
         UNION ALL SELECT booking_id, traveller, lower(email) FROM portal WHERE contains(email, '@'))
     QUALIFY count(DISTINCT nullif(lower(traveller), '')) OVER (PARTITION BY contact) <= 5),
 links AS (
-    SELECT x.booking_id AS a, y.booking_id AS b FROM contacts AS x JOIN contacts AS y USING (contact)
+    SELECT x.booking_id AS a, y.booking_id AS b
+    FROM contacts AS x JOIN contacts AS y USING (contact)
     UNION SELECT booking_id, booking_id FROM portal)
 SELECT a AS booking_id, min(b) AS group_id, count(*) AS group_size FROM ({_REACHABLE}) GROUP BY a
 """

@@ -43,7 +43,7 @@ def approx_heavy_corporates(spark: SparkSession, tables: str, one_in: int = 200)
 def payment_mode_model(
     spark: SparkSession, tables: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """How likely each new booking is to be BTC, so that a review can start with the unlikely ones."""
+    """How likely each new booking is to be BTC, so that a review can start with surprises."""
     return score_payment_modes(Inputs(spark, tables).portal, cutoff, output_folder(spark, output))
 
 

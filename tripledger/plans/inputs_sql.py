@@ -1,6 +1,6 @@
 """SQL fragments that several queries share, in DuckDB's dialect.
 
-The rules are spelt out here the plain way, apart from the Spark code, so that each checks the other.
+The rules are spelt out plainly and apart from the Spark code, so that each checks the other.
 """
 
 from tripledger.schemas import CELLS, TIME_CELLS

@@ -52,7 +52,7 @@ def route_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def empty_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """The reports that have headers only. Many in a row can mean that a rule list is out of date."""
+    """The reports with headers only. Many in a row can mean that a rule list is out of date."""
     inputs = Inputs(spark, tables)
     sizes = routing.report_sizes(routing.fan_out(inputs.new_rows(), inputs.rules), inputs.catalog)
     empty = routing.with_label(sizes.where("row_count = 0"))
@@ -77,7 +77,7 @@ def notification_outbox(spark: SparkSession, tables: str, output: str | None = N
     inputs = Inputs(spark, tables)
     sizes = routing.report_sizes(routing.fan_out(inputs.new_rows(), inputs.rules), inputs.catalog)
     mails = outbox.outbox(sizes, inputs.table("route_settings"))
-    stored = save_edition(mails, f"{output_folder(spark, output)}/outbox")
+    stored = save_edition(mails, f"{output_folder(spark, output)}/replayed_outbox")
     return stored.select(*REPORT_KEY, "row_count", "decision", "subject")
 
 

@@ -5,24 +5,21 @@ from datetime import date, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.functions.periods import is_close_out
 from tripledger.jobs.daily import run_daily, run_download
 from tripledger.jobs.extract import DEFAULT_RUN_TIME, ExtractRun
 from tripledger.jobs.manifest_reports import run_manifest_reports
+from tripledger.jobs.replay import replay_close_outs, replay_history
 from tripledger.jobs.reporting import ReportJob, run_reports
 from tripledger.operators.catalog import in_parts, newest_snapshots, with_row_counts
-from tripledger.operators.ledger import new_rows_under
-from tripledger.operators.routing import REPORT_KEY, fan_out, with_label
-from tripledger.operators.skew import look_up
+from tripledger.operators.routing import REPORT_KEY
 from tripledger.plans.inputs import Inputs, output_folder
-from tripledger.schemas import CELLS, MONTH_KEY
-from tripledger.sources.stored import save_edition
+from tripledger.schemas import CELLS, DECIDING_CELLS, MONTH_KEY
 
 # The day that the daily queries run for unless they are given one. Being a 1st, it closes a month.
 DEFAULT_RUN_DATE = date(2024, 4, 1)
 
 _REPORT_ROW = [*REPORT_KEY, "row_no", *MONTH_KEY, "report_label"]
-_DECIDING_CELLS = ["payment_mode", "booking_by", "status"]
+_BOOKING_TERMS = ["payment_mode", "booking_by", "status"]
 
 
 def daily_booking_run(
@@ -37,7 +34,7 @@ def daily_booking_run(
     portal, settings = inputs.table("portal_bookings"), inputs.table("route_settings")
     run = ExtractRun(spark, output_folder(spark, output), run_date, run_time)
     reported = run_daily(run, portal, inputs.ledger, inputs.rules, settings)
-    cells = ["booking_no", "corporate", "traveller", *_DECIDING_CELLS, "cost_code"]
+    cells = ["booking_no", "corporate", "traveller", *_BOOKING_TERMS, "cost_code"]
     return reported.select(*MONTH_KEY, "route", "row_no", "report_label", *cells)
 
 
@@ -48,7 +45,7 @@ def daily_extract_run(
     run_date: date = DEFAULT_RUN_DATE,
     run_time: time = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """The download step alone: land each branch's workbooks and manifest, and refresh its mirror."""
+    """The download step alone: land each branch's workbooks and manifest, refresh its mirror."""
     folder = output_folder(spark, output)
     portal = Inputs(spark, tables).table("portal_bookings")
     return run_download(ExtractRun(spark, folder, run_date, run_time), portal).select(
@@ -67,7 +64,7 @@ def daily_extract_run(
 def manifest_report_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The reporting step on raw files: from manifests, workbooks and CSV ledgers to all outputs."""
     inputs = Inputs(spark, tables)
-    job = run_manifest_reports(
+    reported = run_manifest_reports(
         inputs.table("manifest_files"),
         inputs.table("workbook_files"),
         inputs.table("ledger_files"),
@@ -77,15 +74,15 @@ def manifest_report_run(spark: SparkSession, tables: str, output: str | None = N
     )
     entry = ["snapshot_id.manifest_id", "snapshot_id.entry_no"]
     trip = ["booking_no", "corporate", "traveller", "cab_required_on", "mobile"]
-    return job.report_rows.read().select(
-        *entry, "route", "row_no", *MONTH_KEY, *trip, *_DECIDING_CELLS, "cost_code"
+    return reported.select(
+        *entry, "route", "row_no", *MONTH_KEY, *trip, *_BOOKING_TERMS, "cost_code"
     )
 
 
 def incremental_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Today's reports: the newest snapshot of every branch and month against the stored ledger."""
     inputs = Inputs(spark, tables)
-    job = run_reports(
+    reported = run_reports(
         newest_snapshots(inputs.catalog),
         inputs.rows,
         inputs.ledger,
@@ -93,51 +90,41 @@ def incremental_run(spark: SparkSession, tables: str, output: str | None = None)
         inputs.table("route_settings"),
         output_folder(spark, output),
     )
-    return job.report_rows.read().select(*_REPORT_ROW, *CELLS)
+    return reported.select(*_REPORT_ROW, *CELLS)
 
 
 def snapshot_replay(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Backfill a history: the report rows and ledger that processing it day by day would give."""
     inputs, folder = Inputs(spark, tables), output_folder(spark, output)
-    ledger = save_edition(inputs.merged_ledger(), f"{folder}/ledger", ["file_month"])
-    new = new_rows_under(inputs.rows, inputs.catalog, ledger, inputs.rules)
-    reported = with_label(fan_out(new, inputs.rules)).select(*_REPORT_ROW, *CELLS)
-    stored = save_edition(reported, f"{folder}/report_rows", ["file_month"])
-    return stored.select(*_REPORT_ROW, "booking_no", "corporate", *_DECIDING_CELLS)
+    reported = replay_history(inputs.rows, inputs.catalog, inputs.ledger, inputs.rules, folder)
+    return reported.select(*_REPORT_ROW, *DECIDING_CELLS)
 
 
 def late_catchup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stragglers that each month's close-out finds, filed and labelled under that month."""
     inputs, folder = Inputs(spark, tables), output_folder(spark, output)
-    close_outs = inputs.catalog.where(is_close_out("file_month", "run_date"))
-    closers = close_outs.select(F.col("snapshot_id").alias("added_by"))
-    added = look_up(inputs.merged_ledger(), closers, ["added_by"], "left_semi")
-    ledger = save_edition(added, f"{folder}/close_out_ledger", ["file_month"])
-    new = new_rows_under(inputs.rows, close_outs, ledger, inputs.rules)
-    reported = with_label(fan_out(new, inputs.rules)).select(*_REPORT_ROW, *CELLS)
-    stored = save_edition(reported, f"{folder}/close_out_rows", ["file_month"])
+    reported = replay_close_outs(inputs.rows, inputs.catalog, inputs.ledger, inputs.rules, folder)
     cells = ["booking_no", "corporate", "cab_required_on", "booking_on", "payment_mode"]
-    return stored.select(*_REPORT_ROW, *cells)
+    return reported.select(*_REPORT_ROW, *cells)
 
 
 def report_run_restart(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A recovery drill: stop between reports and ledger, restart, and count what is stored."""
     inputs, folder = Inputs(spark, tables), output_folder(spark, output)
     settings = inputs.table("route_settings")
-    parts = [(inputs.catalog.where(part), inputs.rows.where(part)) for part in in_parts(inputs.catalog, 3)]
 
     def start_job() -> ReportJob:
         return ReportJob(spark, folder, inputs.rules, settings, with_workbooks=False)
 
     interrupted = start_job()
     interrupted.import_numbers(inputs.ledger)
-    for catalog, rows in parts[:2]:
-        # Accepting a part commits the one before, so the last is left published but not committed.
-        if (batch := interrupted.accept(catalog, rows)) is not None:
-            interrupted.publish(batch)
-    start_job().process(inputs.catalog, inputs.rows)
-    job = start_job()
-    job.process(inputs.catalog, inputs.rows)
+    # Preparing a part commits the one before, so the second is left published but not committed.
+    for part in in_parts(inputs.catalog, 3)[:2]:
+        interrupted.prepare(inputs.catalog.where(part), inputs.rows.where(part))
+    # The first restart commits that part and processes the rest. The second finds nothing to do.
+    for _restart in range(2):
+        job = start_job()
+        job.process(inputs.catalog, inputs.rows)
 
     counts = job.snapshots.read().select("snapshot_id")
     counts = with_row_counts(counts, job.report_rows.read(), "report_rows")

@@ -13,6 +13,7 @@ from operator import itemgetter
 from typing import Any, BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def part_path(path: Column | str, part_no: Column) -> Column:
 def safe_name(path: Column | str) -> Column:
     """The last part of a path that came with the data, made fit to name a workbook of ours."""
     name = F.substring_index(path, "/", -1)
-    is_safe = name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9 _().-]{0,199}\.xlsx\z") & ~name.rlike(PART_PATTERN)
-    return F.when(is_safe, name).otherwise("workbook.xlsx")
+    is_plain = name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9 _().-]{0,199}\.xlsx\z")
+    return F.when(is_plain & ~name.rlike(PART_PATTERN), name).otherwise("workbook.xlsx")
 
 
 def _task_uri(spark: SparkSession, folder: str) -> str:
@@ -77,13 +78,17 @@ def _whole_file(file_system: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
     file_system.move(draft, path)
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Any, Any]]:
-    """The (path, head, line) records of a partition, with each file's path carried to its lines."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Any]]:
+    """For each file in a partition, (path, head) and then (path, array of lines) for its lines."""
     path = None
     for batch in batches:
-        for new_path, head, line in zip(*(column.to_pylist() for column in batch.columns)):
-            path = new_path or path
-            yield path, head, line
+        start = 0
+        for end in [*pc.indices_nonzero(batch["path"].is_valid()).to_pylist(), len(batch)]:
+            if start < end:
+                yield path, batch["line"][start:end].to_numpy(zero_copy_only=False)
+            if end < len(batch):
+                path, start = batch["path"][end].as_py(), end + 1
+                yield path, batch["head"][end].as_py()
 
 
 def _write_sorted(records: DataFrame, folder: str, encode: Encoder, keep_going: bool) -> DataFrame:
@@ -91,12 +96,12 @@ def _write_sorted(records: DataFrame, folder: str, encode: Encoder, keep_going:
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         file_system, root = fs.FileSystem.from_uri(root_uri)
-        for path, group in itertools.groupby(_records(batches), itemgetter(0)):
-            _, head, _ = next(group)
+        for path, group in itertools.groupby(_pieces(batches), itemgetter(0)):
+            _, head = next(group)
             error = None
             try:
                 with _whole_file(file_system, f"{root}/{path}") as out:
-                    encode(out, head, map(itemgetter(2), group))
+                    encode(out, head, itertools.chain.from_iterable(map(itemgetter(1), group)))
             except OSError as failure:
                 if not keep_going:
                     raise

@@ -48,7 +48,7 @@ def publish_folder(spark: SparkSession, draft: str, target: str) -> None:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and host that Spark assumes for it, so that tasks assume the same."""
+    """The path with the scheme and host that Spark assumes, so that tasks assume the same."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 

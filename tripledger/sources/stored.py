@@ -119,9 +119,10 @@ class KeyedTable(BatchTable):
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
         return self._scan(batches).withColumn("_age", age).where("_age = 1").drop("_age", BATCH)
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace rows, which have distinct keys without nulls, as the given batch."""
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert or replace rows, whose keys are distinct and not null, as this or a next batch."""
         stored = self.batches()
+        batch = self.next_batch() if batch is None else batch
         if stored and batch // self.generation_size > stored[-1] // self.generation_size:
             unchanged = self.current().join(rows, self.key, "left_anti")
             rows = unchanged.unionByName(rows.select(*unchanged.columns))

@@ -140,11 +140,12 @@ def header_report(books: DataFrame) -> DataFrame:
         "mirror_missing": lacking_headers(MIRROR_CELLS),
         "extra_columns": F.array_sort(F.array_except("headers", _headers_of(CELLS))),
     }
+    lists = {name: F.array_join(found, ",") for name, found in findings.items()}
     return books.select(
         "workbook_id",
         readable.alias("readable"),
         F.when(readable, F.col("row_count")).alias("row_count"),
-        *(F.when(readable, F.array_join(found, ",")).alias(name) for name, found in findings.items()),
+        *(F.when(readable, text).alias(name) for name, text in lists.items()),
     ).withColumn("mirror_ok", F.col("mirror_missing").eqNullSafe(""))
 
 

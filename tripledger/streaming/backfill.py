@@ -26,7 +26,7 @@ def in_any_order(table: DataFrame, *key: str) -> DataFrame:
 
 
 def in_snapshot_order(catalog: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `snapshot_records` of a history with a `slice`, such that they come whole and in order."""
+    """A history's `snapshot_records` with a `slice`, such that they come whole and in order."""
     cuts = order_boundaries(catalog, SLICES)[:-1]
     cuts_passed = sum(((F.col("snapshot_id") > cut).cast("int") for cut in cuts), F.lit(0))
     return snapshot_records(catalog, rows).withColumn("slice", cuts_passed)

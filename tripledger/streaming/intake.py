@@ -37,7 +37,8 @@ class IntakeStream(StreamJob):
         self.daily_counts = KeyedTable(
             spark, f"{folder}/daily_counts", f"hub string, entry_day date, {counts}", _DAY_KEY
         )
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", TABLE_SCHEMAS["portal_bookings"])
+        booking = TABLE_SCHEMAS["portal_bookings"]
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", booking)
         self._seen = BatchTable(
             spark, f"{folder}/seen", "fingerprint binary, entry_month date", ["entry_month"]
         )

@@ -15,7 +15,7 @@ from tripledger.streaming.inbox import StreamJob
 
 
 class MirrorStream(StreamJob):
-    """Follows the catalog. By the time a line arrives, `read_rows` must give its snapshot's rows."""
+    """Follows the catalog. When a line arrives, `read_rows` must include its snapshot's rows."""
 
     def __init__(self, spark: SparkSession, folder: str, read_rows: Callable[[], DataFrame]):
         super().__init__(spark, folder)
@@ -34,5 +34,6 @@ class MirrorStream(StreamJob):
             if first is None:
                 return
             in_range = self.read_rows().where(F.col("snapshot_id").between(first, last))
-            rows = look_up(in_range.withColumnRenamed("snapshot_id", "source_id"), sources, ["source_id"])
+            by_source = in_range.withColumnRenamed("snapshot_id", "source_id")
+            rows = look_up(by_source, sources, ["source_id"])
             self.mirror.replace(sources, clean_cells(rows, MIRROR_CELLS))
