@@ -4,6 +4,7 @@ import io
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from pyspark import TaskContext
 
 from tests.support.tables import assert_rows, frame
 from tests.support.workbook_xml import open_sheet, package, text_rows
+from tripledger.functions.sheet_xml import escape_texts, row_xml
 from tripledger.schemas import TABLE_SCHEMAS
 from tripledger.sources import xlsx
 from tripledger.sources.files import finish, write_files
@@ -76,14 +78,18 @@ def test_damaged_bytes_raise_only_what_counts_as_unreadable(data):
     assert rows == [(1, {1: "BookingNo"}), (2, {1: "B1"})]
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.text(min_size=1), min_size=1, max_size=17), st.booleans())
-@example(["=1+1", " a\r\n", "_x0041_", "_x005F_x0041_", "_x0041\x01", "\x00\x1f<&>]]>"], False)
-def test_any_text_survives_writing_and_reading(texts, zip64):
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(st.lists(st.text(min_size=1), min_size=3, max_size=3), min_size=30), st.booleans())
+@example([["=1+1", " a\r\n", "_x0041_"], ["_x005F_x0041_", "_x0041\x01", "<&>]]>"]], False)
+@example([[f"a{chr(code)}b"] for code in [*range(0xA1), 0xFFFD, 0xFFFE, 0xFFFF]], True)
+def test_any_text_survives_writing_and_reading(spark, rows, zip64):
+    table = spark.createDataFrame(pa.table({"sheet_row": range(1, len(rows) + 1), "texts": rows}))
+    escaped = table.withColumn("texts", escape_texts("texts"))
+    xml = [line.encode() for (line,) in escaped.select(row_xml("sheet_row", "texts", 3)).collect()]
     out = io.BytesIO()
-    xlsx.write_sheet(out, "R&D <1>", [texts], zip64)
-    assert list(xlsx.read_first_sheet(out.getvalue())) == [(1, dict(enumerate(texts, start=1)))]
-    assert open_sheet(out.getvalue()) == ("R&D <1>", [texts])
+    xlsx.write_sheet(out, "R&D <1>", xml, zip64)
+    assert [list(texts.values()) for _, texts in xlsx.read_first_sheet(out.getvalue())] == rows
+    assert open_sheet(out.getvalue()) == ("R&D <1>", rows)
 
 
 def test_a_workbook_that_lacks_a_part_is_unreadable(spark):
@@ -114,7 +120,7 @@ def test_a_task_that_dies_midway_leaves_only_whole_files(spark, output):
         out.write(head.encode())
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("stopped by the test")
-        out.write("".join(lines).encode())
+        out.writelines(lines)
 
     files = spark.range(3).selectExpr("id", "id || '.txt' AS path", "'head ' AS head")
     lines = spark.range(6).selectExpr("id DIV 3 AS id", "-id AS position", "string(id) AS line")

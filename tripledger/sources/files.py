@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tripledger.operators.skew import spread
 from tripledger.sources.folders import child_names, full_uri
 
-# Writes one file, given its head and its lines in order.
-Encoder = Callable[[BinaryIO, Any, Iterator[Any]], None]
+# Writes one file, given its head and the bytes of its lines in order.
+Encoder = Callable[[BinaryIO, Any, Iterator[bytes]], None]
 
 # The second and later parts of a file that had to be split: `name.part2.xlsx` follows `name.xlsx`.
 PART_PATTERN = r"\.part([0-9]+)(?=\.\w+\z)"
@@ -79,13 +79,13 @@ def _whole_file(file_system: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Any]]:
-    """For each file in a partition, (path, head) and then (path, array of lines) for its lines."""
+    """For each file in a partition, (path, head) and then (path, bytes) for runs of its lines."""
     path = None
     for batch in batches:
         start = 0
         for end in [*pc.indices_nonzero(batch["path"].is_valid()).to_pylist(), len(batch)]:
             if start < end:
-                yield path, batch["line"][start:end].to_numpy(zero_copy_only=False)
+                yield path, b"".join(batch["line"][start:end].to_numpy(zero_copy_only=False))
             if end < len(batch):
                 path, start = batch["path"][end].as_py(), end + 1
                 yield path, batch["head"][end].as_py()
@@ -101,7 +101,7 @@ def _write_sorted(records: DataFrame, folder: str, encode: Encoder, keep_going:
             error = None
             try:
                 with _whole_file(file_system, f"{root}/{path}") as out:
-                    encode(out, head, itertools.chain.from_iterable(map(itemgetter(1), group)))
+                    encode(out, head, map(itemgetter(1), group))
             except OSError as failure:
                 if not keep_going:
                     raise
@@ -116,22 +116,27 @@ def _write_sorted(records: DataFrame, folder: str, encode: Encoder, keep_going:
     return ordered.mapInArrow(write_partition, "path string, error string")
 
 
+def write_plainly(out: BinaryIO, head: bytes, lines: Iterator[bytes]) -> None:
+    """The encoder of a file that is just its head followed by its lines."""
+    out.writelines(itertools.chain([head], lines))
+
+
 def write_files(
     files: DataFrame,
     lines: DataFrame,
     key: Sequence[str],
     folder: str,
-    encode: Encoder,
+    encode: Encoder = write_plainly,
     keep_going: bool = False,
 ) -> DataFrame:
     """Stream each file's lines through `encode`. Returns a lazy receipt (path, error) per file.
 
     `files` has the key, a `path` below `folder` and a `head`; `lines` has the key, a `position`
-    and a `line`. A file without lines is written too. With `keep_going`, a file that cannot be
-    written shows in its receipt instead of failing the job.
+    and a `line` of text. A file without lines is written too. With `keep_going`, a file that
+    cannot be written shows in its receipt instead of failing the job.
     """
     records = files.select(*key, "path", "head").unionByName(
-        lines.select(*key, "position", "line"), allowMissingColumns=True
+        lines.select(*key, "position", F.col("line").cast("binary")), allowMissingColumns=True
     )
     in_order = spread(records, key).sortWithinPartitions(*key, F.asc_nulls_first("position"))
     return _write_sorted(in_order, folder, encode, keep_going)
@@ -147,8 +152,4 @@ def save_contents(files: DataFrame, folder: str) -> None:
     records = files.select(
         "path", F.col("content").cast("binary").alias("head"), F.lit("").alias("line")
     )
-    finish(_write_sorted(spread(records, ["path"]), folder, _write_head, keep_going=False))
-
-
-def _write_head(out: BinaryIO, head: bytes, _lines: Iterator[Any]) -> None:
-    out.write(head)
+    finish(_write_sorted(spread(records, ["path"]), folder, write_plainly, keep_going=False))

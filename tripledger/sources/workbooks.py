@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
+from tripledger.functions.sheet_xml import escape_texts, row_xml
 from tripledger.functions.text import WHITESPACE, is_null_token
 from tripledger.operators.skew import spread
 from tripledger.schemas import CELL_HEADERS, CELLS, MIRROR_CELLS, WORKBOOK_KEY
@@ -149,11 +150,17 @@ def header_report(books: DataFrame) -> DataFrame:
     ).withColumn("mirror_ok", F.col("mirror_missing").eqNullSafe(""))
 
 
-def _encode(out: BinaryIO, head: dict, lines: Iterator[list]) -> None:
-    rows = itertools.chain([head["headers"]], lines)
+def _encode(out: BinaryIO, head: dict, lines: Iterator[bytes]) -> None:
+    rows = itertools.chain([head["line"].encode()], lines)
     xlsx.write_sheet(out, head["sheet_name"], rows, zip64=head["row_count"] >= _ZIP64_FROM_ROWS)
 
 
+def _with_xml(rows: DataFrame, sheet_row: Column, texts: str) -> DataFrame:
+    """Add each row's `position` in its sheet and its XML, as `line`."""
+    escaped = rows.withColumns({texts: escape_texts(texts), "position": sheet_row})
+    return escaped.withColumn("line", row_xml("position", texts, width=len(CELLS)))
+
+
 def part_count() -> Column:
     """How many files a workbook of `row_count` rows takes."""
     return F.expr(f"(row_count - 1) DIV {xlsx.MAX_DATA_ROWS} + 1")
@@ -165,20 +172,17 @@ def write_workbooks(
     """Write one workbook per row of `books`. Returns the lazy receipts of `write_files`.
 
     `books` has the key, `path`, `sheet_name`, `headers` and `row_count`; `rows` has the key,
-    `line_no` counting from 1 and `cells`, an array of text.
+    `line_no` counting from 1 and `cells`, an array of up to 17 texts.
     """
-    parts = books.withColumn("part_no", F.explode(F.sequence(F.lit(1), part_count()))).withColumns(
-        {
-            "path": part_path("path", F.col("part_no")),
-            "head": F.struct("sheet_name", "headers", "row_count"),
-        }
-    )
-    lines = rows.select(
-        *key,
-        F.expr(f"(line_no - 1) DIV {xlsx.MAX_DATA_ROWS} + 1").alias("part_no"),
-        F.col("line_no").alias("position"),
-        F.col("cells").alias("line"),
+    parts = (
+        _with_xml(books, F.lit(1), "headers")
+        .withColumn("part_no", F.explode(F.sequence(F.lit(1), part_count())))
+        .withColumn("path", part_path("path", F.col("part_no")))
+        .withColumn("head", F.struct("sheet_name", "row_count", "line"))
     )
+    part_no = F.expr(f"(line_no - 1) DIV {xlsx.MAX_DATA_ROWS} + 1")
+    sheet_row = (F.col("line_no") - 1) % xlsx.MAX_DATA_ROWS + 2
+    lines = _with_xml(rows, sheet_row, "cells").withColumn("part_no", part_no)
     return write_files(parts, lines, [*key, "part_no"], folder, _encode, keep_going)
 
 
