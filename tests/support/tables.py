@@ -30,8 +30,7 @@ def start_session(checkpoint_folder):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "4g",
-        # On so few rows the optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session(local_cores=4, extra_settings=settings)
     session.sparkContext.setLogLevel("ERROR")

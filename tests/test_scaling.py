@@ -11,9 +11,11 @@ from tests.support import scenario
 from tests.support.tables import assert_rows
 from tripledger.jobs.archive import SnapshotArchive
 from tripledger.operators import rules
+from tripledger.operators.catalog import in_range_of
 from tripledger.operators.identities import close_pickups
 from tripledger.operators.skew import look_up, number_rows
 from tripledger.plans import audits, billing, downloads, reports, snapshots
+from tripledger.plans.inputs import Inputs
 from tripledger.streaming.inbox import StreamJob
 
 # Under these, small tables are planned like large ones.
@@ -74,6 +76,12 @@ def test_counting_reads_only_the_deciding_cells(spark, awkward):
     assert scans and not any("traveller" in scan for scan in scans)
 
 
+def test_the_snapshots_of_a_run_are_picked_at_the_scan(spark, awkward):
+    inputs = Inputs(spark, awkward)
+    picked = inputs.rows.where(in_range_of(inputs.catalog.where("snapshot_id > 40")))
+    assert re.search("PushedFilters: .*GreaterThanOrEqual", plan_of(picked, "formatted"))
+
+
 def test_top_clients_are_cut_before_the_shuffle(spark, awkward):
     plan = plan_of(billing.top_corporates_per_hub(spark, awkward))
     assert re.search("WindowGroupLimit .* Partial", plan)

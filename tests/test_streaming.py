@@ -14,6 +14,7 @@ from tests.support.faults import stopped_before
 from tests.support.tables import arrow_table, assert_rows, frame
 from tests.support.workbook_xml import package, text_rows
 from tripledger.streaming.arrivals import ArrivalStream
+from tripledger.streaming.backfill import feed_tables, in_any_order
 from tripledger.streaming.billing_changes import BillingChangeStream
 from tripledger.streaming.gate import GateStream
 from tripledger.streaming.inbox import SNAPSHOT_RECORDS
@@ -169,3 +170,16 @@ def test_a_live_landing_job_loads_each_file_once(spark, output):
     summary = job.landing.summary().select("workbook_id", "outcome", "row_count")
     assert_rows(summary, [(1, "landed", 1), (2, "quarantined", 0), (3, "landed", 1)])
     assert job.landing.quarantined().count() == 1
+
+
+def test_a_stopped_backfill_is_finished_and_not_repeated(spark, output):
+    job = IntakeStream(spark, output)
+    booking = {"branch_id": 1, "hub": "North", "booking_on": datetime(2024, 5, 1)}
+    portal = frame(spark, "portal_bookings", (booking | {"booking_id": n} for n in range(20)))
+    history = {"portal_bookings": in_any_order(portal, "booking_id")}
+    with stopped_before("seen"):
+        feed_tables(job, history)
+    feed_tables(job, history)
+    feed_tables(job, history)
+    assert_rows(job.daily_counts.current(), [("North", date(2024, 5, 1), 1, 0, 19)])
+    assert job.daily_counts.batches() == [0, 1, 2]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.functions.periods import month_label
+from tripledger.operators.catalog import in_range_of
 from tripledger.operators.cleaning import clean_cells
 from tripledger.operators.skew import look_up
 from tripledger.schemas import CELLS, text_fields
@@ -27,4 +28,5 @@ class SnapshotArchive(GroupedTable):
         """File the catalog's snapshots, replacing what the archive holds for them."""
         month_folder = month_label("file_month").alias("month_folder")
         snapshots = catalog.select("snapshot_id", "branch_id", month_folder)
-        self.replace(snapshots, clean_cells(look_up(rows, snapshots, ["snapshot_id"])))
+        own_rows = look_up(rows.where(in_range_of(catalog)), snapshots, ["snapshot_id"])
+        self.replace(snapshots, clean_cells(own_rows))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.functions.text import clean_quickly
+from tripledger.operators.catalog import in_range_of
 from tripledger.operators.latest import STATE_KEY, combine_states, latest_state
 from tripledger.operators.skew import look_up
 from tripledger.schemas import CELLS, text_fields
@@ -35,7 +36,8 @@ class BookingState:
             return
         batch = self._loads.next_batch()
         self._loads.append(fresh, batch)
-        loaded = look_up(rows, self._loads.read([batch]), ["snapshot_id"])
+        load = self._loads.read([batch])
+        loaded = look_up(rows.where(in_range_of(load)), load, ["snapshot_id"])
         self._unnumbered.append(loaded.where(clean_quickly("booking_no") == ""), batch)
         self._state.upsert(combine_states(latest_state(loaded), self.current()), batch)
 

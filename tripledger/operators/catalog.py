@@ -5,6 +5,7 @@ The windows here run over the catalog rows of one branch and month, about one fo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tripledger.schemas import MONTH_KEY
 
@@ -14,6 +15,14 @@ def in_months_of(rows: DataFrame, month: str = "file_month") -> Column:
     return F.col(month).isin([value for (value,) in rows.select(month).distinct().collect()])
 
 
+def in_range_of(catalog: DataFrame) -> Column:
+    """A filter on the span of the catalog's ids, by which a scan skips the rest of a history."""
+    snapshot = F.col("snapshot_id")
+    if not isinstance(catalog.schema["snapshot_id"].dataType, IntegralType):
+        return F.lit(True)
+    return snapshot.between(*catalog.agg(F.min(snapshot), F.max(snapshot)).collect()[0])
+
+
 def order_boundaries(catalog: DataFrame, parts: int) -> list[int]:
     """The last `snapshot_id` in each of up to `parts` runs of snapshots of about equal length."""
     shares = [part / parts for part in range(1, parts)]
@@ -23,11 +32,11 @@ def order_boundaries(catalog: DataFrame, parts: int) -> list[int]:
     return [] if last is None else sorted({*cuts, last})
 
 
-def in_parts(catalog: DataFrame, parts: int) -> list[Column]:
-    """Filters on `snapshot_id` that cut a history into consecutive parts and reach its scan."""
+def in_parts(catalog: DataFrame, parts: int) -> list[DataFrame]:
+    """The catalog cut into up to `parts` runs of consecutive snapshots."""
     snapshot, ends = F.col("snapshot_id"), order_boundaries(catalog, parts)
     starts = [F.lit(True), *(snapshot > end for end in ends)]
-    return [after_start & (snapshot <= end) for after_start, end in zip(starts, ends)]
+    return [catalog.where(started & (snapshot <= end)) for started, end in zip(starts, ends)]
 
 
 def newest_snapshots(catalog: DataFrame) -> DataFrame:

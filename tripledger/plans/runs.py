@@ -120,7 +120,7 @@ def report_run_restart(spark: SparkSession, tables: str, output: str | None = No
     interrupted.import_numbers(inputs.ledger)
     # Preparing a part commits the one before, so the second is left published but not committed.
     for part in in_parts(inputs.catalog, 3)[:2]:
-        interrupted.prepare(inputs.catalog.where(part), inputs.rows.where(part))
+        interrupted.prepare(part, inputs.rows)
     # The first restart commits that part and processes the rest. The second finds nothing to do.
     for _restart in range(2):
         job = start_job()

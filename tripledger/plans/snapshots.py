@@ -37,7 +37,7 @@ def booking_state_upsert(
     """Upsert the snapshots, in several loads, into a table of each booking's latest cells."""
     inputs, state = Inputs(spark, tables), BookingState(spark, output_folder(spark, output))
     for part in catalog.in_parts(inputs.catalog, loads):
-        state.load(inputs.catalog.where(part), inputs.rows.where(part))
+        state.load(part, inputs.rows)
     return state.current()
 
 

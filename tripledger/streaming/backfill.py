@@ -1,19 +1,18 @@
 """Bringing a new streaming job up to date by feeding it stored history, a slice at a time.
 
 The job is started anew for each slice and resumes from its folder, just as it will when live.
-Slices that an earlier backfill delivered are not delivered again.
+A folder is backfilled once: another call only finishes what an earlier one left undone.
 """
 
-import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.operators.catalog import order_boundaries
 from tripledger.sources.files import safe_name, save_contents
-from tripledger.sources.folders import exists, make_folder, publish_folder
+from tripledger.sources.folders import child_names, exists, make_folder, publish_folder
 from tripledger.sources.workbooks import landing_path
 from tripledger.streaming.inbox import StreamJob, snapshot_records
 
@@ -32,18 +31,19 @@ def in_snapshot_order(catalog: DataFrame, rows: DataFrame) -> DataFrame:
     return snapshot_records(catalog, rows).withColumn("slice", cuts_passed)
 
 
-def _staging_folder(job: StreamJob) -> str:
-    """A new path beside the inbox, from which a folder can be moved in at once."""
-    return f"{job.folder}/staging/{uuid.uuid4().hex}"
-
-
-def _deliver(job: StreamJob, staging: str, tables: Sequence[str], every: str | None) -> None:
+def _feed(job: StreamJob, stage: Callable[[str], None], every: str | None) -> None:
+    """Have `stage` write <table>/slice=<n> folders, once; then move them in and run the job."""
+    spark, staging = job.spark, f"{job.folder}/backfill"
+    if not exists(spark, staging):
+        draft = f"{staging}-draft-{uuid.uuid4().hex}"
+        make_folder(spark, draft)
+        stage(draft)
+        publish_folder(spark, draft, staging)
     for number in range(SLICES):
-        for table in tables:
-            staged, target = (f"{root}/{table}/slice={number}" for root in (staging, job.inbox))
-            if exists(job.spark, staged) and not exists(job.spark, target):
-                make_folder(job.spark, posixpath.dirname(target))
-                publish_folder(job.spark, staged, target)
+        for table in child_names(spark, staging):
+            if exists(spark, staged := f"{staging}/{table}/slice={number}"):
+                make_folder(spark, f"{job.inbox}/{table}")
+                publish_folder(spark, staged, f"{job.inbox}/{table}/slice={number}")
         job.start().awaitTermination()
     if every:
         job.start(every).awaitTermination()
@@ -51,16 +51,17 @@ def _deliver(job: StreamJob, staging: str, tables: Sequence[str], every: str | N
 
 def feed_tables(job: StreamJob, tables: Mapping[str, DataFrame], every: str | None = None) -> None:
     """Deliver tables, by name, in the order of their `slice` column; with `every`, then go live."""
-    staging = _staging_folder(job)
-    for name, table in tables.items():
-        table.write.partitionBy("slice").parquet(f"{staging}/{name}")
-    _deliver(job, staging, list(tables), every)
+
+    def stage(folder: str) -> None:
+        for name, table in tables.items():
+            table.write.partitionBy("slice").parquet(f"{folder}/{name}")
+
+    _feed(job, stage, every)
 
 
 def feed_workbooks(job: StreamJob, workbook_files: DataFrame, every: str | None = None) -> None:
     """As `feed_tables` for stored workbooks, which arrive as XLSX files at their `landing_path`."""
-    staging = _staging_folder(job)
     path = landing_path(F.format_string("slice=%d", "slice"), safe_name("file_path"))
-    files = in_any_order(workbook_files, "workbook_id")
-    save_contents(files.select(path.alias("path"), F.col("file_bytes").alias("content")), staging)
-    _deliver(job, staging, ["landing"], every)
+    sliced = in_any_order(workbook_files, "workbook_id")
+    files = sliced.select(path.alias("path"), F.col("file_bytes").alias("content"))
+    _feed(job, lambda folder: save_contents(files, folder), every)

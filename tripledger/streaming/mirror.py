@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.periods import is_current_month
 from tripledger.jobs.mirror import Mirror
+from tripledger.operators.catalog import in_range_of
 from tripledger.operators.cleaning import clean_cells
 from tripledger.operators.skew import look_up
 from tripledger.schemas import MIRROR_CELLS
@@ -25,15 +26,12 @@ class MirrorStream(StreamJob):
     def source(self) -> DataFrame:
         catalog = self.read_inbox("snapshot_files")
         current = catalog.where(is_current_month("file_month", "run_date"))
-        return current.select("branch_id", F.col("snapshot_id").alias("source_id"))
+        return current.select("branch_id", "snapshot_id", F.col("snapshot_id").alias("source_id"))
 
     def handle(self, arrivals: DataFrame, batch: int) -> None:
         # A replayed snapshot is no newer than the mirror that it filled, and so is passed over.
         with temporary_table(self.mirror.newer_sources(arrivals)) as sources:
-            first, last = sources.agg(F.min("source_id"), F.max("source_id")).first()
-            if first is None:
-                return
-            in_range = self.read_rows().where(F.col("snapshot_id").between(first, last))
-            by_source = in_range.withColumnRenamed("snapshot_id", "source_id")
-            rows = look_up(by_source, sources, ["source_id"])
-            self.mirror.replace(sources, clean_cells(rows, MIRROR_CELLS))
+            if not sources.isEmpty():
+                in_range = self.read_rows().where(in_range_of(sources))
+                rows = look_up(in_range, sources, ["snapshot_id"])
+                self.mirror.replace(sources, clean_cells(rows, MIRROR_CELLS))
