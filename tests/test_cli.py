@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date, time
+from pathlib import Path
 
 import pytest
 
@@ -18,13 +19,30 @@ def test_parameters_become_typed_options():
     assert (options.run_date, options.run_time) == (date(2024, 6, 1), time(18, 30))
 
 
-def test_a_daily_run_must_be_told_its_day(capsys):
+def test_a_daily_run_must_be_told_its_folder_and_day(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["daily_booking_run", "--tables", "in"])
-    assert "required: --run-date" in capsys.readouterr().err
+    assert "required: --output, --run-date" in capsys.readouterr().err
 
 
 def test_a_result_can_be_saved(spark, awkward, output):
     arguments = ["top_corporates_per_hub", "--tables", awkward, "--places", "1", "--save", output]
-    run_command(spark, build_parser().parse_args(arguments))
+    assert run_command(spark, build_parser().parse_args(arguments)) == 0
     assert {row.place for row in spark.read.parquet(output).collect()} == {1}
+
+
+def test_reporting_fails_without_a_download_and_a_failed_branch_sets_the_status(
+    spark, awkward, output, caplog
+):
+    def run(command):
+        arguments = [command, "--tables", awkward, "--output", output, "--run-date", "2024-03-05"]
+        return run_command(spark, build_parser().parse_args(arguments))
+
+    with pytest.raises(FileNotFoundError, match="no finished download"):
+        run("daily_report_run")
+
+    landing = Path(output, "landing/20240305090000")
+    landing.mkdir(parents=True)
+    (landing / "2").write_text("a file where the branch's folder should be")
+    assert run("daily_extract_run") == 1
+    assert "{'branch_id': 2, 'failed_tasks': '1'}" in caplog.text

@@ -2,4 +2,4 @@
 
 from tripledger.cli import main
 
-main()
+raise SystemExit(main())

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, time
 
@@ -13,6 +14,8 @@ from tripledger.plans.inputs import Inputs
 from tripledger.plans.registry import QUERIES
 from tripledger.session import build_session
 
+# A scheduled job would do harm if it silently ran for a default day or forgot its ledger.
+_ALWAYS_REQUIRED = ("run_date", "output")
 _PARSERS = {date: date.fromisoformat, time: time.fromisoformat, int: int, float: float}
 _HELP = {
     "tables": "the folder of the input tables",
@@ -43,8 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_PARSERS.get(parameter.annotation, str),
-                # A scheduled job that silently ran for a default day would do harm.
-                required=parameter.default is parameter.empty or parameter.name == "run_date",
+                required=parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED,
                 default=parameter.default,
                 help=_HELP.get(parameter.name),
             )
@@ -53,19 +55,37 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the parsed command, and save or show its result."""
-    run = COMMANDS[options.command]
+class _ErrorCount(logging.Handler):
+    def __init__(self) -> None:
+        super().__init__(logging.ERROR)
+        self.count = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.count += 1
+
+
+def run_command(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run the parsed command, and save or show its result.
+
+    Returns the exit status: 1 if the job went on past a branch or manifest that failed, else 0.
+    """
+    run, errors, log = COMMANDS[options.command], _ErrorCount(), logging.getLogger("tripledger")
     wanted = inspect.signature(run).parameters
-    result = run(spark, **{name: value for name, value in vars(options).items() if name in wanted})
+    log.addHandler(errors)
+    try:
+        result = run(spark, **{key: value for key, value in vars(options).items() if key in wanted})
+    finally:
+        log.removeHandler(errors)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show()
+    return 1 if errors.count else 0
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command in a session of its own."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own, and return the exit status."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     with build_session(options.cores) as spark:
-        run_command(spark, options)
+        return run_command(spark, options)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions import periods
 from tripledger.jobs.handover import Handover, open_handover
-from tripledger.jobs.steps import together
+from tripledger.jobs.steps import log_failures
 from tripledger.operators.extracts import build_manifests, gate_runs, plan_tasks
 from tripledger.operators.skew import number_rows
 from tripledger.schemas import CELL_HEADERS, CELLS, TABLE_SCHEMAS, TIME_CELLS
@@ -51,11 +51,8 @@ class ExtractRun:
         if not self._log.has(self.run_id):
             self._log.append(self._download(portal), self.run_id)
         tasks = self.tasks()
-        together(
-            self.spark,
-            lambda: self._outcomes.append(gate_runs(tasks), self.run_id),
-            lambda: write_manifests(build_manifests(tasks), self.folder),
-        )
+        write_manifests(build_manifests(tasks), self.folder)
+        self._record_outcomes(tasks)
 
     def tasks(self) -> DataFrame:
         """The log of the run, one row per branch and task. Paths are relative to the folder."""
@@ -67,12 +64,19 @@ class ExtractRun:
 
     def handover(self, mirror_only: bool = False) -> Handover:
         """The run's manifests and workbooks, read back from their files."""
+        if not self._outcomes.has(self.run_id):
+            raise FileNotFoundError(f"{self.folder} holds no finished download of {self.run_at}")
         make_folder(self.spark, f"{self.folder}/landing/{self.run_id}")
         manifests = read_manifests(self.spark, self.folder, self.run_at.date().isoformat())
         own_manifests = manifests.where(F.col("manifest_id") == self.run_id)
         workbooks = landed_files(self.spark.read, self.folder, self.run_id)
         return open_handover(own_manifests, workbooks, mirror_only)
 
+    def _record_outcomes(self, tasks: DataFrame) -> None:
+        self._outcomes.append(gate_runs(tasks), self.run_id)
+        failed = self.outcomes().where("NOT complete").select("branch_id", "failed_tasks")
+        log_failures(failed, "downloads", self._outcomes.path)
+
     def _download(self, portal: DataFrame) -> DataFrame:
         run_date, pickup = F.lit(self.run_at.date()), F.col("cab_required_on")
         start, end = periods.first_extract_month(run_date), F.last_day(run_date) + 1

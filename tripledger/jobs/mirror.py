@@ -66,6 +66,6 @@ class Mirror(GroupedTable):
         try:
             self.refresh(read_handover())
         except Exception:
-            logger.exception("the mirror was not refreshed and keeps its earlier rows")
+            logger.warning("the mirror was not refreshed and keeps its earlier rows", exc_info=True)
             return False
         return True
