@@ -1,5 +1,6 @@
 """Stored tables and work folders."""
 
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -10,6 +11,7 @@ from tests.support.faults import stopped_before
 from tests.support.tables import assert_rows, frame
 from tripledger.jobs.archive import SnapshotArchive
 from tripledger.jobs.booking_state import BookingState
+from tripledger.jobs.ledger import StoredLedger
 from tripledger.sources.folders import temporary_table, work_folder
 from tripledger.sources.stored import BatchTable, KeyedTable
 
@@ -32,6 +34,16 @@ def test_a_batch_is_stored_whole_and_once(spark, output):
     assert_rows(spark.read.parquet(table.path), [("a", 1, 0)])
 
 
+def test_reading_some_months_lists_no_others(spark, output):
+    ledger = StoredLedger(spark, output)
+    months = [date(987, 1, 1), scenario.MAY, scenario.JUNE]
+    numbers = ({"branch_id": 1, "file_month": month, "booking_no": "B1"} for month in months)
+    ledger.merge(frame(spark, "ledger_keys", numbers))
+    chosen = ledger.read_months([*months[:2], date(2030, 1, 1)])
+    assert_rows(chosen.select("file_month"), [(month,) for month in months[:2]])
+    assert len(chosen.inputFiles()) == 2
+
+
 def test_a_keyed_table_needs_only_its_last_generation(spark, output):
     table = KeyedTable(spark, output, PAIRS, ["name"], generation_size=4)
     changes = {0: {"a": 1, "b": 1}, 3: {"b": 2}, 9: {"c": 3}, 10: {"a": 4}}
@@ -40,6 +52,7 @@ def test_a_keyed_table_needs_only_its_last_generation(spark, output):
     assert_rows(table.current(), [("a", 4), ("b", 2), ("c", 3)])
     folders_read = {Path(file).parent.name for file in table.current().inputFiles()}
     assert folders_read == {"batch=9", "batch=10"}
+    assert table.obsolete_folders() == [f"{output}/batch=0", f"{output}/batch=3"]
 
 
 def test_archiving_a_snapshot_again_replaces_only_its_rows(spark, output):
@@ -54,6 +67,10 @@ def test_archiving_a_snapshot_again_replaces_only_its_rows(spark, output):
     sizes = archive.read().groupBy("month_folder", "snapshot_id").count()
     assert_rows(sizes, [("May-2024", 1, 13), ("May-2024", 2, 2), ("Jun-2024", 4, 1)])
     assert len(list(Path(output).glob("archive/rows/month_folder=*"))) == 2
+    assert len(archive.obsolete_folders()) == 1
+
+    archive.store(*scenario.snapshots(spark, 1, 4))
+    assert len(archive.obsolete_folders()) == 3
 
 
 def test_booking_state_does_not_depend_on_how_it_is_loaded(spark, output):

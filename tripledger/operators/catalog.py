@@ -3,6 +3,8 @@
 The windows here run over the catalog rows of one branch and month, about one for each day.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -10,9 +12,9 @@ from pyspark.sql.types import IntegralType
 from tripledger.schemas import MONTH_KEY
 
 
-def in_months_of(rows: DataFrame, month: str = "file_month") -> Column:
-    """A filter on the few months that the rows are in, by which a scan skips all others."""
-    return F.col(month).isin([value for (value,) in rows.select(month).distinct().collect()])
+def months_in(rows: DataFrame, month: str = "file_month") -> list[date]:
+    """The few months that the rows are in, so that a scan can skip all others."""
+    return [value for (value,) in rows.select(month).distinct().collect()]
 
 
 def in_range_of(catalog: DataFrame) -> Column:

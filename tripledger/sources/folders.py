@@ -37,6 +37,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or []]
+
+
 def publish_folder(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished folder its final name in one step. The target must not exist."""
     file_system, draft_location = _locate(spark, draft)

@@ -7,13 +7,14 @@ a streaming checkpoint, this needs one writer at a time and a file system with a
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripledger.operators.skew import look_up
-from tripledger.sources.folders import child_names, exists, publish_folder
+from tripledger.sources.folders import child_names, exists, matching_paths, publish_folder
 
 BATCH = "batch"
 
@@ -61,14 +62,21 @@ class BatchTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        return self._scan(self.batches() if batches is None else batches).drop(BATCH)
+        chosen = self.batches() if batches is None else batches
+        return self._scan([self._folder(batch) for batch in chosen]).drop(BATCH)
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
+    def read_months(self, months: Sequence[date]) -> DataFrame:
+        """The given months of a table partitioned by month. No other month's files are listed."""
+        (column,) = self.partition_by
+        patterns = (f"{self.path}/{BATCH}=*/{column}={month}" for month in months)
+        folders = [path for pattern in patterns for path in matching_paths(self.spark, pattern)]
+        return self._scan(folders).drop(BATCH)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, {BATCH} bigint"
-        if not batches:
+        if not folders:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
@@ -95,7 +103,7 @@ class KeyedTable(BatchTable):
 
     A batch holds only the rows it changes. Batch numbers fall into generations of
     `generation_size`, and the first batch of each holds the whole table, so a reader never merges
-    more than one generation, and older ones may be archived.
+    more than one generation.
     """
 
     def __init__(
@@ -117,7 +125,8 @@ class KeyedTable(BatchTable):
         if len(batches) < 2:
             return self.read(batches)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-        return self._scan(batches).withColumn("_age", age).where("_age = 1").drop("_age", BATCH)
+        versions = self._scan([self._folder(batch) for batch in batches])
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age", BATCH)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, whose keys are distinct and not null, as this or a next batch."""
@@ -128,6 +137,11 @@ class KeyedTable(BatchTable):
             rows = unchanged.unionByName(rows.select(*unchanged.columns))
         self.append(rows, batch)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders whose files `current` no longer reads. Keep the folders themselves."""
+        needed = self._last_generation()
+        return [self._folder(batch) for batch in self.batches() if batch not in needed]
+
     def _last_generation(self) -> list[int]:
         stored = self.batches()
         last = max(stored, default=0) // self.generation_size
@@ -187,6 +201,13 @@ class GroupedTable:
             current = current.unionByName(kept)
         return current.to(StructType.fromDDL(self.schema))
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders whose files `read` no longer reads, as long as no write is under way."""
+        live = self._entries().where("is_live").select("version").distinct().collect()
+        endings = tuple(f"/version={row.version}" for row in live)
+        pattern = "/".join([self.rows_path, *("*" for _ in self.partition_by), "version=*"])
+        return [path for path in matching_paths(self.spark, pattern) if not path.endswith(endings)]
+
     def _entries(self) -> DataFrame:
         newest = F.max("version").over(Window.partitionBy(*self.key))
         return self._log.read().withColumn("is_live", F.col("version") == newest)

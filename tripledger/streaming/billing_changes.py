@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators import history
-from tripledger.operators.catalog import in_months_of
+from tripledger.operators.catalog import months_in
 from tripledger.schemas import BOOKING_KEY, MONTH_KEY, TABLE_SCHEMAS, text_fields
 from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import BatchTable, KeyedTable
@@ -37,7 +37,7 @@ class BillingChangeStream(StreamJob):
 
     def handle(self, arrivals: DataFrame, batch: int) -> None:
         catalog, rows = split_records(arrivals)
-        known = self.last_known.current().where(in_months_of(catalog))
+        known = self.last_known.current().where(F.col("file_month").isin(months_in(catalog)))
         progress = known.groupBy(*MONTH_KEY).agg(F.max("snapshot_id").alias("newest_known"))
         newer = catalog.join(progress, MONTH_KEY, "left").where(
             "newest_known IS NULL OR snapshot_id > newest_known"

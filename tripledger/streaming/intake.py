@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import is_btc
 from tripledger.functions.periods import month_start
-from tripledger.operators.catalog import in_months_of
+from tripledger.operators.catalog import months_in
 from tripledger.operators.cleaning import clean_cells
 from tripledger.schemas import CELLS, TABLE_SCHEMAS
 from tripledger.sources.folders import temporary_table
@@ -49,7 +49,7 @@ class IntakeStream(StreamJob):
     def handle(self, arrivals: DataFrame, batch: int) -> None:
         self.quarantine.append(arrivals.where("booking_on IS NULL"), batch)
         with temporary_table(_submissions(arrivals.where("booking_on IS NOT NULL"))) as arrived:
-            seen = self._seen.read().where(in_months_of(arrived, "entry_month"))
+            seen = self._seen.read_months(months_in(arrived, "entry_month"))
             marked = arrived.join(
                 seen.select("fingerprint", F.lit(True).alias("was_seen")), "fingerprint", "left"
             )
