@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tripledger.cli import COMMANDS, build_parser, run_command
+from tests.support.tables import assert_rows
+from tripledger.cli import COMMANDS, build_parser, read_csv_ledgers, run_command
 
 
 def test_help_lists_every_command():
@@ -17,6 +18,8 @@ def test_parameters_become_typed_options():
     arguments = "daily_booking_run --tables in --output out --run-date 2024-06-01 --run-time 18:30"
     options = build_parser().parse_args(arguments.split())
     assert (options.run_date, options.run_time) == (date(2024, 6, 1), time(18, 30))
+    arguments = "incremental_stream --tables in --output out --with-workbooks"
+    assert build_parser().parse_args(arguments.split()).with_workbooks is True
 
 
 def test_a_daily_run_must_be_told_its_folder_and_day(capsys):
@@ -31,6 +34,18 @@ def test_a_result_can_be_saved(spark, awkward, output):
     assert {row.place for row in spark.read.parquet(output).collect()} == {1}
 
 
+def test_csv_ledgers_are_read_from_their_folders_and_none_is_passed_over(spark, tmp_path):
+    def keep(path):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("BookingNo\n007\n")
+
+    keep("7/May-2024/numbers.csv")
+    assert_rows(read_csv_ledgers(spark, str(tmp_path)), [(7, date(2024, 5, 1), "007")])
+    keep("7/old/numbers.csv")
+    with pytest.raises(Exception, match="no branch and month in the path .*7/old"):
+        read_csv_ledgers(spark, str(tmp_path)).collect()
+
+
 def test_reporting_fails_without_a_download_and_a_failed_branch_sets_the_status(
     spark, awkward, output, caplog
 ):

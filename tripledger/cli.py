@@ -13,6 +13,7 @@ from tripledger.jobs.extract import DEFAULT_RUN_TIME, ExtractRun
 from tripledger.plans.inputs import Inputs
 from tripledger.plans.registry import QUERIES
 from tripledger.session import build_session
+from tripledger.sources.ledger_csv import parse_ledgers, read_ledger_files
 
 # A scheduled job would do harm if it silently ran for a default day or forgot its ledger.
 _ALWAYS_REQUIRED = ("run_date", "output")
@@ -20,6 +21,9 @@ _PARSERS = {date: date.fromisoformat, time: time.fromisoformat, int: int, float:
 _HELP = {
     "tables": "the folder of the input tables",
     "output": "the folder in which the job keeps its files and state",
+    "files": "a folder with files like <branch_id>/Mar-2024/<name>.csv",
+    "run_date": "the day to run for, like 2024-04-01",
+    "with_workbooks": "also write the workbooks that the outbox's mails attach",
     "every": "after the backfill, keep following <output>/inbox this often, e.g. '1 minute'",
 }
 
@@ -32,7 +36,29 @@ def daily_report_run(
     return run_reporting(run, inputs.ledger, inputs.rules, inputs.table("route_settings"))
 
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {"daily_report_run": daily_report_run} | QUERIES
+def read_csv_ledgers(spark: SparkSession, files: str) -> DataFrame:
+    """Turn a folder of monthly CSV ledgers into the `ledger_keys` table that jobs start from."""
+    return parse_ledgers(read_ledger_files(spark, files))
+
+
+COMMANDS: dict[str, Callable[..., DataFrame]] = QUERIES | {
+    "daily_report_run": daily_report_run,
+    "read_csv_ledgers": read_csv_ledgers,
+}
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, explanation = f"--{parameter.name.replace('_', '-')}", _HELP.get(parameter.name)
+    if parameter.annotation is bool:
+        command.add_argument(option, action="store_true", help=explanation)
+        return
+    command.add_argument(
+        option,
+        type=_PARSERS.get(parameter.annotation, str),
+        required=parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED,
+        default=parameter.default,
+        help=explanation or "default: %(default)s",
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -43,13 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(run).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         for parameter in list(inspect.signature(run).parameters.values())[1:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_PARSERS.get(parameter.annotation, str),
-                required=parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED,
-                default=parameter.default,
-                help=_HELP.get(parameter.name),
-            )
+            _add_option(command, parameter)
         command.add_argument("--save", help="write the result to this new folder, not the screen")
         command.add_argument("--cores", type=int, help="run on this machine with so many cores")
     return parser

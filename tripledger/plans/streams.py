@@ -26,12 +26,16 @@ from tripledger.streaming.reports import ReportStream
 
 
 def incremental_stream(
-    spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    every: str | None = None,
+    with_workbooks: bool = False,
 ) -> DataFrame:
     """Report each booking the first time it is eligible in its month, as snapshots arrive."""
     inputs, folder = Inputs(spark, tables), output_folder(spark, output)
     settings = inputs.table("route_settings")
-    job = ReportJob(spark, folder, inputs.rules, settings, with_workbooks=False)
+    job = ReportJob(spark, folder, inputs.rules, settings, with_workbooks=with_workbooks)
     job.import_numbers(inputs.ledger)
     snapshots = in_snapshot_order(inputs.catalog, inputs.rows)
     feed_tables(ReportStream(job), {"snapshots": snapshots}, every)
