@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.sources.folders import materialize
+
 # Rows are numbered in blocks of 2 ** BLOCK_BITS positions.
 BLOCK_BITS = 16
+# So many of the most frequent keys are salted. Any other has under a thousandth of the rows.
+HOT_KEYS = 1_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,28 +28,72 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     )
 
 
+def look_up_salted(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str, scatter_by: Sequence[str]
+) -> DataFrame:
+    """Left-join rows to a table with one row per key, whose `weight` counts that key's rows.
+
+    The `HOT_KEYS` heaviest keys are answered from a broadcast. Their rows, and rows with a null
+    key, pass through the shuffle salted by `scatter_by`, so no task gets a large share whatever
+    their size in bytes. The table is read twice.
+    """
+    values = [column for column in table.columns if column not in key]
+    hottest = table.orderBy(F.desc(weight), *key).limit(HOT_KEYS)
+    hot = F.broadcast(hottest.select(*key, F.struct(*values).alias("_hot")))
+    others = table.select(*key, F.hash(*key).alias("_salt"), F.struct(*values).alias("_other"))
+    is_open = F.least(F.lit(True), F.isnull("_hot"), *(F.isnotnull(column) for column in key))
+    salt = F.when(is_open, F.hash(*key)).otherwise(F.hash(*scatter_by))
+    return (
+        rows.join(hot, list(key), "left")
+        .withColumn("_salt", salt)
+        .join(others, [*key, "_salt"], "left")
+        .withColumns({column: F.coalesce("_hot", "_other")[column] for column in values})
+        .drop("_salt", "_hot", "_other")
+    )
+
+
+def _block_offsets(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Turn the `count` of each `_block` into the `_offset` of its rows within their group."""
+    rows_so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_block"))
+    return blocks.withColumn("_offset", rows_so_far - F.col("count")).drop("count")
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
-    """Add `name`, counting each group's rows from 1 by `position`, an integer unique in the group.
+    """Add `name`, counting each group's rows from 1 by `position`, their place in a file.
 
     A window over the group would sort all of it in one task. Here a task numbers one block of
-    positions, and only the blocks' sizes are summed across the group.
+    positions, and only the blocks' sizes are summed across the group. That needs positions that
+    lie close together; for ids, use `number_sorted`. The rows are read twice.
     """
     block_key = [*group, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
-    rows_so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_block"))
-    offsets = (
-        blocked.groupBy(*block_key)
-        .count()
-        .select(*block_key, (rows_so_far - F.col("count")).alias("_offset"))
-    )
     place_in_block = F.row_number().over(Window.partitionBy(*block_key).orderBy(position))
     return (
-        blocked.join(offsets, block_key)
+        blocked.join(_block_offsets(blocked.groupBy(*block_key).count(), group), block_key)
         .withColumn(name, F.col("_offset") + place_in_block)
         .drop("_block", "_offset")
     )
 
 
+def number_sorted(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
+    """As `number_rows`, by any column that is unique in the group, however sparse its values.
+
+    The blocks are the partitions of a sort, which Spark cuts to near equal sizes by looking at the
+    data. Storing the sorted rows fixes them once for all later stages and retries.
+    """
+    in_order = rows.repartitionByRange(*group, order).sortWithinPartitions(*group, order)
+    marks = {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    blocked = materialize(in_order.withColumns(marks))
+    blocks = blocked.groupBy(*group, "_block").agg(
+        F.count("*").alias("count"), F.min("_place").alias("_first")
+    )
+    return (
+        blocked.join(_block_offsets(blocks, group), [*group, "_block"])
+        .withColumn(name, F.col("_offset") + F.col("_place") - F.col("_first") + 1)
+        .drop("_block", "_place", "_first", "_offset")
+    )
+
+
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Distribute rows by key over all cores, for work that costs far more than its bytes suggest.
 

@@ -45,14 +45,14 @@ def safe_name(path: Column | str) -> Column:
     return F.when(is_plain & ~name.rlike(PART_PATTERN), name).otherwise("workbook.xlsx")
 
 
-def _task_uri(spark: SparkSession, folder: str) -> str:
+def task_uri(spark: SparkSession, folder: str) -> str:
     """A folder as tasks address it, which they do through Arrow's file systems."""
     return full_uri(spark, folder).replace("s3a://", "s3://", 1)
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` of each file without bytes below a folder. Spark's readers pass over those."""
-    root_uri = _task_uri(spark, folder)
+    root_uri = task_uri(spark, folder)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(root_uri)
@@ -68,7 +68,7 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @contextlib.contextmanager
-def _whole_file(file_system: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
+def whole_file(file_system: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
     """A stream whose content appears at the path only once complete, so tasks can be retried."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
@@ -92,7 +92,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Any]]:
 
 
 def _write_sorted(records: DataFrame, folder: str, encode: Encoder, keep_going: bool) -> DataFrame:
-    root_uri = _task_uri(records.sparkSession, folder)
+    root_uri = task_uri(records.sparkSession, folder)
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         file_system, root = fs.FileSystem.from_uri(root_uri)
@@ -100,7 +100,7 @@ def _write_sorted(records: DataFrame, folder: str, encode: Encoder, keep_going:
             _, head = next(group)
             error = None
             try:
-                with _whole_file(file_system, f"{root}/{path}") as out:
+                with whole_file(file_system, f"{root}/{path}") as out:
                     encode(out, head, map(itemgetter(1), group))
             except OSError as failure:
                 if not keep_going:
