@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ from tripledger.sources.folders import materialize
 SHARDS = 16
 # A lane gets at least this many groups for each shard, so that its small ones can level the loads.
 GROUPS_PER_SHARD_AND_LANE = 64
-# A group is large if it would fill over a quarter of a shard's part of a lane. The number of lanes
-# is kept so low that no more than `MAX_LARGE_GROUPS` can be that large.
+# The largest groups, so many for each shard and lane, go through the common heap. Any other then
+# fills at most a quarter of a shard's part of a lane. `MAX_LARGE_GROUPS` thus bounds the lanes.
 _LARGE_PER_SHARD_AND_LANE = 4
 MAX_LARGE_GROUPS = 1 << 18
 
@@ -47,14 +48,13 @@ class ShardHeap:
 
 def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     """The `shard` of each `group`, which has a `load` and so many `members`."""
-    count, total = groups.agg(F.count("*"), F.sum("load")).first()
     most_lanes = MAX_LARGE_GROUPS // (shards * _LARGE_PER_SHARD_AND_LANE)
-    lanes = max(1, min(count // (shards * GROUPS_PER_SHARD_AND_LANE), most_lanes))
+    lanes = max(1, min(groups.count() // (shards * GROUPS_PER_SHARD_AND_LANE), most_lanes))
     most_large = min(MAX_LARGE_GROUPS, lanes * shards * _LARGE_PER_SHARD_AND_LANE)
-    is_large = F.col("load") > (total or 0) // most_large
+    largest = groups.orderBy(F.desc("load"), "group").limit(most_large + 1).toArrow()
+    small_load = largest["load"][most_large].as_py() if len(largest) > most_large else -1
 
-    largest_first = [("load", "descending"), ("group", "ascending")]
-    large = groups.where(is_large).toArrow().sort_by(largest_first)
+    large = largest.filter(pc.field("load") > small_load)
     large_shards = pa.array(ShardHeap([0] * shards).place(large["load"].to_pylist()), pa.int32())
     lane_loads = (np.bincount(large_shards, large["load"], shards) / lanes).tolist()
 
@@ -67,7 +67,7 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
                 placed = heap.place(part["load"].to_pylist())
                 yield {"group": part["group"], "members": part["members"], "shard": placed}
 
-    small = groups.where(~is_large).withColumn("lane", F.pmod("group", F.lit(lanes)))
+    small = groups.where(F.col("load") <= small_load).withColumn("lane", F.pmod("group", lanes))
     in_order = spread(small, ["lane"]).sortWithinPartitions("lane", F.desc("load"), "group")
     placed_small = map_batches(in_order, place_lanes, "group long, members long, shard int")
     placed_large = large.select(["group", "members"]).append_column("shard", large_shards)
