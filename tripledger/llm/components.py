@@ -27,8 +27,8 @@ def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _leaders(links: DataFrame, blocks: int, seed: int) -> DataFrame:
-    """Each node's `leader`: the first, in a random order, that it reaches within any one block."""
+def _leaders(blocks: DataFrame, seed: int) -> DataFrame:
+    """Each node's `leader`: the first, in a random order, that it reaches within any partition."""
 
     def contract(batches: Batches) -> Iterator[dict]:
         if ends := [np.stack([batch["a"], batch["b"]], axis=1) for batch in batches]:
@@ -39,8 +39,7 @@ def _leaders(links: DataFrame, blocks: int, seed: int) -> DataFrame:
             nodes, degrees = ids[firsts], np.bincount(numbers)
             yield {"node": nodes, "leader": nodes[roots], "turn": turns[roots], "degree": degrees}
 
-    dealt = links.repartitionByRange(blocks, "a", "b")
-    reached = map_batches(dealt, contract, "node long, leader long, turn long, degree long")
+    reached = map_batches(blocks, contract, "node long, leader long, turn long, degree long")
     return materialize(
         reached.groupBy("node").agg(
             F.min_by("leader", "turn").alias("leader"), F.sum("degree").alias("degree")
@@ -73,9 +72,10 @@ def smallest_connected(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     """
     links, passes = materialize(links), []
     while (blocks := math.ceil(links.count() / links_per_task)) > 1:
-        passes.append(_leaders(links, blocks, seed=len(passes)))
+        passes.append(_leaders(links.repartitionByRange(blocks, "a", "b"), seed=len(passes)))
         links = _contracted(links, passes[-1])
-    resolved, followers = _leaders(links, 1, seed=len(passes)), F.count("*").alias("followers")
+    resolved = _leaders(links.coalesce(1), seed=len(passes))
+    followers = F.count("*").alias("followers")
     for earlier in reversed(passes):
         later = resolved.select(F.col("node").alias("leader"), F.col("leader").alias("target"))
         per_leader = earlier.groupBy("leader").agg(followers).join(later, "leader", "left")
