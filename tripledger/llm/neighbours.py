@@ -102,7 +102,10 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
 def _search_block(parts: Batches, dimensions: int, k: int) -> Iterator[dict]:
     """Hold one block's vectors, which come first, and let its queries stream past them."""
     by_role = itertools.groupby(parts, lambda part: part["is_query"][0].as_py())
-    held = pa.Table.from_batches(next(by_role)[1])
+    has_only_queries, first_parts = next(by_role)
+    if has_only_queries:
+        return
+    held = pa.Table.from_batches(first_parts)
     rows, leaves = _Vectors.of(held, dimensions), pc.list_flatten(held["leaves"]).to_numpy()
     units = rows.units()
     for part in itertools.chain.from_iterable(queries for _, queries in by_role):
