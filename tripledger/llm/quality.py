@@ -22,6 +22,7 @@ EMBEDDING_SIZE, FILTER_WIDTH, FILTERS, HIDDEN_UNITS = 8, 3, 32, 16
 # The symbol after the 256 byte values. It fills a text's last chunk.
 _PADDING = 256
 _CHUNKS_AT_ONCE = 8
+_CHUNKS_PER_UPDATE = 4
 
 
 class Chunks(NamedTuple):
@@ -86,9 +87,8 @@ class QualityModel(NamedTuple):
         """The column of these probabilities. The parameters travel with the tasks."""
         return per_text(lambda x: pa.array(self.probabilities(x)), "double", text_or_empty(text))
 
-    def gradient(self, texts: pa.Array, labels: np.ndarray) -> "QualityModel":
+    def gradient(self, chunks: Chunks, labels: np.ndarray) -> "QualityModel":
         """The derivatives of the mean log loss. Only the bytes that won a pooling take part."""
-        chunks = cut_chunks(texts)
         pooled, positions = self.pool(chunks.symbols)
         probabilities, units = self._combine(chunks, pooled)
         errors = (probabilities - labels) / len(labels)
@@ -111,10 +111,19 @@ class QualityModel(NamedTuple):
         )
 
 
+def _draw_chunks(chunks: Chunks, texts: np.ndarray, random: np.random.Generator) -> Chunks:
+    """Random chunks from all over each of these texts, so that an update has a bounded cost."""
+    firsts, ends = np.searchsorted(chunks.owners, [texts, texts + 1])
+    drawn = [random.permutation(range(*own))[:_CHUNKS_PER_UPDATE] for own in zip(firsts, ends)]
+    owners, at = np.repeat(np.arange(len(texts)), list(map(len, drawn))), np.concatenate(drawn)
+    shares = chunks.shares[at]
+    return Chunks(chunks.symbols[at], owners, shares / np.bincount(owners, shares)[owners])
+
+
 def train_network(
-    sample: Sample, updates: int = 300, batch_size: int = 16, rate: float = 0.015, seed: int = 0
+    sample: Sample, updates: int = 300, batch_size: int = 40, rate: float = 0.015, seed: int = 0
 ) -> QualityModel:
-    """Fit all layers by Adam on batches of whole texts. Without examples, every score is 0.5."""
+    """Fit all layers by Adam on batches of texts. Without examples, every score is 0.5."""
     random = np.random.default_rng(seed)
     model = QualityModel(
         embedding=random.normal(0, 0.3, (_PADDING + 1, EMBEDDING_SIZE)).astype(np.float32),
@@ -127,14 +136,14 @@ def train_network(
     )
     if not len(sample.texts):
         return model._replace(output=np.zeros_like(model.output))
+    chunks, chances = cut_chunks(sample.texts), sample.weights / sample.weights.sum()
+    batches = random.choice(len(chances), (updates, batch_size), p=chances)
     # A maximum is positive whatever the text. Centring it lets the first steps see the differences.
-    pooled, _ = model.pool(cut_chunks(sample.texts[:batch_size]).symbols)
+    pooled, _ = model.pool(_draw_chunks(chunks, batches[0], random).symbols)
     model.filter_bias[:] = -pooled.mean(axis=0)
     means, squares = ([np.zeros_like(values) for values in model] for _ in range(2))
-    chances = sample.weights / sample.weights.sum()
-    for update in range(1, updates + 1):
-        batch = random.choice(len(chances), batch_size, p=chances)
-        gradient = model.gradient(sample.texts.take(batch), sample.labels[batch] == 1)
+    for update, batch in enumerate(batches, start=1):
+        gradient = model.gradient(_draw_chunks(chunks, batch, random), sample.labels[batch] == 1)
         fading_rate = rate * (1 - (update - 1) / updates)
         step = fading_rate * np.sqrt(1 - 0.99**update) / (1 - 0.9**update)
         for values, slope, mean, square in zip(model, gradient, means, squares):
