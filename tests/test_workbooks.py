@@ -15,7 +15,7 @@ from tests.support.workbook_xml import open_sheet, package, text_rows
 from tripledger.functions.sheet_xml import escape_texts, row_xml
 from tripledger.schemas import TABLE_SCHEMAS
 from tripledger.sources import xlsx
-from tripledger.sources.files import finish, write_files
+from tripledger.sources.files import finish, safe_name, write_files
 from tripledger.sources.ledger_csv import export_ledgers, parse_ledgers, read_ledger_files
 from tripledger.sources.workbooks import read_workbooks
 
@@ -99,15 +99,32 @@ def test_a_workbook_that_lacks_a_part_is_unreadable(spark):
     assert "missing" in read_workbooks(parts).books().first().error
 
 
-def test_a_large_ledger_is_exported_in_parts_that_read_back_exactly(spark, output):
+def test_an_exported_ledger_reads_back_exactly(spark, output):
     numbers = ["NA", "null", "007", 'a,"b"', "two\r\nlines", "\N{TAXI}", *map(str, range(30))]
     month = {"branch_id": -4, "file_month": date(2024, 5, 1)}
     records = [month | {"booking_no": number} for number in numbers]
-    export_ledgers(frame(spark, "ledger_keys", records), output, numbers_per_file=10)
-    assert len(list(Path(output).glob("May-2024/-4/*.csv"))) == 4
+    export_ledgers(frame(spark, "ledger_keys", records), output)
     assert_rows(parse_ledgers(read_ledger_files(spark, output)), records)
 
 
+def test_a_month_of_over_two_million_numbers_is_one_complete_file(spark, output):
+    count = 2_000_001
+    ledger = spark.range(count).selectExpr(
+        "7L AS branch_id", "DATE'2024-05-01' AS file_month", "string(id) AS booking_no"
+    )
+    export_ledgers(ledger, output)
+    (file,) = Path(output).glob("**/*.csv")
+    assert file.name == "Processed_Booking_Numbers.csv"
+    assert file.read_text().splitlines() == ["BookingNo", *sorted(map(str, range(count)))]
+
+
+def test_a_lone_carriage_return_stays_inside_its_field(spark):
+    body = "Note,BookingNo\r\nx,\rB2\n\r,B\r3\r\n\r\ny\rz,B4\r"
+    file = {"branch_id": 1, "file_month": date(2024, 5, 1), "body": body}
+    numbers = parse_ledgers(frame(spark, "ledger_files", [file])).select("booking_no")
+    assert_rows(numbers, [("B2",), ("B\r3",), ("B4",)])
+
+
 def test_a_ledger_of_many_blocks_is_cut_only_between_records(spark):
     body = "Note,BookingNo\n" + "".join(f'"two\nlines",B{n}\n\n' for n in range(25_000))
     file = {"branch_id": 1, "file_month": date(2024, 5, 1), "body": body}
@@ -115,6 +132,19 @@ def test_a_ledger_of_many_blocks_is_cut_only_between_records(spark):
     assert_rows(numbers, [(f"B{n}",) for n in range(25_000)])
 
 
+def test_a_name_is_changed_only_where_a_file_system_could_not_hold_it(spark):
+    kept = ["Bookings [Mar].xlsx", "R&D 100%.xlsx", "März \N{TAXI}.xlsx", "_a.part2.xlsx", "plain"]
+    names = {f"in/{name}": name for name in kept} | {"9:00\n.xlsx": "9%3A00%0A.xlsx"}
+    too_long = ["\N{TAXI}" * 99 + f"{n}" + "x" * 99 + ".xlsx" for n in (1, 2)]
+    paths = spark.createDataFrame(pa.table({"path": [*names, *too_long, "..", "a/"]}))
+    found = dict(paths.select("path", safe_name("path")).collect())
+
+    assert {path: found.pop(path) for path in names} == names
+    assert len(set(found.values()) - {"", ".."}) == 4
+    for path in too_long:
+        assert len(found[path].encode()) <= 255 and found[path].endswith(".xlsx")
+
+
 def test_a_task_that_dies_midway_leaves_only_whole_files(spark, output):
     def die_at_first(out, head, lines):
         out.write(head.encode())

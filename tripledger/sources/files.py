@@ -9,6 +9,7 @@ import itertools
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from operator import itemgetter
 from typing import Any, BinaryIO
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.skew import spread
-from tripledger.sources.folders import child_names, full_uri
+from tripledger.sources.folders import full_uri, make_folder
 
 # Writes one file, given its head and the bytes of its lines in order.
 Encoder = Callable[[BinaryIO, Any, Iterator[bytes]], None]
@@ -30,6 +31,12 @@ PART_PATTERN = r"\.part([0-9]+)(?=\.\w+\z)"
 _RECEIPT = pa.schema([("path", pa.string()), ("error", pa.string())])
 _RECEIPTS_PER_BATCH = 1_000
 _BUFFER_BYTES = 1 << 16
+# File systems allow 255 bytes, of which the number of a part may need some.
+_MAX_NAME_BYTES = 240
+_LISTING = pa.schema(
+    [("path", pa.string()), ("modified", pa.timestamp("us", "UTC")), ("is_file", pa.bool_())]
+)
+_SHARED_LEVELS = 4
 
 
 def part_path(path: Column | str, part_no: Column) -> Column:
@@ -39,10 +46,29 @@ def part_path(path: Column | str, part_no: Column) -> Column:
 
 
 def safe_name(path: Column | str) -> Column:
-    """The last part of a path that came with the data, made fit to name a workbook of ours."""
-    name = F.substring_index(path, "/", -1)
-    is_plain = name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9 _().-]{0,199}\.xlsx\z")
-    return F.when(is_plain & ~name.rlike(PART_PATTERN), name).otherwise("workbook.xlsx")
+    """The last part of a path that came with the data, as a file system can hold it.
+
+    Only colons, control characters and names of nothing but dots are percent-encoded, and a name
+    that is too long loses its middle to a hash.
+    """
+
+    def escaped(character: Column) -> Column:
+        is_unfit = character.rlike(r"[:\x00-\x1f]")
+        return F.when(is_unfit, F.concat(F.lit("%"), F.hex(character))).otherwise(character)
+
+    given = F.substring_index(path, "/", -1)
+    name = F.array_join(F.transform(F.split(given, ""), escaped), "")
+    shortened = F.concat_ws("~", F.left(name, F.lit(40)), F.crc32(name), F.right(name, F.lit(15)))
+    return (
+        F.when(given.isin("", ".", ".."), F.concat(F.lit("%2F"), given))
+        .when(F.octet_length(name) > _MAX_NAME_BYTES, shortened)
+        .otherwise(name)
+    )
+
+
+def safe_path(path: Column | str) -> Column:
+    """A path with every part a `safe_name`, so that it cannot lead out of its folder."""
+    return F.array_join(F.transform(F.split(path, "/"), lambda part: safe_name(part)), "/")
 
 
 def task_uri(spark: SparkSession, folder: str) -> str:
@@ -50,21 +76,54 @@ def task_uri(spark: SparkSession, folder: str) -> str:
     return full_uri(spark, folder).replace("s3a://", "s3://", 1)
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of each file without bytes below a folder. Spark's readers pass over those."""
+def check_reachable(spark: SparkSession, folder: str) -> None:
+    """Make a folder for named files, and fail now if tasks would not find it later.
+
+    Arrow takes its credentials from the environment, not from the `spark.hadoop.*` settings.
+    """
+    make_folder(spark, folder)
+    file_system, root = fs.FileSystem.from_uri(task_uri(spark, folder))
+    if file_system.get_file_info(root).type != fs.FileType.Directory:
+        raise OSError(f"Spark reaches {folder} but Arrow does not; give both the same credentials")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` within a folder and the `modified` time of every file, at any depth.
+
+    Unlike Spark's readers this also sees empty files and names that start with a dot or an
+    underscore. The folders of the upper levels are dealt out anew, so no task lists a large tree.
+    """
     root_uri = task_uri(spark, folder)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def descend(is_last: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(root_uri)
+        below = fs.SubTreeFileSystem(root, file_system)
+        for batch in batches:
+            yield batch.filter(batch["is_file"]).cast(_LISTING)
+            for path in batch["path"].filter(pc.invert(batch["is_file"])).to_pylist():
+                found = below.get_file_info(fs.FileSelector(path, recursive=is_last))
+                rows = [{"path": i.path, "modified": i.mtime, "is_file": i.is_file} for i in found]
+                yield pa.RecordBatch.from_pylist(rows, _LISTING)
+
+    listing = spark.createDataFrame(pa.table([[""], [None], [False]], schema=_LISTING))
+    for level in range(1, _SHARED_LEVELS + 1):
+        step = partial(descend, level == _SHARED_LEVELS)
+        listing = spread(listing, ["path"]).mapInArrow(step, listing.schema)
+    return listing.where("is_file").drop("is_file")
+
+
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `content` of the file at each row's `path` below a folder."""
+    root_uri = task_uri(files.sparkSession, folder)
+
+    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(root_uri)
-        for child in itertools.chain.from_iterable(batch["name"].to_pylist() for batch in batches):
-            found = [file_system.get_file_info(f"{root}/{child}")]
-            if found[0].type == fs.FileType.Directory:
-                found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
-            paths = [info.path for info in found if info.is_file and info.size == 0]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+        for batch in batches:
+            for at, path in enumerate(batch["path"].to_pylist()):
+                with file_system.open_input_stream(f"{root}/{path}", compression=None) as file:
+                    yield batch.take([at]).append_column("content", pa.array([file.read()]))
 
-    children = pa.table({"name": pa.array(child_names(spark, folder), pa.string())})
-    return spark.createDataFrame(children).mapInArrow(search, "path string")
+    return spread(files, ["path"]).mapInArrow(read_each, f"{files.schema.toDDL()}, content binary")
 
 
 @contextlib.contextmanager
@@ -142,6 +201,24 @@ def write_files(
     return _write_sorted(in_order, folder, encode, keep_going)
 
 
+def sorted_pieces(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sort the `lines` of `write_files` on all cores, and join runs of them into long ones.
+
+    The one task that writes a file of any length then only puts finished pieces end to end.
+    """
+    columns = [*key, "position", "line"]
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = pa.table(batch).group_by(list(key), use_threads=False)
+            runs = files.aggregate([("position", "min"), ("line", "list")])
+            pieces = runs["position_min"], pc.binary_join(runs["line_list"], "")
+            yield from pa.table([*runs.select(key).columns, *pieces], columns).to_batches()
+
+    ranged = lines.select(*columns).repartitionByRange(*key, "position")
+    return ranged.sortWithinPartitions(*key, "position").mapInArrow(join_runs, ranged.schema)
+
+
 def finish(receipts: DataFrame) -> None:
     """Carry out the writes behind lazy receipts."""
     receipts.write.format("noop").mode("append").save()
