@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.operators.skew import look_up
+from tripledger.operators.skew import look_up_salted
 from tripledger.sources.folders import materialize
 
 
@@ -18,15 +18,28 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         .select("node", F.explode(F.array("a", "b")).alias("candidate"))
         .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("leader"))
+        .agg(
+            F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("leader"),
+            F.count_if(F.col("candidate") != F.col("node")).alias("degree"),
+        )
     )
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = look_up(rows, renamed, [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    uses = rows.groupBy(column).agg(F.count("*").alias("_uses")).join(renamed, column, "left")
+    joined = look_up_salted(rows, materialize(uses), [column], "_uses", rows.columns)
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader", "_uses")
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between the leaders of the edges' ends."""
+    for end in ("a", "b"):
+        of_end = leaders.withColumnRenamed("node", end)
+        edges = look_up_salted(edges, of_end, [end], "degree", ["a", "b"])
+        edges = edges.withColumnRenamed("leader", f"leader_of_{end}").drop("degree")
+    return edges.selectExpr("leader_of_a AS a", "leader_of_b AS b")
 
 
 def label_components(rows: DataFrame, column: str, edges: DataFrame) -> DataFrame:
@@ -39,7 +52,7 @@ def label_components(rows: DataFrame, column: str, edges: DataFrame) -> DataFram
     while not (edges := _simplified(edges)).isEmpty():
         leaders = _leaders(edges, seed=len(passes))
         passes.append(leaders)
-        edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
+        edges = _contracted(edges, leaders)
     if not passes:
         return rows
     # Later passes are smaller, so resolving from the last one joins each table only once.

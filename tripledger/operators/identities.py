@@ -7,7 +7,7 @@ from tripledger.functions.bookings import is_cancelled
 from tripledger.functions.periods import seconds_between
 from tripledger.functions.text import fold
 from tripledger.operators.components import label_components
-from tripledger.operators.skew import look_up, spread
+from tripledger.operators.skew import look_up, look_up_salted, spread
 from tripledger.operators.spelling import single_edit_links
 from tripledger.sources.folders import materialize
 
@@ -15,6 +15,8 @@ MIN_PHONE_DIGITS = 10
 
 # Where very many bookings do match each other, their pairs are made by up to this many tasks.
 PAIR_SALTS = 1024
+# A traveller's stretch gets one salt for every so many cells.
+CELLS_PER_SALT = 16
 
 
 def name_clusters(portal: DataFrame) -> DataFrame:
@@ -51,27 +53,47 @@ def traveller_groups(portal: DataFrame, max_names: int = 5) -> DataFrame:
     A contact used with more than `max_names` travellers is a shared desk and links nothing.
     """
     name = F.when(F.col("traveller") != "", F.lower("traveller"))
-    uses = portal.select("booking_id", name.alias("name"), F.explode(_contacts()).alias("contact"))
+    contacts = F.explode(_contacts()).alias("contact")
+    uses = materialize(portal.select("booking_id", name.alias("name"), contacts))
     # A contact's first booking stands for all that use it. That leaves a graph with an edge only
     # where one booking joins two contacts that were first used apart.
-    anchors = (
+    links = (F.count_distinct("name") <= max_names) & (F.count("*") > 1)
+    anchors = materialize(
         uses.where("contact IS NOT NULL")
         .groupBy("contact")
-        .agg(F.min("booking_id").alias("anchor"), F.count_distinct("name").alias("names"))
-        .where(F.col("names") <= max_names)
+        .agg(F.when(links, F.min("booking_id")).alias("anchor"), F.count("*").alias("uses"))
     )
     anchored = materialize(
-        look_up(uses, anchors, ["contact"])
-        .select("booking_id", "anchor")
-        .unionByName(portal.select("booking_id"), allowMissingColumns=True)
+        look_up_salted(uses, anchors, ["contact"], "uses", ["booking_id"])
         .groupBy("booking_id")
         .agg(F.coalesce(F.min("anchor"), "booking_id").alias("a"), F.max("anchor").alias("b"))
     )
-    members = label_components(anchored, "a", edges=anchored)
+    members = materialize(label_components(anchored.drop("b"), "a", edges=anchored))
     groups = members.groupBy("a").agg(
         F.min("booking_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return look_up(members, groups, ["a"]).select("booking_id", "group_id", "group_size")
+    return look_up_salted(members, groups, ["a"], "group_size", ["booking_id"]).drop("a")
+
+
+def _join_spread(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """A join that makes far more rows than it reads, which adaptive execution cannot foresee."""
+    return spread(left, key).join(spread(right, key), key)
+
+
+def _pair_cells(early: DataFrame, late: DataFrame, key: list[str]) -> DataFrame:
+    """Join cells on the key. Late cells of a crowded key are salted, and early ones repeated."""
+    crowded = late.groupBy(*key).agg(F.ceil(F.count("*") / CELLS_PER_SALT).alias("salt_count"))
+    early, late = (
+        look_up(cells, crowded.where("salt_count > 1"), key, "left").fillna(1, ["salt_count"])
+        for cells in (early, late)
+    )
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salt_count") - 1))
+    own_salt = F.pmod(F.xxhash64("late_cell"), "salt_count")
+    return _join_spread(
+        spread(early, [*key, "early_cell"]).withColumn("cell_salt", every_salt).drop("salt_count"),
+        late.withColumn("cell_salt", own_salt).drop("salt_count"),
+        [*key, "cell_salt"],
+    )
 
 
 def close_pickups(portal: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
@@ -85,7 +107,7 @@ def close_pickups(portal: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
     person = ["corporate", "traveller"]
     at = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("cab_required_on"))
     cell = F.struct(F.floor(at / (max_gap + 1)).cast("long").alias("stretch"), "booking_no")
-    bookings = (
+    bookings = materialize(
         portal.where("corporate != '' AND traveller != '' AND cab_required_on IS NOT NULL")
         .where(~is_cancelled())
         .withColumn("traveller", F.lower("traveller"))
@@ -103,7 +125,7 @@ def close_pickups(portal: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
         return F.col(late) - F.col(early) <= max_gap
 
     own_and_next = F.array(*(F.col("early_cell.stretch") + step for step in (0, 1)))
-    cell_pairs = look_up(
+    cell_pairs = _pair_cells(
         side(cells, "early").withColumn("stretch", F.explode(own_and_next)),
         side(cells, "late").withColumn("stretch", F.col("late_cell.stretch")),
         [*person, "stretch"],
@@ -112,13 +134,12 @@ def close_pickups(portal: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
         & (F.col("early_cell") <= F.col("late_cell"))
         & within_gap("early_last", "late_first")
     )
-    half_pairs = (
-        look_up(side(bookings, "early"), cell_pairs, [*person, "early_cell"])
-        .where(within_gap("early_at", "late_first"))
-        .withColumn("late_salt", F.explode("late_salts"))
-    )
+    reaching = look_up(side(bookings, "early"), cell_pairs, [*person, "early_cell"])
+    half_pairs = spread(
+        reaching.where(within_gap("early_at", "late_first")), ["early_booking_id", "late_cell"]
+    ).withColumn("late_salt", F.explode("late_salts"))
     return (
-        look_up(half_pairs, side(bookings, "late"), [*person, "late_cell", "late_salt"])
+        _join_spread(half_pairs, side(bookings, "late"), [*person, "late_cell", "late_salt"])
         .where(within_gap("early_at", "late_at"))
         .where("early_cell != late_cell OR early_booking_id < late_booking_id")
         .select(

@@ -7,7 +7,9 @@ it is eligible. That is a minimum per number, so any length of history takes one
 numbers stored before them. `snapshot_id` may have any type that sorts in processing order.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.bookings import has_number
@@ -27,24 +29,53 @@ def eligible_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     return clean_deciding(rows).where(rules.is_eligible)
 
 
+def _row_salt() -> Column:
+    """One of 64 bits, by a row's position.
+
+    A booking seldom moves far, so it has one or two salts. A number on very many rows has all.
+    """
+    return F.expr("shiftleft(1L, pmod(hash(shiftright(row_no, 8)), 64))")
+
+
 def merge_ledger(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
-    """The ledger after all snapshots. `added_by` is null for the numbers that it held already."""
+    """The ledger after all snapshots. `added_by` is null for the numbers that it held already.
+
+    `salts` tells `look_up_numbers` where the number's eligible rows are.
+    """
     sightings = look_up(eligible_rows(rows, rules).where(has_number()), catalog, ["snapshot_id"])
-    was_stored = F.bool_or(F.col("snapshot_id").isNull())
+    added_by = F.when(~F.bool_or(F.col("snapshot_id").isNull()), F.min("snapshot_id"))
     return (
-        sightings.select(*BOOKING_KEY, "snapshot_id")
+        sightings.select(*BOOKING_KEY, "snapshot_id", _row_salt().alias("salt"))
         .unionByName(ledger.select(*BOOKING_KEY), allowMissingColumns=True)
         .groupBy(*BOOKING_KEY)
-        .agg(F.when(~was_stored, F.min("snapshot_id")).alias("added_by"))
+        .agg(added_by.alias("added_by"), F.bit_or("salt").alias("salts"))
     )
 
 
-def mark_unseen(rows: DataFrame, merged_ledger: DataFrame) -> DataFrame:
-    """Add `is_unseen`: the row has no number, or its own snapshot added that to the ledger."""
-    added = merged_ledger.where(F.col("added_by").isNotNull()).select(
-        F.col("added_by").alias("snapshot_id"), "booking_no", F.lit(True).alias("is_unseen")
+def look_up_numbers(
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], is_eligible: Column | bool = True
+) -> DataFrame:
+    """Left-join eligible rows to entries of the merged ledger, so that no number overfills a task.
+
+    An entry is repeated for each of its salts. Other rows, and those without a number, need no
+    partner and are scattered by their position.
+    """
+    scattered = F.xxhash64("snapshot_id", "row_no")
+    salt = F.when(has_number() & is_eligible, _row_salt()).otherwise(scattered)
+    all_salts = "filter(transform(sequence(0, 63), bit -> salts & shiftleft(1L, bit)), s -> s != 0)"
+    salts = F.expr(f"if(bit_count(salts) > 1, {all_salts}, array(salts))")
+    repeated = entries.withColumn("_salt", F.explode_outer(salts)).drop("salts")
+    return look_up(rows.withColumn("_salt", salt), repeated, [*key, "_salt"], "left").drop("_salt")
+
+
+def mark_unseen(
+    rows: DataFrame, merged_ledger: DataFrame, is_eligible: Column | bool = True
+) -> DataFrame:
+    """Add `is_unseen`: the eligible row has no number, or its snapshot added that to the ledger."""
+    added = merged_ledger.where("added_by IS NOT NULL").selectExpr(
+        "added_by AS snapshot_id", "booking_no", "salts", "true AS is_unseen"
     )
-    marked = look_up(rows, added, ["snapshot_id", "booking_no"], "left")
+    marked = look_up_numbers(rows, added, ["snapshot_id", "booking_no"], is_eligible)
     return marked.withColumn("is_unseen", F.coalesce("is_unseen", ~has_number()))
 
 
