@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.functions.text import clean_quickly
+from tripledger.functions.bookings import has_number
 from tripledger.operators.catalog import in_range_of
 from tripledger.operators.latest import STATE_KEY, combine_states, latest_state
 from tripledger.operators.skew import look_up
 from tripledger.schemas import CELLS, text_fields
+from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import BatchTable, KeyedTable
 
 _STATE_FIELDS = (
@@ -38,8 +39,10 @@ class BookingState:
         self._loads.append(fresh, batch)
         load = self._loads.read([batch])
         loaded = look_up(rows.where(in_range_of(load)), load, ["snapshot_id"])
-        self._unnumbered.append(loaded.where(clean_quickly("booking_no") == ""), batch)
-        self._state.upsert(combine_states(latest_state(loaded), self.current()), batch)
+        with temporary_table(latest_state(loaded)) as state:
+            unnumbered = state.where(~has_number()).select("*", "unnumbered.*")
+            self._unnumbered.append(unnumbered, batch)
+            self._state.upsert(combine_states(state.where(has_number()), self.current()), batch)
 
     def current(self) -> DataFrame:
         """One row per branch and booking number."""

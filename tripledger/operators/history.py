@@ -15,12 +15,15 @@ from tripledger.operators.catalog import with_neighbours
 from tripledger.operators.cleaning import clean_cells
 from tripledger.operators.skew import look_up
 from tripledger.schemas import BOOKING_KEY, CELLS, MONTH_KEY
+from tripledger.sources.folders import materialize
 
 BILLING_FIELDS = ("corporate", "status", "payment_mode", "cost_code")
 
 # The fields whose changes billing is alerted to.
 WATCHED_FIELDS = ("payment_mode", "cost_code", "cancelled")
 
+_COMPARED_CELLS = [cell for cell in CELLS if cell != "booking_no"]
+
 
 def _billing_cells(rows: DataFrame) -> DataFrame:
     """The rows with their number and billing fields as they are compared."""
@@ -43,45 +46,61 @@ def _timeline() -> WindowSpec:
     return Window.partitionBy(*BOOKING_KEY).orderBy("snapshot_id")
 
 
-def _is_edited(cell: str) -> Column:
-    # Cells that are equal as written, as nearly all are, need no cleaning.
-    now, before = F.col(cell), F.col(f"before.{cell}")
-    return ~now.eqNullSafe(before) & (clean(now) != clean(before))
-
-
-def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The bookings added, removed or edited in each snapshot since the one before it."""
-    compared = [cell for cell in CELLS if cell != "booking_no"]
-    numbered = clean_cells(rows, ["booking_no"])
-    seen = sightings(numbered, with_neighbours(catalog), compared).withColumns(
+def _changes_by_digest(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The change feed as far as digests of the raw cells tell. An edit names its two `rows`."""
+    texts = [F.coalesce(cell, F.lit("")) for cell in _COMPARED_CELLS]
+    # Unlike one long digest, four numbers fit into a hash aggregate.
+    digest = F.array(*(F.min_by(F.xxhash64(F.lit(seed), *texts), "row_no") for seed in range(4)))
+    top_rows = (
+        clean_cells(rows, ["booking_no"])
+        .where(has_number())
+        .groupBy("snapshot_id", "booking_no")
+        .agg(F.min("row_no").alias("row_no"), digest.alias("digest"))
+    )
+    place = F.struct("snapshot_id", "row_no")
+    seen = look_up(top_rows, with_neighbours(catalog), ["snapshot_id"]).withColumns(
         {
-            "before": F.lag(F.struct("snapshot_id", *compared)).over(_timeline()),
+            "before": F.lag(place).over(_timeline()),
+            "differs": F.lag("digest").over(_timeline()) != F.col("digest"),
             "next_seen": F.lead("snapshot_id").over(_timeline()),
         }
     )
-    snapshot, previous = F.col("snapshot_id"), F.col("previous_snapshot_id")
-    was_listed = F.col("before.snapshot_id") == previous
-    edits = F.concat_ws(",", *(F.when(_is_edited(cell), cell) for cell in compared))
 
-    def change(at: Column, since: Column, kind: Column, columns: Column) -> Column:
-        return F.struct(
-            at.alias("snapshot_id"),
-            "booking_no",
-            since.alias("previous_snapshot_id"),
-            kind.alias("change_kind"),
-            columns.alias("changed_columns"),
-        )
+    def change(at: str, since: str, kind: Column) -> Column:
+        ids = F.col(at).alias("snapshot_id"), F.col(since).alias("previous_snapshot_id")
+        return F.struct(*ids, kind.alias("change_kind"))
 
     # A sighting tells of a change in its snapshot, and of a removal if the next one lacks it.
-    kind = F.when(was_listed, F.when(F.col("edits") != "", "edited")).otherwise("added")
-    own = change(snapshot, previous, kind, F.col("edits"))
+    was_listed = F.col("before.snapshot_id") == F.col("previous_snapshot_id")
+    kind = F.when(was_listed, F.when(F.col("differs"), "edited")).otherwise("added")
     removal = F.when(~F.col("next_seen").eqNullSafe(F.col("next_snapshot_id")), "removed")
-    following = change(F.col("next_snapshot_id"), snapshot, removal, F.lit(""))
-    return (
-        seen.withColumn("edits", F.when(was_listed, edits).otherwise(""))
-        .select(F.inline(F.array(own, following)))
-        .where("change_kind IS NOT NULL")
+    changes = F.array(
+        change("snapshot_id", "previous_snapshot_id", kind),
+        change("next_snapshot_id", "snapshot_id", removal),
+    )
+    told = seen.select("booking_no", F.inline(changes), F.array("before", place).alias("rows"))
+    return told.where("change_kind IS NOT NULL")
+
+
+def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The bookings added, removed or edited in each snapshot since the one before it.
+
+    The history is compared by digests. Cells are fetched and cleaned only where those differ.
+    """
+    change = ["snapshot_id", "booking_no", "previous_snapshot_id", "change_kind"]
+    changes = materialize(_changes_by_digest(rows, catalog))
+    is_edit = F.col("change_kind") == "edited"
+    wanted = changes.where(is_edit).select(F.struct(*change).alias("change"), F.inline("rows"))
+    old, new = F.col("versions")[0], F.col("versions")[1]
+    edited = (F.when(old[at] != new[at], cell) for at, cell in enumerate(_COMPARED_CELLS))
+    edits = (
+        rows.join(wanted, ["snapshot_id", "row_no"])
+        .groupBy("change")
+        .agg(F.collect_set(F.array(*map(clean, _COMPARED_CELLS))).alias("versions"))
+        .where(F.size("versions") > 1)
+        .select("change.*", F.concat_ws(",", *edited).alias("changed_columns"))
     )
+    return edits.union(changes.where(~is_edit).select(*change, F.lit("")))
 
 
 def versions(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -15,18 +15,23 @@ _LATEST = [*(cell for cell in CELLS if cell not in STATE_KEY), "file_month", "la
 
 
 def latest_state(rows: DataFrame) -> DataFrame:
-    """Per booking, its top row in the last snapshot that lists it, and how many snapshots do."""
-    numbered = clean_cells(rows, ["booking_no"]).where(has_number())
-    numbered = numbered.withColumn("last_snapshot_id", F.col("snapshot_id"))
-    recency = F.struct("snapshot_id", -F.col("row_no"))
-    # Counting distinct snapshots in the same aggregate would shuffle the cells of every snapshot.
-    cells = numbered.groupBy(*STATE_KEY).agg(F.max_by(F.struct(*_LATEST), recency).alias("latest"))
-    counts = numbered.groupBy(*STATE_KEY).agg(
+    """Per booking, its top row in the last snapshot that lists it, and how many snapshots do.
+
+    Each row without a number stays apart and has its place in `unnumbered`, so that one scan and
+    one shuffle serve both the state and the quarantine.
+    """
+    place = F.struct("snapshot_id", "row_no")
+    numbered = clean_cells(rows, ["booking_no"]).withColumns(
+        {"last_snapshot_id": F.col("snapshot_id"), "unnumbered": F.when(~has_number(), place)}
+    )
+    # A distinct count would shuffle the cells of every snapshot. The set has one id for each day.
+    state = numbered.groupBy(*STATE_KEY, "unnumbered").agg(
+        F.max_by(F.struct(*_LATEST), F.struct("snapshot_id", -F.col("row_no"))).alias("latest"),
         F.min("snapshot_id").alias("first_snapshot_id"),
-        F.count_distinct("snapshot_id").alias("snapshot_count"),
+        F.size(F.collect_set("snapshot_id")).cast("long").alias("snapshot_count"),
     )
-    state = cells.select(*STATE_KEY, "latest.*").join(counts, STATE_KEY)
-    return state.withColumns({cell: clean(cell) for cell in CELLS if cell not in STATE_KEY})
+    cleaned = {cell: clean(cell) for cell in CELLS if cell not in STATE_KEY}
+    return state.select("*", "latest.*").drop("latest").withColumns(cleaned)
 
 
 def combine_states(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tripledger.functions.periods import report_label
 from tripledger.functions.reports import ROUTES, Report
 from tripledger.operators.rules import Rules
 from tripledger.operators.skew import number_rows
+from tripledger.sources.folders import materialize
 
 REPORT_KEY = ["snapshot_id", "route"]
 UNROUTED = "unrouted"
@@ -31,8 +32,9 @@ def report_lines(new: DataFrame, rules: Rules) -> DataFrame:
 
 def single_report(new: DataFrame, rules: Rules, report: Report) -> DataFrame:
     """One report of every snapshot, with its own columns and numbered lines."""
-    lines = number_rows(new.where(rules.belongs_on(report)), ["snapshot_id"], "row_no", "line_no")
-    return lines.select("snapshot_id", "line_no", *report.values())
+    own = new.where(rules.belongs_on(report)).select("snapshot_id", "row_no", *report.values())
+    lines = number_rows(materialize(own), ["snapshot_id"], "row_no", "line_no")
+    return lines.select("snapshot_id", "line_no", *report.columns)
 
 
 def report_sizes(
