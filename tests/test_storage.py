@@ -73,6 +73,15 @@ def test_archiving_a_snapshot_again_replaces_only_its_rows(spark, output):
     assert len(archive.obsolete_folders()) == 3
 
 
+def test_the_archive_files_only_new_snapshots_and_the_month_it_is_told_to(spark, output):
+    archive, history = SnapshotArchive(spark, output), scenario.snapshots(spark, 1, 2, 3, 4)
+    archive.store_new(*scenario.snapshots(spark, 1))
+    for rewrite, stored_rows in (None, 21), (None, 21), (date(2024, 6, 15), 23):
+        archive.store_new(*history, rewrite)
+        assert spark.read.parquet(archive.rows_path).count() == stored_rows
+    assert archive.read().count() == 21
+
+
 def test_booking_state_does_not_depend_on_how_it_is_loaded(spark, output):
     at_once, piecemeal = BookingState(spark, f"{output}/a"), BookingState(spark, f"{output}/b")
     at_once.load(*scenario.snapshots(spark, 1, 2, 3, 4))

@@ -1,12 +1,16 @@
 """The archive of all snapshots, filed under the month of their data."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripledger.functions.periods import month_label
+from tripledger.functions.periods import month_label, month_start
 from tripledger.operators.catalog import in_range_of
 from tripledger.operators.cleaning import clean_cells
 from tripledger.operators.skew import look_up
 from tripledger.schemas import CELLS, text_fields
+from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import GroupedTable
 
 
@@ -30,3 +34,11 @@ class SnapshotArchive(GroupedTable):
         snapshots = catalog.select("snapshot_id", "branch_id", month_folder)
         own_rows = look_up(rows.where(in_range_of(catalog)), snapshots, ["snapshot_id"])
         self.replace(snapshots, clean_cells(own_rows))
+
+    def store_new(self, catalog: DataFrame, rows: DataFrame, rewrite: date | None = None) -> None:
+        """File the snapshots that the archive lacks, and again those of the month to `rewrite`."""
+        held = self.groups().withColumn("is_held", F.lit(True))
+        is_due = F.isnull("is_held") | (F.col("file_month") == month_start(F.lit(rewrite)))
+        with temporary_table(catalog.join(held, "snapshot_id", "left").where(is_due)) as due:
+            if not due.isEmpty():
+                self.store(due, rows)

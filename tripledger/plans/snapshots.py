@@ -1,5 +1,7 @@
 """Keeping the snapshot history, and following bookings through it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.jobs.archive import SnapshotArchive
@@ -10,10 +12,12 @@ from tripledger.schemas import MONTH_KEY
 from tripledger.sources.stored import save_edition
 
 
-def snapshot_archive(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """File all snapshots, cleaned, under the month of their data."""
+def snapshot_archive(
+    spark: SparkSession, tables: str, output: str | None = None, rewrite_month: date | None = None
+) -> DataFrame:
+    """File the new snapshots, cleaned, under the month of their data, and return the archive."""
     inputs, archive = Inputs(spark, tables), SnapshotArchive(spark, output_folder(spark, output))
-    archive.store(inputs.catalog, inputs.rows)
+    archive.store_new(inputs.catalog, inputs.rows, rewrite_month)
     return archive.read()
 
 
