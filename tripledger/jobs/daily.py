@@ -1,14 +1,22 @@
 """The jobs that a scheduler starts once a day. The run date is an argument, never the clock."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.periods import is_current_month
 from tripledger.jobs.extract import ExtractRun
-from tripledger.jobs.manifest_reports import ManifestReportJob
+from tripledger.jobs.ledger import StoredLedger
+from tripledger.jobs.manifest_reports import ENTRY_ID, ManifestReportJob
 from tripledger.jobs.mirror import Mirror
 from tripledger.jobs.steps import together
+from tripledger.operators.catalog import months_in
 from tripledger.operators.rules import Rules
+from tripledger.schemas import BOOKING_KEY
+from tripledger.sources.folders import make_folder
+from tripledger.sources.ledger_csv import export_ledgers, parse_ledgers, read_ledger_files
 
 
 def run_download(run: ExtractRun, portal: DataFrame) -> DataFrame:
@@ -25,6 +33,10 @@ def run_download(run: ExtractRun, portal: DataFrame) -> DataFrame:
     return tasks.withColumn("mirrored", is_source & is_current_month("from_date", "run_at"))
 
 
+def _of_months(ledger: DataFrame, run: ExtractRun) -> DataFrame:
+    return ledger.where(F.col("file_month").isin(run.months))
+
+
 def run_reporting(
     run: ExtractRun, ledger: DataFrame, rules: Rules, route_settings: DataFrame
 ) -> DataFrame:
@@ -33,7 +45,7 @@ def run_reporting(
     A branch with a failed task has no manifest, and so is left for the next run.
     """
     job = ManifestReportJob(run.spark, run.folder, rules, route_settings)
-    job.import_numbers(ledger)
+    job.import_numbers(_of_months(ledger, run))
     return job.reported(job.process_handover(run.handover()))
 
 
@@ -42,7 +54,49 @@ def run_daily(
 ) -> DataFrame:
     """Both steps, which here share one reading of the landed files. Returns the report rows."""
     job = ManifestReportJob(run.spark, run.folder, rules, route_settings)
-    together(run.spark, lambda: run.land(portal), lambda: job.import_numbers(ledger))
+    numbers = _of_months(ledger, run)
+    together(run.spark, lambda: run.land(portal), lambda: job.import_numbers(numbers))
     handover, mirror = run.handover(), Mirror(run.spark, run.folder)
     catalog = job.process_handover(handover, lambda: mirror.try_refresh(lambda: handover))
     return job.reported(catalog)
+
+
+def export_stored_ledger(
+    spark: SparkSession, folder: str, months: list[date] | None = None
+) -> None:
+    """Bring `ledger_csv` up to date with the daily job's ledger, for some months or for all."""
+    ledger = StoredLedger(spark, folder, ENTRY_ID)
+    numbers = ledger.read() if months is None else ledger.read_months(months)
+    make_folder(spark, f"{folder}/ledger_csv")
+    export_ledgers(numbers, f"{folder}/ledger_csv")
+
+
+def exported_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers in `ledger_csv`, each with the day it was `added_on`; null if it was imported."""
+    exported = parse_ledgers(read_ledger_files(spark, f"{folder}/ledger_csv"))
+    # The id of a daily manifest is the date and time of its run.
+    run_day = F.to_date(F.left(F.col("added_by.manifest_id").cast("string"), F.lit(8)), "yyyyMMdd")
+    stored = StoredLedger(spark, folder, ENTRY_ID).read().withColumn("added_on", run_day)
+    return exported.join(stored.drop("added_by"), BOOKING_KEY, "left")
+
+
+def run_days(
+    folder: str,
+    days: Iterable[date],
+    portal: DataFrame,
+    ledger: DataFrame,
+    rules: Rules,
+    route_settings: DataFrame,
+) -> None:
+    """Catch up on past days in turn, and keep the ledger exported as CSV after each.
+
+    A day sees only the bookings that had been entered by the time of its run.
+    """
+    spark, entered = portal.sparkSession, F.col("booking_on")
+    ManifestReportJob(spark, folder, rules, route_settings).import_numbers(ledger)
+    export_stored_ledger(spark, folder, months_in(ledger))
+    for run in (ExtractRun(spark, folder, day) for day in days):
+        run_at = F.lit(run.run_at.isoformat()).cast("timestamp_ntz")
+        known = portal.where(entered.isNull() | (entered <= run_at))
+        run_daily(run, known, ledger.limit(0), rules, route_settings)
+        export_stored_ledger(spark, folder, run.months)

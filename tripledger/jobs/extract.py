@@ -1,21 +1,27 @@
 """The download step: each branch's month windows, landed as workbooks and handed over."""
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions import periods
 from tripledger.jobs.handover import Handover, open_handover
-from tripledger.jobs.steps import log_failures
+from tripledger.jobs.steps import StrayFiles, log_failures, together
 from tripledger.operators.extracts import build_manifests, gate_runs, plan_tasks
-from tripledger.operators.skew import number_rows
+from tripledger.operators.skew import number_sorted
 from tripledger.schemas import CELL_HEADERS, CELLS, TABLE_SCHEMAS, TIME_CELLS
-from tripledger.sources.files import PART_PATTERN
-from tripledger.sources.folders import make_folder
+from tripledger.sources.files import PART_PATTERN, check_reachable
+from tripledger.sources.folders import make_folder, temporary_table
 from tripledger.sources.manifests import read_manifests, write_manifests
 from tripledger.sources.stored import BatchTable
-from tripledger.sources.workbooks import landed_files, landing_path, write_workbooks
+from tripledger.sources.workbooks import (
+    PART_FIELDS,
+    landed_files,
+    landing_path,
+    workbook_parts,
+    write_workbooks,
+)
 
 DEFAULT_RUN_TIME = time(9)
 
@@ -45,15 +51,34 @@ class ExtractRun:
         log_schema = f"{TABLE_SCHEMAS['extract_log']}, {_TASK_FIELDS}"
         self._log = BatchTable(spark, f"{folder}/extract_log", log_schema)
         self._outcomes = BatchTable(spark, f"{folder}/extract_runs", _RUN_FIELDS)
+        part_schema = f"branch_id bigint, run_at timestamp_ntz, task_no int, {PART_FIELDS}"
+        self._parts = BatchTable(spark, f"{folder}/extract_parts", part_schema)
+
+    @property
+    def months(self) -> list[date]:
+        """The months that the run pulls: its own and, on a 1st, the one before."""
+        days = self.run_at.date() - timedelta(days=1), self.run_at.date()
+        return sorted({day.replace(day=1) for day in days})
 
     def land(self, portal: DataFrame) -> None:
         """Write the workbooks, log every task, and hand over the branches without a failure."""
+        check_reachable(self.spark, self.folder)
         if not self._log.has(self.run_id):
-            self._log.append(self._download(portal), self.run_id)
+            with temporary_table(self._in_windows(portal)) as bookings:
+                self._log.append(self._download(portal, bookings), self.run_id)
         tasks = self.tasks()
-        write_manifests(build_manifests(tasks), self.folder)
+        parts = tasks.where("success").select("*", F.inline(workbook_parts(F.col("file_path"))))
+        together(
+            self.spark,
+            lambda: write_manifests(build_manifests(tasks), self.folder),
+            lambda: self._parts.append(parts, self.run_id),
+        )
         self._record_outcomes(tasks)
 
+    def parts(self) -> DataFrame:
+        """Every file that the run landed, with its path in the folder and its rows."""
+        return self._parts.read([self.run_id])
+
     def tasks(self) -> DataFrame:
         """The log of the run, one row per branch and task. Paths are relative to the folder."""
         return self._log.read([self.run_id])
@@ -68,24 +93,28 @@ class ExtractRun:
             raise FileNotFoundError(f"{self.folder} holds no finished download of {self.run_at}")
         make_folder(self.spark, f"{self.folder}/landing/{self.run_id}")
         manifests = read_manifests(self.spark, self.folder, self.run_at.date().isoformat())
-        own_manifests = manifests.where(F.col("manifest_id") == self.run_id)
         workbooks = landed_files(self.spark.read, self.folder, self.run_id)
-        return open_handover(own_manifests, workbooks, mirror_only)
+        StrayFiles(self.spark, self.folder).record(manifests, workbooks)
+        own_manifests = manifests.where(F.col("manifest_id") == self.run_id)
+        placed = (files.where("stray_reason IS NULL") for files in (own_manifests, workbooks))
+        return open_handover(*(files.drop("path") for files in placed), mirror_only)
 
     def _record_outcomes(self, tasks: DataFrame) -> None:
         self._outcomes.append(gate_runs(tasks), self.run_id)
         failed = self.outcomes().where("NOT complete").select("branch_id", "failed_tasks")
         log_failures(failed, "downloads", self._outcomes.path)
 
-    def _download(self, portal: DataFrame) -> DataFrame:
+    def _in_windows(self, portal: DataFrame) -> DataFrame:
         run_date, pickup = F.lit(self.run_at.date()), F.col("cab_required_on")
         start, end = periods.first_extract_month(run_date), F.last_day(run_date) + 1
-        bookings = portal.where((pickup >= start) & (pickup < end)).withColumn(
-            "from_date", periods.month_start(pickup)
-        )
+        in_windows = portal.where((pickup >= start) & (pickup < end))
+        return in_windows.withColumn("from_date", periods.month_start(pickup))
+
+    def _download(self, portal: DataFrame, bookings: DataFrame) -> DataFrame:
+        """The log of writing the stored `bookings`. The portal only gives the list of branches."""
         books = self._planned_books(portal, bookings)
         cells = [periods.time_text(F.col(c)) if c in TIME_CELLS else F.col(c) for c in CELLS]
-        rows = number_rows(bookings, _WINDOW_KEY, "booking_id", "line_no")
+        rows = number_sorted(bookings, _WINDOW_KEY, "booking_id", "line_no")
         rows = rows.withColumn("cells", F.array(*cells))
         receipts = write_workbooks(books, rows, _WINDOW_KEY, self.folder, keep_going=True)
         errors = receipts.groupBy(F.regexp_replace("path", PART_PATTERN, "").alias("path")).agg(

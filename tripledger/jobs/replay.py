@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.periods import is_close_out
-from tripledger.jobs.report_files import export_reports
+from tripledger.jobs.report_files import export_reports, written_parts
 from tripledger.operators.ledger import merge_ledger, new_rows_under
 from tripledger.operators.routing import fan_out, report_lines, report_sizes, with_label
 from tripledger.operators.rules import Rules
@@ -40,5 +40,6 @@ def replay_close_outs(
     own_rows = look_up(rows, close_outs, ["snapshot_id"], "left_semi")
     lines = with_label(report_lines(new_rows_under(own_rows, close_outs, added, rules), rules))
     reported = save_edition(lines, f"{folder}/close_out_rows", ["file_month"])
-    export_reports(reported, report_sizes(reported, close_outs), f"{folder}/reports")
+    books = export_reports(reported, report_sizes(reported, close_outs), f"{folder}/reports")
+    save_edition(written_parts(books), f"{folder}/close_out_parts")
     return reported

@@ -8,6 +8,7 @@ from tripledger.operators import extracts
 from tripledger.plans.inputs import Inputs, output_folder
 from tripledger.schemas import RUN_KEY
 from tripledger.sources.manifests import read_manifests, write_manifests
+from tripledger.sources.stored import write_edition
 
 
 def extract_plan(
@@ -35,10 +36,14 @@ def extract_gate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def manifest_build(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write the JSON manifest of every complete download run, and list the files in them."""
-    folder = output_folder(spark, output)
-    write_manifests(extracts.build_manifests(Inputs(spark, tables).table("extract_log")), folder)
-    return extracts.handed_over_files(read_manifests(spark, folder))
+    """Write the JSON manifest of every complete download run, and list the files in them.
+
+    Each build has a folder of its own, since a failure that is logged late takes a manifest back.
+    """
+    manifests = extracts.build_manifests(Inputs(spark, tables).table("extract_log"))
+    builds = f"{output_folder(spark, output)}/manifest_builds"
+    build = write_edition(spark, builds, lambda folder: write_manifests(manifests, folder))
+    return extracts.handed_over_files(read_manifests(spark, build))
 
 
 def missed_run_gaps(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,7 @@ a streaming checkpoint, this needs one writer at a time and a file system with a
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripledger.operators.skew import look_up
-from tripledger.sources.folders import child_names, exists, matching_paths, publish_folder
+from tripledger.sources.folders import (
+    child_names,
+    exists,
+    make_folder,
+    matching_paths,
+    publish_folder,
+)
 
 BATCH = "batch"
 
@@ -65,12 +71,19 @@ class BatchTable:
         chosen = self.batches() if batches is None else batches
         return self._scan([self._folder(batch) for batch in chosen]).drop(BATCH)
 
-    def read_months(self, months: Sequence[date]) -> DataFrame:
-        """The given months of a table partitioned by month. No other month's files are listed."""
+    def read_partitions(self, values: Sequence[date | int]) -> DataFrame:
+        """Some partitions, such as months, with each row's `batch`. No others' files are listed."""
+        return self.read_slices([("*", value) for value in values])
+
+    def read_slices(self, slices: Sequence[tuple[int | str, date | int]]) -> DataFrame:
+        """As `read_partitions`, for pairs of a batch and a partition."""
         (column,) = self.partition_by
-        patterns = (f"{self.path}/{BATCH}=*/{column}={month}" for month in months)
-        folders = [path for pattern in patterns for path in matching_paths(self.spark, pattern)]
-        return self._scan(folders).drop(BATCH)
+        patterns = (f"{self._folder(batch)}/{column}={value}" for batch, value in slices)
+        return self._scan([path for p in patterns for path in matching_paths(self.spark, p)])
+
+    def read_months(self, months: Sequence[date]) -> DataFrame:
+        """The rows of the given months, in a table partitioned by month."""
+        return self.read_partitions(months).drop(BATCH)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, {BATCH} bigint"
@@ -78,10 +91,31 @@ class BatchTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _folder(self, batch: int) -> str:
+    def _folder(self, batch: int | str) -> str:
         return f"{self.path}/{BATCH}={batch}"
 
 
+class OrderedTable(BatchTable):
+    """A table whose batches each cover a narrow range of its first column, as growing ids do."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self.columns = StructType.fromDDL(schema).names
+        self.order = self.columns[0]
+        self._spans: dict[int, tuple] = {}
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The batches whose range overlaps that of the rows. Each range is measured only once."""
+        ends = F.min(self.order), F.max(self.order)
+        if unmeasured := [batch for batch in self.batches() if batch not in self._spans]:
+            found = self._scan(list(map(self._folder, unmeasured))).groupBy(BATCH).agg(*ends)
+            self._spans |= dict.fromkeys(unmeasured, (None, None))
+            self._spans |= {batch: (first, last) for batch, first, last in found.collect()}
+        low, high = rows.agg(*ends).first() if self._spans else (None, None)
+        spans = ((batch, span) for batch, span in self._spans.items() if None not in (low, *span))
+        return self.read([batch for batch, (first, last) in spans if first <= high and low <= last])
+
+
 def save_edition(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a result that is recomputed in full as its table's next batch, and read that back."""
     table = BatchTable(rows.sparkSession, path, rows.schema.toDDL(), partition_by)
@@ -90,6 +124,16 @@ def save_edition(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return table.read([batch]).select(*rows.columns)
 
 
+def write_edition(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """As `save_edition` for the files that `write` puts into a folder. Returns that folder."""
+    draft = f"{path}/_draft-{uuid.uuid4().hex}"
+    make_folder(spark, draft)
+    write(draft)
+    edition = f"{path}/{BATCH}={max(_batch_numbers(spark, path), default=-1) + 1}"
+    publish_folder(spark, draft, edition)
+    return edition
+
+
 def read_edition(spark: SparkSession, path: str) -> DataFrame:
     """What `save_edition` last stored at a path."""
     batches = _batch_numbers(spark, path)
@@ -169,7 +213,7 @@ class GroupedTable:
         self.schema = schema
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self._log = BatchTable(spark, f"{path}/groups", f"{group_schema}, version string")
+        self._log = KeyedTable(spark, f"{path}/groups", f"{group_schema}, version string", key)
 
     def replace(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of `groups`, and leave all other groups as they are."""
@@ -178,11 +222,11 @@ class GroupedTable:
         rows.to(StructType.fromDDL(self.schema)).withColumn("version", version).write.parquet(
             self.rows_path, mode="append", partitionBy=[*self.partition_by, "version"]
         )
-        self._log.append(groups.withColumn("version", version), batch)
+        self._log.upsert(groups.withColumn("version", version), batch)
 
     def groups(self) -> DataFrame:
         """Every group as it was last written."""
-        return self._entries().where("is_live").drop("is_live", "version")
+        return self._log.current().drop("version")
 
     def read(self) -> DataFrame:
         """The current rows. Only versions that were partly replaced since need a join."""

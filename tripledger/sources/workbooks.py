@@ -11,7 +11,7 @@ from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -21,15 +21,18 @@ from tripledger.functions.text import WHITESPACE, is_null_token
 from tripledger.operators.skew import spread
 from tripledger.schemas import CELL_HEADERS, CELLS, MIRROR_CELLS, WORKBOOK_KEY
 from tripledger.sources import xlsx
-from tripledger.sources.files import PART_PATTERN, empty_files, part_path, write_files
+from tripledger.sources.files import PART_PATTERN, part_path, write_files
 from tripledger.sources.folders import materialize
 
+PART_FIELDS = "part_no bigint, part_path string, part_rows bigint"
+
 _ROWS_PER_BATCH = 10_000
 
 # Sheets with more rows might outgrow 2 GiB, which only the ZIP64 form of a workbook can hold.
 _ZIP64_FROM_ROWS = 50_000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+NOT_LANDED = "not at landing/<delivery>/<branch_id>/<workbook_id>/<name>.xlsx"
 _LANDING_PATTERN = r"landing/[^/._][^/]*/(-?[0-9]+)/(-?[0-9]+)/[^/._][^/]*\.xlsx\z"
 
 
@@ -161,9 +164,18 @@ def _with_xml(rows: DataFrame, sheet_row: Column, texts: str) -> DataFrame:
     return escaped.withColumn("line", row_xml("position", texts, width=len(CELLS)))
 
 
-def part_count() -> Column:
-    """How many files a workbook of `row_count` rows takes."""
-    return F.expr(f"(row_count - 1) DIV {xlsx.MAX_DATA_ROWS} + 1")
+def workbook_parts(path: Column) -> Column:
+    """The `part_no`, `part_path` and `part_rows` of each file of a workbook of `row_count` rows."""
+
+    def part(number: Column) -> Column:
+        rows_left = F.col("row_count") - (number - 1) * xlsx.MAX_DATA_ROWS
+        return F.struct(
+            number.alias("part_no"),
+            part_path(path, number).alias("part_path"),
+            F.least(rows_left, F.lit(xlsx.MAX_DATA_ROWS)).alias("part_rows"),
+        )
+
+    return F.transform(F.expr(f"sequence(1, (row_count - 1) DIV {xlsx.MAX_DATA_ROWS} + 1)"), part)
 
 
 def write_workbooks(
@@ -176,8 +188,8 @@ def write_workbooks(
     """
     parts = (
         _with_xml(books, F.lit(1), "headers")
-        .withColumn("part_no", F.explode(F.sequence(F.lit(1), part_count())))
-        .withColumn("path", part_path("path", F.col("part_no")))
+        .select("*", F.inline(workbook_parts(F.col("path"))))
+        .withColumn("path", F.col("part_path"))
         .withColumn("head", F.struct("sheet_name", "row_count", "line"))
     )
     part_no = F.expr(f"(line_no - 1) DIV {xlsx.MAX_DATA_ROWS} + 1")
@@ -195,31 +207,28 @@ def landing_path(delivery: Column, file_name: Column | str) -> Column:
 def landed_files(
     reader: DataFrameReader | DataStreamReader, folder: str, delivery: int | str = ""
 ) -> DataFrame:
-    """The workbooks at their `landing_path` below a folder, ready for `read_workbooks`.
+    """All files below a folder's `landing`, as `identify_landed` describes them.
 
     Pass `spark.read` for those that are there, or `spark.readStream` to follow their arrival.
     """
-    files = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
-        .load(f"{folder}/landing/{delivery}")
-    )
-    return _identified(files)
-
+    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return identify_landed(reader.load(f"{folder}/landing/{delivery}", recursiveFileLookup=True))
 
-def empty_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The downloads that broke off before their first byte, which `landed_files` cannot see."""
-    return _identified(empty_files(spark, f"{folder}/landing").withColumn("content", F.lit(b"")))
 
+def identify_landed(files: DataFrame) -> DataFrame:
+    """Files with `path` and `content`, made ready for `read_workbooks`.
 
-def _identified(files: DataFrame) -> DataFrame:
+    One that is not at a `landing_path` has a `stray_reason`, and must be set aside.
+    """
     path, branch, workbook = (F.regexp_extract("path", _LANDING_PATTERN, at) for at in range(3))
+    branch, workbook = branch.try_cast("long"), workbook.try_cast("long")
     part_no = F.regexp_extract("path", PART_PATTERN, 1).try_cast("int")
-    return files.where(path != "").select(
-        branch.cast("long").alias("branch_id"),
-        workbook.cast("long").alias("workbook_id"),
+    return files.select(
+        branch.alias("branch_id"),
+        workbook.alias("workbook_id"),
         F.regexp_replace(path, PART_PATTERN, "").alias("file_path"),
         F.coalesce(part_no, F.lit(1)).alias("part_no"),
         F.col("content").alias("file_bytes"),
+        "path",
+        F.when(branch.isNull() | workbook.isNull(), NOT_LANDED).alias("stray_reason"),
     )
