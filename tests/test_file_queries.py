@@ -5,6 +5,7 @@ from pathlib import Path
 from tests.support import by_hand
 from tests.support.tables import assert_rows
 from tests.support.workbook_xml import open_sheet
+from tripledger.cli import land_workbooks
 from tripledger.jobs.landing import WorkbookLanding
 from tripledger.jobs.manifest_reports import ManifestReportJob
 from tripledger.jobs.mirror import Mirror
@@ -49,7 +50,7 @@ def test_workbook_header_check(spark, tables):
     assert_rows(files.workbook_header_check(spark, tables), expected)
 
 
-def test_workbook_landing_stream(spark, tables):
+def test_workbook_landing_stream(spark, tables, output, tmp_path):
     def counts(book):
         if not book:
             return "quarantined", 0, 0, 0
@@ -61,7 +62,11 @@ def test_workbook_landing_stream(spark, tables):
         (file["workbook_id"], file["branch_id"], *counts(book))
         for file, book in by_hand.read_books(tables)
     ]
-    assert_rows(streams.workbook_landing_stream(spark, tables), expected)
+    for file, _ in by_hand.read_books(tables):
+        folder = tmp_path / f"inbox/landing/today/{file['branch_id']}/{file['workbook_id']}"
+        folder.mkdir(parents=True)
+        (folder / "download.xlsx").write_bytes(file["file_bytes"])
+    assert_rows(land_workbooks(spark, str(tmp_path / "inbox"), output), expected)
 
 
 def test_manifest_scan(spark, tables, output):

@@ -3,6 +3,7 @@
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,31 +11,38 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import scenario
+from tests.support.awkward import awkward_tables
 from tests.support.faults import stopped_before
-from tests.support.tables import arrow_table, assert_rows, frame
+from tests.support.tables import arrow_table, assert_rows, bag, write_tables
 from tests.support.workbook_xml import package, text_rows
+from tripledger.plans import streams
 from tripledger.streaming.arrivals import ArrivalStream
-from tripledger.streaming.backfill import feed_tables, in_any_order
 from tripledger.streaming.billing_changes import BillingChangeStream
 from tripledger.streaming.gate import GateStream
-from tripledger.streaming.inbox import SNAPSHOT_RECORDS
 from tripledger.streaming.intake import IntakeStream
 from tripledger.streaming.landing import LandingStream
 from tripledger.streaming.mirror import MirrorStream
 from tripledger.streaming.reports import ReportStream
 
 
-def deliver(job, table, records, schema=None):
-    file = Path(job.inbox, table, f"{uuid.uuid4().hex}.parquet")
+@pytest.fixture
+def inputs(tmp_path):
+    """A folder of tables that grow by files."""
+    return str(tmp_path / "input tables")
+
+
+def deliver(job, table, records):
+    file = Path(job.tables, f"{table}.parquet", f"{uuid.uuid4().hex}.parquet")
     file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema or table, records), file)
-    return file
+    pq.write_table(arrow_table(table, records), file.with_name(".partial"))
+    return file.with_name(".partial").rename(file)
 
 
 def deliver_snapshots(job, *ids):
-    records = scenario.TABLES["snapshot_files"] + scenario.TABLES["booking_rows"]
-    chosen = [record for record in records if record["snapshot_id"] in ids]
-    deliver(job, "snapshots", chosen, SNAPSHOT_RECORDS)
+    if not Path(job.tables).exists():
+        deliver(job, "booking_rows", scenario.TABLES["booking_rows"])
+    lines = [line for line in scenario.TABLES["snapshot_files"] if line["snapshot_id"] in ids]
+    deliver(job, "snapshot_files", lines)
 
 
 def run(job):
@@ -47,9 +55,9 @@ def run_with_a_stop(job, table):
     run(job)
 
 
-def test_reports(spark, output):
-    job = scenario.report_job(spark, output, with_workbooks=False)
-    stream = ReportStream(job)
+def test_reports(spark, inputs, output):
+    job = scenario.report_job(spark, output, all_workbooks=False)
+    stream = ReportStream(job, inputs)
     deliver_snapshots(stream, 1)
     run_with_a_stop(stream, "ledger")
     deliver_snapshots(stream, 1, 2, 3, 4)
@@ -60,9 +68,9 @@ def test_reports(spark, output):
     assert job.outbox.read().count() == 12
 
 
-def test_a_snapshot_delivered_twice_at_once_is_reported_once(spark, output):
-    job = scenario.report_job(spark, output, with_workbooks=False)
-    stream = ReportStream(job)
+def test_a_snapshot_delivered_twice_at_once_is_reported_once(spark, inputs, output):
+    job = scenario.report_job(spark, output, all_workbooks=False)
+    stream = ReportStream(job, inputs)
     deliver_snapshots(stream, 1, 2)
     deliver_snapshots(stream, 2, 3, 4)
     run(stream)
@@ -72,8 +80,8 @@ def test_a_snapshot_delivered_twice_at_once_is_reported_once(spark, output):
 
 
 @pytest.mark.parametrize("table", ["alerts", "last_known"])
-def test_billing_changes(spark, output, table):
-    job = BillingChangeStream(spark, output)
+def test_billing_changes(spark, inputs, output, table):
+    job = BillingChangeStream(spark, inputs, output)
     deliver_snapshots(job, 1)
     run(job)
     deliver_snapshots(job, 2, 3)
@@ -86,13 +94,15 @@ def test_billing_changes(spark, output, table):
 
 
 @pytest.mark.parametrize("table", ["daily_counts", "seen"])
-def test_intake(spark, output, table):
-    job = IntakeStream(spark, output)
+def test_intake(spark, inputs, output, table):
+    job = IntakeStream(spark, inputs, output)
     booking = {"branch_id": 1, "hub": "North", "booking_on": datetime(2024, 5, 1, 23, 59)}
-    deliver(job, "portal_bookings", [booking, booking | {"booking_id": 2, "booking_on": None}])
+    late = {"booking_on": datetime(2020, 1, 1), "payment_mode": "btc"}
+    variants = [{}, {"booking_on": None}, {"hub": " North"}, {"branch_id": 2}, late]
+    bookings = [booking | own | {"booking_id": at} for at, own in enumerate(variants, start=1)]
+    deliver(job, "portal_bookings", bookings[:2])
     run_with_a_stop(job, table)
-    late = booking | {"booking_on": datetime(2020, 1, 1), "payment_mode": "btc"}
-    deliver(job, "portal_bookings", [booking | {"hub": " North"}, booking | {"branch_id": 2}, late])
+    deliver(job, "portal_bookings", bookings)
     run_with_a_stop(job, table)
 
     expected = [("North", date(2024, 5, 1), 2, 0, 1), ("North", date(2020, 1, 1), 1, 1, 0)]
@@ -100,8 +110,8 @@ def test_intake(spark, output, table):
     assert_rows(job.quarantine.read().select("booking_id"), [(2,)])
 
 
-def test_gate_waits_for_a_task_however_old_its_file(spark, output):
-    job = GateStream(spark, output)
+def test_gate_waits_for_a_task_however_old_its_file(spark, inputs, output):
+    job = GateStream(spark, inputs, output)
     task = {"branch_id": 1, "run_at": datetime(2024, 6, 1, 9), "task_no": 2, "success": True}
     deliver(job, "extract_log", [task, task])
     run(job)
@@ -112,17 +122,17 @@ def test_gate_waits_for_a_task_however_old_its_file(spark, output):
     assert_rows(job.outcomes.current().drop("branch_id", "run_at"), [(2, 2, 0, "released")])
 
 
-def test_a_waiting_manifest_is_released_once(spark, output):
-    job = ArrivalStream(spark, output)
+def test_a_waiting_manifest_is_released_once(spark, inputs, output):
+    job = ArrivalStream(spark, inputs, output)
     body = json.dumps({"file_paths": ["a", "b", "a"], "run_date": None})
     manifest = {"manifest_id": 5, "branch_id": 1, "run_date": date(2024, 6, 1), "body": body}
-    deliver(job, "workbook_files", [{"branch_id": 1, "file_path": "b"}])
-    deliver(job, "workbook_files", [{"branch_id": 2, "file_path": "a"}])
+    deliver(job, "workbook_files", [{"workbook_id": 1, "branch_id": 1, "file_path": "b"}])
+    deliver(job, "workbook_files", [{"workbook_id": 2, "branch_id": 2, "file_path": "a"}])
     deliver(job, "manifest_files", [manifest, manifest])
     run(job)
     assert_rows(job.status.current().drop("awaited"), [(5, 1, "waiting", 3, 1, "a")])
 
-    deliver(job, "workbook_files", [{"branch_id": 1, "file_path": "a"}])
+    deliver(job, "workbook_files", [{"workbook_id": 5, "branch_id": 1, "file_path": "a"}])
     run_with_a_stop(job, "manifest_status")
     deliver(job, "manifest_files", [manifest])
     run(job)
@@ -130,13 +140,13 @@ def test_a_waiting_manifest_is_released_once(spark, output):
     assert_rows(job.released.read(), [(5, 1)])
 
 
-def test_mirror_takes_only_newer_snapshots_of_the_current_month(spark, output):
+def test_mirror_takes_only_newer_snapshots_of_the_current_month(spark, inputs, output):
     def line(snapshot_id, branch_id, file_month=date(2024, 6, 1)):
         ids = {"snapshot_id": snapshot_id, "branch_id": branch_id}
         return ids | {"file_month": file_month, "run_date": date(2024, 6, 1)}
 
-    rows = frame(spark, "booking_rows", ({"snapshot_id": n, "row_no": 1} for n in (1, 2, 3, 4, 5)))
-    job = MirrorStream(spark, output, lambda: rows)
+    job = MirrorStream(spark, inputs, output)
+    deliver(job, "booking_rows", [{"snapshot_id": n, "row_no": 1} for n in (1, 2, 3, 4, 5)])
     deliver(job, "snapshot_files", [line(2, 1), line(3, 2), line(4, 3)])
     run(job)
     older, close_out, empty = line(1, 1), line(5, 2, date(2024, 5, 1)), line(6, 3)
@@ -145,8 +155,8 @@ def test_mirror_takes_only_newer_snapshots_of_the_current_month(spark, output):
     assert_rows(job.mirror.read().select("branch_id", "source_id"), [(1, 2), (2, 3)])
 
 
-def test_a_live_landing_job_loads_each_file_once(spark, output):
-    job = LandingStream(spark, output)
+def test_a_live_landing_job_loads_each_file_once(spark, inputs, output):
+    job = LandingStream(spark, inputs, output)
 
     def download(workbook_id, content):
         file = Path(job.inbox, f"landing/today/7/{workbook_id}/Same Name (May).xlsx")
@@ -157,6 +167,7 @@ def test_a_live_landing_job_loads_each_file_once(spark, output):
     whole = package(text_rows([["BookingNo"], ["B1"]]))
     download(1, whole)
     download(2, b"")
+    download("no id+%", whole)
     with stopped_before("landed"):
         run(job)
     query = job.start(every="1 second")
@@ -170,16 +181,57 @@ def test_a_live_landing_job_loads_each_file_once(spark, output):
     summary = job.landing.summary().select("workbook_id", "outcome", "row_count")
     assert_rows(summary, [(1, "landed", 1), (2, "quarantined", 0), (3, "landed", 1)])
     assert job.landing.quarantined().count() == 1
+    (stray,) = job.strays.current().collect()
+    assert stray.path.endswith("/7/no id+%/Same Name (May).xlsx") and "not at" in stray.reason
 
 
-def test_a_stopped_backfill_is_finished_and_not_repeated(spark, output):
-    job = IntakeStream(spark, output)
+def test_batches_follow_the_volume_and_a_stopped_one_is_finished_once(spark, inputs, output):
+    job = IntakeStream(spark, inputs, output, batch_rows=7)
     booking = {"branch_id": 1, "hub": "North", "booking_on": datetime(2024, 5, 1)}
-    portal = frame(spark, "portal_bookings", (booking | {"booking_id": n} for n in range(20)))
-    history = {"portal_bookings": in_any_order(portal, "booking_id")}
-    with stopped_before("seen"):
-        feed_tables(job, history)
-    feed_tables(job, history)
-    feed_tables(job, history)
+    deliver(job, "portal_bookings", [booking | {"booking_id": n} for n in range(20)])
+    run_with_a_stop(job, "seen")
+    run(job)
     assert_rows(job.daily_counts.current(), [("North", date(2024, 5, 1), 1, 0, 19)])
     assert job.daily_counts.batches() == [0, 1, 2]
+
+    near = job.accepted.read_near(spark.range(19, 30).toDF("booking_id"))
+    assert {Path(file).parent.name for file in near.inputFiles()} == {"batch=2"}
+
+
+def test_a_live_job_follows_its_table(spark, inputs, output):
+    job, task = GateStream(spark, inputs, output), {"run_at": datetime(2024, 6, 2), "task_no": 1}
+    deliver(job, "extract_log", [task | {"branch_id": 1, "success": True}])
+    query = job.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(job, "extract_log", [task | {"branch_id": 2, "success": False}])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    outcomes = job.outcomes.current().select("branch_id", "outcome")
+    assert_rows(outcomes, [(1, "released"), (2, "failed")])
+
+
+def test_a_snapshot_too_late_for_billing_alerts_is_recorded(spark, inputs, output):
+    job = BillingChangeStream(spark, inputs, output)
+    for ids in (2,), (1, 2, 3):
+        deliver_snapshots(job, *ids)
+        run(job)
+    assert_rows(job.late.read().select("snapshot_id", "newest"), [(1, 2)])
+
+
+def test_a_run_on_part_of_the_tables_and_then_on_all_equals_a_fresh_run(spark, awkward, tmp_path):
+    whole = awkward_tables(seed=1)
+    growing = "snapshot_files", "portal_bookings", "extract_log", "manifest_files", "workbook_files"
+    part = whole | {name: whole[name][: len(whole[name]) // 2] for name in growing}
+
+    def in_two_runs(query):
+        (folder := tmp_path / query.__name__).mkdir()
+        query(spark, write_tables(folder, part), f"{folder}/output")
+        return bag(query(spark, write_tables(folder, whole), f"{folder}/output").collect())
+
+    queries = [query for name, query in vars(streams).items() if name.endswith("_stream")]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        resumed = pool.map(in_two_runs, queries)
+        fresh = pool.map(lambda query: bag(query(spark, awkward).collect()), queries)
+    assert len(queries) == 6 and list(resumed) == list(fresh)

@@ -3,6 +3,7 @@
 The windows here run over the catalog rows of one branch and month, about one for each day.
 """
 
+import itertools
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,28 +18,29 @@ def months_in(rows: DataFrame, month: str = "file_month") -> list[date]:
     return [value for (value,) in rows.select(month).distinct().collect()]
 
 
-def in_range_of(catalog: DataFrame) -> Column:
+def in_range_of(catalog: DataFrame, key: str = "snapshot_id") -> Column:
     """A filter on the span of the catalog's ids, by which a scan skips the rest of a history."""
-    snapshot = F.col("snapshot_id")
-    if not isinstance(catalog.schema["snapshot_id"].dataType, IntegralType):
+    if not isinstance(catalog.schema[key].dataType, IntegralType):
         return F.lit(True)
-    return snapshot.between(*catalog.agg(F.min(snapshot), F.max(snapshot)).collect()[0])
-
-
-def order_boundaries(catalog: DataFrame, parts: int) -> list[int]:
-    """The last `snapshot_id` in each of up to `parts` runs of snapshots of about equal length."""
-    shares = [part / parts for part in range(1, parts)]
-    snapshot = F.col("snapshot_id")
-    quantiles = F.percentile_approx(snapshot, shares or [1.0])
-    cuts, last = catalog.agg(quantiles, F.max(snapshot)).first()
-    return [] if last is None else sorted({*cuts, last})
-
-
-def in_parts(catalog: DataFrame, parts: int) -> list[DataFrame]:
-    """The catalog cut into up to `parts` runs of consecutive snapshots."""
-    snapshot, ends = F.col("snapshot_id"), order_boundaries(catalog, parts)
-    starts = [F.lit(True), *(snapshot > end for end in ends)]
-    return [catalog.where(started & (snapshot <= end)) for started, end in zip(starts, ends)]
+    return F.col(key).between(*catalog.agg(F.min(key), F.max(key)).collect()[0])
+
+
+def in_parts(
+    catalog: DataFrame, parts: int, key: str = "snapshot_id", volume: DataFrame | None = None
+) -> list[DataFrame]:
+    """The catalog cut into up to `parts` runs of consecutive ids, in order.
+
+    The runs have about equally many rows of `volume`, or else of the catalog itself.
+    """
+    if parts == 1:
+        return [catalog]
+    quantiles = F.percentile_approx(key, [part / parts for part in range(1, parts + 1)])
+    # As text, times pass to Python and back without meeting any time zone.
+    ends = F.array_distinct(quantiles).cast("array<string>")
+    texts = (catalog if volume is None else volume).agg(ends).first()[0] or []
+    cuts = [F.lit(text).cast(catalog.schema[key].dataType) for text in texts[:-1]]
+    is_past = [F.lit(True), *(F.col(key) > cut for cut in cuts), F.lit(False)]
+    return [catalog.where(started & ~ended) for started, ended in itertools.pairwise(is_past)]
 
 
 def newest_snapshots(catalog: DataFrame) -> DataFrame:

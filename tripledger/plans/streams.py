@@ -1,6 +1,6 @@
-"""The streaming jobs, backfilled from the stored tables. Each query returns what its job stored.
+"""The streaming jobs. Each handles what is new in its tables and returns all that it has stored.
 
-Given `every`, such as "1 minute", a job does not stop there but keeps following `<output>/inbox`.
+Given `every`, such as "1 minute", a job does not stop there but keeps following the tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +9,11 @@ from pyspark.sql import functions as F
 from tripledger.jobs.reporting import ReportJob
 from tripledger.operators.routing import REPORT_KEY
 from tripledger.plans.inputs import Inputs, output_folder
-from tripledger.schemas import BOOKING_KEY, MIRROR_CELLS, RUN_KEY
+from tripledger.schemas import BOOKING_KEY, MIRROR_CELLS
 from tripledger.streaming.arrivals import ArrivalStream
-from tripledger.streaming.backfill import (
-    feed_tables,
-    feed_workbooks,
-    in_any_order,
-    in_snapshot_order,
-)
 from tripledger.streaming.billing_changes import BillingChangeStream
 from tripledger.streaming.gate import GateStream
 from tripledger.streaming.intake import IntakeStream
-from tripledger.streaming.landing import LandingStream
 from tripledger.streaming.mirror import MirrorStream
 from tripledger.streaming.reports import ReportStream
 
@@ -30,15 +23,14 @@ def incremental_stream(
     tables: str,
     output: str | None = None,
     every: str | None = None,
-    with_workbooks: bool = False,
+    all_workbooks: bool = False,
 ) -> DataFrame:
     """Report each booking the first time it is eligible in its month, as snapshots arrive."""
     inputs, folder = Inputs(spark, tables), output_folder(spark, output)
-    settings = inputs.table("route_settings")
-    job = ReportJob(spark, folder, inputs.rules, settings, with_workbooks=with_workbooks)
+    rules, settings = inputs.rules, inputs.table("route_settings")
+    job = ReportJob(spark, folder, rules, settings, all_workbooks=all_workbooks, reject_late=True)
     job.import_numbers(inputs.ledger)
-    snapshots = in_snapshot_order(inputs.catalog, inputs.rows)
-    feed_tables(ReportStream(job), {"snapshots": snapshots}, every)
+    ReportStream(job, tables).start(every).awaitTermination()
     cells = ["corporate", "payment_mode", "booking_by", "status"]
     return job.report_rows.read().select(*REPORT_KEY, "row_no", *BOOKING_KEY, *cells)
 
@@ -47,8 +39,8 @@ def billing_change_stream(
     spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Alert billing when a known booking is cancelled, reinstated or billed differently."""
-    inputs, job = Inputs(spark, tables), BillingChangeStream(spark, output_folder(spark, output))
-    feed_tables(job, {"snapshots": in_snapshot_order(inputs.catalog, inputs.rows)}, every)
+    job = BillingChangeStream(spark, tables, output_folder(spark, output))
+    job.start(every).awaitTermination()
     return job.alerts.read()
 
 
@@ -56,9 +48,8 @@ def mirror_stream(
     spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every branch's mirror current, never letting an older snapshot replace a newer one."""
-    job = MirrorStream(spark, output_folder(spark, output), lambda: Inputs(spark, tables).rows)
-    catalog = in_any_order(Inputs(spark, tables).catalog, "snapshot_id")
-    feed_tables(job, {"snapshot_files": catalog}, every)
+    job = MirrorStream(spark, tables, output_folder(spark, output))
+    job.start(every).awaitTermination()
     source = F.col("source_id").alias("snapshot_id")
     return job.mirror.read().select("branch_id", "row_no", source, *MIRROR_CELLS)
 
@@ -67,9 +58,8 @@ def booking_intake_stream(
     spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily counts of entered bookings per hub, counting double submissions once."""
-    job = IntakeStream(spark, output_folder(spark, output))
-    portal = in_any_order(Inputs(spark, tables).table("portal_bookings"), "booking_id")
-    feed_tables(job, {"portal_bookings": portal}, every)
+    job = IntakeStream(spark, tables, output_folder(spark, output))
+    job.start(every).awaitTermination()
     return job.daily_counts.current()
 
 
@@ -77,9 +67,8 @@ def extract_gate_stream(
     spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the download log and release each run once all its expected tasks have succeeded."""
-    job = GateStream(spark, output_folder(spark, output))
-    log = in_any_order(Inputs(spark, tables).table("extract_log"), *RUN_KEY, "task_no")
-    feed_tables(job, {"extract_log": log}, every)
+    job = GateStream(spark, tables, output_folder(spark, output))
+    job.start(every).awaitTermination()
     return job.outcomes.current()
 
 
@@ -87,17 +76,6 @@ def manifest_arrival_stream(
     spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pair manifests with workbooks as both arrive, and release each once its files are there."""
-    inputs, job = Inputs(spark, tables), ArrivalStream(spark, output_folder(spark, output))
-    manifests = in_any_order(inputs.table("manifest_files"), "manifest_id")
-    workbooks = in_any_order(inputs.table("workbook_files").drop("file_bytes"), "file_path")
-    feed_tables(job, {"manifest_files": manifests, "workbook_files": workbooks}, every)
+    job = ArrivalStream(spark, tables, output_folder(spark, output))
+    job.start(every).awaitTermination()
     return job.status.current().drop("awaited")
-
-
-def workbook_landing_stream(
-    spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Load each workbook that arrives in a folder exactly once, and quarantine the broken ones."""
-    job = LandingStream(spark, output_folder(spark, output))
-    feed_workbooks(job, Inputs(spark, tables).table("workbook_files"), every)
-    return job.landing.summary()

@@ -1,6 +1,6 @@
 """Releasing each manifest for reporting once all the workbooks that it names have arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.handover import FILE_KEY
@@ -8,8 +8,8 @@ from tripledger.operators.skew import look_up
 from tripledger.schemas import MANIFEST_KEY
 from tripledger.sources.folders import temporary_table
 from tripledger.sources.manifests import parse_manifests
-from tripledger.sources.stored import BatchTable, KeyedTable
-from tripledger.streaming.inbox import StreamJob
+from tripledger.sources.stored import BATCH, BatchTable, KeyedTable
+from tripledger.streaming.following import TableStream
 
 _MANIFEST_FIELDS = "manifest_id bigint, branch_id bigint"
 _STATUS_FIELDS = (
@@ -17,6 +17,12 @@ _STATUS_FIELDS = (
     "awaited array<string>"
 )
 _FILE_FIELDS = "branch_id bigint, file_path string"
+# Arrived files are filed by a hash of their branch, so that a search lists only a part of them.
+_BRANCH_BUCKETS = 16
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("branch_id"), _BRANCH_BUCKETS).alias("bucket")
 
 
 def _initial_status(manifest_files: DataFrame) -> DataFrame:
@@ -49,25 +55,45 @@ def _advance(status: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-class ArrivalStream(StreamJob):
-    """The `status` of every manifest, and those `released`, each of which is listed there once."""
+class ArrivalStream(TableStream):
+    """The `status` of every manifest, and those `released`, each of which is listed there once.
+
+    A record is a manifest or, if it has a `file_path`, a workbook.
+    """
+
+    follows = ["manifest_files", "workbook_files"]
+    fields = f"file_id bigint, manifest_id bigint, workbook_id bigint, {_FILE_FIELDS}"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, tables: str, folder: str, batch_rows: int | None = None
+    ):
+        super().__init__(spark, tables, folder, batch_rows)
         self.status = KeyedTable(spark, f"{folder}/manifest_status", _STATUS_FIELDS, MANIFEST_KEY)
         self.released = BatchTable(spark, f"{folder}/released", _MANIFEST_FIELDS)
-        self._files = BatchTable(spark, f"{folder}/arrived_files", _FILE_FIELDS)
+        self._files = BatchTable(
+            spark, f"{folder}/arrived_files", f"{_FILE_FIELDS}, bucket int", ["bucket"]
+        )
 
     def source(self) -> DataFrame:
-        files = self.read_inbox("workbook_files", _FILE_FIELDS)
-        return self.read_inbox("manifest_files").unionByName(files, allowMissingColumns=True)
-
-    def handle(self, arrivals: DataFrame, batch: int) -> None:
-        self._files.append(arrivals.where("file_path IS NOT NULL"), batch)
-        known = self.status.current()
-        unknown = arrivals.where("manifest_id IS NOT NULL").join(known, MANIFEST_KEY, "left_anti")
-        new = _initial_status(unknown)
-        unsettled = new.unionByName(known.where("outcome = 'waiting'").select(*new.columns))
-        with temporary_table(_advance(unsettled, self._files.read())) as status:
+        manifests, workbooks = map(self.follow, self.follows)
+        both = manifests.unionByName(workbooks, allowMissingColumns=True)
+        return both.withColumn("file_id", F.coalesce("manifest_id", "workbook_id"))
+
+    def handle(self, records: DataFrame, batch: int) -> None:
+        if self.status.has(batch):
+            return
+        files = records.where("file_path IS NOT NULL").select(*FILE_KEY, _bucket())
+        self._files.append(files, batch)
+        new = _initial_status(self.fetch("manifest_files", records, "manifest_id"))
+        # Every batch stores all that still wait, so the one before has them.
+        waiting = self.status.read(self.status.batches()[-1:]).where("outcome = 'waiting'")
+        unsettled = new.unionByName(waiting.select(*new.columns))
+        present = files.unionByName(self._earlier_files(_advance(new, files)))
+        with temporary_table(_advance(unsettled, present)) as status:
             self.released.append(status.where("outcome = 'ready'"), batch)
             self.status.upsert(status, batch)
+
+    def _earlier_files(self, new_status: DataFrame) -> DataFrame:
+        """Where to look for what new manifests lack. Most come with their files, and need none."""
+        buckets = new_status.where("outcome = 'waiting'").select(_bucket()).distinct().collect()
+        return self._files.read_partitions([bucket for (bucket,) in buckets]).drop(BATCH)

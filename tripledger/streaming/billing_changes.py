@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.jobs.steps import log_failures
 from tripledger.operators import history
 from tripledger.operators.catalog import months_in
 from tripledger.schemas import BOOKING_KEY, MONTH_KEY, TABLE_SCHEMAS, text_fields
 from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import BatchTable, KeyedTable
-from tripledger.streaming.inbox import SNAPSHOT_RECORDS, StreamJob, split_records
+from tripledger.streaming.following import SnapshotStream
 
 _ALERT_FIELDS = (
     "snapshot_id bigint, booking_no string, field_name string, branch_id bigint, file_month date, "
@@ -19,30 +20,34 @@ _SIGHTING_FIELDS = (
 )
 
 
-class BillingChangeStream(StreamJob):
+class BillingChangeStream(SnapshotStream):
     """The `alerts` so far, and the `last_known` values that the next ones are measured against.
 
-    Snapshots must arrive whole. One that comes again, or after a newer one, is ignored.
+    A snapshot that comes after a newer one of its month raises no alert, and is noted in `late`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, tables: str, folder: str, batch_rows: int | None = None
+    ):
+        super().__init__(spark, tables, folder, batch_rows)
         self.alerts = BatchTable(spark, f"{folder}/alerts", _ALERT_FIELDS)
+        self.late = BatchTable(spark, f"{folder}/late_snapshots", f"{self.fields}, newest bigint")
         self.last_known = KeyedTable(
             spark, f"{folder}/last_known", _SIGHTING_FIELDS, BOOKING_KEY, ["file_month"]
         )
 
-    def source(self) -> DataFrame:
-        return self.read_inbox("snapshots", SNAPSHOT_RECORDS)
-
-    def handle(self, arrivals: DataFrame, batch: int) -> None:
-        catalog, rows = split_records(arrivals)
-        known = self.last_known.current().where(F.col("file_month").isin(months_in(catalog)))
-        progress = known.groupBy(*MONTH_KEY).agg(F.max("snapshot_id").alias("newest_known"))
-        newer = catalog.join(progress, MONTH_KEY, "left").where(
-            "newest_known IS NULL OR snapshot_id > newest_known"
-        )
-        arrived = history.billing_sightings(rows, newer).withColumn("is_new", F.lit(True))
+    def handle(self, records: DataFrame, batch: int) -> None:
+        if self.last_known.has(batch):
+            return
+        known = self.last_known.current().where(F.col("file_month").isin(months_in(records)))
+        progress = known.groupBy(*MONTH_KEY).agg(F.max("snapshot_id").alias("newest"))
+        self.late.append(records.join(progress, MONTH_KEY).where("snapshot_id < newest"), batch)
+        late = self.late.read([batch]).select("snapshot_id")
+        log_failures(late, "late snapshots", self.late.path)
+
+        timely = records.join(late, "snapshot_id", "left_anti")
+        sightings = history.billing_sightings(self.rows_of(timely), timely)
+        arrived = sightings.withColumn("is_new", F.lit(True))
         timeline = history.link_sightings(arrived.unionByName(known, allowMissingColumns=True))
         with temporary_table(timeline.where("is_new")) as linked:
             self.alerts.append(history.billing_alerts(linked), batch)

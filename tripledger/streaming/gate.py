@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.periods import extract_months
 from tripledger.schemas import RUN_KEY
-from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import KeyedTable
-from tripledger.streaming.inbox import StreamJob
+from tripledger.streaming.following import TableStream
 
 _OUTCOME_FIELDS = (
     "branch_id bigint, run_at timestamp_ntz, expected_tasks int, succeeded_tasks int, "
@@ -34,19 +33,18 @@ def run_progress(extract_log: DataFrame) -> DataFrame:
     )
 
 
-class GateStream(StreamJob):
-    """The `outcomes` of all runs. Their task numbers, one or two each, stay in Spark's state."""
+class GateStream(TableStream):
+    """The `outcomes` of all runs. A run is judged anew from all its tasks whenever one arrives."""
 
-    output_mode = "update"
+    follows = ["extract_log"]
+    fields = "run_at timestamp_ntz, branch_id bigint, task_no int, success boolean"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, tables: str, folder: str, batch_rows: int | None = None
+    ):
+        super().__init__(spark, tables, folder, batch_rows)
         self.outcomes = KeyedTable(spark, f"{folder}/run_outcomes", _OUTCOME_FIELDS, RUN_KEY)
 
-    def source(self) -> DataFrame:
-        return run_progress(self.read_inbox("extract_log"))
-
-    def handle(self, arrivals: DataFrame, batch: int) -> None:
-        # Spark saves its state by computing the micro-batch, so that must happen on a replay too.
-        with temporary_table(arrivals) as runs:
-            self.outcomes.upsert(runs, batch)
+    def handle(self, records: DataFrame, batch: int) -> None:
+        tasks = self.accepted.read_near(records).join(records, RUN_KEY, "left_semi")
+        self.outcomes.upsert(run_progress(tasks), batch)

@@ -10,7 +10,7 @@ from tripledger.operators.cleaning import clean_cells
 from tripledger.schemas import CELLS, TABLE_SCHEMAS
 from tripledger.sources.folders import temporary_table
 from tripledger.sources.stored import BatchTable, KeyedTable
-from tripledger.streaming.inbox import StreamJob
+from tripledger.streaming.following import TableStream
 
 _DAY_KEY = ["hub", "entry_day"]
 _COUNTS = ["submission_count", "btc_count", "repeat_count"]
@@ -28,11 +28,16 @@ def _submissions(bookings: DataFrame) -> DataFrame:
     ).count()
 
 
-class IntakeStream(StreamJob):
+class IntakeStream(TableStream):
     """The `daily_counts`, and the `quarantine` of bookings without an entry time."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    follows = ["portal_bookings"]
+    fields = "booking_id bigint"
+
+    def __init__(
+        self, spark: SparkSession, tables: str, folder: str, batch_rows: int | None = None
+    ):
+        super().__init__(spark, tables, folder, batch_rows)
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.daily_counts = KeyedTable(
             spark, f"{folder}/daily_counts", f"hub string, entry_day date, {counts}", _DAY_KEY
@@ -43,10 +48,10 @@ class IntakeStream(StreamJob):
             spark, f"{folder}/seen", "fingerprint binary, entry_month date", ["entry_month"]
         )
 
-    def source(self) -> DataFrame:
-        return clean_cells(self.read_inbox("portal_bookings"))
-
-    def handle(self, arrivals: DataFrame, batch: int) -> None:
+    def handle(self, records: DataFrame, batch: int) -> None:
+        if self._seen.has(batch):
+            return
+        arrivals = clean_cells(self.fetch("portal_bookings", records, "booking_id"))
         self.quarantine.append(arrivals.where("booking_on IS NULL"), batch)
         with temporary_table(_submissions(arrivals.where("booking_on IS NOT NULL"))) as arrived:
             seen = self._seen.read_months(months_in(arrived, "entry_month"))

@@ -1,27 +1,45 @@
 """Loading each workbook that arrives in a landing folder exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripledger.jobs.landing import WorkbookLanding
+from tripledger.jobs.steps import StrayFiles
 from tripledger.sources.folders import make_folder
-from tripledger.sources.workbooks import empty_landed_files, landed_files
-from tripledger.streaming.inbox import FILE_STREAM_OPTIONS, StreamJob
+from tripledger.sources.workbooks import identify_landed, landed_files
+from tripledger.streaming.following import StreamJob
 
 
 class LandingStream(StreamJob):
-    """Follows the XLSX files that appear at their `landing_path` in the inbox.
+    """Follows the XLSX files that appear at their `landing_path` in the folder `inbox`.
 
     Spark reads a path only once, so each download needs its own and must be moved there whole.
+    Any other file is noted in `strays`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, inbox: str, folder: str, batch_bytes: int | None = None
+    ):
+        super().__init__(spark, folder, batch_bytes)
+        self.inbox = inbox
         self.landing = WorkbookLanding(spark, folder)
+        self.strays = StrayFiles(spark, folder)
 
     def source(self) -> DataFrame:
         make_folder(self.spark, f"{self.inbox}/landing")
-        return landed_files(self.spark.readStream.options(**FILE_STREAM_OPTIONS), self.inbox)
-
-    def handle(self, arrivals: DataFrame, batch: int) -> None:
-        cut_off = self.landing.unloaded(empty_landed_files(self.spark, self.inbox))
-        self.landing.load(arrivals.unionByName(cut_off), batch)
+        return landed_files(self.spark.readStream.options(**self.file_options), self.inbox)
+
+    def take(self, arrivals: DataFrame, micro_batch: int) -> None:
+        listed = self._listed(micro_batch)
+        self.strays.record(listed)
+        # Spark gives no row for a download that broke off before its first byte.
+        cut_off = listed.join(arrivals, ["file_path", "part_no"], "left_anti")
+        self.landing.load(arrivals.unionByName(cut_off).where("stray_reason IS NULL"), micro_batch)
+
+    def _listed(self, micro_batch: int) -> DataFrame:
+        """The files of a micro-batch as its checkpoint lists them, which spares a new listing."""
+        log = f"{self.checkpoint()}/sources/0/{micro_batch}{{,.compact}}"
+        entries = self.spark.read.schema("path string, batchId bigint").json(log)
+        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        own = entries.where(F.col("batchId") == micro_batch)
+        return identify_landed(own.select(path.alias("path"), F.lit(b"").alias("content")))

@@ -1,7 +1,5 @@
 """Keeping every branch's mirror current as snapshots are announced, in whatever order."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,28 +8,30 @@ from tripledger.jobs.mirror import Mirror
 from tripledger.operators.catalog import in_range_of
 from tripledger.operators.cleaning import clean_cells
 from tripledger.operators.skew import look_up
-from tripledger.schemas import MIRROR_CELLS
+from tripledger.schemas import MIRROR_CELLS, TABLE_SCHEMAS
 from tripledger.sources.folders import temporary_table
-from tripledger.streaming.inbox import StreamJob
+from tripledger.sources.tables import read_table
+from tripledger.streaming.following import TableStream
 
 
-class MirrorStream(StreamJob):
-    """Follows the catalog. When a line arrives, `read_rows` must include its snapshot's rows."""
+class MirrorStream(TableStream):
+    """Follows the catalog, and fetches the rows of only each branch's newest snapshot."""
 
-    def __init__(self, spark: SparkSession, folder: str, read_rows: Callable[[], DataFrame]):
-        super().__init__(spark, folder)
-        self.mirror = Mirror(spark, folder)
-        self.read_rows = read_rows
+    follows = ["snapshot_files"]
+    fields = TABLE_SCHEMAS["snapshot_files"]
 
-    def source(self) -> DataFrame:
-        catalog = self.read_inbox("snapshot_files")
-        current = catalog.where(is_current_month("file_month", "run_date"))
-        return current.select("branch_id", "snapshot_id", F.col("snapshot_id").alias("source_id"))
+    def __init__(
+        self, spark: SparkSession, tables: str, folder: str, batch_rows: int | None = None
+    ):
+        super().__init__(spark, tables, folder, batch_rows)
+        self.mirror = Mirror(spark, folder)
 
-    def handle(self, arrivals: DataFrame, batch: int) -> None:
+    def handle(self, records: DataFrame, batch: int) -> None:
+        current = records.where(is_current_month("file_month", "run_date"))
+        candidates = current.withColumn("source_id", F.col("snapshot_id"))
         # A replayed snapshot is no newer than the mirror that it filled, and so is passed over.
-        with temporary_table(self.mirror.newer_sources(arrivals)) as sources:
+        with temporary_table(self.mirror.newer_sources(candidates)) as sources:
             if not sources.isEmpty():
-                in_range = self.read_rows().where(in_range_of(sources))
-                rows = look_up(in_range, sources, ["snapshot_id"])
+                all_rows = read_table(self.spark, self.tables, "booking_rows")
+                rows = look_up(all_rows.where(in_range_of(sources)), sources, ["snapshot_id"])
                 self.mirror.replace(sources, clean_cells(rows, MIRROR_CELLS))

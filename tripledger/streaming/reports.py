@@ -3,23 +3,21 @@
 from pyspark.sql import DataFrame
 
 from tripledger.jobs.reporting import ReportJob
-from tripledger.streaming.inbox import SNAPSHOT_RECORDS, StreamJob, split_records
+from tripledger.sources.tables import read_table
+from tripledger.streaming.following import SnapshotStream
 
 
-class ReportStream(StreamJob):
-    """Feeds a reporting job. Snapshots must arrive whole and, within their month, in order.
+class ReportStream(SnapshotStream):
+    """Feeds a reporting job. Within their month, snapshots should arrive in order.
 
     Streaming de-duplication would not do: rows that share a number within a snapshot must all be
     reported, and rows without a number every time.
     """
 
-    def __init__(self, job: ReportJob):
-        super().__init__(job.spark, job.folder)
+    def __init__(self, job: ReportJob, tables: str, batch_rows: int | None = None):
+        super().__init__(job.spark, tables, job.folder, batch_rows)
         self.job = job
 
-    def source(self) -> DataFrame:
-        return self.read_inbox("snapshots", SNAPSHOT_RECORDS)
-
-    def handle(self, arrivals: DataFrame, batch: int) -> None:
+    def handle(self, records: DataFrame, batch: int) -> None:
         # The job knows its processed snapshots, so it needs no batch number to spot a replay.
-        self.job.process(*split_records(arrivals))
+        self.job.process(records, read_table(self.spark, self.tables, "booking_rows"))
