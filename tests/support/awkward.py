@@ -238,6 +238,29 @@ def _route_settings(rng):
     ]
 
 
+def _proposed_rules(rng):
+    lists = {"denied_corporates": "corporate", "key_accounts": "corporate", "other": "corporate"}
+    lists |= {"allowed_agents": "booking_by"}
+    return [
+        {"list_name": name, "entry": rng.choice(POOLS[cell]) or " Acme"}
+        | {end: rng.choice([None, None, *RUN_DATES]) for end in ("valid_from", "valid_to")}
+        for name, cell in lists.items()
+        for _ in range(5)
+    ]
+
+
+def _mail_attempts(rng):
+    attempts = [
+        {"snapshot_id": snapshot_id, "route": route, "attempt_no": attempt_no}
+        | {"attempted_at": rng.choice(TIMES) + timedelta(seconds=1795)}
+        | {"result": rng.choice(["sent", "auth_failed", "SENT", "error", "error"])}
+        for snapshot_id in range(-2, 47)
+        for route in ("key_account", "btc", "non_btc", "BTC")
+        for attempt_no in rng.sample([1, 2, 3, 4], rng.choice([0, 1, 1, 2]))
+    ]
+    return [*attempts, *rng.choices(attempts, k=20)]
+
+
 def awkward_tables(seed):
     """The records of every input table, by its name."""
     rng = random.Random(seed)
@@ -263,4 +286,6 @@ def awkward_tables(seed):
         "denied_corporates": [{"corporate": name} for name in denied],
         "key_accounts": [{"corporate": n} for n in [KEY_CLIENT, KEY_CLIENT, "Key Co - Shuttle"]],
         "allowed_agents": [{"booking_by": name} for name in ["agent.a", "agent.a", "", "Acme"]],
+        "proposed_rules": _proposed_rules(rng),
+        "mail_attempts": _mail_attempts(rng),
     }

@@ -18,8 +18,10 @@ def test_parameters_become_typed_options():
     arguments = "daily_booking_run --tables in --output out --run-date 2024-06-01 --run-time 18:30"
     options = build_parser().parse_args(arguments.split())
     assert (options.run_date, options.run_time) == (date(2024, 6, 1), time(18, 30))
-    arguments = "incremental_stream --tables in --output out --with-workbooks"
-    assert build_parser().parse_args(arguments.split()).with_workbooks is True
+    arguments = "incremental_stream --tables in --output out --all-workbooks"
+    assert build_parser().parse_args(arguments.split()).all_workbooks is True
+    arguments = "snapshot_archive --tables in --output out --rewrite-month 2024-05-01"
+    assert build_parser().parse_args(arguments.split()).rewrite_month == date(2024, 5, 1)
 
 
 def test_a_daily_run_must_be_told_its_folder_and_day(capsys):

@@ -5,26 +5,35 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, time
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.jobs.daily import run_reporting
+from tripledger.jobs.daily import export_stored_ledger, exported_numbers, run_reporting
 from tripledger.jobs.extract import DEFAULT_RUN_TIME, ExtractRun
+from tripledger.jobs.folder_reports import FolderReportJob
 from tripledger.plans.inputs import Inputs
 from tripledger.plans.registry import QUERIES
 from tripledger.session import build_session
 from tripledger.sources.ledger_csv import parse_ledgers, read_ledger_files
+from tripledger.streaming.landing import LandingStream
 
 # A scheduled job would do harm if it silently ran for a default day or forgot its ledger.
-_ALWAYS_REQUIRED = ("run_date", "output")
+_ALWAYS_REQUIRED = ("run_date", "first_date", "last_date", "output")
 _PARSERS = {date: date.fromisoformat, time: time.fromisoformat, int: int, float: float}
 _HELP = {
     "tables": "the folder of the input tables",
     "output": "the folder in which the job keeps its files and state",
     "files": "a folder with files like <branch_id>/Mar-2024/<name>.csv",
+    "inbox": "the folder in which the files arrive",
+    "branch_id": "the branch whose files these are, unless each has a folder named by its id",
     "run_date": "the day to run for, like 2024-04-01",
-    "with_workbooks": "also write the workbooks that the outbox's mails attach",
-    "every": "after the backfill, keep following <output>/inbox this often, e.g. '1 minute'",
+    "first_date": "the first day to run for",
+    "last_date": "the last day to run for",
+    "rewrite_month": "file the snapshots of this day's month again",
+    "proposed": "a Parquet table of whole rule lists: list_name, entry, valid_from, valid_to",
+    "all_workbooks": "also write the workbooks that no mail attaches",
+    "every": "keep looking for new input this often, e.g. '1 minute'",
 }
 
 
@@ -41,9 +50,36 @@ def read_csv_ledgers(spark: SparkSession, files: str) -> DataFrame:
     return parse_ledgers(read_ledger_files(spark, files))
 
 
+def export_csv_ledgers(spark: SparkSession, output: str) -> DataFrame:
+    """Write the ledger that the daily job keeps in its output folder as monthly CSV files."""
+    export_stored_ledger(spark, output)
+    return exported_numbers(spark, output)
+
+
+def report_from_folder(
+    spark: SparkSession, tables: str, inbox: str, output: str, branch_id: int | None = None
+) -> DataFrame:
+    """Report from a plain folder of hand-overs, workbooks and CSV ledgers; list the workbooks."""
+    inputs = Inputs(spark, tables)
+    job = FolderReportJob(spark, output, inputs.rules, inputs.table("route_settings"))
+    return job.run(inbox, branch_id)
+
+
+def land_workbooks(
+    spark: SparkSession, inbox: str, output: str, every: str | None = None
+) -> DataFrame:
+    """Load each workbook that arrives in a folder exactly once, and quarantine the broken ones."""
+    job = LandingStream(spark, inbox, output)
+    job.start(every).awaitTermination()
+    return job.landing.summary()
+
+
 COMMANDS: dict[str, Callable[..., DataFrame]] = QUERIES | {
     "daily_report_run": daily_report_run,
     "read_csv_ledgers": read_csv_ledgers,
+    "export_csv_ledgers": export_csv_ledgers,
+    "report_from_folder": report_from_folder,
+    "land_workbooks": land_workbooks,
 }
 
 
@@ -52,9 +88,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is bool:
         command.add_argument(option, action="store_true", help=explanation)
         return
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     command.add_argument(
         option,
-        type=_PARSERS.get(parameter.annotation, str),
+        type=_PARSERS.get(kind, str),
         required=parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED,
         default=parameter.default,
         help=explanation or "default: %(default)s",

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from tripledger.functions.bookings import has_number, is_cancelled
 from tripledger.functions.periods import cell_day, month_start
 from tripledger.operators.cleaning import clean_deciding, clean_details
-from tripledger.operators.ledger import eligible_rows, mark_unseen, merge_ledger, new_rows
+from tripledger.operators.ledger import (
+    eligible_rows,
+    look_up_numbers,
+    mark_unseen,
+    merge_ledger,
+    new_rows,
+)
 from tripledger.operators.routing import REPORT_KEY, UNROUTED, fan_out
-from tripledger.operators.rules import Rules
+from tripledger.operators.rules import RULE_DAY, DatedRules, Rules
 from tripledger.operators.skew import look_up
 from tripledger.schemas import BOOKING_KEY, CELLS, MONTH_KEY
 
@@ -30,7 +36,7 @@ def funnel(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules)
     }
     tested = _tested(rows, rules).withColumn("is_live", ~is_cancelled())
     counts = (
-        mark_unseen(tested, merge_ledger(rows, catalog, ledger, rules))
+        mark_unseen(tested, merge_ledger(rows, catalog, ledger, rules), F.col("is_eligible"))
         .groupBy("snapshot_id")
         .agg(*(F.count_if(passes).alias(stage) for stage, passes in left_after.items()))
     )
@@ -61,7 +67,8 @@ def outcomes(rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rule
     located = look_up(tested, catalog, ["snapshot_id"])
     added_here = F.col("added_by").eqNullSafe(F.col("snapshot_id"))
     is_seen = F.col("is_eligible") & has_number() & ~added_here
-    return look_up(located, merge_ledger(rows, catalog, ledger, rules), BOOKING_KEY, "left").select(
+    merged = merge_ledger(rows, catalog, ledger, rules)
+    return look_up_numbers(located, merged, BOOKING_KEY, F.col("is_eligible")).select(
         "snapshot_id",
         "row_no",
         "booking_no",
@@ -226,10 +233,16 @@ def stray_numbers(merged_ledger: DataFrame, portal: DataFrame) -> DataFrame:
 def rule_change_effects(
     rows: DataFrame, catalog: DataFrame, ledger: DataFrame, rules: Rules, proposed: Rules
 ) -> DataFrame:
-    """Per branch, month and report, the rows it would have gained and lost under other rules."""
+    """Per branch, month and report, the rows it would have gained and lost under other rules.
+
+    Rules that change over time are taken as of each snapshot's `run_date`.
+    """
+    days = catalog.select("snapshot_id", F.col("run_date").alias(RULE_DAY))
+    dated_rows = look_up(rows, days, ["snapshot_id"])
 
     def reported(under: Rules, sign: int) -> DataFrame:
-        routed = fan_out(new_rows(rows, catalog, ledger, under), under)
+        screened = dated_rows if isinstance(under, DatedRules) else rows
+        routed = fan_out(new_rows(screened, catalog, ledger, under), under)
         return routed.select(*MONTH_KEY, *REPORT_KEY, "row_no", F.lit(sign).alias("sign"))
 
     change = F.col("change")

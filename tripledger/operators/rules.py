@@ -19,6 +19,9 @@ LIST_CELLS = {
 # A list of up to this many entries travels inside the query plan. A longer one is joined.
 MAX_INLINE_ENTRIES = 2_000
 
+# The column with the day as of which `DatedRules` test a booking.
+RULE_DAY = "rule_day"
+
 
 def is_listed(cell: str, entries: DataFrame) -> Column:
     """Whether the named cell equals an entry, as written, in the list's column of that name."""
@@ -38,20 +41,23 @@ class Rules:
     key_accounts: DataFrame
     allowed_agents: DataFrame
 
+    def _is_listed(self, cell: str, entries: DataFrame) -> Column:
+        return is_listed(cell, entries)
+
     @cached_property
     def is_denied(self) -> Column:
         """The client is never reported, even if it is also a key account."""
-        return is_listed("corporate", self.denied_corporates)
+        return self._is_listed("corporate", self.denied_corporates)
 
     @cached_property
     def is_key_account(self) -> Column:
         """The client gets the cost-code report."""
-        return is_listed("corporate", self.key_accounts)
+        return self._is_listed("corporate", self.key_accounts)
 
     @cached_property
     def is_allowed_agent(self) -> Column:
         """The agent's bookings go on the two payment reports."""
-        return is_listed("booking_by", self.allowed_agents)
+        return self._is_listed("booking_by", self.allowed_agents)
 
     @property
     def is_eligible(self) -> Column:
@@ -78,3 +84,19 @@ class Rules:
         if report is KEY_ACCOUNT:
             return self.is_key_account
         return self.is_allowed_agent & (is_btc() == (report is BTC))
+
+
+class DatedRules(Rules):
+    """Lists whose entries hold from `valid_from` to `valid_to`, both included. Null is no bound."""
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "DatedRules":
+        """The three lists in a table of `list_name`, `entry` and the two dates."""
+        return cls(**{name: entries.where(F.col("list_name") == name) for name in LIST_CELLS})
+
+    def _is_listed(self, cell: str, entries: DataFrame) -> Column:
+        day = F.col(RULE_DAY).outer()
+        has_begun = F.isnull("valid_from") | (F.col("valid_from") <= day)
+        has_not_ended = F.isnull("valid_to") | (F.col("valid_to") >= day)
+        is_own = F.col("entry") == F.col(cell).outer()
+        return entries.where(is_own & has_begun & has_not_ended).exists()

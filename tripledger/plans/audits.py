@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators import audit, quality
+from tripledger.operators.rules import DatedRules
 from tripledger.plans.inputs import Inputs
+from tripledger.schemas import TABLE_SCHEMAS
 from tripledger.sources.folders import materialize
 
 
@@ -84,11 +86,24 @@ def rule_near_misses(spark: SparkSession, tables: str, max_distance: int = 2) ->
     return quality.near_misses(inputs.rows, inputs.rules, max_distance)
 
 
-def rule_change_impact(spark: SparkSession, tables: str, max_distance: int = 2) -> DataFrame:
-    """How each branch's reports would have differed had the lists held all their near misses."""
+def rule_change_impact(
+    spark: SparkSession, tables: str, max_distance: int = 2, proposed: str | None = None
+) -> DataFrame:
+    """How each branch's reports would have differed under other rule lists.
+
+    `proposed` is the path of a table of whole lists, shaped like `proposed_rules`. Without it, the
+    lists are tried with all their near misses added.
+    """
     inputs = Inputs(spark, tables)
-    additions = materialize(quality.near_misses(inputs.rows, inputs.rules, max_distance))
-    proposed = quality.extend_rules(inputs.rules, additions)
-    return audit.rule_change_effects(
-        inputs.rows, inputs.catalog, inputs.ledger, inputs.rules, proposed
-    )
+    if proposed:
+        other = DatedRules.of(spark.read.schema(TABLE_SCHEMAS["proposed_rules"]).parquet(proposed))
+    else:
+        additions = materialize(quality.near_misses(inputs.rows, inputs.rules, max_distance))
+        other = quality.extend_rules(inputs.rules, additions)
+    history = inputs.rows, inputs.catalog, inputs.ledger
+    return audit.rule_change_effects(*history, inputs.rules, other)
+
+
+def proposed_rule_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """What the edited lists in `proposed_rules` would have changed, each entry within its dates."""
+    return rule_change_impact(spark, tables, proposed=f"{tables}/proposed_rules.parquet")

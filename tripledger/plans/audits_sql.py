@@ -3,6 +3,7 @@
 from tripledger.plans.inputs_sql import (
     ALL_CELLS,
     BOOKING,
+    BTC,
     CANCELLED,
     DENIED,
     ELIGIBLE,
@@ -176,6 +177,11 @@ FROM pairs WHERE folded_entry <> '' AND folded_spelling <> '' AND distance <= 2
 """
 
 _REPORTED = f"{WITH_INPUTS} SELECT branch_id, file_month, route, snapshot_id, row_no FROM routed"
+_GAINED_AND_LOST = """
+SELECT branch_id, file_month, route, count(*) - count(actual.row_no) AS rows_gained,
+       count(*) - count(proposed.row_no) AS rows_lost
+FROM actual FULL JOIN proposed USING (branch_id, file_month, route, snapshot_id, row_no)
+GROUP BY ALL HAVING rows_gained + rows_lost > 0"""
 
 # Inside `proposed`, the extended lists stand in for the tables of the same names.
 RULE_CHANGE_IMPACT = f"""
@@ -190,8 +196,24 @@ proposed AS (
          allowed_agents(booking_by) AS (
              SELECT entry FROM extended WHERE list_name = 'allowed_agents')
     SELECT * FROM ({_REPORTED}))
-SELECT branch_id, file_month, route, count(*) - count(actual.row_no) AS rows_gained,
-       count(*) - count(proposed.row_no) AS rows_lost
-FROM actual FULL JOIN proposed USING (branch_id, file_month, route, snapshot_id, row_no)
-GROUP BY ALL HAVING rows_gained + rows_lost > 0
+{_GAINED_AND_LOST}
+"""
+
+PROPOSED_RULE_IMPACT = f"""{WITH_INPUTS},
+actual AS (SELECT branch_id, file_month, route, snapshot_id, row_no FROM routed),
+lists AS (
+    SELECT snapshot_id, coalesce(list(list_name || '=' || entry), []) AS holding
+    FROM snapshot_files LEFT JOIN proposed_rules
+      ON run_date BETWEEN coalesce(valid_from, run_date) AND coalesce(valid_to, run_date)
+    GROUP BY snapshot_id),
+new_under_lists AS (
+    SELECT * FROM listed JOIN lists USING (snapshot_id) ANTI JOIN ledger USING ({BOOKING})
+    WHERE NOT {CANCELLED} AND NOT list_contains(holding, 'denied_corporates=' || corporate)
+    QUALIFY booking_no = '' OR snapshot_id = min(snapshot_id) OVER (PARTITION BY {BOOKING})),
+proposed AS (
+    SELECT *, 'key_account' AS route FROM new_under_lists
+    WHERE list_contains(holding, 'key_accounts=' || corporate)
+    UNION ALL SELECT *, if({BTC}, 'btc', 'non_btc') FROM new_under_lists
+    WHERE list_contains(holding, 'allowed_agents=' || booking_by))
+{_GAINED_AND_LOST}
 """

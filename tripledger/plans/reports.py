@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.functions.reports import BTC, KEY_ACCOUNT, NON_BTC
-from tripledger.jobs.report_files import export_reports
-from tripledger.operators import outbox, routing
+from tripledger.jobs.report_files import export_reports, written_parts
+from tripledger.jobs.steps import together
+from tripledger.operators import delivery, outbox, routing
 from tripledger.operators.routing import REPORT_KEY
 from tripledger.plans.inputs import Inputs, output_folder
 from tripledger.schemas import BOOKING_KEY, CELLS, MONTH_KEY
@@ -62,13 +63,16 @@ def empty_reports(spark: SparkSession, tables: str) -> DataFrame:
 def report_workbook_export(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Write the three workbooks of every snapshot, empty ones too, and list them."""
-    inputs = Inputs(spark, tables)
+    """Write the three workbooks of every snapshot, empty ones too, and list them.
+
+    `file_path` is a report's first file. The table `exported_parts` has all, with their rows.
+    """
+    inputs, folder = Inputs(spark, tables), output_folder(spark, output)
     routed = inputs.new_rows().where(inputs.rules.is_routed)
     new = materialize(routed.select("snapshot_id", "row_no", *CELLS))
     sizes = routing.report_sizes(routing.fan_out(new, inputs.rules), inputs.catalog)
-    lines = routing.report_lines(new, inputs.rules)
-    books = export_reports(lines, sizes, f"{output_folder(spark, output)}/reports")
+    books = export_reports(routing.report_lines(new, inputs.rules), sizes, f"{folder}/reports")
+    save_edition(written_parts(books), f"{folder}/exported_parts")
     return books.select(*REPORT_KEY, "file_name", "sheet_name", "row_count", "file_path")
 
 
@@ -81,6 +85,30 @@ def notification_outbox(spark: SparkSession, tables: str, output: str | None = N
     return stored.select(*REPORT_KEY, "row_count", "decision", "subject")
 
 
+def mail_delivery_status(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    max_attempts: int = 3,
+    delay_seconds: int = 10,
+) -> DataFrame:
+    """Hold the due mails against the log of attempts, and queue those that should still be tried.
+
+    The queue and the attempts that belong to no due mail are stored anew by every run.
+    """
+    inputs, folder = Inputs(spark, tables), output_folder(spark, output)
+    sizes = routing.report_sizes(routing.fan_out(inputs.new_rows(), inputs.rules), inputs.catalog)
+    mails = outbox.outbox(sizes, inputs.table("route_settings"))
+    attempts = inputs.table("mail_attempts")
+    states = materialize(delivery.delivery_states(mails, attempts, max_attempts, delay_seconds))
+    together(
+        spark,
+        lambda: save_edition(delivery.mail_queue(states), f"{folder}/mail_queue"),
+        lambda: save_edition(delivery.stray_attempts(attempts, states), f"{folder}/stray_attempts"),
+    )
+    return states.select(*REPORT_KEY, "branch_id", "state", "attempts", "next_attempt_at")
+
+
 def report_mail_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The headers, envelope, subject and HTML text of every report mail that has a recipient."""
     inputs = Inputs(spark, tables)

@@ -77,6 +77,22 @@ SELECT snapshot_id, route, row_count,
 FROM reports LEFT JOIN route_settings USING (branch_id, route)
 """
 
+MAIL_DELIVERY_STATUS = f"""
+WITH judged AS (
+    SELECT snapshot_id, route, branch_id,
+           CASE WHEN count(attempt_no) = 0 THEN 'pending'
+                WHEN bool_or(result = 'sent') THEN 'delivered'
+                WHEN bool_or(result = 'auth_failed') THEN 'auth_failed'
+                WHEN max(attempt_no) >= 3 THEN 'exhausted' ELSE 'retry' END AS state,
+           coalesce(max(attempt_no), 0) AS attempts, max(attempted_at) AS last_at
+    FROM ({NOTIFICATION_OUTBOX}) JOIN snapshot_files USING (snapshot_id)
+    LEFT JOIN mail_attempts USING (snapshot_id, route)
+    WHERE decision = 'send' GROUP BY snapshot_id, route, branch_id)
+SELECT * EXCLUDE (last_at),
+       CASE WHEN state = 'retry' THEN last_at + INTERVAL 10 SECOND END AS next_attempt_at
+FROM judged
+"""
+
 # All columns but the HTML text.
 REPORT_MAIL_HEADERS = f"""
 WITH mails AS (

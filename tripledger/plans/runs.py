@@ -1,11 +1,11 @@
 """Whole runs, from the portal, from raw files or from landed snapshots to reports and ledger."""
 
-from datetime import date, time
+from datetime import date, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.jobs.daily import run_daily, run_download
+from tripledger.jobs.daily import exported_numbers, run_daily, run_days, run_download
 from tripledger.jobs.extract import DEFAULT_RUN_TIME, ExtractRun
 from tripledger.jobs.manifest_reports import run_manifest_reports
 from tripledger.jobs.replay import replay_close_outs, replay_history
@@ -61,6 +61,21 @@ def daily_extract_run(
     )
 
 
+def daily_ledger_export(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    first_date: date = DEFAULT_RUN_DATE - timedelta(days=1),
+    last_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Run the daily job day after day, and keep its ledger exported as monthly CSV files."""
+    inputs, folder = Inputs(spark, tables), output_folder(spark, output)
+    portal, settings = inputs.table("portal_bookings"), inputs.table("route_settings")
+    days = map(date.fromordinal, range(first_date.toordinal(), last_date.toordinal() + 1))
+    run_days(folder, days, portal, inputs.ledger, inputs.rules, settings)
+    return exported_numbers(spark, folder)
+
+
 def manifest_report_run(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The reporting step on raw files: from manifests, workbooks and CSV ledgers to all outputs."""
     inputs = Inputs(spark, tables)
@@ -114,7 +129,7 @@ def report_run_restart(spark: SparkSession, tables: str, output: str | None = No
     settings = inputs.table("route_settings")
 
     def start_job() -> ReportJob:
-        return ReportJob(spark, folder, inputs.rules, settings, with_workbooks=False)
+        return ReportJob(spark, folder, inputs.rules, settings, all_workbooks=False)
 
     interrupted = start_job()
     interrupted.import_numbers(inputs.ledger)

@@ -33,6 +33,18 @@ SELECT branch_id, file_month, route, row_no, {LABEL} AS report_label, {_DAILY_CE
 FROM ({on_routes("survivors")})
 """
 
+DAILY_LEDGER_EXPORT = f"""{WITH_INPUTS},
+runs(run_date) AS (VALUES (DATE '2024-03-31'), (DATE '2024-04-01')),
+extracted AS (
+    SELECT branch_id, from_date AS file_month, run_date, {_AS_READ_FROM_FILE}
+    FROM portal_bookings JOIN ({tasks_of("runs")})
+      ON CAST(cab_required_on AS DATE) BETWEEN from_date AND to_date
+    WHERE booking_on IS NULL OR booking_on <= run_date + INTERVAL 9 HOUR)
+SELECT {BOOKING}, min(run_date) AS added_on FROM extracted ANTI JOIN ledger USING ({BOOKING})
+WHERE {ELIGIBLE} AND booking_no <> '' GROUP BY ALL
+UNION ALL SELECT *, NULL FROM ledger
+"""
+
 # All columns but the path, which depends on the output folder.
 DAILY_EXTRACT_TASKS = f"""
 SELECT branch_id, task_no, from_date, to_date, fiscal_year, file_name,

@@ -72,4 +72,9 @@ TABLE_SCHEMAS = {
     "denied_corporates": "corporate string",
     "key_accounts": "corporate string",
     "allowed_agents": "booking_by string",
+    "proposed_rules": "list_name string, entry string, valid_from date, valid_to date",
+    "mail_attempts": (
+        "snapshot_id bigint, route string, attempt_no int, attempted_at timestamp_ntz, "
+        "result string, detail string"
+    ),
 }
