@@ -20,6 +20,13 @@ ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_UNUSED_EVENTS = [
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 def start_session(checkpoint_folder):
@@ -29,6 +36,13 @@ def start_session(checkpoint_folder):
         # A zone that skips an hour on 2024-03-10 shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",
+        # Some tests read from the event log which plans ran and how their rows were shared out.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": checkpoint_folder,
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_UNUSED_EVENTS),
+        "spark.sql.maxMetadataStringLength": "500",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }

@@ -3,20 +3,22 @@
 import contextlib
 import io
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import scenario
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, frame, rules_of
+from tests.support.work import recorded
 from tripledger.jobs.archive import SnapshotArchive
-from tripledger.operators import rules
+from tripledger.operators import audit, rules
 from tripledger.operators.catalog import in_range_of
-from tripledger.operators.identities import close_pickups
-from tripledger.operators.skew import look_up, number_rows
-from tripledger.plans import audits, billing, downloads, reports, snapshots
+from tripledger.operators.identities import close_pickups, traveller_groups
+from tripledger.operators.skew import look_up, number_rows, number_sorted
+from tripledger.plans import audits, billing, downloads, reports, runs, snapshots
 from tripledger.plans.inputs import Inputs
-from tripledger.streaming.inbox import StreamJob
+from tripledger.streaming.following import StreamJob
 
 # Under these, small tables are planned like large ones.
 AS_IF_LARGE = {
@@ -38,6 +40,16 @@ def large(spark):
     return session
 
 
+@pytest.fixture
+def wide(spark):
+    """A session with 16 tasks to a stage, no broadcasts by size and Spark's own skew limits."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def plan_of(result, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         result.explain(mode)
@@ -126,15 +138,93 @@ def test_copies_of_one_booking_are_not_compared_with_each_other(large):
     assert close_pickups(portal).count() == copies
 
 
+def test_the_pairs_of_one_busy_traveller_are_made_by_many_tasks(wide):
+    portal = wide.range(600).selectExpr(
+        "id AS booking_id",
+        "string(id) AS booking_no",
+        *(f"'x' AS {cell}" for cell in ("corporate", "traveller", "status")),
+        "make_timestamp_ntz(2024, 5, 1, 9, 0, id % 60) AS cab_required_on",
+    )
+    with recorded(wide) as work:
+        pairs = close_pickups(portal).count()
+    assert pairs == 600 * 599 // 2 and work.largest_task() < pairs / 5
+
+
+def test_sparse_ids_are_numbered_by_many_tasks(wide):
+    rows = wide.range(60_000).selectExpr("id >= 59990 AS group", "id * 1000003 AS booking_id", "id")
+    with recorded(wide) as work:
+        numbered = number_sorted(rows, ["group"], "booking_id", "line_no")
+        offsets = numbered.groupBy("group", F.col("line_no") - F.col("id")).count()
+        assert_rows(offsets, [(False, 1, 59_990), (True, -59_989, 10)])
+    assert work.largest_task() < 60_000 / 3
+
+
+@pytest.mark.parametrize("hot_number", ["", "hot"])
+def test_rows_with_one_number_or_none_meet_the_ledger_in_many_tasks(wide, hot_number):
+    rows = wide.range(120_000).selectExpr(
+        "id DIV 2000 AS snapshot_id",
+        "id AS row_no",
+        f"if(id % 2 = 0, '{hot_number}', string(id % 100000)) AS booking_no",
+        *(f"'x' AS {cell}" for cell in ("corporate", "payment_mode", "booking_by", "status")),
+    )
+    month = {"branch_id": 7, "file_month": scenario.MAY}
+    catalog = frame(wide, "snapshot_files", (month | {"snapshot_id": n} for n in range(60)))
+    with recorded(wide) as work:
+        outcomes = audit.outcomes(rows, catalog, frame(wide, "ledger_keys", []), rules_of(wide))
+        seen = outcomes.where("seen_in < snapshot_id").count()
+    assert seen == (69_000 if hot_number else 10_000) and work.largest_task() < 120_000 / 4
+
+
+def test_one_travellers_contact_and_group_are_shared_by_many_tasks(wide):
+    portal = wide.range(30_000).selectExpr(
+        "id AS booking_id",
+        "'Ann' AS traveller",
+        "if(id % 2 = 0, '555 010 0199', '') AS mobile",
+        "if(id < 20000, (id DIV 2) || '@x.test', '') AS email",
+    )
+    with recorded(wide) as work:
+        sizes = traveller_groups(portal).groupBy("group_size").count()
+        assert_rows(sizes, [(25_000, 25_000), (1, 5_000)])
+    assert work.largest_task() < 30_000 / 4
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column", "scans"),
+    [
+        (reports.btc_report, "booking_rows", "", 2),
+        (reports.non_btc_report, "booking_rows", "", 2),
+        (reports.key_account_report, "booking_rows", "", 2),
+        (partial(snapshots.booking_state_upsert, loads=3), "booking_rows", "", 3),
+        (runs.daily_booking_run, "portal_bookings", "cab_required_on", 1),
+    ],
+)
+def test_a_large_table_is_not_scanned_over_and_over(spark, awkward, query, table, column, scans):
+    with recorded(spark) as work:
+        query(spark, awkward).collect()
+    assert work.scans(table, column) == scans
+
+
+def test_the_change_feed_shuffles_the_cells_of_the_history_once(wide, awkward):
+    def carries_cells(node):
+        while re.match("Exchange|WholeStage|Input|Filter|Columnar", node["nodeName"]):
+            (node,) = node["children"]
+        return re.search(r"[ ,]traveller#\d+,", node["simpleString"])
+
+    with recorded(wide) as work:
+        snapshots.snapshot_changes(wide, awkward)
+    assert len(list(filter(carries_cells, work.nodes("Exchange")))) == 1
+    assert not list(work.nodes("SortAggregate"))
+
+
 def test_micro_batches_keep_adaptive_execution(spark, output):
     class Probe(StreamJob):
         def source(self):
-            return self.read_inbox("numbers", "id bigint")
+            return self.spark.readStream.schema("id bigint").parquet(f"{output}/numbers")
 
-        def handle(self, arrivals, batch):
+        def take(self, arrivals, micro_batch):
             plans.append(plan_of(arrivals.groupBy("id").count()))
 
     plans, job = [], Probe(spark, output)
-    spark.range(1).write.parquet(f"{job.inbox}/numbers/first")
+    spark.range(1).write.parquet(f"{output}/numbers")
     job.start().awaitTermination()
     assert "AdaptiveSparkPlan" in plans[0]
