@@ -96,7 +96,7 @@ def test_manifest_arrival_stream(spark, tables, output):
 
     assert_rows(streams.manifest_arrival_stream(spark, tables, output), expected)
     ready = [status[:2] for status in expected if status[2] == "ready"]
-    assert_rows(ArrivalStream(spark, output).released.read(), ready)
+    assert_rows(ArrivalStream(spark, tables, output).released.read(), ready)
 
 
 def test_ledger_csv_import(spark, tables, output):
