@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 import regex
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -37,12 +38,15 @@ def test_slices_cover_all_texts_and_stay_small():
     assert slices[0] == slice(0, 2) and max(part.stop - part.start for part in slices) <= 8
 
 
-def test_partial_sums_of_several_pieces_add_up(spark):
+@pytest.mark.parametrize("fan_in", [2, 256])
+def test_partial_sums_of_several_pieces_add_up(spark, monkeypatch, fan_in):
+    monkeypatch.setattr("tripledger.llm.batches.FAN_IN", fan_in)
+
     def add_ids(total, batches):
         for batch in batches:
             total[:, batch["id"].to_numpy() * 1_000] += [[1], [2]]
 
-    total = sum_partitions(spark.range(70, numPartitions=3), add_ids, (2, 70_000))
+    total = sum_partitions(spark.range(70, numPartitions=5), add_ids, (2, 70_000))
     assert total[:, ::1_000].tolist() == [[1] * 70, [2] * 70] and total.sum() == 210
 
 

@@ -17,6 +17,8 @@ SLICE_BYTES = 1 << 18
 _ROW_BYTES = 128
 # A partial sum is shuffled in pieces of this many numbers, so that many tasks share the adding.
 _PIECE_LENGTH = 1 << 16
+# One task adds up at most about so many partial sums of a piece.
+FAN_IN = 256
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -97,7 +99,7 @@ def sum_partitions(
 ) -> np.ndarray:
     """The sum over all partitions of what `add_to` adds to an array of zeros.
 
-    The partial sums are added up on the executors, so only one array is ever collected.
+    The partial sums are added up in a tree of tasks, so only one array is ever collected.
     """
     size = int(np.prod(shape))
 
@@ -115,8 +117,11 @@ def sum_partitions(
         yield {"start": list(sums), "values": [values.tobytes() for values in sums.values()]}
 
     schema = "start long, values binary"
-    pieces = map_batches(rows, partial_sum, schema).repartition("start")
+    pieces, sums = map_batches(rows, partial_sum, schema), rows.rdd.getNumPartitions()
+    while (sums := -(-sums // FAN_IN)) > 1:
+        branches = pieces.withColumn("branch", F.spark_partition_id() % sums)
+        pieces = map_batches(branches.repartition("start", "branch"), add_pieces, schema)
     total = np.zeros(size)
-    for start, values in map_batches(pieces, add_pieces, schema).collect():
+    for start, values in map_batches(pieces.repartition("start"), add_pieces, schema).collect():
         total[start : start + _PIECE_LENGTH] = np.frombuffer(values)
     return total.reshape(shape)
