@@ -30,7 +30,7 @@ def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _leaders(blocks: DataFrame, seed: int) -> DataFrame:
     """Each node's `leader`: the first, in a random order, that it reaches within any partition."""
 
-    def contract(batches: Batches) -> Iterator[dict]:
+    def merge_block(batches: Batches) -> Iterator[dict]:
         if ends := [np.stack([batch["a"], batch["b"]], axis=1) for batch in batches]:
             ids = np.concatenate(ends).ravel()
             shuffled = scramble(scramble(ids.view(np.uint64)) + np.uint64(seed)).view(np.int64)
@@ -39,7 +39,7 @@ def _leaders(blocks: DataFrame, seed: int) -> DataFrame:
             nodes, degrees = ids[firsts], np.bincount(numbers)
             yield {"node": nodes, "leader": nodes[roots], "turn": turns[roots], "degree": degrees}
 
-    reached = map_batches(blocks, contract, "node long, leader long, turn long, degree long")
+    reached = map_batches(blocks, merge_block, "node long, leader long, turn long, degree long")
     return materialize(
         reached.groupBy("node").agg(
             F.min_by("leader", "turn").alias("leader"), F.sum("degree").alias("degree")

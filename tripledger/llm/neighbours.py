@@ -209,7 +209,8 @@ class TreeIndex:
             for batch in batches:
                 for row, unit in enumerate(_Vectors.of(batch, dimensions).units()):
                     wanted = defaultdict(list)
-                    for leaf in itertools.islice(tree.best_bin_first(unit), leaf_visits):
+                    filled = (leaf for leaf in tree.best_bin_first(unit) if blocks_of[leaf])
+                    for leaf in itertools.islice(filled, leaf_visits):
                         for block in blocks_of[leaf]:
                             wanted[block].append(leaf)
                     for blocks in itertools.batched(wanted, BLOCK_ROWS):
@@ -255,7 +256,7 @@ def nearest_neighbours(
     """
     index = TreeIndex(vectors)
     visits, recall = index.calibrate(queries, k, target_recall)
-    # No leaf is empty, so this many hold k rows besides the query's own, if the table does.
+    # Empty leaves are not visited, so this many hold k rows besides the query's own, if any do.
     visits = max(visits, k + 1)
     found = index.search(queries, k, visits)
     return found.withColumns({"leaf_visits": F.lit(visits), "measured_recall": F.lit(recall)})
