@@ -109,12 +109,18 @@ def _log_count_ratios(examples: list[np.ndarray], toxic: np.ndarray, size: int)
 
 
 def train_weights(
-    sample: Sample, alpha: float = 15.0, l1: float = 1.0, l2: float = 0.01, epochs: int = 4
+    sample: Sample,
+    alpha: float = 15.0,
+    l1: float = 1.0,
+    l2: float = 0.01,
+    epochs: int = 6,
+    dropout: float = 0.1,
 ) -> ToxicityModel:
     """Run FTRL over the sample in shuffled order. Without examples, every score is 0.5.
 
     A feature's value is its log-count ratio (Wang and Manning, ACL 2012) instead of 1. Otherwise
     the thousands of harmless features of a long text would share the blame for two toxic words.
+    Each step hides some features, so that a toxic word is also learned beside a known one.
     """
     if not len(sample.texts):
         return ToxicityModel(pd.Index([], np.uint64), np.zeros(0), 0.0)
@@ -124,7 +130,8 @@ def train_weights(
     learner, random = Ftrl(len(values), alpha, l1, l2), np.random.default_rng(0)
     for _ in range(epochs):
         for row in random.permutation(len(examples)):
-            at = np.append(examples[row], intercept)
+            shown = random.random(len(examples[row])) >= dropout
+            at = np.append(examples[row][shown], intercept)
             learner.learn(at, values[at], toxic[row])
     weights = learner.weights() * values
     kept = np.flatnonzero(weights[:intercept])
