@@ -7,9 +7,9 @@ input tables. All but the last return rows of those documents unchanged.
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.llm.decontamination import drop_leaks
-from tripledger.llm.mixing import mix
+from tripledger.llm.mixing import Mixture
 from tripledger.llm.queries import read_corpus_table, toxicity_model
-from tripledger.llm.sharding import shard_documents
+from tripledger.llm.sharding import with_shards
 from tripledger.llm.simhash import drop_near_duplicates
 from tripledger.llm.toxicity import drop_toxic
 from tripledger.sources.folders import materialize
@@ -32,16 +32,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample towards flatter shares of sources, languages and topics among these documents."""
-    return mix(docs)
+    return Mixture(docs).sample()
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's `shard` and `slot`, in place of any columns of those names.
-
-    Ids are distinct here, since the removal of near duplicates leaves no row twice.
-    """
-    places = shard_documents(docs).select("doc_id", "shard", "slot")
-    return docs.drop("shard", "slot").join(places, "doc_id")
+    """Add each document's `shard` and `slot`, in place of any columns of those names."""
+    return with_shards(docs)
 
 
 STAGES = [

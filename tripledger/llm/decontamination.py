@@ -8,7 +8,6 @@ item's answer is there too.
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripledger.llm.batches import Batches, map_batches, map_texts, steps, text_or_empty
+from tripledger.llm.batches import Batches, map_batches, map_texts, per_text, steps, text_or_empty
 from tripledger.llm.latent import (
     STRIDE,
     LatentSpace,
@@ -25,19 +24,25 @@ from tripledger.llm.latent import (
     Vocabulary,
     encode,
     fit_space,
-    passage_slices,
+    term_slices,
 )
 from tripledger.sources.folders import materialize, temporary_table
 from tripledger.sources.stored import empty_table
 
 COPY, PARAPHRASE = "copy", "paraphrase"
 _COSINES_AT_ONCE = 1 << 18
-_FINDINGS = "verdict string, cosine double, lcs_share double, answer_share double"
+_FINDINGS = "cosine double, kind string, lcs_share double, answer_share double"
 
 
-class Thresholds(NamedTuple):
-    """When a passage is a candidate, and when a candidate is a leak."""
+class Settings(NamedTuple):
+    """How the search is made, when a passage is a candidate, and when a candidate is a leak."""
 
+    # An item without an answer is taken as a completion task: the answer is its last quarter.
+    answer_column: str | None = None
+    # The benchmark is searched for in blocks of about this size, so it may have any size itself.
+    block_bytes: int = 1 << 20
+    # The dimensions of the latent space. More of them give fewer false candidates.
+    rank: int = 96
     # The share of the cosine that a passage would have through a whole copy of the item's passage.
     relative_cosine: float = 0.35
     # The shares of the item's words in the common subsequence: without and with the answer.
@@ -74,13 +79,13 @@ class _Item(NamedTuple):
 class _Checker:
     """Decides whether one item is at a given place in a document."""
 
-    def __init__(self, item: _Item, idf: np.ndarray, limits: Thresholds) -> None:
+    def __init__(self, item: _Item, idf: np.ndarray, limits: Settings) -> None:
         self.item_id, self.terms, self.answer = item
         self._rarity, self._limits = dict(zip(item.terms, idf[item.terms].tolist())), limits
         self._least_rarity = limits.rare_words * sum(self._rarity.values())
 
     def judge(self, document: np.ndarray, start: int) -> tuple[str, float, float] | None:
-        """The verdict and the shares of item and answer, if the item is near word `start`."""
+        """The kind of leak and the shares of item and answer, if the item is near word `start`."""
         limits, slack = self._limits, STRIDE + len(self.terms) // 4
         end = start + len(self.terms) + len(self.answer) + slack
         nearby = document[max(0, start - slack) : end].tolist()
@@ -98,7 +103,7 @@ class _Checker:
         return None
 
 
-def _items(block: pa.Table, limits: Thresholds) -> tuple[Vocabulary, list[_Item]]:
+def _items(block: pa.Table, limits: Settings) -> tuple[Vocabulary, list[_Item]]:
     texts, answers = block["text"].combine_chunks(), block["answer"].combine_chunks()
     vocabulary = Vocabulary(pa.concat_arrays([texts, answers]))
     rows = zip(block["item_id"].to_pylist(), vocabulary.terms(texts), vocabulary.terms(answers))
@@ -132,74 +137,96 @@ class _Retriever:
             yield from zip(*(values.tolist() for values in found))
 
 
-def _search(
-    documents: DataFrame, block: pa.Table, schema: str, rank: int, limits: Thresholds
-) -> DataFrame:
-    """The leaks of one block of items. The corpus is read once, and kept as term numbers."""
-    vocabulary, items = _items(block, limits)
-    if not items:
-        return empty_table(documents.sparkSession, schema)
-    dtype, names = vocabulary.dtype, StructType.fromDDL(schema).names
-    queries = Passages(encode([np.array(item.terms, dtype) for item in items]), dtype)
+class _Detector(NamedTuple):
+    """All that a task needs to find one block of items."""
+
+    vocabulary: Vocabulary
+    retriever: _Retriever
+    checkers: list[_Checker]
+
+    def leaks(self, encoded: pa.Array) -> Iterator[tuple]:
+        """The number of the text, the item's id and the `_FINDINGS` of every place that leaks."""
+        dtype, cosines = self.vocabulary.dtype, {}
+        for *place, cosine in self.retriever.candidates(Passages(encoded, dtype)):
+            cosines[tuple(place)] = max(cosine, cosines.get(tuple(place), cosine))
+        texts = [np.frombuffer(terms, dtype) for terms in encoded.to_pylist()]
+        for (text, item, start), cosine in cosines.items():
+            if found := self.checkers[item].judge(texts[text], start):
+                yield text, self.checkers[item].item_id, cosine, *found
+
+    def search(self, corpus: DataFrame, schema: str) -> DataFrame:
+        """The leaks in a table of `doc_id` and encoded `terms`."""
+        names = StructType.fromDDL(schema).names
+
+        def find(batches: Batches) -> Iterator[dict]:
+            for rows in term_slices(batches):
+                if leaks := list(self.leaks(rows["terms"])):
+                    texts, *findings = zip(*leaks)
+                    yield dict(zip(names, [rows["doc_id"].take(list(texts)), *findings]))
+
+        return map_batches(corpus, find, schema)
 
+    def are_clean(self, texts: pa.Array) -> pa.Array:
+        """Whether each text is free of all the items."""
+        leaking = [text for text, *_ in self.leaks(encode(self.vocabulary.terms(texts)))]
+        return pa.array(~np.isin(np.arange(len(texts)), leaking))
+
+
+def _encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_texts(doc_ids: np.ndarray, texts: pa.Array) -> dict:
         return {"doc_id": doc_ids, "terms": encode(vocabulary.terms(texts))}
 
-    def find(batches: Batches) -> Iterator[dict]:
-        for rows, passages in passage_slices(batches, dtype):
-            doc_ids, leaks = rows["doc_id"].to_pylist(), []
-            texts = [np.frombuffer(encoded, dtype) for encoded in rows["terms"].to_pylist()]
-            places: dict[tuple[int, int, int], float] = {}
-            for *place, cosine in retriever.candidates(passages):
-                places[tuple(place)] = max(cosine, places.get(tuple(place), cosine))
-            for (text, item, start), cosine in places.items():
-                if found := checkers[item].judge(texts[text], start):
-                    verdict, *shares = found
-                    leaks.append((doc_ids[text], checkers[item].item_id, verdict, cosine, *shares))
-            if leaks:
-                yield dict(zip(names, zip(*leaks)))
-
-    with temporary_table(map_texts(documents, encode_texts, "doc_id long, terms binary")) as corpus:
-        space = fit_space(corpus, queries, vocabulary, rank)
-        retriever = _Retriever(space, queries, limits.relative_cosine)
-        checkers = [_Checker(item, space.idf, limits) for item in items]
-        return materialize(map_batches(corpus, find, schema))
+    return map_texts(documents, encode_texts, "doc_id long, terms binary")
+
+
+def _detectors(
+    documents: DataFrame, benchmark: DataFrame, settings: Settings
+) -> Iterator[tuple[_Detector, DataFrame]]:
+    """For each block of items, its detector and the corpus in its terms, stored until the next."""
+    column = settings.answer_column
+    answer = text_or_empty(F.col(column).cast("string")) if column else F.lit("")
+    rows = benchmark.select("item_id", text_or_empty().alias("text"), answer.alias("answer"))
+    size = rows.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0]
+    blocks = math.ceil((size or 0) / settings.block_bytes)
+    for block in range(blocks):
+        own_rows = rows.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
+        vocabulary, items = _items(own_rows.toArrow(), settings)
+        if not items:
+            continue
+        dtype = vocabulary.dtype
+        queries = Passages(encode([np.array(item.terms, dtype) for item in items]), dtype)
+        with temporary_table(_encoded(documents, vocabulary)) as corpus:
+            space = fit_space(corpus, queries, vocabulary, settings.rank)
+            retriever = _Retriever(space, queries, settings.relative_cosine)
+            checkers = [_Checker(item, space.idf, settings) for item in items]
+            yield _Detector(vocabulary, retriever, checkers), corpus
 
 
 def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    answer_column: str | None = None,
-    rank: int = 96,
-    limits: Thresholds = Thresholds(),
-    block_bytes: int = 1 << 20,
+    documents: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
     """One row per document and benchmark item that it leaks, with the best evidence.
 
-    `benchmark` has `item_id` and `text`. An item without an answer is taken as a completion task,
-    whose answer is the last quarter of its words. The result has `doc_id`, `item_id`, `verdict`,
-    `cosine`, `lcs_share` and `answer_share`. The benchmark is searched for in blocks of about
-    `block_bytes`, each against every passage of every document, so it may be of any size.
+    `benchmark` has `item_id` and `text`. The result has `doc_id`, `item_id`, `cosine`, `kind`,
+    `lcs_share` and `answer_share`. Every passage of every text is compared, however long it is.
 
     Null and empty texts leak nothing and are leaked by nothing. A document that matches several
     items equally is listed with each. Repeated rows give one row, and documents without an id none.
     """
-    answer = text_or_empty(F.col(answer_column).cast("string")) if answer_column else F.lit("")
-    items = benchmark.select("item_id", text_or_empty().alias("text"), answer.alias("answer"))
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0]
-    blocks = math.ceil((size or 1) / block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    schema = f"doc_id long, item_id {dict(items.dtypes)['item_id']}, {_FINDINGS}"
-    found = (
-        _search(documents, items.where(block_of == block).toArrow(), schema, rank, limits)
-        for block in range(blocks)
-    )
-    best = F.max(F.struct("lcs_share", "answer_share", "cosine", "verdict")).alias("best")
-    leaks = reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(best)
-    return leaks.select("doc_id", "item_id", "best.*").select(StructType.fromDDL(schema).names)
-
-
-def drop_leaks(documents: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
-    """The rows, with all their columns, in which `find_leaks` finds nothing."""
-    leaking = materialize(find_leaks(documents, benchmark, **options).select("doc_id"))
-    return documents.join(leaking, "doc_id", "left_anti")
+    schema = f"doc_id long, item_id {dict(benchmark.dtypes)['item_id']}, {_FINDINGS}"
+    places = empty_table(documents.sparkSession, schema)
+    for detector, corpus in _detectors(documents, benchmark, settings):
+        places = places.unionByName(materialize(detector.search(corpus, schema)))
+    best = F.max(F.struct("lcs_share", "answer_share", "cosine", "kind")).alias("best")
+    leaks = places.groupBy("doc_id", "item_id").agg(best)
+    return leaks.select("doc_id", "item_id", "best.*").select(places.columns)
+
+
+def drop_leaks(
+    documents: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
+    """The rows in which `find_leaks` finds nothing. This is a filter, so no text is shuffled."""
+    kept = documents
+    for detector, _ in _detectors(documents, benchmark, settings):
+        kept = kept.where(per_text(detector.are_clean, "boolean", text_or_empty()))
+    return kept

@@ -4,7 +4,6 @@ Texts are first encoded as term numbers. Passages of `PASSAGE_WORDS` start every
 each is two neighbouring strides, and a product with the passage matrix visits every word once.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -95,11 +94,9 @@ class Passages:
             total[terms[run.start]] += by_stride.take(strides[run], axis=0).sum(axis=0)
 
 
-def passage_slices(batches: Batches, dtype: np.dtype) -> Iterator[tuple[pa.RecordBatch, Passages]]:
-    """Slices of rows that have encoded `terms`, each with its passages."""
-    for batch in batches:
-        for part in text_slices(batch["terms"], _SLICE_BYTES):
-            yield batch[part], Passages(batch["terms"][part], dtype)
+def term_slices(batches: Batches) -> Batches:
+    """Rows that have encoded `terms`, in slices large enough to hold most terms many times."""
+    return (batch[part] for batch in batches for part in text_slices(batch["terms"], _SLICE_BYTES))
 
 
 class LatentSpace(NamedTuple):
@@ -142,8 +139,8 @@ def fit_space(
     corpus, size, dtype = corpus.select("terms"), vocabulary.size, vocabulary.dtype
 
     def add_frequencies(total: np.ndarray, batches: Batches) -> None:
-        for _, passages in passage_slices(batches, dtype):
-            total += passages.frequencies(size)
+        for rows in term_slices(batches):
+            total += Passages(rows["terms"], dtype).frequencies(size)
 
     in_corpus = sum_partitions(corpus, add_frequencies, (size,))
     frequencies = in_corpus + queries.frequencies(size)
@@ -151,8 +148,8 @@ def fit_space(
     idf[OTHER] = 0
 
     def add_products(total: np.ndarray, batches: Batches) -> None:
-        for _, passages in passage_slices(batches, dtype):
-            _add_gram_product(total, passages, idf, basis)
+        for rows in term_slices(batches):
+            _add_gram_product(total, Passages(rows["terms"], dtype), idf, basis)
 
     sketch = np.random.default_rng(0).normal(size=(size, min(size, rank + oversampling)))
     for _ in range(1 + power_iterations):

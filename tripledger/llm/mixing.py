@@ -36,10 +36,10 @@ class Marginal(NamedTuple):
     values: list[str]
     shares: np.ndarray
 
-    def category(self, column: str) -> Column:
-        """A row's place in `shares`."""
+    def category(self, value: Column) -> Column:
+        """A value's place in `shares`."""
         values = F.lit(self.values).cast("array<string>")
-        return F.coalesce(F.array_position(values, F.col(column)), F.lit(0)).cast("int")
+        return F.coalesce(F.array_position(values, value.cast("string")), F.lit(0)).cast("int")
 
 
 def _marginal(
@@ -102,16 +102,8 @@ def _profiles(documents: DataFrame, topic_column: str | None) -> DataFrame:
     return materialize(profiled.select("doc_id", *labels, "profile.*"))
 
 
-def mixing_plan(
-    documents: DataFrame,
-    targets: Targets | None = None,
-    keep_share: float = 0.6,
-    smoothing: float = 0.7,
-    topic_column: str | None = None,
-    topics: int = 8,
-    seed: int = 0,
-) -> DataFrame:
-    """For every row: `doc_id`, the three dimensions, `tokens`, `probability` and `sampled`.
+class Mixture:
+    """The sampling probabilities that give a corpus its target shares.
 
     `targets` gives token shares by dimension and value. Values it does not name share what is left
     of 1, and the share of a value that does not occur goes to the others. A dimension it does not
@@ -120,38 +112,60 @@ def mixing_plan(
 
     A null value is among the unnamed ones. A null or empty text is one token, and a long one counts
     in full. The draw is a hash of `doc_id` and `seed`, so a retry or a repeated row draws the same.
-    An empty table gives an empty plan.
+    An empty table gives an empty plan and sample.
     """
-    targets = targets or {}
-    if unknown := set(targets) - set(DIMENSIONS):
-        raise ValueError(f"there are no targets for {sorted(unknown)}, only for {DIMENSIONS}")
-    if not 0 < keep_share <= 1:
-        raise ValueError("keep_share must be above 0 and at most 1")
-    rows = _profiles(documents, topic_column)
-    total = rows.agg(F.sum("tokens")).first()[0] or 1
-
-    def marginal(column: str) -> Marginal:
-        return _marginal(rows, column, total, targets.get(column), smoothing)
-
-    sources, languages = marginal("source"), marginal("lang")
-    if not topic_column:
-        topic = fit_topics(rows, languages.category("lang"), len(languages.shares), topics)
-        rows = materialize(rows.withColumn("topic", topic.cast("string")).drop("sketch"))
-    marginals = sources, languages, marginal("topic")
-
-    categories = [m.category(name) for name, m in zip(DIMENSIONS, marginals)]
-    by_cell = rows.groupBy(*(c.alias(name) for name, c in zip(DIMENSIONS, categories)))
-    *cells, tokens = (column.to_numpy() for column in by_cell.sum("tokens").toArrow().columns)
-    factors = rake(cells, tokens, [m.shares for m in marginals], keep_share)
-    own_factors = (F.lit(f.tolist())[category] for f, category in zip(factors, categories))
-    probability = F.least(F.lit(1.0), functools.reduce(operator.mul, own_factors))
-    sampled = unit_hash("doc_id", F.lit(seed)) < probability
-    return rows.select(
-        "doc_id", *DIMENSIONS, "tokens", probability.alias("probability"), sampled.alias("sampled")
-    )
-
-
-def mix(documents: DataFrame, targets: Targets | None = None, **options: object) -> DataFrame:
-    """The rows, with all their columns, that `mixing_plan` samples under the same arguments."""
-    sampled = mixing_plan(documents, targets, **options).where("sampled").select("doc_id")
-    return documents.join(sampled, "doc_id", "left_semi")
+
+    def __init__(
+        self,
+        documents: DataFrame,
+        targets: Targets | None = None,
+        keep_share: float = 0.6,
+        smoothing: float = 0.7,
+        topic_column: str | None = None,
+        topics: int = 8,
+        seed: int = 0,
+    ) -> None:
+        targets = targets or {}
+        if unknown := set(targets) - set(DIMENSIONS):
+            raise ValueError(f"there are no targets for {sorted(unknown)}, only for {DIMENSIONS}")
+        if not 0 < keep_share <= 1:
+            raise ValueError("keep_share must be above 0 and at most 1")
+        rows = _profiles(documents, topic_column)
+        total = rows.agg(F.sum("tokens")).first()[0] or 1
+
+        def marginal(column: str) -> Marginal:
+            return _marginal(rows, column, total, targets.get(column), smoothing)
+
+        languages = marginal("lang")
+        if topic_column:
+            self._own_topic = F.col(topic_column)
+        else:
+            language_no = languages.category(F.col("lang"))
+            topic_of = fit_topics(rows, language_no, len(languages.shares), topics)
+            self._own_topic = topic_of(text_profile()["sketch"], language_no)
+            topic = topic_of(F.col("sketch"), language_no).cast("string")
+            rows = materialize(rows.withColumn("topic", topic).drop("sketch"))
+
+        self._documents, self._profiles, self._seed = documents, rows, seed
+        self._marginals = marginal("source"), languages, marginal("topic")
+        categories = (m.category(F.col(d)).alias(d) for m, d in zip(self._marginals, DIMENSIONS))
+        *cells, tokens = map(np.asarray, rows.groupBy(*categories).sum("tokens").toArrow().columns)
+        self._factors = rake(cells, tokens, [m.shares for m in self._marginals], keep_share)
+
+    def _probability(self, topic: Column) -> Column:
+        dimensions = zip(self._factors, self._marginals, [F.col("source"), F.col("lang"), topic])
+        factors = (F.lit(factors.tolist())[m.category(value)] for factors, m, value in dimensions)
+        return F.least(F.lit(1.0), functools.reduce(operator.mul, factors))
+
+    def _is_drawn(self, topic: Column) -> Column:
+        return unit_hash("doc_id", F.lit(self._seed)) < self._probability(topic)
+
+    def plan(self) -> DataFrame:
+        """For every row: `doc_id`, the three dimensions, `tokens`, `probability` and `sampled`."""
+        topic = F.col("topic")
+        decision = {"probability": self._probability(topic), "sampled": self._is_drawn(topic)}
+        return self._profiles.select("doc_id", *DIMENSIONS, "tokens").withColumns(decision)
+
+    def sample(self) -> DataFrame:
+        """The sampled rows with all their columns. This is a filter, so no text is shuffled."""
+        return self._documents.where(self._is_drawn(self._own_topic))

@@ -7,7 +7,7 @@ from tripledger.llm import toxicity
 from tripledger.llm.decontamination import find_leaks
 from tripledger.llm.identifiers import KINDS
 from tripledger.llm.language import fit_languages, identify_languages
-from tripledger.llm.mixing import mixing_plan
+from tripledger.llm.mixing import Mixture
 from tripledger.llm.neighbours import nearest_neighbours
 from tripledger.llm.quality import fit_quality, score_quality
 from tripledger.llm.sanitisation import sanitise
@@ -60,7 +60,7 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def raked_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its chance and its draw in a mix with flatter shares of each category."""
-    return mixing_plan(read_corpus_table(spark, tables, "documents"))
+    return Mixture(read_corpus_table(spark, tables, "documents")).plan()
 
 
 def tree_neighbours(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,7 +127,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: whether it leaks the benchmark, how many items, and the clearest of them."""
     documents = read_corpus_table(spark, tables, "documents")
     leaks = find_leaks(documents, read_corpus_table(spark, tables, "benchmark"))
-    evidence = F.struct("lcs_share", "answer_share", "cosine", "verdict", "item_id")
+    evidence = F.struct("lcs_share", "answer_share", "cosine", "kind", "item_id")
     per_document = leaks.groupBy("doc_id").agg(
         F.count("*").alias("items"), F.max(evidence).alias("clearest")
     )

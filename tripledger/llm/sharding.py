@@ -112,3 +112,14 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
     )
     return assign_shards(items, shards).drop("group")
+
+
+def with_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """The documents with all their columns and the `shard` and `slot` of `shard_documents`.
+
+    These replace any columns of the same names. Rows without an id are left out.
+    """
+    places = shard_documents(documents, shards).select("doc_id", "shard", "slot")
+    # A repeated row has a place for each copy, and the join gives each of them the row back.
+    distinct = documents.drop("shard", "slot").dropDuplicates(["doc_id"])
+    return distinct.join(places.hint("merge"), "doc_id")

@@ -157,7 +157,11 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each group the document with the smallest id, once and with all its columns."""
+    """Of each group the document with the smallest id, once and with all its columns.
+
+    Rows without an id belong to no group, and go too.
+    """
     groups = near_duplicates(documents, shingle_words, max_distance)
     firsts = groups.where("doc_id = component_id").select("doc_id")
-    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # These ids grow with the corpus, and a merge join's order also serves to drop repeated rows.
+    return documents.join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])

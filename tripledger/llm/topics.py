@@ -4,7 +4,7 @@ A document's longer words are hashed into a short vector, and spherical k-means
 groups those vectors. Each language's mean is taken off first, or the topics would be the languages.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +49,8 @@ def _columns(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def fit_topics(
     profiles: DataFrame, language_no: Column, languages: int, topics: int, passes: int = 4
-) -> Column:
-    """Cluster the `sketch` of all profiles, and return the column of a row's topic, from 0.
+) -> Callable[[Column, Column], Column]:
+    """Cluster the `sketch` of all profiles. Returns the topic as a function of sketch and language.
 
     `language_no` counts from 0 to `languages` - 1. Of equally near topics the first is taken.
     """
@@ -77,4 +77,4 @@ def fit_topics(
         centred = _matrix(sketches) - means[language.to_numpy()]
         return pa.array((centred @ centres.T).argmax(axis=1))
 
-    return nearest("sketch", language_no)
+    return nearest
