@@ -75,6 +75,8 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark):
         plant([*reworded(words, 2), f"answer{item}"], item, "paraphrase")
         plant([*reworded(words, 2), "wrong"])
         plant([*words[:5], f"answer{item}"])
+        if len(words) >= 60:
+            plant(words[20:44], item, "excerpt")
     rows = [(item, " ".join(words), f"answer{item}") for item, words in enumerate(items)]
     documents, benchmark = documents_of(spark, texts), table(spark, BENCHMARK, rows)
     found = find_leaks(documents, benchmark, Settings("answer", block_bytes=5_000))

@@ -3,7 +3,7 @@
 Passages of the corpus and of the benchmark are put into one latent semantic space. A passage whose
 cosine with one of an item is high enough makes its surroundings a candidate. A candidate counts if
 its longest common subsequence of words covers most of the item, or a good part of it and the
-item's answer is there too.
+item's answer is there too, or if it holds a long unbroken run of the item's words.
 """
 
 import math
@@ -29,7 +29,7 @@ from tripledger.llm.latent import (
 from tripledger.sources.folders import materialize, temporary_table
 from tripledger.sources.stored import empty_table
 
-COPY, PARAPHRASE = "copy", "paraphrase"
+COPY, PARAPHRASE, EXCERPT = "copy", "paraphrase", "excerpt"
 _COSINES_AT_ONCE = 1 << 18
 _FINDINGS = "cosine double, kind string, lcs_share double, answer_share double"
 
@@ -40,8 +40,8 @@ class Settings(NamedTuple):
     # An item without an answer is taken as a completion task: the answer is its last quarter.
     answer_column: str | None = None
     # The benchmark is searched for in blocks of about this size, so it may have any size itself.
-    block_bytes: int = 1 << 20
-    # The dimensions of the latent space. More of them give fewer false candidates.
+    block_bytes: int = 1 << 16
+    # The dimensions of the latent space. Raise both together, or false candidates multiply.
     rank: int = 96
     # The share of the cosine that a passage would have through a whole copy of the item's passage.
     relative_cosine: float = 0.35
@@ -54,6 +54,8 @@ class Settings(NamedTuple):
     rare_words: float = 0.35
     # The words that must be common, unless they are the whole item.
     common_words: int = 8
+    # So many words of an item in a row are a leak, however long the item is.
+    excerpt_words: int = 13
     # Shorter items cannot be told from ordinary text, and are not searched for.
     item_words: int = 4
 
@@ -82,26 +84,31 @@ class _Checker:
     def __init__(self, item: _Item, idf: np.ndarray, limits: Settings) -> None:
         self.item_id, self.terms, self.answer = item
         self._rarity, self._limits = dict(zip(item.terms, idf[item.terms].tolist())), limits
-        self._least_rarity = limits.rare_words * sum(self._rarity.values())
 
     def judge(self, document: np.ndarray, start: int) -> tuple[str, float, float] | None:
         """The kind of leak and the shares of item and answer, if the item is near word `start`."""
         limits, slack = self._limits, STRIDE + len(self.terms) // 4
         end = start + len(self.terms) + len(self.answer) + slack
         nearby = document[max(0, start - slack) : end].tolist()
-        if sum(map(self._rarity.get, self._rarity.keys() & nearby)) < self._least_rarity:
-            return None
         common = common_subsequence(self.terms, nearby)
         if common < min(limits.common_words, len(self.terms)):
             return None
         share = common / len(self.terms)
         answer_share = common_subsequence(self.answer, nearby) / len(self.answer)
-        if share >= limits.copy:
-            return COPY, share, answer_share
-        if share >= limits.paraphrase and answer_share >= limits.answer:
-            return PARAPHRASE, share, answer_share
+        needed = limits.paraphrase if answer_share >= limits.answer else limits.copy
+        if share >= needed and self._has_rare_words(nearby):
+            return COPY if share >= limits.copy else PARAPHRASE, share, answer_share
+        if common >= limits.excerpt_words and self._runs(self.terms) & self._runs(nearby):
+            return EXCERPT, share, answer_share
         return None
 
+    def _has_rare_words(self, terms: list[int]) -> bool:
+        shared = sum(map(self._rarity.get, self._rarity.keys() & terms))
+        return shared >= self._limits.rare_words * sum(self._rarity.values())
+
+    def _runs(self, terms: list[int]) -> set[tuple[int, ...]]:
+        return set(zip(*(terms[first:] for first in range(self._limits.excerpt_words))))
+
 
 def _items(block: pa.Table, limits: Settings) -> tuple[Vocabulary, list[_Item]]:
     texts, answers = block["text"].combine_chunks(), block["answer"].combine_chunks()
