@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 input tables. All but the last return rows of those documents unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.llm.decontamination import drop_leaks
@@ -12,6 +14,7 @@ from tripledger.llm.queries import read_corpus_table, toxicity_model
 from tripledger.llm.sharding import with_shards
 from tripledger.llm.simhash import drop_near_duplicates
 from tripledger.llm.toxicity import drop_toxic
+from tripledger.session import build_session
 from tripledger.sources.folders import materialize
 
 
@@ -55,3 +58,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def save_shards(placed: DataFrame, output: str) -> None:
+    """Write a folder per shard, whose files in the order of their names hold the slots in order."""
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(output, partitionBy="shard")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to training shards.")
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    options = parser.parse_args()
+    with build_session(options.cores) as spark:
+        save_shards(run(spark, options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
