@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,8 @@ GROUPS_PER_SHARD_AND_LANE = 64
 # fills at most a quarter of a shard's part of a lane. `MAX_LARGE_GROUPS` thus bounds the lanes.
 _LARGE_PER_SHARD_AND_LANE = 4
 MAX_LARGE_GROUPS = 1 << 18
+# They are told from the rest by a histogram of sizes on a logarithmic scale.
+_CLASSES_PER_DOUBLING = 16
 
 
 class ShardHeap:
@@ -46,15 +47,26 @@ class ShardHeap:
         return shards
 
 
+def _first_class_beyond(histogram: list[tuple[int, int]], places: int) -> int:
+    """The first size class whose groups no longer all get one of so many places, or else -1."""
+    for size_class, count in histogram:
+        if (places := places - count) < 0:
+            return size_class
+    return -1
+
+
 def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     """The `shard` of each `group`, which has a `load` and so many `members`."""
+    size_class = F.floor(_CLASSES_PER_DOUBLING * F.log2(F.col("load") + 1))
+    histogram = sorted(groups.groupBy(size_class).count().collect(), reverse=True)
     most_lanes = MAX_LARGE_GROUPS // (shards * _LARGE_PER_SHARD_AND_LANE)
-    lanes = max(1, min(groups.count() // (shards * GROUPS_PER_SHARD_AND_LANE), most_lanes))
+    full_lanes = sum(count for _, count in histogram) // (shards * GROUPS_PER_SHARD_AND_LANE)
+    lanes = max(1, min(full_lanes, most_lanes))
     most_large = min(MAX_LARGE_GROUPS, lanes * shards * _LARGE_PER_SHARD_AND_LANE)
-    largest = groups.orderBy(F.desc("load"), "group").limit(most_large + 1).toArrow()
-    small_load = largest["load"][most_large].as_py() if len(largest) > most_large else -1
+    is_large = size_class > _first_class_beyond(histogram, most_large)
 
-    large = largest.filter(pc.field("load") > small_load)
+    largest_first = [("load", "descending"), ("group", "ascending")]
+    large = groups.where(is_large).toArrow().sort_by(largest_first)
     large_shards = pa.array(ShardHeap([0] * shards).place(large["load"].to_pylist()), pa.int32())
     lane_loads = (np.bincount(large_shards, large["load"], shards) / lanes).tolist()
 
@@ -67,7 +79,7 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
                 placed = heap.place(part["load"].to_pylist())
                 yield {"group": part["group"], "members": part["members"], "shard": placed}
 
-    small = groups.where(F.col("load") <= small_load).withColumn("lane", F.pmod("group", lanes))
+    small = groups.where(~is_large).withColumn("lane", F.pmod("group", lanes))
     in_order = spread(small, ["lane"]).sortWithinPartitions("lane", F.desc("load"), "group")
     placed_small = map_batches(in_order, place_lanes, "group long, members long, shard int")
     placed_large = large.select(["group", "members"]).append_column("shard", large_shards)
