@@ -33,6 +33,12 @@ def unit_hash(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
+def draw_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """The `count` rows whose key has the lowest hashes. Only about twice as many are sorted."""
+    has_a_chance = unit_hash(key) * rows.count() < 2 * count + 64
+    return rows.where(has_a_chance).orderBy(unit_hash(key)).limit(count)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array of texts into runs of about so many bytes. No text is ever divided."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES

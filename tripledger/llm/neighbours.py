@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.llm.batches import Batches, map_batches, places, runs, steps
+from tripledger.llm.batches import Batches, draw_rows, map_batches, places, runs, steps
 from tripledger.llm.kmeans_tree import KMeansTree
 from tripledger.llm.words import scramble
 from tripledger.operators.skew import spread
@@ -73,7 +73,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _sample(vectors: DataFrame, rows: int, dimensions: int) -> _Vectors:
     """The rows with the lowest hashes. Only their ids pass through the task that picks them."""
-    ids = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(rows)
+    ids = draw_rows(vectors.select("vec_id"), "vec_id", rows)
     picked = vectors.join(F.broadcast(ids), "vec_id", "left_semi").dropDuplicates(["vec_id"])
     return _Vectors.of(picked.toArrow().sort_by("vec_id"), dimensions)
 

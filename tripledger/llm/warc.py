@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.llm.batches import Batches, map_batches, unit_hash
+from tripledger.llm.batches import Batches, draw_rows, map_batches
 from tripledger.llm.warc_records import dictionary_frame, encode_record, read_records
 from tripledger.operators.skew import look_up_salted, spread
 from tripledger.sources.files import task_uri, whole_file
@@ -53,10 +53,9 @@ def _revisits(pages: DataFrame, min_payload_bytes: int) -> DataFrame:
 
 
 def _train_dictionary(pages: DataFrame, date: str, sample_records: int, size: int) -> bytes:
-    is_drawn = unit_hash("page_id") * pages.count() < 2 * sample_records
     head = F.substring("payload", 1, _SAMPLE_PAYLOAD_BYTES)
-    drawn = pages.where(is_drawn).select("page_id", "url", head).orderBy(unit_hash("page_id"))
-    samples = [encode_record(*page, None, None, date) for page in drawn.take(sample_records)]
+    drawn = draw_rows(pages.select("page_id", "url", head), "page_id", sample_records)
+    samples = [encode_record(*page, None, None, date) for page in drawn.collect()]
     samples += [encode_record(n, None, b"", None, None, date) for n in range(_LEAST_SAMPLES)]
     return zstandard.train_dictionary(size, samples, k=512, d=8, steps=1).as_bytes()
 
