@@ -5,6 +5,7 @@ weights, so features keep their full 64-bit hashes: however long a text is, it d
 toxic weight by a collision.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,26 +77,25 @@ class Ftrl:
         self._n[at] = grown
 
 
-def _distinct_features(texts: pa.Array) -> list[np.ndarray]:
+def _distinct_features(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted feature hashes of each text."""
-    found = []
     for part in text_slices(texts):
         owners, keys = hashed_features(texts[part])
         ends = np.cumsum(np.bincount(owners, minlength=part.stop - part.start))
         for own in np.split(keys[np.argsort(owners, kind="stable")], ends[:-1]):
-            own = np.sort(own)
-            found.append(own[np.diff(own, prepend=~own[:1]) != 0])
-    return found
+            own.sort()
+            yield own[np.diff(own, prepend=~own[:1]) != 0]
 
 
-def _shared_features(texts: pa.Array) -> tuple[pd.Index, list[np.ndarray]]:
-    """The features that several texts have, and each text's positions among them."""
-    per_document = _distinct_features(texts)
-    keys = np.concatenate(per_document)
+def _shared_features(texts: pa.Array) -> pd.Index:
+    """The features that several texts have. All hashes are held just once, in one buffer."""
+    buffer = bytearray()
+    for own in _distinct_features(texts):
+        buffer += own.tobytes()
+    keys = np.frombuffer(buffer, np.uint64)
     keys.sort()
-    shared = pd.Index(pd.unique(keys[1:][keys[1:] == keys[:-1]]))
-    positions = (shared.get_indexer(own) for own in per_document)
-    return shared, [found[found >= 0].astype(np.int32) for found in positions]
+    repeats = keys[1:] == keys[:-1]
+    return pd.Index(keys[1:][repeats & np.diff(repeats, prepend=False)])
 
 
 def _log_count_ratios(examples: list[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
@@ -124,7 +124,9 @@ def train_weights(
     """
     if not len(sample.texts):
         return ToxicityModel(pd.Index([], np.uint64), np.zeros(0), 0.0)
-    features, examples = _shared_features(sample.texts)
+    features = _shared_features(sample.texts)
+    positions = map(features.get_indexer, _distinct_features(sample.texts))
+    examples = [found[found >= 0].astype(np.int32) for found in positions]
     toxic, intercept = sample.labels == 1, len(features)
     values = np.append(_log_count_ratios(examples, toxic, len(features)), 1.0)
     learner, random = Ftrl(len(values), alpha, l1, l2), np.random.default_rng(0)
