@@ -53,7 +53,7 @@ class Settings(NamedTuple):
     # The share of the item's words by idf, so that articles and the like make no match.
     rare_words: float = 0.35
     # The words that must be common, unless they are the whole item.
-    common_words: int = 8
+    common_words: int = 10
     # So many words of an item in a row are a leak, however long the item is.
     excerpt_words: int = 13
     # Shorter items cannot be told from ordinary text, and are not searched for.
