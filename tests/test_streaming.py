@@ -185,6 +185,19 @@ def test_a_live_landing_job_loads_each_file_once(spark, inputs, output):
     assert stray.path.endswith("/7/no id+%/Same Name (May).xlsx") and "not at" in stray.reason
 
 
+def test_empty_downloads_are_also_found_once_spark_compacts_its_list(spark, inputs, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    job = LandingStream(session, inputs, output)
+    for workbook_id in (1, 2):
+        file = Path(inputs, f"landing/today/7/{workbook_id}/R+D 100%.xlsx")
+        file.parent.mkdir(parents=True)
+        file.touch()
+        run(job)
+    assert Path(job.checkpoint(), "sources/0/1.compact").exists()
+    assert_rows(job.landing.quarantined().select("workbook_id"), [(1,), (2,)])
+
+
 def test_batches_follow_the_volume_and_a_stopped_one_is_finished_once(spark, inputs, output):
     job = IntakeStream(spark, inputs, output, batch_rows=7)
     booking = {"branch_id": 1, "hub": "North", "booking_on": datetime(2024, 5, 1)}
