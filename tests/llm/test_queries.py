@@ -155,3 +155,10 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample):
     of_odd, of_empty = zip(*([count.result() for count in counts] for counts in started))
     assert of_odd[:3] == (10, 6, 10) and of_odd[3] <= of_odd[4] == 10
     assert of_empty == (0,) * 5
+
+
+def test_saved_shards_hold_their_slots_in_order(spark, output):
+    placed = spark.range(99, -1, -1).selectExpr("id % 2 AS shard", "id DIV 2 AS slot")
+    corpus_pipeline.save_shards(placed, output)
+    for shard in (0, 1):
+        assert list(pd.read_parquet(f"{output}/shard={shard}").slot) == list(range(50))
