@@ -45,8 +45,9 @@ def test_the_learner_follows_the_published_update():
 
 def test_no_feature_spans_two_texts():
     owners, keys = hashed_features(pa.array(["a b c d", "", "A, b"]))
-    assert np.bincount(owners).tolist() == [4 + 3 + 2 + 1, 0, 2 + 1]
-    assert len(set(keys)) == 10
+    # A word counts whole and as two stems, which are the same for one as short as these.
+    assert np.bincount(owners).tolist() == [3 * 4 + 3 + 2 + 1, 0, 3 * 2 + 1]
+    assert len(set(keys)) == 2 * 4 + 3 + 2 + 1
 
 
 def test_held_out_texts_are_told_apart_by_few_weights(model):
@@ -55,6 +56,12 @@ def test_held_out_texts_are_told_apart_by_few_weights(model):
     assert len(model.weights) < 200
 
 
+def test_an_inflection_that_no_labelled_text_has_counts(model):
+    texts = [f"{Prose(4).text()} {word}" for word in ("grobnaken", "grobnakä", "gronaken")]
+    *toxic, clean = model.probabilities(pa.array(texts))
+    assert min(toxic) >= 0.7 and clean < 0.3
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_counts(model):
     harmless = Prose(3).text(150, 150) + " " + "ka lo mi " * 30_000
     clean, toxic = model.probabilities(pa.array([harmless, harmless + "grobnak"]))

@@ -19,18 +19,27 @@ from tripledger.llm.words import Words, scramble
 
 # How far apart the two words of a feature are: 1 is a bigram, more is a skip-gram.
 DISTANCES = (1, 2, 3)
+# A word also counts cut to so many characters, so that an inflection without a label is recognised.
+STEM_LENGTHS = (4, 6)
 THRESHOLD = 0.7
 
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every word, bigram and skip-gram: the number of its text, and its hash."""
+def _features_by_kind(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`hashed_features`, one kind at a time, so that a very long text never has all in memory."""
     words = Words(texts)
-    owners, keys = [words.owners()], [words.keys()]
+    owners, keys = words.owners(), words.keys()
+    yield owners, keys
+    for length in STEM_LENGTHS:
+        yield owners, words.stem_keys(length)
     for distance in DISTANCES:
-        same_text = owners[0][distance:] == owners[0][:-distance]
-        pairs = scramble(keys[0][:-distance] + np.uint64(distance)) + keys[0][distance:]
-        owners.append(owners[0][distance:][same_text])
-        keys.append(pairs[same_text])
+        same_text = owners[distance:] == owners[:-distance]
+        pairs = scramble(keys[:-distance] + np.uint64(distance)) + keys[distance:]
+        yield owners[distance:][same_text], pairs[same_text]
+
+
+def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, stem, bigram and skip-gram: the number of its text, and its hash."""
+    owners, keys = zip(*_features_by_kind(texts))
     return np.concatenate(owners), np.concatenate(keys)
 
 
@@ -44,10 +53,12 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is toxic. A feature counts once, however often a text has it."""
-        owners, keys = hashed_features(texts)
-        found = self.features.get_indexer(keys)
-        hits, width = np.flatnonzero(found >= 0), len(self.weights) + 1
-        owners, found = np.divmod(pd.unique(owners[hits] * width + found[hits]), width)
+        hits, width = [], len(self.weights) + 1
+        for owners, keys in _features_by_kind(texts):
+            found = self.features.get_indexer(keys)
+            known = np.flatnonzero(found >= 0)
+            hits.append(owners[known] * width + found[known])
+        owners, found = np.divmod(pd.unique(np.concatenate(hits)), width)
         return sigmoid(self.intercept + np.bincount(owners, self.weights[found], len(texts)))
 
     def score(self, text: Column | str = "text") -> Column:
