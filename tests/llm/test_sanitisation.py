@@ -96,5 +96,13 @@ def test_odd_rows_copies_and_overlaps(spark):
     assert_rows(found, [*((*row, 0) for row in odd_rows()), *hidden])
 
 
+def test_different_texts_under_one_id_keep_their_own_spans(spark):
+    texts = ["velk +1 555 010 0199", "+1-555-010-0199 velk", "see velk", "nothing to hide", None]
+    rows = [*((0, text) for text in texts), *enumerate(with_background(), start=1)]
+    found = sanitise(table(spark, DOCUMENTS, rows), max_disclosure=0.8).where("doc_id = 0")
+    hidden = [(" [phone]", 2), ("[phone] ", 2), ("see ", 1), (texts[3], 0), (None, 0)]
+    assert_rows(found.selectExpr("text", "size(spans)"), hidden)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents_of(spark, [])).collect() == []

@@ -8,6 +8,7 @@ it is independent of c. A term that discloses too much is generalised to its ste
 occurs, or removed if even the stem does.
 """
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -18,10 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.llm.batches import map_texts
+from tripledger.llm.batches import map_texts, text_or_empty
 from tripledger.llm.identifiers import HINT, KINDS, find_identifiers
 from tripledger.llm.words import Words, scramble
-from tripledger.operators.skew import look_up, look_up_salted
+from tripledger.operators.skew import look_up_salted
 from tripledger.sources.folders import materialize
 
 TERM = "term"
@@ -29,9 +30,11 @@ SPAN_KINDS = (*KINDS, TERM)
 STEM_CHARACTERS = 3
 
 _FILTER_BITS = 25
+# The checksum keeps apart the spans of different texts that came with the same id.
+_DOCUMENT = ["doc_id", "text_crc32"]
 _MENTION_FIELDS = {
     "doc_id": "long",
-    "text_key": "binary",
+    "text_crc32": "long",
     "kind": "string",
     "start": "int",
     "end": "int",
@@ -77,14 +80,14 @@ def _mentions(documents: DataFrame, context_words: int) -> DataFrame:
         (starts, ends), terms = words.spans(), np.stack(_terms(words), axis=1)
         for row, first, last in zip(hinted, words.bounds, words.bounds[1:]):
             text, listed = texts[row].as_py(), defaultdict(set)
-            text_key = xxhash.xxh64_digest(text)
+            checksum = zlib.crc32(text.encode())
             for kind, start, end, value in find_identifiers(text):
                 before = max(0, np.searchsorted(ends[first:last], start, "right") - context_words)
                 after = np.searchsorted(starts[first:last], end) + context_words
                 entity = xxhash.xxh128_digest(f"{kind}:{value}")
                 near = set(terms[first:last][before:after].ravel().tolist()) - listed[entity]
                 listed[entity] |= near
-                found.append((doc_ids[row], text_key, kind, start, end, entity, list(near)))
+                found.append((doc_ids[row], checksum, kind, start, end, entity, list(near)))
         return {name: [row[i] for row in found] for i, name in enumerate(_MENTION_FIELDS)}
 
     return map_texts(documents, find, ", ".join(map(" ".join, _MENTION_FIELDS.items())))
@@ -108,17 +111,18 @@ def _document_counts(documents: DataFrame, wanted: _TermFilter) -> DataFrame:
 def _disclosures(documents: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
     """Each `term`'s greatest `disclosure` of an entity that it is beside in `min_texts` texts."""
     pairs = materialize(
-        mentions.select("entity", "text_key", F.explode("terms").alias("term"))
+        mentions.select("entity", "text_crc32", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_key").alias("texts"))
+        .agg(F.count("*").alias("together"), F.count_distinct("text_crc32").alias("texts"))
         .where(F.col("texts") >= min_texts)
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
+    entities = mentions.groupBy("entity").agg(F.count_distinct(*_DOCUMENT).alias("with_entity"))
     terms = _document_counts(documents, _TermFilter(pairs))
+    counted = look_up_salted(pairs, materialize(entities), ["entity"], "with_entity", ["term"])
+    counted = look_up_salted(counted, materialize(terms), ["term"], "with_term", ["entity"])
     # One more document keeps the information of an entity that is in all of them above zero.
     information = F.log((documents.count() + 1) / F.col("with_entity"))
     disclosure = 1 + F.log(F.col("together") / F.col("with_term")) / information
-    counted = look_up(look_up(pairs, entities, ["entity"]), terms, ["term"])
     return counted.groupBy("term", "with_term").agg(F.max(disclosure).alias("disclosure"))
 
 
@@ -134,10 +138,18 @@ def _term_spans(documents: DataFrame, risky: DataFrame) -> DataFrame:
         (terms, stems), (starts, ends), owners = _terms(words), words.spans(), words.owners()
         at = wanted.passing(terms)
         heads = [originals[i][s : s + STEM_CHARACTERS] for i, s in zip(owners[at], starts[at])]
-        spans = {"doc_id": doc_ids[owners[at]], "start": starts[at], "end": ends[at]}
-        return spans | {"term": terms[at], "stem": stems[at], "head": heads}
-
-    schema = "doc_id long, start int, end int, term long, stem long, head string"
+        checksums = np.array([zlib.crc32(text.encode()) for text in originals], np.int64)
+        return {
+            "doc_id": doc_ids[owners[at]],
+            "text_crc32": checksums[owners[at]],
+            "start": starts[at],
+            "end": ends[at],
+            "term": terms[at],
+            "stem": stems[at],
+            "head": heads,
+        }
+
+    schema = "doc_id long, text_crc32 long, start int, end int, term long, stem long, head string"
     found = map_texts(documents, find, schema)
     words = look_up_salted(found, risky, ["term"], "with_term", ["doc_id"]).dropna()
     stems = risky.toDF("stem", "with_stem")
@@ -145,14 +157,14 @@ def _term_spans(documents: DataFrame, risky: DataFrame) -> DataFrame:
     stem_is_safe = F.isnull("with_stem") & (F.col("end") - F.col("start") > STEM_CHARACTERS)
     replacement = F.when(stem_is_safe, F.concat("head", F.lit("*"))).otherwise("")
     return checked.select(
-        "doc_id", "start", "end", F.lit(TERM).alias("kind"), replacement.alias("replacement")
+        *_DOCUMENT, "start", "end", F.lit(TERM).alias("kind"), replacement.alias("replacement")
     )
 
 
 def find_personal_data(
     documents: DataFrame, max_disclosure: float = 0.95, min_texts: int = 2, context_words: int = 8
 ) -> DataFrame:
-    """`doc_id` and `spans` of the documents that have anything to hide.
+    """`doc_id`, `text_crc32` and `spans` of the documents that have anything to hide.
 
     A span has a `kind` out of `SPAN_KINDS`, a `start` and `end` in code points, and a
     `replacement`. Spans are in order of start and then kind. A term occurs with an entity if it is
@@ -163,13 +175,13 @@ def find_personal_data(
     disclosures = _disclosures(documents, mentions, min_texts)
     risky = materialize(disclosures.where(F.col("disclosure") > max_disclosure).drop("disclosure"))
     placeholder = F.format_string("[%s]", "kind").alias("replacement")
-    identifiers = mentions.select("doc_id", "start", "end", "kind", placeholder)
+    identifiers = mentions.select(*_DOCUMENT, "start", "end", "kind", placeholder)
     spans = identifiers.unionByName(_term_spans(documents, risky))
     order = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind")).alias("order")
     span = F.struct("start", order, "end", "kind", "replacement")
     return (
         _outside_identifiers(spans)
-        .groupBy("doc_id")
+        .groupBy(_DOCUMENT)
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
         .withColumn("spans", F.transform("spans", lambda found: found.dropFields("order")))
     )
@@ -178,7 +190,7 @@ def find_personal_data(
 def _outside_identifiers(spans: DataFrame) -> DataFrame:
     """Leave out the terms that an identifier covers anyway."""
     is_identifier = F.col("kind") != TERM
-    so_far = Window.partitionBy("doc_id").orderBy("start")
+    so_far = Window.partitionBy(_DOCUMENT).orderBy("start")
     covered_to = F.max(F.when(is_identifier, F.col("end")).otherwise(0)).over(so_far)
     return spans.withColumn("kept", is_identifier | (F.col("end") > covered_to)).where("kept")
 
@@ -206,11 +218,13 @@ def sanitise(documents: DataFrame, **options: float) -> DataFrame:
 
     The options are those of `find_personal_data`. Texts of any length are searched whole. A null
     text stays null and an empty one empty, without spans. Overlapping identifiers are hidden
-    together. A repeated row is sanitised again, and is no further evidence against a term. Rows
-    without an id are left out, since their spans could not be told apart.
+    together. A repeated row is sanitised again, and is no further evidence against a term.
+    Different texts under one id each get their own spans. Rows without an id are left out, and an
+    empty table gives an empty result.
     """
     documents = documents.select("doc_id", "text").dropna(subset="doc_id")
-    found = documents.join(find_personal_data(documents, **options), "doc_id", "left")
+    keyed = documents.withColumn("text_crc32", F.crc32(text_or_empty()))
+    found = keyed.join(find_personal_data(documents, **options), _DOCUMENT, "left")
     spans = F.coalesce("spans", F.array())
     text = _without_spans(F.make_valid_utf8("text"), spans)
     return found.select("doc_id", text.alias("text"), spans.alias("spans"))
