@@ -5,9 +5,16 @@ import zlib
 
 import pytest
 
-from tests.llm.corpus import documents_of, odd_documents, odd_rows, table
+from tests.llm.corpus import (
+    DOCUMENTS,
+    documents_of,
+    odd_documents,
+    odd_rows,
+    table,
+    with_clashing_columns,
+)
 from tests.support.tables import assert_rows
-from tripledger.llm.sharding import ShardHeap, assign_shards, shard_documents
+from tripledger.llm.sharding import ShardHeap, assign_shards, shard_documents, with_shards
 
 ITEMS = "doc_id long, size long, group string"
 
@@ -57,6 +64,15 @@ def test_odd_rows_are_measured_and_placed(spark):
     assert len(set(shards.values())) == 7
 
 
+def test_rows_that_share_an_id_or_have_none_come_back_as_they_were(spark):
+    rows = [(1, "a", "en"), (1, "a", "en"), (1, "a", "de"), (1, "b", "en"), (1, None, None)]
+    rows += [(1, "", None), (None, "a", "en"), (None, "c", "en"), (None, None, None)]
+    documents = with_clashing_columns(table(spark, DOCUMENTS, rows))
+    placed = with_shards(documents.selectExpr("*", "map(1, 2) AS key", "0 AS row"), shards=2)
+    assert_rows(placed.select("doc_id", "text", "lang"), rows)
+    assert checked(placed).groupby("text").shard.nunique().max() == 1
+
+
 def test_an_empty_table_has_no_shards_and_no_shards_are_refused(spark):
     assert shard_documents(documents_of(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least one shard"):

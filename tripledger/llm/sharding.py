@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm.batches import Batches, map_batches, runs
@@ -109,6 +109,15 @@ def assign_shards(items: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
 
 
+def _content() -> Column:
+    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+
+
+def _items(documents: DataFrame, carried: Column) -> DataFrame:
+    size = F.octet_length(_content()).cast("long") + 1
+    return documents.select("doc_id", _content().alias("group"), size.alias("size"), carried)
+
+
 def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """`doc_id`, `size`, `text_crc32`, `shard` and `slot` of every row. Equal texts stay together.
 
@@ -116,22 +125,20 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     text or group larger than a fair share gets a shard to itself. No text is shuffled, and an
     empty table gives an empty result.
     """
-    content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    items = documents.select(
-        "doc_id",
-        content.alias("group"),
-        (F.octet_length(content).cast("long") + 1).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-    )
+    items = _items(documents, F.crc32(_content()).alias("text_crc32"))
     return assign_shards(items, shards).drop("group")
 
 
 def with_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The documents with all their columns and the `shard` and `slot` of `shard_documents`.
 
-    These replace any columns of the same names. Rows without an id are left out.
+    These replace any columns of the same names. Every row comes back as it was, also one that is
+    repeated, shares its id with another or has none.
     """
-    places = shard_documents(documents, shards).select("doc_id", "shard", "slot")
+    documents = documents.drop("shard", "slot")
+    others = F.struct(*(f"`{column}`" for column in documents.drop("text").columns))
+    key = F.struct("doc_id", F.xxhash64("text", F.to_json(others)).alias("hash")).alias("key")
+    places = assign_shards(_items(documents, key), shards).select("key", "shard", "slot")
     # A repeated row has a place for each copy, and the join gives each of them the row back.
-    distinct = documents.drop("shard", "slot").dropDuplicates(["doc_id"])
-    return distinct.join(places.hint("merge"), "doc_id")
+    distinct = documents.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    return distinct.join(places.hint("merge"), "key").select("row.*", "shard", "slot")
