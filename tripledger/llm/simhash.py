@@ -159,7 +159,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group the document with the smallest id, once and with all its columns.
 
-    Rows without an id belong to no group, and go too.
+    Rows without an id belong to no group, and go too. Rows that share an id are one document, of
+    which at most one row stays.
     """
     groups = near_duplicates(documents, shingle_words, max_distance)
     firsts = groups.where("doc_id = component_id").select("doc_id")

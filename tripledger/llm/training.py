@@ -35,7 +35,7 @@ def _draw(documents: DataFrame, labels: DataFrame, max_rows: int, max_size: floa
     )
     distinct = (
         sized.where(F.col("size") <= max_size)
-        .join(labels.select("doc_id", "label").dropna(), "doc_id")
+        .join(labels.select("doc_id", "label").dropna().distinct(), "doc_id")
         .groupBy("label", "text_key", "size")
         .agg(F.min("doc_id").alias("doc_id"))
     )
@@ -57,20 +57,23 @@ def labelled_sample(
     `labels` has `doc_id` and `label`. Every label gets about the same number of places, so rare
     ones are learned too. Copies count once, null labels are left out, and so is a text that would
     fill over an eighth of the sample. The draw follows a hash of the text, not the partitioning.
+    The bounds also hold if rows are repeated or share an id.
     """
     drawn = _draw(documents, labels, max_rows, max_bytes * _LARGEST_SHARE)
     drawn = drawn[: int(np.count_nonzero(np.cumsum(drawn["size"].to_numpy()) <= max_bytes))]
     if not len(drawn):
         return Sample(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
 
-    turns = pa.table({"doc_id": drawn["doc_id"], "turn": np.arange(len(drawn))})
+    turns = drawn.select(["doc_id", "text_key"]).append_column("turn", pa.array(range(len(drawn))))
     fetched = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(documents.sparkSession.createDataFrame(turns)), "doc_id")
-        .select("turn", text_or_empty().alias("text"))
+        documents.select("doc_id", text_or_empty().alias("text"))
+        .withColumn("text_key", F.xxhash64("text"))
+        .join(F.broadcast(documents.sparkSession.createDataFrame(turns)), ["doc_id", "text_key"])
+        .select("turn", "text")
+        .dropDuplicates(["turn"])
         .toArrow()
     )
-    _, in_turn = np.unique(fetched["turn"].to_numpy(), return_index=True)
+    in_turn = np.argsort(fetched["turn"].to_numpy())
     drawn_labels = drawn["label"].to_numpy()
     _, label_no, drawn_counts = np.unique(drawn_labels, return_inverse=True, return_counts=True)
     weights = drawn["count"].to_numpy() / drawn_counts[label_no]
