@@ -16,8 +16,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support.tables import assert_rows
+from tests.support.work import recorded
 from tripledger.llm.decontamination import Settings, common_subsequence, drop_leaks, find_leaks
-from tripledger.llm.latent import Passages, Vocabulary, encode, fit_space
+from tripledger.llm.latent import Passages, Vocabulary, encode, fit_spaces
 
 BENCHMARK = "item_id long, text string, answer string"
 
@@ -50,7 +51,7 @@ def test_the_distributed_svd_agrees_with_a_dense_one(spark, rank, power_iteratio
 
     rows = spark.createDataFrame(pa.table({"terms": encode(corpus)})).repartition(3)
     queries = Passages(encode(vocabulary.terms(items)), vocabulary.dtype)
-    space = fit_space(rows, queries, vocabulary, rank, power_iterations=power_iterations)
+    (space,) = fit_spaces(rows, [queries], vocabulary, rank, power_iterations=power_iterations)
     assert space.idf[1:] == pytest.approx(idf)
     assert space.singular_values[:3] == pytest.approx(values[:3], rel=1e-3)
     assert abs(space.vectors[1:, 0] @ vectors[0]) == pytest.approx(1, abs=1e-3)
@@ -83,6 +84,28 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark):
     assert_rows(found.select("doc_id", "item_id", "kind"), expected)
 
 
+def test_blocks_share_the_scans_of_the_corpus_and_find_what_each_finds_alone(spark, tmp_path):
+    prose = Prose(3)
+    items = [prose.text(30, 50) for _ in range(40)]
+    texts = [f"{prose.text()} {item} {prose.text()}" for item in items]
+    texts += [prose.text() for _ in range(100)]
+    documents_of(spark, texts).write.parquet(path := f"{tmp_path}/documents.parquet")
+    documents, benchmark = spark.read.parquet(path), table(spark, BENCHMARK, enumerate(items))
+    a_quarter = sum(len(item) + 8 for item in items) // 4 + 1
+
+    found = []
+    for blocks_per_scan, scans in (1, 4), (4, 1):
+        limits = Settings(block_bytes=a_quarter, blocks_per_scan=blocks_per_scan)
+        with recorded(spark) as work:
+            found.append(sorted(find_leaks(documents, benchmark, limits).collect()))
+        assert work.scans("documents") == scans
+        assert [row[:2] for row in found[-1]] == [(item, item) for item in range(40)]
+    alone, together = ([row.cosine for row in rows] for rows in found)
+    assert together == pytest.approx(alone, abs=1e-4)
+    kept = drop_leaks(documents, benchmark, Settings(block_bytes=a_quarter, blocks_per_scan=3))
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(40, 140)])
+
+
 def test_odd_documents_and_items(spark):
     question = "Which river runs through the old town of Velm before it reaches the sea?"
     items = [(1, question), (1, question), (2, question), (None, question)]

@@ -7,6 +7,7 @@ item's answer is there too, or if it holds a long unbroken run of the item's wor
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from tripledger.llm.latent import (
     Passages,
     Vocabulary,
     encode,
-    fit_space,
+    fit_spaces,
     term_slices,
 )
 from tripledger.sources.folders import materialize, temporary_table
@@ -43,6 +44,8 @@ class Settings(NamedTuple):
     block_bytes: int = 1 << 16
     # The dimensions of the latent space. Raise both together, or false candidates multiply.
     rank: int = 96
+    # So many blocks share the scans of the corpus. A task holds the latent spaces of them all.
+    blocks_per_scan: int = 16
     # The share of the cosine that a passage would have through a whole copy of the item's passage.
     relative_cosine: float = 0.35
     # The shares of the item's words in the common subsequence: without and with the answer.
@@ -81,9 +84,10 @@ class _Item(NamedTuple):
 class _Checker:
     """Decides whether one item is at a given place in a document."""
 
-    def __init__(self, item: _Item, idf: np.ndarray, limits: Settings) -> None:
+    def __init__(self, item: _Item, space: LatentSpace, limits: Settings) -> None:
         self.item_id, self.terms, self.answer = item
-        self._rarity, self._limits = dict(zip(item.terms, idf[item.terms].tolist())), limits
+        idf = space.idf[space.numbers[item.terms]]
+        self._rarity, self._limits = dict(zip(item.terms, idf.tolist())), limits
 
     def judge(self, document: np.ndarray, start: int) -> tuple[str, float, float] | None:
         """The kind of leak and the shares of item and answer, if the item is near word `start`."""
@@ -110,15 +114,16 @@ class _Checker:
         return set(zip(*(terms[first:] for first in range(self._limits.excerpt_words))))
 
 
-def _items(block: pa.Table, limits: Settings) -> tuple[Vocabulary, list[_Item]]:
-    texts, answers = block["text"].combine_chunks(), block["answer"].combine_chunks()
-    vocabulary = Vocabulary(pa.concat_arrays([texts, answers]))
-    rows = zip(block["item_id"].to_pylist(), vocabulary.terms(texts), vocabulary.terms(answers))
-    return vocabulary, [
-        _Item(item_id, terms.tolist(), answer.tolist() or terms[-len(terms) // 4 :].tolist())
-        for item_id, terms, answer in rows
-        if len(terms) >= max(1, limits.item_words)
-    ]
+def _item_blocks(rows: pa.Table, limits: Settings) -> tuple[Vocabulary, list[list[_Item]]]:
+    """The words of some rows of the benchmark, and in those terms the items of each `block`."""
+    texts, answers = rows["text"].combine_chunks(), rows["answer"].combine_chunks()
+    vocabulary, blocks = Vocabulary(pa.concat_arrays([texts, answers])), defaultdict(list)
+    names = rows["block"].to_pylist(), rows["item_id"].to_pylist()
+    for block, item_id, terms, answer in zip(*names, *map(vocabulary.terms, [texts, answers])):
+        if len(terms) >= max(1, limits.item_words):
+            ending = terms[-len(terms) // 4 :]
+            blocks[block].append(_Item(item_id, terms.tolist(), answer.tolist() or ending.tolist()))
+    return vocabulary, list(blocks.values())
 
 
 class _Retriever:
@@ -145,21 +150,38 @@ class _Retriever:
 
 
 class _Detector(NamedTuple):
-    """All that a task needs to find one block of items."""
+    """All that a task needs to find some blocks of items: each one's retriever and checkers."""
 
     vocabulary: Vocabulary
-    retriever: _Retriever
-    checkers: list[_Checker]
+    retrievers: list[_Retriever]
+    checkers: list[list[_Checker]]
+
+    @classmethod
+    def fit(
+        cls, corpus: DataFrame, vocabulary: Vocabulary, blocks: list[list[_Item]], limits: Settings
+    ) -> "_Detector":
+        """Fit a latent space for each block on a corpus of encoded `terms`."""
+        dtype = vocabulary.dtype
+        encoded = (encode([np.array(item.terms, dtype) for item in items]) for items in blocks)
+        queries = [Passages(terms, dtype) for terms in encoded]
+        spaces = fit_spaces(corpus, queries, vocabulary, limits.rank)
+        return cls(
+            vocabulary,
+            [_Retriever(space, own, limits.relative_cosine) for space, own in zip(spaces, queries)],
+            [[_Checker(item, space, limits) for item in own] for space, own in zip(spaces, blocks)],
+        )
 
     def leaks(self, encoded: pa.Array) -> Iterator[tuple]:
         """The number of the text, the item's id and the `_FINDINGS` of every place that leaks."""
-        dtype, cosines = self.vocabulary.dtype, {}
-        for *place, cosine in self.retriever.candidates(Passages(encoded, dtype)):
-            cosines[tuple(place)] = max(cosine, cosines.get(tuple(place), cosine))
-        texts = [np.frombuffer(terms, dtype) for terms in encoded.to_pylist()]
-        for (text, item, start), cosine in cosines.items():
-            if found := self.checkers[item].judge(texts[text], start):
-                yield text, self.checkers[item].item_id, cosine, *found
+        passages = Passages(encoded, self.vocabulary.dtype)
+        texts = [np.frombuffer(terms, self.vocabulary.dtype) for terms in encoded.to_pylist()]
+        for retriever, checkers in zip(self.retrievers, self.checkers):
+            cosines = {}
+            for *place, cosine in retriever.candidates(passages):
+                cosines[tuple(place)] = max(cosine, cosines.get(tuple(place), cosine))
+            for (text, item, start), cosine in cosines.items():
+                if found := checkers[item].judge(texts[text], start):
+                    yield text, checkers[item].item_id, cosine, *found
 
     def search(self, corpus: DataFrame, schema: str) -> DataFrame:
         """The leaks in a table of `doc_id` and encoded `terms`."""
@@ -189,24 +211,20 @@ def _encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _detectors(
     documents: DataFrame, benchmark: DataFrame, settings: Settings
 ) -> Iterator[tuple[_Detector, DataFrame]]:
-    """For each block of items, its detector and the corpus in its terms, stored until the next."""
+    """For every few blocks, their detector and the corpus in its terms, stored until the next."""
     column = settings.answer_column
     answer = text_or_empty(F.col(column).cast("string")) if column else F.lit("")
     rows = benchmark.select("item_id", text_or_empty().alias("text"), answer.alias("answer"))
     size = rows.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0]
-    blocks = math.ceil((size or 0) / settings.block_bytes)
-    for block in range(blocks):
-        own_rows = rows.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
-        vocabulary, items = _items(own_rows.toArrow(), settings)
-        if not items:
-            continue
-        dtype = vocabulary.dtype
-        queries = Passages(encode([np.array(item.terms, dtype) for item in items]), dtype)
-        with temporary_table(_encoded(documents, vocabulary)) as corpus:
-            space = fit_space(corpus, queries, vocabulary, settings.rank)
-            retriever = _Retriever(space, queries, settings.relative_cosine)
-            checkers = [_Checker(item, space.idf, settings) for item in items]
-            yield _Detector(vocabulary, retriever, checkers), corpus
+    block_count = math.ceil((size or 0) / settings.block_bytes)
+    scans = math.ceil(block_count / settings.blocks_per_scan)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), block_count))
+    for scan in range(scans):
+        own_rows = rows.where(F.col("block") % scans == scan).distinct().toArrow()
+        vocabulary, blocks = _item_blocks(own_rows.sort_by("text"), settings)
+        if blocks:
+            with temporary_table(_encoded(documents, vocabulary)) as corpus:
+                yield _Detector.fit(corpus, vocabulary, blocks, settings), corpus
 
 
 def find_leaks(

@@ -4,6 +4,8 @@ Texts are first encoded as term numbers. Passages of `PASSAGE_WORDS` start every
 each is two neighbouring strides, and a product with the passage matrix visits every word once.
 """
 
+import copy
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -56,6 +58,12 @@ class Passages:
         self.offsets = places(counts) * STRIDE
         self._firsts = np.arange(len(self.owners)) + self.owners
 
+    def renumbered(self, numbers: np.ndarray) -> "Passages":
+        """The same passages, in which term t has become `numbers[t]`."""
+        passages = copy.copy(self)
+        passages._strides = numbers.take(self._strides)
+        return passages
+
     def _cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passage, term and count of each filled cell."""
         both = np.hstack([self._strides[self._firsts], self._strides[self._firsts + 1]])
@@ -100,41 +108,95 @@ def term_slices(batches: Batches) -> Batches:
 
 
 class LatentSpace(NamedTuple):
-    """Each term's `idf`, and the leading right singular vectors and values of the passages."""
+    """The `idf` of some terms, and the passages' leading right singular vectors and values in them.
+
+    `numbers` gives each term of the vocabulary its row in these, or `OTHER`.
+    """
 
+    numbers: np.ndarray
     idf: np.ndarray
     vectors: np.ndarray
     singular_values: np.ndarray
 
     def project(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """The latent coordinates of the passages' unit TF-IDF vectors, and their true lengths."""
+        passages = passages.renumbered(self.numbers)
         lengths = passages.lengths(self.idf)
         return passages.times(self.idf[:, None] * self.vectors) / lengths[:, None], lengths
 
 
-def _add_gram_product(
-    total: np.ndarray, passages: Passages, idf: np.ndarray, basis: np.ndarray
-) -> None:
-    """Add A'A times the basis, but for a last scaling by idf. A has the unit TF-IDF rows."""
-    images = passages.times(idf[:, None] * basis) / passages.lengths(idf)[:, None] ** 2
-    passages.add_transposed_times(total, images)
+class _Sketch:
+    """A random basis over the terms of one block of queries, to be multiplied with passages."""
+
+    def __init__(self, queries: Passages, in_corpus: np.ndarray, width: int) -> None:
+        in_queries = queries.frequencies(len(in_corpus))
+        own = np.flatnonzero(in_queries)
+        self._numbers = np.zeros(len(in_corpus), np.min_scalar_type(len(own)))
+        self._numbers[own] = np.arange(len(own))
+        frequencies = (in_corpus + in_queries)[own]
+        self._idf = np.log((frequencies[OTHER] + 1) / frequencies).astype(np.float32)
+        self._idf[OTHER] = 0
+        self._span(np.random.default_rng(0).normal(size=(len(own), min(len(own), width))))
+
+    def _span(self, columns: np.ndarray) -> None:
+        self.basis = np.linalg.qr(columns).Q.astype(np.float32)
+
+    def add_product(self, product: np.ndarray, passages: Passages, weight: float) -> None:
+        """Add A'A times the basis, but for a last scaling by idf. A has the unit TF-IDF rows."""
+        passages = passages.renumbered(self._numbers)
+        images = passages.times(self._idf[:, None] * self.basis)
+        images *= weight / passages.lengths(self._idf)[:, None] ** 2
+        passages.add_transposed_times(product, images)
+
+    def sharpen(self, product: np.ndarray) -> None:
+        """Take one power iteration: the whole product becomes the next basis."""
+        self._span(self._idf[:, None] * product)
+
+    def space(self, product: np.ndarray, rank: int) -> LatentSpace:
+        """The space that the whole product gives by the Nystroem formula."""
+        product = self._idf[:, None] * product
+        values, rotation = np.linalg.eigh(self.basis.T @ product)
+        sound = values > 1e-6 * values[-1]
+        factor = product @ (rotation[:, sound] / np.sqrt(values[sound]))
+        vectors, singular_values, _ = np.linalg.svd(factor, full_matrices=False)
+        leading = vectors[:, :rank].astype(np.float32), singular_values[:rank]
+        return LatentSpace(self._numbers, self._idf, *leading)
+
+
+def _corpus_products(
+    corpus: DataFrame, dtype: np.dtype, sketches: Sequence[_Sketch], weight: float
+) -> list[np.ndarray]:
+    """Each sketch's product with all passages of the corpus, from one scan of it."""
+    ends = np.cumsum([sketch.basis.size for sketch in sketches])
+
+    def parts(total: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(s.basis.shape) for s, part in zip(sketches, np.split(total, ends))]
+
+    def add_products(total: np.ndarray, batches: Batches) -> None:
+        for rows in term_slices(batches):
+            passages = Passages(rows["terms"], dtype)
+            for sketch, product in zip(sketches, parts(total)):
+                sketch.add_product(product, passages, weight)
 
+    return parts(sum_partitions(corpus, add_products, (ends[-1],)))
 
-def fit_space(
+
+def fit_spaces(
     corpus: DataFrame,
-    queries: Passages,
+    blocks: Sequence[Passages],
     vocabulary: Vocabulary,
     rank: int,
     oversampling: int = 8,
     power_iterations: int = 0,
     query_weight: float = 10.0,
-) -> LatentSpace:
-    """The randomised SVD of all passages of the corpus's encoded `terms` and of the queries.
-
-    The queries together count `query_weight` times as much as the corpus, or no direction would be
-    spent on them. Each task multiplies its passages with a random basis and back, and only those
-    sums leave it. The singular vectors follow from one such pass by the Nystroem formula (Tropp et
-    al., NIPS 2017); each power iteration sharpens them with one more.
+) -> list[LatentSpace]:
+    """For each block of queries, the randomised SVD of those and all passages of the corpus.
+
+    The corpus has encoded `terms`, of which a block's space knows those in its queries. These
+    together count `query_weight` times as much as the corpus, or no direction would be spent on
+    them. Each task multiplies its passages with a random basis and back, and only those sums leave
+    it. The singular vectors follow from one such pass (Tropp et al., NIPS 2017); each power
+    iteration sharpens them with one more. All blocks share the same passes.
     """
     corpus, size, dtype = corpus.select("terms"), vocabulary.size, vocabulary.dtype
 
@@ -143,23 +205,15 @@ def fit_space(
             total += Passages(rows["terms"], dtype).frequencies(size)
 
     in_corpus = sum_partitions(corpus, add_frequencies, (size,))
-    frequencies = in_corpus + queries.frequencies(size)
-    idf = np.log((frequencies[OTHER] + 1) / np.maximum(frequencies, 1)).astype(np.float32)
-    idf[OTHER] = 0
-
-    def add_products(total: np.ndarray, batches: Batches) -> None:
-        for rows in term_slices(batches):
-            _add_gram_product(total, Passages(rows["terms"], dtype), idf, basis)
-
-    sketch = np.random.default_rng(0).normal(size=(size, min(size, rank + oversampling)))
-    for _ in range(1 + power_iterations):
-        basis, of_queries = np.linalg.qr(sketch).Q.astype(np.float32), np.zeros(sketch.shape)
-        _add_gram_product(of_queries, queries, idf, basis)
-        of_corpus = sum_partitions(corpus, add_products, sketch.shape) / max(in_corpus[OTHER], 1)
-        sketch = idf[:, None] * (of_corpus + query_weight * of_queries / len(queries.owners))
-
-    values, rotation = np.linalg.eigh(basis.T @ sketch)
-    sound = values > 1e-6 * values[-1]
-    factor = sketch @ (rotation[:, sound] / np.sqrt(values[sound]))
-    vectors, singular_values, _ = np.linalg.svd(factor, full_matrices=False)
-    return LatentSpace(idf, vectors[:, :rank].astype(np.float32), singular_values[:rank])
+    sketches = [_Sketch(queries, in_corpus, rank + oversampling) for queries in blocks]
+
+    def whole_products() -> list[np.ndarray]:
+        products = _corpus_products(corpus, dtype, sketches, 1 / max(int(in_corpus[OTHER]), 1))
+        for sketch, product, queries in zip(sketches, products, blocks):
+            sketch.add_product(product, queries, query_weight / len(queries.owners))
+        return products
+
+    for _ in range(power_iterations):
+        for sketch, product in zip(sketches, whole_products()):
+            sketch.sharpen(product)
+    return [sketch.space(product, rank) for sketch, product in zip(sketches, whole_products())]
