@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, Prose, documents_of, odd_documents, odd_rows, table
+from tests.support.work import recorded
 from tripledger.llm.mixing import Mixture, rake
 
 ROWS, COLUMNS = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
@@ -69,6 +70,16 @@ def test_topics_are_found_and_shares_flattened_without_any_targets(spark):
     assert sorted(token_shares(plan, plan.probability, "topic")) == pytest.approx([1 / 3, 2 / 3])
 
 
+def test_the_sample_is_the_plans_draw_by_one_python_step_and_no_shuffle(spark):
+    prose = Prose(3)
+    rows = [(n, prose.text(), "eef"[n % 3], f"s{n % 4}") for n in range(400)]
+    mixture = Mixture(table(spark, DOCUMENTS, rows), smoothing=0.1)
+    with recorded(spark) as work:
+        kept = sorted(row.doc_id for row in mixture.sample().collect())
+    assert kept == sorted(row.doc_id for row in mixture.plan().where("sampled").collect())
+    assert len(list(work.nodes("ArrowEvalPython"))) == 1 and not list(work.nodes("Exchange"))
+
+
 def test_odd_rows_are_counted_and_drawn(spark):
     documents = odd_documents(spark)
     mixture = Mixture(documents)

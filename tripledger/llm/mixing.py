@@ -141,9 +141,9 @@ class Mixture:
             self._own_topic = F.col(topic_column)
         else:
             language_no = languages.category(F.col("lang"))
-            topic_of = fit_topics(rows, language_no, len(languages.shares), topics)
-            self._own_topic = topic_of(text_profile()["sketch"], language_no)
-            topic = topic_of(F.col("sketch"), language_no).cast("string")
+            clusters = fit_topics(rows, language_no, len(languages.shares), topics)
+            self._own_topic = clusters.of_text("text", language_no)
+            topic = clusters.of_sketch("sketch", language_no).cast("string")
             rows = materialize(rows.withColumn("topic", topic).drop("sketch"))
 
         self._documents, self._profiles, self._seed = documents, rows, seed

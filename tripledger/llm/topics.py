@@ -4,14 +4,15 @@ A document's longer words are hashed into a short vector, and spherical k-means
 groups those vectors. Each language's mean is taken off first, or the topics would be the languages.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.llm.batches import Batches, per_text, sum_partitions, text_or_empty
+from tripledger.llm.batches import Batches, per_text, sum_partitions, text_or_empty, text_slices
 from tripledger.llm.words import Words
 
 SKETCH_SIZE = 32
@@ -23,17 +24,20 @@ def _unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-30)
 
 
+def _sketches(words: Words) -> np.ndarray:
+    content = words.sizes() >= _CONTENT_BYTES
+    keys, owners = words.keys().view(np.int64)[content], words.owners()[content]
+    cells = owners * SKETCH_SIZE + (keys & (SKETCH_SIZE - 1))
+    sums = np.bincount(cells, np.sign(keys), len(words.counts) * SKETCH_SIZE)
+    return (127 * _unit_rows(sums.reshape(-1, SKETCH_SIZE))).round().astype(np.int8)
+
+
 def text_profile(text: Column | str = "text") -> Column:
     """A struct of a text's `tokens`, its words and one for its end, and its topic `sketch`."""
 
     def compute(texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        content = words.sizes() >= _CONTENT_BYTES
-        keys, owners = words.keys().view(np.int64)[content], words.owners()[content]
-        cells = owners * SKETCH_SIZE + (keys & (SKETCH_SIZE - 1))
-        sums = np.bincount(cells, np.sign(keys), len(texts) * SKETCH_SIZE)
-        sketches = (127 * _unit_rows(sums.reshape(-1, SKETCH_SIZE))).round().astype(np.int8)
-        fields = [pa.array(words.counts + 1), pa.array(map(bytes, sketches), pa.binary())]
+        fields = [pa.array(words.counts + 1), pa.array(map(bytes, _sketches(words)), pa.binary())]
         return pa.StructArray.from_arrays(fields, ["tokens", "sketch"])
 
     return per_text(compute, "tokens long, sketch binary", text_or_empty(text))
@@ -47,13 +51,40 @@ def _columns(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return ((_matrix(batch[0]), batch[1].to_numpy()) for batch in batches)
 
 
+class Topics(NamedTuple):
+    """Each language's mean sketch and each topic's centre. Of equally near ones the first wins."""
+
+    means: np.ndarray
+    centres: np.ndarray
+
+    def _nearest(self, sketches: np.ndarray, language: pa.Array) -> pa.Array:
+        centred = sketches - self.means[language.to_numpy()]
+        return pa.array((centred @ self.centres.T).argmax(axis=1))
+
+    def of_sketch(self, sketch: Column | str, language_no: Column) -> Column:
+        """The topic of a stored sketch."""
+
+        @F.arrow_udf("long")
+        def nearest(sketches: pa.Array, language: pa.Array) -> pa.Array:
+            return self._nearest(_matrix(sketches), language)
+
+        return nearest(sketch, language_no)
+
+    def of_text(self, text: Column | str, language_no: Column) -> Column:
+        """The topic of a text, in one function: a chain of two would take two workers a task."""
+
+        @F.arrow_udf("long")
+        def nearest(texts: pa.Array, language: pa.Array) -> pa.Array:
+            sketches = [_sketches(Words(texts[part])) for part in text_slices(texts)]
+            return self._nearest(np.concatenate(sketches), language)
+
+        return nearest(text_or_empty(text), language_no)
+
+
 def fit_topics(
     profiles: DataFrame, language_no: Column, languages: int, topics: int, passes: int = 4
-) -> Callable[[Column, Column], Column]:
-    """Cluster the `sketch` of all profiles. Returns the topic as a function of sketch and language.
-
-    `language_no` counts from 0 to `languages` - 1. Of equally near topics the first is taken.
-    """
+) -> Topics:
+    """Cluster the `sketch` of all profiles. `language_no` counts from 0 to `languages` - 1."""
     rows = profiles.select("sketch", language_no.alias("language_no"))
 
     def add_languages(sums: np.ndarray, batches: Batches) -> None:
@@ -71,10 +102,4 @@ def fit_topics(
 
     for _ in range(passes):
         centres = _unit_rows(sum_partitions(rows, add_topics, centres.shape))
-
-    @F.arrow_udf("long")
-    def nearest(sketches: pa.Array, language: pa.Array) -> pa.Array:
-        centred = _matrix(sketches) - means[language.to_numpy()]
-        return pa.array((centred @ centres.T).argmax(axis=1))
-
-    return nearest
+    return Topics(means, centres)
