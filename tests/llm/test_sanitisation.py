@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support.tables import assert_rows
+from tests.support.work import recorded
 from tripledger.llm.identifiers import HINT, find_identifiers
 from tripledger.llm.sanitisation import find_personal_data, sanitise
 
@@ -86,6 +87,19 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
         assert sorted(row.doc_id for row in found.collect()) == flagged
 
 
+def test_common_words_are_not_shuffled_when_risky_terms_fill_the_bitmap(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("tripledger.llm.sanitisation._FILTER_BITS", 6)
+    texts = [f"{verb} the name{n} at u{n}@x.test" for n in range(300) for verb in ("ask", "see")]
+    documents = documents_of(session, [*texts, *["ask the see at " * 100] * 500])
+    with recorded(session) as work:
+        found = find_personal_data(documents).selectExpr("doc_id", "spans.kind").collect()
+    assert dict(found) == {doc_id: ["term", "email"] for doc_id in range(600)}
+    # The other 500 texts have 200,000 words.
+    assert work.largest_task() < 10_000
+
+
 def test_odd_rows_copies_and_overlaps(spark):
     copy, both = "Ilse ilse@x.test", "4111111111111111@10.0.0.1"
     more = [(20, copy), (20, copy), (21, copy), (22, both), (23, LONG_TEXT + " a@x.test")]

@@ -10,6 +10,7 @@ occurs, or removed if even the stem does.
 
 import zlib
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ SPAN_KINDS = (*KINDS, TERM)
 STEM_CHARACTERS = 3
 
 _FILTER_BITS = 25
+# Tasks know at most so many of the commonest harmless terms by heart.
+_COMMON_TERMS = 1 << 18
 # The checksum keeps apart the spans of different texts that came with the same id.
 _DOCUMENT = ["doc_id", "text_crc32"]
 _MENTION_FIELDS = {
@@ -51,10 +54,12 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 class _TermFilter:
     """A bitmap of fixed size that passes the given terms and few others.
 
-    It only spares the shuffle rows that would find no partner. A join then decides exactly.
+    It only spares the shuffle rows that would find no partner. A join then decides exactly. Tens of
+    millions of terms fill the bitmap, but even then those in `stopped` do not pass.
     """
 
-    def __init__(self, terms: DataFrame) -> None:
+    def __init__(self, terms: DataFrame, stopped: Sequence[int] = ()) -> None:
+        self._stopped = pd.Index(stopped, np.int64)
         bit = F.shiftrightunsigned("term", 64 - _FILTER_BITS).alias("bit")
         filled = (
             terms.select(bit)
@@ -68,7 +73,8 @@ class _TermFilter:
     def passing(self, terms: np.ndarray) -> np.ndarray:
         """The positions of the terms that pass."""
         bit = (terms.view(np.uint64) >> (64 - _FILTER_BITS)).view(np.int64)
-        return np.flatnonzero(self._bits[bit >> 6] >> (bit & 63) & 1)
+        at = np.flatnonzero(self._bits[bit >> 6] >> (bit & 63) & 1)
+        return at[self._stopped.get_indexer(terms[at].view(np.int64)) < 0]
 
 
 def _mentions(documents: DataFrame, context_words: int) -> DataFrame:
@@ -126,9 +132,20 @@ def _disclosures(documents: DataFrame, mentions: DataFrame, min_texts: int) -> D
     return counted.groupBy("term", "with_term").agg(F.max(disclosure).alias("disclosure"))
 
 
-def _term_spans(documents: DataFrame, risky: DataFrame) -> DataFrame:
-    """Every occurrence of a risky word, with what may stand in its place."""
-    wanted = _TermFilter(risky)
+def _common_harmless_terms(mentions: DataFrame, risky: DataFrame) -> np.ndarray:
+    """Those that make up over one part in `_COMMON_TERMS` of the terms around all identifiers."""
+    total = mentions.agg(F.sum(F.size("terms"))).first()[0] or 0
+    counts = mentions.select(F.explode("terms").alias("term")).groupBy("term").count()
+    common = counts.where(F.col("count") > total // _COMMON_TERMS)
+    return common.join(risky, "term", "left_anti").toArrow()["term"].to_numpy()
+
+
+def _term_spans(documents: DataFrame, risky: DataFrame, harmless: np.ndarray) -> DataFrame:
+    """Every occurrence of a risky word, with what may stand in its place.
+
+    The common `harmless` words, which are most of any text, never leave their task.
+    """
+    wanted = _TermFilter(risky, stopped=harmless)
 
     def find(doc_ids: np.ndarray, texts: pa.Array) -> dict:
         words = Words(texts)
@@ -174,13 +191,13 @@ def find_personal_data(
     mentions = materialize(_mentions(documents, context_words))
     disclosures = _disclosures(documents, mentions, min_texts)
     risky = materialize(disclosures.where(F.col("disclosure") > max_disclosure).drop("disclosure"))
+    terms = _term_spans(documents, risky, _common_harmless_terms(mentions, risky))
     placeholder = F.format_string("[%s]", "kind").alias("replacement")
     identifiers = mentions.select(*_DOCUMENT, "start", "end", "kind", placeholder)
-    spans = identifiers.unionByName(_term_spans(documents, risky))
     order = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind")).alias("order")
     span = F.struct("start", order, "end", "kind", "replacement")
     return (
-        _outside_identifiers(spans)
+        _outside_identifiers(identifiers.unionByName(terms))
         .groupBy(_DOCUMENT)
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
         .withColumn("spans", F.transform("spans", lambda found: found.dropFields("order")))
