@@ -122,6 +122,21 @@ def test_gate_waits_for_a_task_however_old_its_file(spark, inputs, output):
     assert_rows(job.outcomes.current().drop("branch_id", "run_at"), [(2, 2, 0, "released")])
 
 
+def test_any_rewritten_file_is_read_again_but_a_table_that_only_grew_is_not(spark, inputs, output):
+    job = GateStream(spark, inputs, output)
+    task = {"branch_id": 1, "run_at": datetime(2024, 6, 1, 9), "task_no": 2, "success": True}
+    deliver(job, "extract_log", [task])
+    first = job.checkpoint()
+    run(job)
+    younger = deliver(job, "extract_log", [task])
+    run(job)
+    assert job.checkpoint() == first
+
+    deliver(job, "extract_log", [task, task | {"task_no": 1}]).replace(younger)
+    run(job)
+    assert_rows(job.outcomes.current().drop("branch_id", "run_at"), [(2, 2, 0, "released")])
+
+
 def test_a_waiting_manifest_is_released_once(spark, inputs, output):
     job = ArrivalStream(spark, inputs, output)
     body = json.dumps({"file_paths": ["a", "b", "a"], "run_date": None})

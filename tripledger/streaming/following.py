@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger.operators.catalog import in_parts, in_range_of
 from tripledger.operators.skew import look_up
 from tripledger.schemas import TABLE_SCHEMAS
-from tripledger.sources.folders import temporary_table
+from tripledger.sources.folders import child_names, matching_paths, temporary_table
 from tripledger.sources.stored import OrderedTable
 from tripledger.sources.tables import read_table
 
@@ -28,6 +28,12 @@ ROWS_PER_CORE = 250_000
 BYTES_PER_CORE = 64 << 20
 
 
+def logged_files(spark: SparkSession, logs: str) -> DataFrame:
+    """The `path`, modification `timestamp` and `batchId` of the files in a file source's logs."""
+    entries = spark.read.schema("path string, timestamp bigint, batchId bigint").json(logs).dropna()
+    return entries.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its results and its progress in a folder."""
 
@@ -108,14 +114,24 @@ class TableStream(StreamJob):
     def checkpoint(self) -> str:
         """A checkpoint for as long as the tables only gain files.
 
-        Spark never reads a path twice, so a table that was rewritten or moved must be read anew.
-        That shows in its oldest file.
+        Spark never reads a path twice. Once any file that it has read was rewritten or is gone,
+        the tables are therefore read anew, under the next checkpoint.
         """
+        root = f"{self.folder}/checkpoints"
+        last = max(map(int, filter(str.isdigit, child_names(self.spark, root))), default=0)
+        is_outdated = self._has_changed_files(f"{root}/{last}/sources/*/[0-9]*")
+        return f"{root}/{last + 1 if is_outdated else last}"
+
+    def _has_changed_files(self, logs: str) -> bool:
+        if not matching_paths(self.spark, logs):
+            return False
         paths = [f"{self.tables}/{table}.parquet" for table in self.follows]
-        files = (self.spark.read.load(p, "binaryFile", recursiveFileLookup=True) for p in paths)
-        oldest = F.hex(F.xxhash64(F.min(F.struct("modificationTime", "path", "length"))))
-        stamps = (listing.agg(oldest).first()[0] for listing in files)
-        return f"{self.folder}/checkpoints/{'-'.join(stamps)}"
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        present = listing.select("path", F.unix_millis("modificationTime"))
+        # The log writes a URI without a host with three slashes, the listing with one.
+        path = F.replace("path", F.lit(":///"), F.lit(":/"))
+        read = logged_files(self.spark, logs).select(path, "timestamp")
+        return not read.subtract(present).isEmpty()
 
     def start(self, every: str | None = None) -> StreamingQuery:
         for batch in self.accepted.batches()[-1:]:

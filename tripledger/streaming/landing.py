@@ -7,7 +7,7 @@ from tripledger.jobs.landing import WorkbookLanding
 from tripledger.jobs.steps import StrayFiles
 from tripledger.sources.folders import make_folder
 from tripledger.sources.workbooks import identify_landed, landed_files
-from tripledger.streaming.following import StreamJob
+from tripledger.streaming.following import StreamJob, logged_files
 
 
 class LandingStream(StreamJob):
@@ -39,7 +39,5 @@ class LandingStream(StreamJob):
     def _listed(self, micro_batch: int) -> DataFrame:
         """The files of a micro-batch as its checkpoint lists them, which spares a new listing."""
         log = f"{self.checkpoint()}/sources/0/{micro_batch}{{,.compact}}"
-        entries = self.spark.read.schema("path string, batchId bigint").json(log)
-        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-        own = entries.where(F.col("batchId") == micro_batch)
-        return identify_landed(own.select(path.alias("path"), F.lit(b"").alias("content")))
+        own = logged_files(self.spark, log).where(F.col("batchId") == micro_batch)
+        return identify_landed(own.select("path", F.lit(b"").alias("content")))
