@@ -1,5 +1,7 @@
 """The latent space against dense linear algebra, and leaks planted in an invented corpus."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -84,6 +86,31 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark):
     assert_rows(found.select("doc_id", "item_id", "kind"), expected)
 
 
+def test_swapped_rare_words_and_short_excerpts_are_found_as_if_every_place_were_checked(spark):
+    prose = Prose(4)
+    items = [prose.words(prose.random.randint(24, 90)) for _ in range(30)]
+    texts = [prose.text(0, 200) for _ in range(100)]
+    counts, excerpts = Counter(" ".join(texts).split()), set()
+    # These corrupted copies of the items are made up for the test.
+    for item, words in enumerate(items):
+        rarest = sorted(range(len(words)), key=lambda at: counts[words[at]])
+        for share in 0.25, 0.33, 0.4:
+            swapped = rarest[: int(share * len(words))]
+            plant = " ".join("synonym" if at in swapped else word for at, word in enumerate(words))
+            texts.append(f"{prose.text(0, 40)} {plant} {prose.text(0, 40)}")
+        excerpts.add((len(texts), item))
+        texts.append(f"{prose.text(0, 40)} {' '.join(words[7:20])} {prose.text(0, 40)}")
+    documents = documents_of(spark, texts)
+    benchmark = table(spark, BENCHMARK, enumerate(map(" ".join, items)))
+
+    everywhere = find_leaks(documents, benchmark, Settings(relative_cosine=-np.inf))
+    expected = {row[:2] for row in everywhere.collect()}
+    assert excerpts < expected and len(expected) > 100
+    assert {row[:2] for row in find_leaks(documents, benchmark).collect()} == expected
+    kept = {row.doc_id for row in drop_leaks(documents, benchmark).collect()}
+    assert kept == set(range(len(texts))) - {doc_id for doc_id, _ in expected}
+
+
 def test_blocks_share_the_scans_of_the_corpus_and_find_what_each_finds_alone(spark, tmp_path):
     prose = Prose(3)
     items = [prose.text(30, 50) for _ in range(40)]

@@ -4,6 +4,9 @@ Passages of the corpus and of the benchmark are put into one latent semantic spa
 cosine with one of an item is high enough makes its surroundings a candidate. A candidate counts if
 its longest common subsequence of words covers most of the item, or a good part of it and the
 item's answer is there too, or if it holds a long unbroken run of the item's words.
+
+A paraphrase that swaps an item's rarest words can pass these checks at any cosine. So every place
+with enough of the item's words to pass them is a candidate as well.
 """
 
 import math
@@ -17,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripledger.llm.batches import Batches, map_batches, map_texts, per_text, steps, text_or_empty
+from tripledger.llm.batches import (
+    Batches,
+    map_batches,
+    map_texts,
+    per_text,
+    runs,
+    steps,
+    text_or_empty,
+)
 from tripledger.llm.latent import (
     STRIDE,
     LatentSpace,
@@ -27,6 +38,7 @@ from tripledger.llm.latent import (
     fit_spaces,
     term_slices,
 )
+from tripledger.llm.overlap import RareWordSearch, RunSearch
 from tripledger.sources.folders import materialize, temporary_table
 from tripledger.sources.stored import empty_table
 
@@ -87,13 +99,14 @@ class _Checker:
     def __init__(self, item: _Item, space: LatentSpace, limits: Settings) -> None:
         self.item_id, self.terms, self.answer = item
         idf = space.idf[space.numbers[item.terms]]
-        self._rarity, self._limits = dict(zip(item.terms, idf.tolist())), limits
+        self.rarity, self._limits = dict(zip(item.terms, idf.tolist())), limits
+        slack = STRIDE + len(self.terms) // 4
+        self.reach = slack, len(self.terms) + len(self.answer) + slack
 
     def judge(self, document: np.ndarray, start: int) -> tuple[str, float, float] | None:
         """The kind of leak and the shares of item and answer, if the item is near word `start`."""
-        limits, slack = self._limits, STRIDE + len(self.terms) // 4
-        end = start + len(self.terms) + len(self.answer) + slack
-        nearby = document[max(0, start - slack) : end].tolist()
+        limits, (before, after) = self._limits, self.reach
+        nearby = document[max(0, start - before) : start + after].tolist()
         common = common_subsequence(self.terms, nearby)
         if common < min(limits.common_words, len(self.terms)):
             return None
@@ -106,9 +119,14 @@ class _Checker:
             return EXCERPT, share, answer_share
         return None
 
+    def strides_around(self, document: np.ndarray, start: int) -> np.ndarray:
+        """The whole strides that hold the words which `judge` reads."""
+        before, after = (words + -words % STRIDE for words in self.reach)
+        return document[max(0, start - before) : start + after]
+
     def _has_rare_words(self, terms: list[int]) -> bool:
-        shared = sum(map(self._rarity.get, self._rarity.keys() & terms))
-        return shared >= self._limits.rare_words * sum(self._rarity.values())
+        shared = sum(map(self.rarity.get, self.rarity.keys() & terms))
+        return shared >= self._limits.rare_words * sum(self.rarity.values())
 
     def _runs(self, terms: list[int]) -> set[tuple[int, ...]]:
         return set(zip(*(terms[first:] for first in range(self._limits.excerpt_words))))
@@ -127,26 +145,44 @@ def _item_blocks(rows: pa.Table, limits: Settings) -> tuple[Vocabulary, list[lis
 
 
 class _Retriever:
-    """Compares passages with the items' passages as the latent space renders those."""
+    """Compares passages with the items' passages, in the latent space and by their words."""
 
-    def __init__(self, space: LatentSpace, queries: Passages, relative_cosine: float) -> None:
+    def __init__(
+        self, space: LatentSpace, queries: Passages, checkers: list[_Checker], limits: Settings
+    ) -> None:
         coordinates, lengths = space.project(queries)
         retained = np.maximum(np.linalg.norm(coordinates, axis=1), 1e-6)
         self._space, self._items, self._offsets = space, queries.owners, queries.offsets
         self._directions = (coordinates / retained[:, None]).T
         # A passage of length n that holds a query whole has a cosine of lengths * retained / n.
-        self._floors = relative_cosine * lengths * retained
+        self._floors = limits.relative_cosine * lengths * retained
+        terms, rarities, reaches = zip(*((own.terms, own.rarity, own.reach) for own in checkers))
+        self._searches = (
+            RareWordSearch(rarities, reaches, limits.rare_words),
+            RunSearch(terms, limits.excerpt_words),
+        )
 
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """The text, the item, the word where the item would start, and the cosine of each hit."""
+    def candidates(self, passages: Passages, texts: list[np.ndarray]) -> Iterator[tuple]:
+        """The text, the item and the word where the item would start, of each hit."""
         coordinates, lengths = self._space.project(passages)
         for part in steps(len(lengths), 1 + _COSINES_AT_ONCE // len(self._floors)):
             cosines = coordinates[part] @ self._directions
             hits = np.flatnonzero(cosines * lengths[part, None] >= self._floors)
             passage, query = np.divmod(hits, len(self._floors))
             starts = passages.offsets[part][passage] - self._offsets[query]
-            found = passages.owners[part][passage], self._items[query], starts, cosines.flat[hits]
+            found = passages.owners[part][passage], self._items[query], starts
             yield from zip(*(values.tolist() for values in found))
+        words, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+        for search in self._searches:
+            for items, starts in search.places(words, bounds):
+                owners = np.searchsorted(bounds, starts, "right") - 1
+                yield from zip(owners.tolist(), items.tolist(), (starts - bounds[owners]).tolist())
+
+    def cosines(self, surroundings: Passages, items: Sequence[int]) -> Iterator[float]:
+        """For each of some texts, the highest cosine of its passages with those of its item."""
+        coordinates, _ = self._space.project(surroundings)
+        for own, item in zip(runs(surroundings.owners), items):
+            yield float((coordinates[own] @ self._directions[:, self._items == item]).max())
 
 
 class _Detector(NamedTuple):
@@ -165,22 +201,26 @@ class _Detector(NamedTuple):
         encoded = (encode([np.array(item.terms, dtype) for item in items]) for items in blocks)
         queries = [Passages(terms, dtype) for terms in encoded]
         spaces = fit_spaces(corpus, queries, vocabulary, limits.rank)
-        return cls(
-            vocabulary,
-            [_Retriever(space, own, limits.relative_cosine) for space, own in zip(spaces, queries)],
-            [[_Checker(item, space, limits) for item in own] for space, own in zip(spaces, blocks)],
-        )
+        checkers = [
+            [_Checker(item, space, limits) for item in own] for space, own in zip(spaces, blocks)
+        ]
+        retrievers = [_Retriever(*own, limits) for own in zip(spaces, queries, checkers)]
+        return cls(vocabulary, retrievers, checkers)
 
     def leaks(self, encoded: pa.Array) -> Iterator[tuple]:
         """The number of the text, the item's id and the `_FINDINGS` of every place that leaks."""
         passages = Passages(encoded, self.vocabulary.dtype)
         texts = [np.frombuffer(terms, self.vocabulary.dtype) for terms in encoded.to_pylist()]
         for retriever, checkers in zip(self.retrievers, self.checkers):
-            cosines = {}
-            for *place, cosine in retriever.candidates(passages):
-                cosines[tuple(place)] = max(cosine, cosines.get(tuple(place), cosine))
-            for (text, item, start), cosine in cosines.items():
-                if found := checkers[item].judge(texts[text], start):
+            leaks = [
+                (text, item, checkers[item].strides_around(texts[text], start), found)
+                for text, item, start in set(retriever.candidates(passages, texts))
+                if (found := checkers[item].judge(texts[text], start))
+            ]
+            if leaks:
+                _, items, around, _ = zip(*leaks)
+                cosines = retriever.cosines(Passages(encode(around), self.vocabulary.dtype), items)
+                for (text, item, _, found), cosine in zip(leaks, cosines):
                     yield text, checkers[item].item_id, cosine, *found
 
     def search(self, corpus: DataFrame, schema: str) -> DataFrame:
