@@ -70,6 +70,43 @@ def test_topics_are_found_and_shares_flattened_without_any_targets(spark):
     assert sorted(token_shares(plan, plan.probability, "topic")) == pytest.approx([1 / 3, 2 / 3])
 
 
+@pytest.mark.parametrize("by_joins", [False, True])
+def test_hundreds_of_small_sources_each_get_their_own_target(spark, monkeypatch, by_joins):
+    if by_joins:
+        monkeypatch.setattr("tripledger.llm.mixing._CELLS_IN_MEMORY", 0)
+    sizes = [("hot", 2_000), (None, 20), *((f"s{n}", 10 + n % 7) for n in range(300))]
+    cells = [
+        ("w " * (size * times - 1), lang, source, "x")
+        for source, size in sizes
+        for lang, times in [("common", 249), ("rare", 1)]
+    ]
+    rows = [(n, *cell) for n, cell in enumerate(cells)]
+    documents = table(spark, f"{DOCUMENTS}, subject string", rows)
+    mixture = Mixture(documents, keep_share=0.1, topic_column="subject")
+    plan = mixture.plan().toPandas()
+
+    assert (plan.tokens * plan.probability).sum() == pytest.approx(0.1 * plan.tokens.sum())
+    for column in "source", "lang":
+        flattened = plan.fillna("null").groupby(column).tokens.sum() ** 0.7
+        found = token_shares(plan.fillna("null"), plan.probability, column)
+        assert found.to_dict() == pytest.approx((flattened / flattened.sum()).to_dict())
+    kept = mixture.sample()
+    assert kept.columns == documents.columns
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(plan.doc_id[plan.sampled])
+
+
+def test_a_stray_document_is_kept_whole_unless_its_share_must_be_exact(spark, caplog):
+    rows = [(0, "", "e", "stray"), *((n, "w " * 999, "e", "big") for n in range(1, 101))]
+    documents = table(spark, DOCUMENTS, rows)
+    plan = Mixture(documents, topic_column="lang").plan().toPandas()
+    assert (plan.tokens * plan.probability).sum() == pytest.approx(0.6 * plan.tokens.sum())
+    assert plan.probability[plan.doc_id == 0].item() == 1 and "kept whole" in caplog.text
+
+    plan = Mixture(documents, topic_column="lang", max_shortfall=0).plan().toPandas()
+    stray = token_shares(plan, plan.probability, "source")["stray"]
+    assert stray == pytest.approx(1 / (1 + 100_000**0.7)) and "limit the mix" in caplog.text
+
+
 def test_the_sample_is_the_plans_draw_by_one_python_step_and_no_shuffle(spark):
     prose = Prose(3)
     rows = [(n, prose.text(), "eef"[n % 3], f"s{n % 4}") for n in range(400)]

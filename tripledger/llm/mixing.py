@@ -10,50 +10,81 @@ import functools
 import logging
 import operator
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from contextlib import ExitStack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm.batches import unit_hash
 from tripledger.llm.topics import fit_topics, text_profile
-from tripledger.sources.folders import materialize
+from tripledger.operators.skew import look_up_salted
+from tripledger.sources.folders import materialize, temporary_table
 
 logger = logging.getLogger(__name__)
 
 DIMENSIONS = ("source", "lang", "topic")
-# Values without a target and with a smaller share of the tokens are raked as one category. That
-# keeps the raking stable, and its table small even if there are millions of sources.
-MIN_SHARE = 0.005
+# Up to so many cells are raked in memory, and up to so many factors are written into the query.
+# More of them stay in tables and are joined, with the same result.
+_CELLS_IN_MEMORY = 1 << 18
+_LITERAL_FACTORS = 256
+_MAX_ITERATIONS, _TOLERANCE = 500, 1e-9
+_UNMET = "the targets cannot all be met; a share is off by %.2g"
 
 Targets = Mapping[str, Mapping[str, float]]
+# For each dimension, a table with a row per `category`.
+Marginals = dict[str, DataFrame]
 
 
-class Marginal(NamedTuple):
-    """The target `shares` of a dimension: first that of all other values, then of each named."""
-
-    values: list[str]
-    shares: np.ndarray
-
-    def category(self, value: Column) -> Column:
-        """A value's place in `shares`."""
-        values = F.lit(self.values).cast("array<string>")
-        return F.coalesce(F.array_position(values, value.cast("string")), F.lit(0)).cast("int")
+def _category(value: Column, given: Mapping[str, float] | None) -> Column:
+    """A key for each value. It is empty for null and for those that given targets do not name."""
+    value = value.cast("string")
+    named = value if given is None else F.when(value.isin(list(given)), value)
+    return F.coalesce(F.concat(F.lit("="), named), F.lit(""))
 
 
 def _marginal(
-    rows: DataFrame, column: str, total: int, given: Mapping[str, float] | None, smoothing: float
-) -> Marginal:
-    """The given shares of the values that occur, or else the corpus's own shares flattened."""
-    shares = rows.groupBy(column).agg((F.sum("tokens") / total).alias("share")).dropna()
+    cells: DataFrame, column: str, given: Mapping[str, float] | None, smoothing: float
+) -> DataFrame:
+    """Each category's `supply` of tokens and `weight`: its given share, or its own flattened."""
+    supplies = cells.groupBy(F.col(column).alias("category")).agg(F.sum("tokens").alias("supply"))
     if given is None:
-        own = dict(sorted(shares.where(F.col("share") >= MIN_SHARE).collect()))
-        flattened, named = np.array(list(own.values())) ** smoothing, sum(own.values())
-        return Marginal(list(own), np.append(1 - named, flattened * named / (flattened.sum() or 1)))
-    values = sorted(row[0] for row in shares.where(F.col(column).isin(list(given))).collect())
-    rest = 1 - sum(given.values())
-    return Marginal(values, np.array([rest, *(given[value] for value in values)], float))
+        return supplies.withColumn("weight", F.pow("supply", F.lit(smoothing)))
+    shares = {"": 1 - sum(given.values())} | {f"={value}": own for value, own in given.items()}
+    weights = F.lit([float(share) if share > _TOLERANCE else 0.0 for share in shares.values()])
+    place = F.array_position(F.lit(list(shares)), F.col("category")).cast("int")
+    return supplies.withColumn("weight", weights[place - 1])
+
+
+def _with_quotas(
+    marginals: Marginals, asked: float, shortfalls: Mapping[str, float]
+) -> tuple[float, Marginals]:
+    """The tokens of the mix, `asked` if the supplies allow, and each category's `quota` of them.
+
+    A quota is the weight times a scale, or the whole supply if that is less. The mix ends where
+    the categories that have run out would pass the dimension's shortfall, as a share of its weight.
+    """
+    budget, curves = asked, {}
+    for name, marginal in marginals.items():
+        # Equal supplies run out together, so n tokens give at most the root of 2n of these rows.
+        levels = marginal.where("weight > 0").groupBy(F.expr("supply / weight AS scale"))
+        levels = levels.sum("supply", "weight").toArrow().sort_by("scale")
+        scales, supplies, weights = (np.append(0, column) for column in levels.columns)
+        spent = np.cumsum(weights)
+        sizes = np.cumsum(supplies) + scales * (spent[-1] - spent)
+        budget = min(budget, sizes[np.argmax(spent > shortfalls[name] * spent[-1])])
+        curves[name] = sizes, scales
+    if budget < asked * (1 - _TOLERANCE):
+        logger.warning("scarce values limit the mix to %.0f of %.0f tokens", budget, asked)
+    quotas = {}
+    for name, (sizes, scales) in curves.items():
+        if np.any(sizes[1:] < budget * (1 - _TOLERANCE)):
+            logger.warning("the scarcest values of %s are kept whole but miss their target", name)
+        quota = F.least("supply", F.col("weight") * float(np.interp(budget, sizes, scales)))
+        quotas[name] = marginals[name].withColumn("quota", quota).drop("weight")
+    return float(budget), quotas
 
 
 def rake(
@@ -61,8 +92,8 @@ def rake(
     tokens: np.ndarray,
     shares: Sequence[np.ndarray],
     keep_share: float,
-    max_iterations: int = 500,
-    tolerance: float = 1e-9,
+    max_iterations: int = _MAX_ITERATIONS,
+    tolerance: float = _TOLERANCE,
 ) -> list[np.ndarray]:
     """The factors of each dimension's categories, for cells with these categories and tokens.
 
@@ -77,7 +108,9 @@ def rake(
     limits = (np.min(s[w > 0] / w[w > 0]) for s, w in zip(supplies, shares))
     budget = min(keep_share * tokens.sum(), *limits)
 
-    factors = [(wanted > 0).astype(float) for wanted in shares]
+    # A category that is needed whole starts at the highest factor, which it would only creep to.
+    whole = [w * budget > s * (1 - tolerance) for s, w in zip(supplies, shares)]
+    factors = [np.where(own, 1 / tolerance, wanted > 0) for own, wanted in zip(whole, shares)]
     for _ in range(max_iterations):
         error = 0.0
         for own, wanted, factor in zip(cells, shares, factors):
@@ -89,10 +122,86 @@ def rake(
         if error < tolerance:
             break
     else:
-        logger.warning("the targets cannot all be met; a share is off by %.2g", error)
+        logger.warning(_UNMET, error)
     return factors
 
 
+def _rake_in_memory(cells: DataFrame, quotas: Marginals, budget: float) -> Marginals:
+    """The categories with their `factor`."""
+    table, marginals = cells.toArrow(), {name: own.toArrow() for name, own in quotas.items()}
+    numbers = [np.asarray(pc.index_in(table[d], own["category"])) for d, own in marginals.items()]
+    tokens, wanted = table["tokens"].to_numpy(), [m["quota"].to_numpy() for m in marginals.values()]
+    factors = rake(numbers, tokens, wanted, budget / max(tokens.sum(), 1))
+    return {
+        name: cells.sparkSession.createDataFrame(own.append_column("factor", pa.array(factor)))
+        for (name, own), factor in zip(marginals.items(), factors)
+    }
+
+
+def _rake_by_joins(cells: DataFrame, quotas: Marginals, budget: float) -> Marginals:
+    """The categories with their `factor`, by the steps of `rake` on tables of any size."""
+    quota, expected, highest = F.col("quota"), F.col("expected"), F.lit(1 / _TOLERANCE)
+    is_whole = quota > F.col("supply") * (1 - _TOLERANCE)
+    first = F.when(is_whole, highest).otherwise((quota > 0).cast("double"))
+    rescaled = F.col("factor") * F.coalesce(F.try_divide(quota, expected), F.lit(1.0))
+    step = {"factor": F.least(highest, rescaled), "error": F.abs(expected - quota) / (budget or 1)}
+    factors = {name: own.withColumn("factor", first) for name, own in quotas.items()}
+    lookups = {name: _Factors(own) for name, own in factors.items()}
+    with ExitStack() as stack:
+        stored = {name: stack.enter_context(ExitStack()) for name in DIMENSIONS}
+        for _ in range(_MAX_ITERATIONS):
+            error = 0.0
+            for name in DIMENSIONS:
+                rows = _with_chance(cells, lookups, {d: F.col(d) for d in DIMENSIONS}, DIMENSIONS)
+                kept = F.sum(F.col("tokens") * F.col("_chance")).alias("expected")
+                sums = rows.groupBy(F.col(name).alias("category")).agg(kept)
+                updated = factors[name].drop("expected").join(sums, "category").withColumns(step)
+                with stored[name].pop_all():
+                    factors[name] = stored[name].enter_context(temporary_table(updated))
+                lookups[name] = _Factors(factors[name])
+                error = max(error, factors[name].agg(F.max("error")).first()[0])
+            if error < _TOLERANCE:
+                break
+        else:
+            logger.warning(_UNMET, error)
+        return {name: materialize(own) for name, own in factors.items()}
+
+
+class _Factors:
+    """Gives rows the factor of their category in one dimension, or null for an unknown one."""
+
+    def __init__(self, marginal: DataFrame) -> None:
+        self._table = marginal.select("category", "supply", "factor")
+        self._first = self._table.take(_LITERAL_FACTORS + 1)
+
+    def add_to(
+        self, rows: DataFrame, column: str, category: Column, scatter_by: Sequence[str]
+    ) -> DataFrame:
+        """The rows with the factor as `column`. A join spreads a hot category by `scatter_by`."""
+        if len(self._first) <= _LITERAL_FACTORS:
+            keys = F.lit([row.category for row in self._first]).cast("array<string>")
+            factors = F.lit([row.factor for row in self._first]).cast("array<double>")
+            return rows.withColumn(column, F.map_from_arrays(keys, factors)[category])
+        keyed = rows.withColumn("_category", category)
+        table = self._table.toDF("_category", "_supply", column)
+        joined = look_up_salted(keyed, table, ["_category"], "_supply", scatter_by)
+        return joined.drop("_category", "_supply")
+
+
+def _with_chance(
+    rows: DataFrame,
+    factors: Mapping[str, _Factors],
+    categories: Mapping[str, Column],
+    scatter_by: Sequence[str],
+) -> DataFrame:
+    """The rows with their probability as `_chance`."""
+    columns = [f"_{name}_factor" for name in DIMENSIONS]
+    for name, column in zip(DIMENSIONS, columns):
+        rows = factors[name].add_to(rows, column, categories[name], scatter_by)
+    product = F.coalesce(functools.reduce(operator.mul, map(F.col, columns)), F.lit(0.0))
+    return rows.withColumn("_chance", F.least(F.lit(1.0), product)).drop(*columns)
+
+
 def _profiles(documents: DataFrame, topic_column: str | None) -> DataFrame:
     labels = {"source": "source", "lang": "lang"}
     if topic_column:
@@ -110,9 +219,14 @@ class Mixture:
     name gets the corpus's own shares to the power `smoothing`, which evens them out. Without a
     `topic_column`, the documents are clustered into so many `topics`.
 
-    A null value is among the unnamed ones. A null or empty text is one token, and a long one counts
-    in full. The draw is a hash of `doc_id` and `seed`, so a retry or a repeated row draws the same.
-    An empty table gives an empty plan and sample.
+    Every value of such a dimension has its own target, however small or many they are. If one has
+    too few tokens for it, the mix shrinks below `keep_share`, with a warning. So that a stray
+    document does not shrink it to almost nothing, the scarcest values are kept whole instead while
+    their targets add up to at most `max_shortfall`. That is logged too; with 0 it never happens.
+
+    Null is a value that `targets` cannot name. A null or empty text is one token, and a long one
+    counts in full. The draw is a hash of `doc_id` and `seed`, so a retry or a repeated row draws
+    the same. An empty table gives an empty plan and sample.
     """
 
     def __init__(
@@ -124,48 +238,55 @@ class Mixture:
         topic_column: str | None = None,
         topics: int = 8,
         seed: int = 0,
+        max_shortfall: float = 0.001,
     ) -> None:
         targets = targets or {}
         if unknown := set(targets) - set(DIMENSIONS):
             raise ValueError(f"there are no targets for {sorted(unknown)}, only for {DIMENSIONS}")
         if not 0 < keep_share <= 1:
             raise ValueError("keep_share must be above 0 and at most 1")
+        if not 0 <= max_shortfall < 1:
+            raise ValueError("max_shortfall must be at least 0 and below 1")
         rows = _profiles(documents, topic_column)
-        total = rows.agg(F.sum("tokens")).first()[0] or 1
-
-        def marginal(column: str) -> Marginal:
-            return _marginal(rows, column, total, targets.get(column), smoothing)
-
-        languages = marginal("lang")
         if topic_column:
             self._own_topic = F.col(topic_column)
         else:
-            language_no = languages.category(F.col("lang"))
-            clusters = fit_topics(rows, language_no, len(languages.shares), topics)
+            languages = sorted(row[0] for row in rows.select("lang").dropna().distinct().collect())
+            place = F.array_position(F.lit(languages).cast("array<string>"), F.expr("string(lang)"))
+            language_no = F.coalesce(place, F.lit(0)).cast("int")
+            clusters = fit_topics(rows, language_no, len(languages) + 1, topics)
             self._own_topic = clusters.of_text("text", language_no)
             topic = clusters.of_sketch("sketch", language_no).cast("string")
             rows = materialize(rows.withColumn("topic", topic).drop("sketch"))
 
-        self._documents, self._profiles, self._seed = documents, rows, seed
-        self._marginals = marginal("source"), languages, marginal("topic")
-        categories = (m.category(F.col(d)).alias(d) for m, d in zip(self._marginals, DIMENSIONS))
-        *cells, tokens = map(np.asarray, rows.groupBy(*categories).sum("tokens").toArrow().columns)
-        self._factors = rake(cells, tokens, [m.shares for m in self._marginals], keep_share)
+        self._documents, self._profiles, self._targets, self._seed = documents, rows, targets, seed
+        categories = (_category(F.col(d), targets.get(d)).alias(d) for d in DIMENSIONS)
+        cells = materialize(rows.groupBy(*categories).agg(F.sum("tokens").alias("tokens")))
+        count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+        marginals = {d: _marginal(cells, d, targets.get(d), smoothing) for d in DIMENSIONS}
+        shortfalls = {d: max_shortfall if targets.get(d) is None else 0 for d in DIMENSIONS}
+        budget, quotas = _with_quotas(marginals, keep_share * (total or 0), shortfalls)
+        fit = _rake_in_memory if count <= _CELLS_IN_MEMORY else _rake_by_joins
+        self._factors = {name: _Factors(own) for name, own in fit(cells, quotas, budget).items()}
 
-    def _probability(self, topic: Column) -> Column:
-        dimensions = zip(self._factors, self._marginals, [F.col("source"), F.col("lang"), topic])
-        factors = (F.lit(factors.tolist())[m.category(value)] for factors, m, value in dimensions)
-        return F.least(F.lit(1.0), functools.reduce(operator.mul, factors))
+    def _with_chance(self, rows: DataFrame, topic: Column) -> DataFrame:
+        values = zip(DIMENSIONS, [F.col("source"), F.col("lang"), topic])
+        categories = {name: _category(value, self._targets.get(name)) for name, value in values}
+        return _with_chance(rows, self._factors, categories, ["doc_id"])
 
-    def _is_drawn(self, topic: Column) -> Column:
-        return unit_hash("doc_id", F.lit(self._seed)) < self._probability(topic)
+    def _is_drawn(self) -> Column:
+        return unit_hash("doc_id", F.lit(self._seed)) < F.col("_chance")
 
     def plan(self) -> DataFrame:
         """For every row: `doc_id`, the three dimensions, `tokens`, `probability` and `sampled`."""
-        topic = F.col("topic")
-        decision = {"probability": self._probability(topic), "sampled": self._is_drawn(topic)}
-        return self._profiles.select("doc_id", *DIMENSIONS, "tokens").withColumns(decision)
+        rows = self._with_chance(self._profiles, F.col("topic"))
+        decision = F.col("_chance").alias("probability"), self._is_drawn().alias("sampled")
+        return rows.select("doc_id", *DIMENSIONS, "tokens", *decision)
 
     def sample(self) -> DataFrame:
-        """The sampled rows with all their columns. This is a filter, so no text is shuffled."""
-        return self._documents.where(self._is_drawn(self._own_topic))
+        """The sampled rows with all their columns.
+
+        No text is shuffled unless a dimension has more factors than Spark will broadcast.
+        """
+        rows = self._with_chance(self._documents, self._own_topic)
+        return rows.where(self._is_drawn()).drop("_chance")
