@@ -79,6 +79,16 @@ def test_a_term_that_points_to_one_entity_is_hidden_everywhere(spark):
     assert [found[n].text for n in range(20, len(texts))] == ["Zed [email]", *texts[21:]]
 
 
+def test_a_term_counts_however_far_from_the_identifier_it_stands(spark):
+    body = "ask the marshal today " * 30
+    letters = [f"Ilvane {body}note{n} Quorvax a@x.test" for n in range(6)]
+    letters += [f"Ilvane Quorvax {body}note{n} a@x.test or a@x.test" for n in range(6, 10)]
+    texts = with_background(*letters)
+    hidden = (re.sub("Ilvane|Quorvax", "", text).replace("a@x.test", "[email]") for text in texts)
+    found = sanitise(documents_of(spark, texts)).select("doc_id", "text")
+    assert_rows(found, list(enumerate(hidden)))
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 63 documents, 2 have the number and 4 have "velk": 1 + log(2 / 4) / log(64 / 2) is 0.8.
     texts = with_background("velk +1 555 010 0199", "+1-555-010-0199 velk", "velk", "a velk")[:63]

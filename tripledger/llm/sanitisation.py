@@ -3,13 +3,12 @@
 This is information-theoretic sanitisation (Sanchez and Batet, "C-sanitized", JASIST 2016). The
 protected entities are the identifiers found in the corpus. An entity c carries -log p(c) of
 information, and a term t tells log p(c | t) / p(c) of it, with probabilities taken as shares of
-all documents. The ratio of the two is the term's *disclosure*: 1 if it occurs only beside c, 0 if
+all documents. The ratio of the two is the term's *disclosure*: 1 if it occurs only with c, 0 if
 it is independent of c. A term that discloses too much is generalised to its stem wherever it
 occurs, or removed if even the stem does.
 """
 
 import zlib
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -77,23 +76,20 @@ class _TermFilter:
         return at[self._stopped.get_indexer(terms[at].view(np.int64)) < 0]
 
 
-def _mentions(documents: DataFrame, context_words: int) -> DataFrame:
-    """Every identifier, with the terms around it. A document lists a term once for each entity."""
+def _mentions(documents: DataFrame) -> DataFrame:
+    """Every identifier. The first of a document lists all the terms of that document, once each."""
 
     def find(doc_ids: np.ndarray, texts: pa.Array) -> dict:
         hinted = np.flatnonzero(pc.match_substring_regex(texts, HINT))
         words, found = Words(texts.take(hinted)), []
-        (starts, ends), terms = words.spans(), np.stack(_terms(words), axis=1)
+        terms = np.stack(_terms(words), axis=1)
         for row, first, last in zip(hinted, words.bounds, words.bounds[1:]):
-            text, listed = texts[row].as_py(), defaultdict(set)
+            text = texts[row].as_py()
             checksum = zlib.crc32(text.encode())
-            for kind, start, end, value in find_identifiers(text):
-                before = max(0, np.searchsorted(ends[first:last], start, "right") - context_words)
-                after = np.searchsorted(starts[first:last], end) + context_words
+            for number, (kind, start, end, value) in enumerate(find_identifiers(text)):
                 entity = xxhash.xxh128_digest(f"{kind}:{value}")
-                near = set(terms[first:last][before:after].ravel().tolist()) - listed[entity]
-                listed[entity] |= near
-                found.append((doc_ids[row], checksum, kind, start, end, entity, list(near)))
+                own = [] if number else np.unique(terms[first:last]).tolist()
+                found.append((doc_ids[row], checksum, kind, start, end, entity, own))
         return {name: [row[i] for row in found] for i, name in enumerate(_MENTION_FIELDS)}
 
     return map_texts(documents, find, ", ".join(map(" ".join, _MENTION_FIELDS.items())))
@@ -114,26 +110,54 @@ def _document_counts(documents: DataFrame, wanted: _TermFilter) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("count").alias("with_term"))
 
 
-def _disclosures(documents: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    """Each `term`'s greatest `disclosure` of an entity that it is beside in `min_texts` texts."""
-    pairs = materialize(
-        mentions.select("entity", "text_crc32", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_crc32").alias("texts"))
+def _risky_terms(
+    documents: DataFrame, mentions: DataFrame, max_disclosure: float, min_texts: int
+) -> DataFrame:
+    """Each `term` that discloses too much of an entity with which it shares `min_texts` texts."""
+    with_entity, texts = F.count_distinct(*_DOCUMENT), F.count_distinct("text_crc32").alias("texts")
+    # One more document keeps the information of an entity that is in all of them above zero.
+    information = F.log((documents.count() + 1) / with_entity).alias("information")
+    entities = materialize(
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("mentions"), information, texts)
         .where(F.col("texts") >= min_texts)
+        .drop("texts")
+    )
+    # A term that is in more documents is harmless even if it goes with every mention of the entity.
+    # Leaving those out early spares most pairs of a document's entities and terms.
+    ceiling = F.col("mentions") * F.exp((1 - max_disclosure) * F.col("information")) + 1
+    held = mentions.select(*_DOCUMENT, "entity")
+    holders = materialize(
+        look_up_salted(held, entities, ["entity"], "mentions", ["doc_id"])
+        .dropna()
+        .withColumn("ceiling", ceiling)
+        .groupBy(_DOCUMENT)
+        .agg(F.collect_set(F.struct("ceiling", "entity", "information")).alias("own"))
+    )
+    listed = mentions.where(F.size("terms") > 0).select(*_DOCUMENT, "terms")
+    reach = holders.select(*_DOCUMENT, F.array_max("own.ceiling").alias("ceiling"))
+    terms = listed.join(reach, _DOCUMENT).withColumn("term", F.explode("terms")).drop("terms")
+    counts = _document_counts(documents, _TermFilter(terms))
+    counts = materialize(counts.where(F.col("with_term") >= min_texts))
+    suspects = (
+        look_up_salted(terms, counts, ["term"], "with_term", ["doc_id"])
+        .where("with_term <= ceiling")
+        .drop("ceiling")
+    )
+    disclosure = 1 + F.log(F.col("together") / F.col("with_term")) / F.col("information")
+    return (
+        suspects.join(holders.select(*_DOCUMENT, F.inline("own")), _DOCUMENT)
+        .where("with_term <= ceiling")
+        .groupBy("entity", "information", "term", "with_term")
+        .agg(F.count("*").alias("together"), texts)
+        .where((F.col("texts") >= min_texts) & (disclosure > max_disclosure))
+        .select("term", "with_term")
+        .distinct()
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct(*_DOCUMENT).alias("with_entity"))
-    terms = _document_counts(documents, _TermFilter(pairs))
-    counted = look_up_salted(pairs, materialize(entities), ["entity"], "with_entity", ["term"])
-    counted = look_up_salted(counted, materialize(terms), ["term"], "with_term", ["entity"])
-    # One more document keeps the information of an entity that is in all of them above zero.
-    information = F.log((documents.count() + 1) / F.col("with_entity"))
-    disclosure = 1 + F.log(F.col("together") / F.col("with_term")) / information
-    return counted.groupBy("term", "with_term").agg(F.max(disclosure).alias("disclosure"))
 
 
 def _common_harmless_terms(mentions: DataFrame, risky: DataFrame) -> np.ndarray:
-    """Those that make up over one part in `_COMMON_TERMS` of the terms around all identifiers."""
+    """Those that make up over one part in `_COMMON_TERMS` of the terms that are listed."""
     total = mentions.agg(F.sum(F.size("terms"))).first()[0] or 0
     counts = mentions.select(F.explode("terms").alias("term")).groupBy("term").count()
     common = counts.where(F.col("count") > total // _COMMON_TERMS)
@@ -179,18 +203,17 @@ def _term_spans(documents: DataFrame, risky: DataFrame, harmless: np.ndarray) ->
 
 
 def find_personal_data(
-    documents: DataFrame, max_disclosure: float = 0.95, min_texts: int = 2, context_words: int = 8
+    documents: DataFrame, max_disclosure: float = 0.95, min_texts: int = 2
 ) -> DataFrame:
     """`doc_id`, `text_crc32` and `spans` of the documents that have anything to hide.
 
     A span has a `kind` out of `SPAN_KINDS`, a `start` and `end` in code points, and a
     `replacement`. Spans are in order of start and then kind. A term occurs with an entity if it is
-    within `context_words` of it. That must hold in `min_texts` different texts, or every rare word
-    beside an identifier would seem to reveal it. All counts cover the whole corpus.
+    anywhere in the same document. That must hold in `min_texts` different texts, or every rare word
+    of a document would seem to reveal its identifiers. All counts cover the whole corpus.
     """
-    mentions = materialize(_mentions(documents, context_words))
-    disclosures = _disclosures(documents, mentions, min_texts)
-    risky = materialize(disclosures.where(F.col("disclosure") > max_disclosure).drop("disclosure"))
+    mentions = materialize(_mentions(documents))
+    risky = materialize(_risky_terms(documents, mentions, max_disclosure, min_texts))
     terms = _term_spans(documents, risky, _common_harmless_terms(mentions, risky))
     placeholder = F.format_string("[%s]", "kind").alias("replacement")
     identifiers = mentions.select(*_DOCUMENT, "start", "end", "kind", placeholder)
