@@ -31,17 +31,27 @@ def model(spark):
     return fit_languages(documents_of(spark, texts), labels_of(spark, labels, "string"), 48)
 
 
-def test_the_kernel_counts_shared_grams_of_all_lengths_once():
-    def grams(text):
-        padded, lengths = f" {text.lower()} ", range(1, LONGEST_GRAM + 1)
-        return {padded[at : at + n] for n in lengths for at in range(len(padded) - n + 1)}
+def grams(text):
+    padded, lengths = f" {text.lower()} ", range(1, LONGEST_GRAM + 1)
+    return {padded[at : at + n] for n in lengths for at in range(len(padded) - n + 1)}
+
 
+def test_the_kernel_counts_shared_grams_of_all_lengths_once():
     texts = ["Banana", "ananas ananas", "日本", ""]
     sets = list(map(grams, texts))
     expected = [[len(a & b) / math.sqrt(len(a) * len(b)) for b in sets] for a in sets]
     assert times_spectra(texts, landmark_spectra(texts)) == pytest.approx(np.array(expected))
 
 
+def test_a_text_with_very_many_grams_shares_only_those_that_it_has():
+    # Random ideographs, made up for the test.
+    varied = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FFF, 60_000)))
+    texts = [varied, varied[:500], *(text for text, _ in labelled_texts(5, 1, (40, 40)))]
+    sets = list(map(grams, texts))
+    expected = [[len(a & b) / math.sqrt(len(a) * len(b)) for b in sets] for a in sets]
+    assert times_spectra(texts, landmark_spectra(texts)) == pytest.approx(np.array(expected))
+
+
 def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression():
     texts = [text for text, _ in labelled_texts(2, 4, (3, 9))]
     basis, targets = landmark_spectra(texts), np.repeat(np.eye(3), 4, axis=0)

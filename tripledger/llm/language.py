@@ -9,49 +9,86 @@ instead of all examples, and one regression per language tells it from the rest.
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.llm.batches import per_text, steps, text_or_empty
+from tripledger.llm.batches import per_text, places, text_or_empty
 from tripledger.llm.training import Sample, labelled_sample
+from tripledger.llm.words import scramble
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-# N-grams are hashed to 2 ** _COLUMN_BITS columns, by the odd number nearest 2 ** 32 / golden ratio.
-_COLUMN_BITS = 15
-_MULTIPLIER = np.uint32(0x9E3779B9)
+# An n-gram's key is the digits of its characters while they fit into 64 bits, and then a hash.
+_CHARACTER_BITS = 21
 _LETTER = r"\p{L}"
 # The least and most characters of the excerpts that teach the model short texts.
 _EXCERPT_LENGTHS = 12, 400
 
 
-def spectra(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A row per text that says which n-grams it contains, and the Euclidean length of each row."""
-    present = np.zeros((len(texts), 1 << _COLUMN_BITS), bool)
-    for row, text in zip(present, texts):
-        characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-        hashes = np.ones(len(characters) + 1, np.uint32)
-        for last in range(LONGEST_GRAM):
-            hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + characters[last:]) * _MULTIPLIER
-            row[(hashes >> (32 - _COLUMN_BITS)).astype(np.intp)] = True
-    return present, np.sqrt([np.count_nonzero(row) for row in present], dtype=np.float32)
-
-
-def times_spectra(texts: list[str], matrix: np.ndarray) -> np.ndarray:
-    """The texts' unit spectra times a matrix, in batches no larger than that matrix."""
-    result = np.empty((len(texts), matrix.shape[1]))
-    for part in steps(len(texts), matrix.shape[1]):
-        present, lengths = spectra(texts[part])
-        result[part] = present.astype(matrix.dtype) @ matrix / lengths[:, None]
+def spectrum(text: str) -> np.ndarray:
+    """The 64-bit keys of a text's distinct n-grams."""
+    characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32) + np.uint64(1)
+    grams = [characters]
+    for last in range(1, LONGEST_GRAM):
+        heads, fits = grams[-1][:-1], (last + 1) * _CHARACTER_BITS <= 64
+        grams.append((heads << _CHARACTER_BITS if fits else scramble(heads)) + characters[last:])
+    keys = np.concatenate(grams)
+    keys.sort()
+    return np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+
+
+class GramWeights(NamedTuple):
+    """A matrix with a row of `values` for each of the `grams`, and zeros for all other n-grams."""
+
+    grams: pd.Index
+    values: np.ndarray
+
+    @property
+    def width(self) -> int:
+        """The number of columns."""
+        return self.values.shape[1]
+
+    def row_sum(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of these rows."""
+        return np.einsum("ij->j", self.values.take(rows, axis=0))
+
+
+class Landmarks:
+    """A sparse matrix with a unit column per spectrum, and a row for each of their `grams`."""
+
+    def __init__(self, spectra: list[np.ndarray]) -> None:
+        keys, sizes = np.concatenate(spectra), list(map(len, spectra))
+        grams, self._counts = np.unique(keys, return_counts=True)
+        self.grams, self.width, self._lengths = pd.Index(grams), len(spectra), np.sqrt(sizes)
+        self._firsts = np.cumsum(self._counts) - self._counts
+        self._columns = np.repeat(np.arange(self.width), sizes)[np.argsort(keys, kind="stable")]
+
+    def row_sum(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of these rows."""
+        cells = np.repeat(self._firsts[rows], self._counts[rows]) + places(self._counts[rows])
+        return np.bincount(self._columns[cells], minlength=self.width) / self._lengths
+
+    def __matmul__(self, matrix: np.ndarray) -> GramWeights:
+        cells = (column[self._columns] for column in matrix.T / self._lengths)
+        sums = [np.add.reduceat(own, self._firsts) for own in cells]
+        return GramWeights(self.grams, np.column_stack(sums))
+
+
+def times_spectra(texts: list[str], matrix: Landmarks | GramWeights) -> np.ndarray:
+    """The texts' unit spectra times a matrix. N-grams without a row count towards the length."""
+    result = np.empty((len(texts), matrix.width))
+    for product, text in zip(result, texts):
+        rows = matrix.grams.get_indexer(spectrum(text))
+        product[:] = matrix.row_sum(rows[rows >= 0]) / np.sqrt(len(rows))
     return result
 
 
-def landmark_spectra(texts: list[str]) -> np.ndarray:
+def landmark_spectra(texts: list[str]) -> Landmarks:
     """A unit column per text. `times_spectra` with this matrix gives the kernel values."""
-    present, lengths = spectra(texts)
-    return present.T / lengths
+    return Landmarks(list(map(spectrum, texts)))
 
 
 def ridge_coefficients(
@@ -74,7 +111,7 @@ class LanguageModel(NamedTuple):
     """
 
     languages: list[str]
-    weights: np.ndarray
+    weights: GramWeights
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """For each text, the language whose regression is highest, and that value cut to 0 to 1."""
@@ -100,7 +137,7 @@ def train_regressions(
 ) -> LanguageModel:
     """Fit on each text of the sample and on one short excerpt of it."""
     if not len(sample.texts):
-        return LanguageModel([], np.zeros((0, 0)))
+        return LanguageModel([], GramWeights(pd.Index([], np.uint64), np.zeros((0, 0))))
     random = np.random.default_rng(seed)
     texts = [form for text in sample.texts.to_pylist() for form in (text, _excerpt(text, random))]
     languages, language_no = np.unique(np.repeat(sample.labels, 2), return_inverse=True)
@@ -108,8 +145,7 @@ def train_regressions(
     basis = landmark_spectra(texts[:landmarks])
     kernel, one_versus_rest = times_spectra(texts, basis), np.eye(len(languages))[language_no]
     coefficients = ridge_coefficients(kernel, kernel[:landmarks], one_versus_rest, ridge)
-    weights = basis @ coefficients.astype(basis.dtype)
-    return LanguageModel(languages.tolist(), np.asfortranarray(weights, np.float64))
+    return LanguageModel(languages.tolist(), basis @ coefficients)
 
 
 def fit_languages(
