@@ -15,6 +15,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def outgrown(spark):
+    """A session in which every table is too large for Spark to broadcast of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample():
     """Tables of realistic content, large enough to train the models on."""

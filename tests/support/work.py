@@ -35,6 +35,10 @@ class Work:
         scans = (node["metadata"] for node in self.nodes("Scan parquet"))
         return sum(f"/{table}." in s["Location"] and column in s["ReadSchema"] for s in scans)
 
+    def feeds(self, table, name):
+        """Whether a table is scanned below a plan node whose name starts like this."""
+        return any(f"/{table}." in json.dumps(node) for node in self.nodes(name))
+
     def largest_task(self):
         """The most rows that any task behind a shuffle read or passed on."""
         return max(map(max, self.stages.values()))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tripledger.functions.periods import month_label, month_start
 from tripledger.operators.catalog import in_range_of
 from tripledger.operators.cleaning import clean_cells
-from tripledger.operators.skew import look_up
-from tripledger.schemas import CELLS, text_fields
+from tripledger.operators.locating import located_parts
+from tripledger.schemas import CELLS, MONTH_KEY, text_fields
 from tripledger.sources.folders import temporary_table
-from tripledger.sources.stored import GroupedTable
+from tripledger.sources.stored import GroupedTable, unsorted_writes
 
 
 class SnapshotArchive(GroupedTable):
@@ -31,9 +31,10 @@ class SnapshotArchive(GroupedTable):
     def store(self, catalog: DataFrame, rows: DataFrame) -> None:
         """File the catalog's snapshots, replacing what the archive holds for them."""
         month_folder = month_label("file_month").alias("month_folder")
-        snapshots = catalog.select("snapshot_id", "branch_id", month_folder)
-        own_rows = look_up(rows.where(in_range_of(catalog)), snapshots, ["snapshot_id"])
-        self.replace(snapshots, clean_cells(own_rows))
+        snapshots = catalog.select("snapshot_id", *MONTH_KEY, month_folder)
+        parts = located_parts(rows.where(in_range_of(catalog)), snapshots)
+        with unsorted_writes(rows.sparkSession):
+            self.replace(snapshots, *(clean_cells(own_rows) for _, own_rows in parts))
 
     def store_new(self, catalog: DataFrame, rows: DataFrame, rewrite: date | None = None) -> None:
         """File the snapshots that the archive lacks, and again those of the month to `rewrite`."""
