@@ -12,7 +12,7 @@ from tripledger.operators.ledger import merge_ledger, new_rows_under
 from tripledger.operators.routing import fan_out, report_lines, report_sizes, with_label
 from tripledger.operators.rules import Rules
 from tripledger.operators.skew import look_up
-from tripledger.sources.stored import save_edition
+from tripledger.sources.stored import save_edition, unsorted_writes
 
 
 def replay_history(
@@ -22,7 +22,8 @@ def replay_history(
     merged = merge_ledger(rows, catalog, ledger, rules)
     final_ledger = save_edition(merged, f"{folder}/replayed_ledger", ["file_month"])
     reported = with_label(fan_out(new_rows_under(rows, catalog, final_ledger, rules), rules))
-    return save_edition(reported, f"{folder}/replayed_rows", ["file_month"])
+    with unsorted_writes(rows.sparkSession):
+        return save_edition(reported, f"{folder}/replayed_rows", ["file_month"])
 
 
 def replay_close_outs(
@@ -37,8 +38,7 @@ def replay_close_outs(
     adders = close_outs.select(F.col("snapshot_id").alias("added_by"))
     added = look_up(merge_ledger(rows, catalog, ledger, rules), adders, ["added_by"], "left_semi")
     added = save_edition(added, f"{folder}/close_out_ledger", ["file_month"])
-    own_rows = look_up(rows, close_outs, ["snapshot_id"], "left_semi")
-    lines = with_label(report_lines(new_rows_under(own_rows, close_outs, added, rules), rules))
+    lines = with_label(report_lines(new_rows_under(rows, close_outs, added, rules), rules))
     reported = save_edition(lines, f"{folder}/close_out_rows", ["file_month"])
     books = export_reports(reported, report_sizes(reported, close_outs), f"{folder}/reports")
     save_edition(written_parts(books), f"{folder}/close_out_parts")
