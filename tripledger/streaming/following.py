@@ -1,4 +1,4 @@
-"""Following input tables as they grow, and handing what is new to a job in bounded batches.
+"""Following input tables as they grow, and handing what is new to a job in batches.
 
 Spark's file source tells which files of a table are new. From those a job takes only ids and other
 small columns, and notes the ones it has not had before in its `accepted` table, a batch at a time.
@@ -26,6 +26,9 @@ from tripledger.sources.tables import read_table
 # A batch is sized to the cluster: so many rows, or bytes of files, for each core.
 ROWS_PER_CORE = 250_000
 BYTES_PER_CORE = 64 << 20
+# Every batch may scan the table and the job's state. A long backlog therefore makes larger batches
+# rather than more than these, or its cost would grow with the square of its length.
+MAX_BATCHES = 8
 
 
 def logged_files(spark: SparkSession, logs: str) -> DataFrame:
@@ -75,7 +78,7 @@ class TableStream(StreamJob):
     """A job that follows the tables named in `follows`, in the folder `tables`.
 
     `source` gives records with the `fields`, the first of which orders them. Equal records count
-    once, however often they come.
+    once, however often they come. `batch_rows` fixes the size of a batch, however many that makes.
     """
 
     follows: Sequence[str]
@@ -86,7 +89,7 @@ class TableStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self.tables = tables
-        self.batch_rows = batch_rows or ROWS_PER_CORE * self.cores
+        self.batch_rows = batch_rows
         self.accepted = OrderedTable(spark, f"{folder}/accepted", self.fields)
 
     @abstractmethod
@@ -138,6 +141,11 @@ class TableStream(StreamJob):
             self.handle(self.accepted.read([batch]), batch)
         return super().start(every)
 
+    def _batches_for(self, row_count: int) -> int:
+        if self.batch_rows:
+            return math.ceil(row_count / self.batch_rows)
+        return min(math.ceil(row_count / (ROWS_PER_CORE * self.cores)), MAX_BATCHES)
+
     def take(self, arrivals: DataFrame, micro_batch: int) -> None:
         records = arrivals.select(self.accepted.columns)
         with temporary_table(records.subtract(self.accepted.read_near(records))) as new:
@@ -145,7 +153,7 @@ class TableStream(StreamJob):
                 return
             volume = self.volume(new)
             # A backlog takes at least two batches, so that results appear before all of it is read.
-            batches = max(math.ceil(volume.count() / self.batch_rows), 1 if micro_batch else 2)
+            batches = max(self._batches_for(volume.count()), 1 if micro_batch else 2)
             for part in in_parts(new, batches, self.accepted.order, volume):
                 batch = self.accepted.next_batch()
                 self.accepted.append(part, batch)
