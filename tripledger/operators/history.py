@@ -2,6 +2,7 @@
 
 Everything starts from `sightings`, which leaves at most one row per booking and snapshot. However
 often a number is repeated, a booking's window is then no longer than its month's list of snapshots.
+The change feed saves that shuffle for all numbers but those on more than `CROWDED_ROWS` rows.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,11 @@ from tripledger.functions.bookings import has_number, is_cancelled, payment_key,
 from tripledger.functions.text import clean
 from tripledger.operators.catalog import with_neighbours
 from tripledger.operators.cleaning import clean_cells
+from tripledger.operators.locating import in_turn, located_parts
+from tripledger.operators.rules import is_listed
+from tripledger.operators.screening import maybe_among
 from tripledger.operators.skew import look_up
 from tripledger.schemas import BOOKING_KEY, CELLS, MONTH_KEY
-from tripledger.sources.folders import materialize
 
 BILLING_FIELDS = ("corporate", "status", "payment_mode", "cost_code")
 
@@ -24,6 +27,12 @@ WATCHED_FIELDS = ("payment_mode", "cost_code", "cancelled")
 
 _COMPARED_CELLS = [cell for cell in CELLS if cell != "booking_no"]
 
+# A number on more rows than this is cut down to its top rows before one task sorts it.
+CROWDED_ROWS = 20_000
+
+# Unlike one long digest, four numbers fit into a hash aggregate.
+_DIGESTS = [f"digest_{seed}" for seed in range(4)]
+
 
 def _billing_cells(rows: DataFrame) -> DataFrame:
     """The rows with their number and billing fields as they are compared."""
@@ -46,60 +55,90 @@ def _timeline() -> WindowSpec:
     return Window.partitionBy(*BOOKING_KEY).orderBy("snapshot_id")
 
 
-def _changes_by_digest(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The change feed as far as digests of the raw cells tell. An edit names its two `rows`."""
-    texts = [F.coalesce(cell, F.lit("")) for cell in _COMPARED_CELLS]
-    # Unlike one long digest, four numbers fit into a hash aggregate.
-    digest = F.array(*(F.min_by(F.xxhash64(F.lit(seed), *texts), "row_no") for seed in range(4)))
-    top_rows = (
-        clean_cells(rows, ["booking_no"])
-        .where(has_number())
-        .groupBy("snapshot_id", "booking_no")
-        .agg(F.min("row_no").alias("row_no"), digest.alias("digest"))
-    )
-    place = F.struct("snapshot_id", "row_no")
-    seen = look_up(top_rows, with_neighbours(catalog), ["snapshot_id"]).withColumns(
-        {
-            "before": F.lag(place).over(_timeline()),
-            "differs": F.lag("digest").over(_timeline()) != F.col("digest"),
-            "next_seen": F.lead("snapshot_id").over(_timeline()),
-        }
-    )
+def _thinned(rows: DataFrame, values: Sequence[str], is_crowded: Column) -> DataFrame:
+    """The place, number and `values` of the rows; of a crowded number, only of its top rows."""
+    key = ["snapshot_id", "booking_no"]
+    top_values = (F.min_by(name, "row_no") for name in values)
+    top_rows = rows.where(is_crowded).groupBy(*key).agg(F.min("row_no"), *top_values)
+    return rows.where(~is_crowded).select(*key, "row_no", *values).union(top_rows)
+
+
+def _linked(located: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each booking's top rows, with the snapshot and `values` of the one `before`.
+
+    Both windows, and any other over the timeline, share one shuffle and one sort.
+    """
+    by_place = Window.partitionBy(*BOOKING_KEY).orderBy("snapshot_id", F.asc_nulls_last("row_no"))
+    is_top = ~F.lag("snapshot_id").over(by_place).eqNullSafe(F.col("snapshot_id"))
+    before = F.lag(F.struct("snapshot_id", *values)).over(_timeline())
+    return located.withColumn("is_top", is_top).where("is_top").withColumn("before", before)
+
+
+def _was_listed() -> Column:
+    return F.col("before.snapshot_id") == F.col("previous_snapshot_id")
+
+
+def _changes_by_digest(digested: DataFrame) -> DataFrame:
+    """The change feed as far as digests of the raw cells tell."""
+    differs = F.greatest(*(F.col(f"before.{name}") != F.col(name) for name in _DIGESTS))
+    next_seen = F.lead("snapshot_id").over(_timeline())
+    seen = _linked(digested, _DIGESTS).withColumn("next_seen", next_seen)
 
     def change(at: str, since: str, kind: Column) -> Column:
         ids = F.col(at).alias("snapshot_id"), F.col(since).alias("previous_snapshot_id")
         return F.struct(*ids, kind.alias("change_kind"))
 
     # A sighting tells of a change in its snapshot, and of a removal if the next one lacks it.
-    was_listed = F.col("before.snapshot_id") == F.col("previous_snapshot_id")
-    kind = F.when(was_listed, F.when(F.col("differs"), "edited")).otherwise("added")
+    kind = F.when(_was_listed(), F.when(differs, "edited")).otherwise("added")
     removal = F.when(~F.col("next_seen").eqNullSafe(F.col("next_snapshot_id")), "removed")
     changes = F.array(
         change("snapshot_id", "previous_snapshot_id", kind),
         change("next_snapshot_id", "snapshot_id", removal),
     )
-    told = seen.select("booking_no", F.inline(changes), F.array("before", place).alias("rows"))
-    return told.where("change_kind IS NOT NULL")
+    return seen.select("booking_no", F.inline(changes)).where("change_kind IS NOT NULL")
+
+
+def _edits(located: DataFrame) -> DataFrame:
+    """The top rows whose cleaned cells differ from those in the previous snapshot."""
+
+    def if_edited(cell: str) -> Column:
+        old, new = F.col(f"before.{cell}"), F.col(cell)
+        return F.when(~old.eqNullSafe(new) & (clean(old) != clean(new)), cell)
+
+    edited = F.concat_ws(",", *map(if_edited, _COMPARED_CELLS))
+    return (
+        _linked(located, _COMPARED_CELLS)
+        .withColumns({"change_kind": F.lit("edited"), "changed_columns": edited})
+        .where(_was_listed() & (F.col("changed_columns") != ""))
+    )
 
 
 def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The bookings added, removed or edited in each snapshot since the one before it.
 
-    The history is compared by digests. Cells are fetched and cleaned only where those differ.
+    The history is compared by digests. Cells are shuffled and cleaned only where those differ, and
+    for the few other bookings that pass the screen, which then compare as equal.
     """
-    change = ["snapshot_id", "booking_no", "previous_snapshot_id", "change_kind"]
-    changes = materialize(_changes_by_digest(rows, catalog))
+    numbered = clean_cells(rows, ["booking_no"]).where(has_number())
+    snapshots = with_neighbours(catalog.select("snapshot_id", *MONTH_KEY).distinct())
+    crowded = numbered.groupBy("booking_no").count().where(F.col("count") > CROWDED_ROWS)
+    is_crowded = is_listed("booking_no", crowded)
+
+    def located(chosen: DataFrame, values: Sequence[str]) -> list[DataFrame]:
+        return [part for _, part in located_parts(_thinned(chosen, values, is_crowded), snapshots)]
+
+    texts = F.array(*(F.coalesce(cell, F.lit("")) for cell in _COMPARED_CELLS))
+    digests = {name: F.xxhash64(F.lit(seed), "texts") for seed, name in enumerate(_DIGESTS)}
+    digested = located(numbered.withColumn("texts", texts).withColumns(digests), _DIGESTS)
+    changes = in_turn([_changes_by_digest(part) for part in digested], keep=True)
+
     is_edit = F.col("change_kind") == "edited"
-    wanted = changes.where(is_edit).select(F.struct(*change).alias("change"), F.inline("rows"))
-    old, new = F.col("versions")[0], F.col("versions")[1]
-    edited = (F.when(old[at] != new[at], cell) for at, cell in enumerate(_COMPARED_CELLS))
-    edits = (
-        rows.join(wanted, ["snapshot_id", "row_no"])
-        .groupBy("change")
-        .agg(F.collect_set(F.array(*map(clean, _COMPARED_CELLS))).alias("versions"))
-        .where(F.size("versions") > 1)
-        .select("change.*", F.concat_ws(",", *edited).alias("changed_columns"))
-    )
+    either_side = F.explode(F.array("previous_snapshot_id", "snapshot_id")).alias("snapshot_id")
+    wanted = changes.where(is_edit).select(either_side, "booking_no")
+    suspects = maybe_among(numbered.where("row_no IS NOT NULL"), wanted, wanted.columns)
+    change = ["snapshot_id", "booking_no", "previous_snapshot_id", "change_kind"]
+    parts = located(suspects, _COMPARED_CELLS)
+    edits = in_turn([_edits(part).select(*change, "changed_columns") for part in parts])
     return edits.union(changes.where(~is_edit).select(*change, F.lit("")))
 
 
