@@ -41,3 +41,10 @@ def test_parts_and_crowded_numbers_give_the_same_feed(spark, awkward, monkeypatc
     expected = run_sql(awkward, snapshots_sql.SNAPSHOT_CHANGES)
     feed = snapshots.snapshot_changes(spark, awkward)
     assert_rows(feed, expected.select(feed.columns).to_pylist())
+
+
+def test_a_session_without_broadcasts_gives_the_same_feed(outgrown, awkward):
+    outgrown.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    expected = run_sql(awkward, snapshots_sql.SNAPSHOT_CHANGES)
+    feed = snapshots.snapshot_changes(outgrown, awkward)
+    assert_rows(feed, expected.select(feed.columns).to_pylist())

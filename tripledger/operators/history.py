@@ -14,7 +14,7 @@ from tripledger.functions.bookings import has_number, is_cancelled, payment_key,
 from tripledger.functions.text import clean
 from tripledger.operators.catalog import with_neighbours
 from tripledger.operators.cleaning import clean_cells
-from tripledger.operators.locating import in_turn, located_parts
+from tripledger.operators.locating import broadcast_parts, in_turn, located_parts
 from tripledger.operators.rules import is_listed
 from tripledger.operators.screening import maybe_among
 from tripledger.operators.skew import look_up
@@ -113,6 +113,23 @@ def _edits(located: DataFrame) -> DataFrame:
     )
 
 
+def _joined_edits(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """As `_edits` where nothing can be broadcast: one shuffle brings the rows to their `change`."""
+    key = ["snapshot_id", "booking_no"]
+    place = F.row_number().over(Window.partitionBy(*key, "change").orderBy("row_no"))
+    old, new = F.col("versions")[0], F.col("versions")[1]
+    edited = (F.when(old[at] != new[at], cell) for at, cell in enumerate(_COMPARED_CELLS))
+    return (
+        rows.join(wanted, key)
+        .withColumn("place", place)
+        .where("place = 1")
+        .groupBy("change")
+        .agg(F.collect_set(F.array(*map(clean, _COMPARED_CELLS))).alias("versions"))
+        .where(F.size("versions") > 1)
+        .select("change.*", F.concat_ws(",", *edited).alias("changed_columns"))
+    )
+
+
 def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The bookings added, removed or edited in each snapshot since the one before it.
 
@@ -134,11 +151,15 @@ def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
     is_edit = F.col("change_kind") == "edited"
     either_side = F.explode(F.array("previous_snapshot_id", "snapshot_id")).alias("snapshot_id")
-    wanted = changes.where(is_edit).select(either_side, "booking_no")
-    suspects = maybe_among(numbered.where("row_no IS NOT NULL"), wanted, wanted.columns)
     change = ["snapshot_id", "booking_no", "previous_snapshot_id", "change_kind"]
-    parts = located(suspects, _COMPARED_CELLS)
-    edits = in_turn([_edits(part).select(*change, "changed_columns") for part in parts])
+    suspected = changes.where(is_edit).withColumn("change", F.struct(*change))
+    wanted = suspected.select(either_side, "booking_no", "change")
+    placed = numbered.where("row_no IS NOT NULL")
+    if broadcast_parts(rows.sparkSession, snapshots.count(), F.lit(0)):
+        parts = located(maybe_among(placed, wanted, ["snapshot_id", "booking_no"]), _COMPARED_CELLS)
+        edits = in_turn([_edits(part).select(*change, "changed_columns") for part in parts])
+    else:
+        edits = _joined_edits(_thinned(placed, _COMPARED_CELLS, is_crowded), wanted)
     return edits.union(changes.where(~is_edit).select(*change, F.lit("")))
 
 
