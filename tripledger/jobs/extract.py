@@ -11,13 +11,13 @@ from tripledger.jobs.steps import StrayFiles, log_failures, together
 from tripledger.operators.extracts import build_manifests, gate_runs, plan_tasks
 from tripledger.operators.skew import number_sorted
 from tripledger.schemas import CELL_HEADERS, CELLS, TABLE_SCHEMAS, TIME_CELLS
-from tripledger.sources.files import PART_PATTERN, check_reachable
+from tripledger.sources.files import PART_PATTERN, check_reachable, visible_files, with_contents
 from tripledger.sources.folders import make_folder, temporary_table
 from tripledger.sources.manifests import read_manifests, write_manifests
 from tripledger.sources.stored import BatchTable
 from tripledger.sources.workbooks import (
     PART_FIELDS,
-    landed_files,
+    identify_landed,
     landing_path,
     workbook_parts,
     write_workbooks,
@@ -91,10 +91,13 @@ class ExtractRun:
         """The run's manifests and workbooks, read back from their files."""
         if not self._outcomes.has(self.run_id):
             raise FileNotFoundError(f"{self.folder} holds no finished download of {self.run_at}")
-        make_folder(self.spark, f"{self.folder}/landing/{self.run_id}")
+        landing = f"{self.folder}/landing/{self.run_id}"
+        make_folder(self.spark, landing)
         manifests = read_manifests(self.spark, self.folder, self.run_at.date().isoformat())
-        workbooks = landed_files(self.spark.read, self.folder, self.run_id)
-        StrayFiles(self.spark, self.folder).record(manifests, workbooks)
+        listed = visible_files(self.spark, landing, levels=2)
+        unread = identify_landed(listed.withColumn("content", F.lit(None)))
+        StrayFiles(self.spark, self.folder).record(manifests, unread)
+        workbooks = identify_landed(with_contents(listed, landing, "location"))
         own_manifests = manifests.where(F.col("manifest_id") == self.run_id)
         placed = (files.where("stray_reason IS NULL") for files in (own_manifests, workbooks))
         return open_handover(*(files.drop("path") for files in placed), mirror_only)
