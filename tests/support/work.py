@@ -12,6 +12,7 @@ class Work:
     def __init__(self):
         self.plans = {}
         self.stages = defaultdict(list)
+        self.shuffled_bytes = 0
 
     def add(self, event):
         if plan := event.get("sparkPlanInfo"):
@@ -19,6 +20,7 @@ class Work:
         elif metrics := event.get("Task Metrics"):
             read = metrics["Shuffle Read Metrics"]["Total Records Read"]
             written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             if read:
                 self.stages[event["Stage ID"]].append(max(read, written))
 

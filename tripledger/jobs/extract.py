@@ -11,7 +11,13 @@ from tripledger.jobs.steps import StrayFiles, log_failures, together
 from tripledger.operators.extracts import build_manifests, gate_runs, plan_tasks
 from tripledger.operators.skew import number_sorted
 from tripledger.schemas import CELL_HEADERS, CELLS, TABLE_SCHEMAS, TIME_CELLS
-from tripledger.sources.files import PART_PATTERN, check_reachable, visible_files, with_contents
+from tripledger.sources.files import (
+    PART_PATTERN,
+    SourceFolder,
+    check_reachable,
+    task_uri,
+    visible_files,
+)
 from tripledger.sources.folders import make_folder, temporary_table
 from tripledger.sources.manifests import read_manifests, write_manifests
 from tripledger.sources.stored import BatchTable
@@ -94,13 +100,12 @@ class ExtractRun:
         landing = f"{self.folder}/landing/{self.run_id}"
         make_folder(self.spark, landing)
         manifests = read_manifests(self.spark, self.folder, self.run_at.date().isoformat())
-        listed = visible_files(self.spark, landing, levels=2)
-        unread = identify_landed(listed.withColumn("content", F.lit(None)))
-        StrayFiles(self.spark, self.folder).record(manifests, unread)
-        workbooks = identify_landed(with_contents(listed, landing, "location"))
+        workbooks = identify_landed(visible_files(self.spark, landing, levels=2))
+        StrayFiles(self.spark, self.folder).record(manifests, workbooks)
         own_manifests = manifests.where(F.col("manifest_id") == self.run_id)
         placed = (files.where("stray_reason IS NULL") for files in (own_manifests, workbooks))
-        return open_handover(*(files.drop("path") for files in placed), mirror_only)
+        source = SourceFolder(task_uri(self.spark, landing))
+        return open_handover(*(files.drop("path") for files in placed), mirror_only, source)
 
     def _record_outcomes(self, tasks: DataFrame) -> None:
         self._outcomes.append(gate_runs(tasks), self.run_id)
