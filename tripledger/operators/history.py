booking_versions: shuffle the history once instead of twice

Symptom: booking_versions wrote and read 624 MB of shuffle for 0.06 GB of input.
Evidence: one shuffle picked each booking's top row per snapshot (242 MB) and dropped almost nothing; a second put the same rows in order per booking (382 MB).
Fix: one shuffle and one sort by booking serve both steps. A narrow count finds numbers on very many rows, and only those are cut down first, so a hot number still fills no task. The catalog is broadcast only if Spark measures it as small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 521 -> 345 s, shuffle 6.55 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.51 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 2352 -> 1347 s, shuffle 40.17 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 3.25 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 616 -> 470 s, shuffle 6.47 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.69 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -1,8 +1,8 @@
 """How bookings change from snapshot to snapshot.
 
-Everything starts from `sightings`, which leaves at most one row per booking and snapshot. However
-often a number is repeated, a booking's window is then no longer than its month's list of snapshots.
-The change feed saves that shuffle for all numbers but those on more than `CROWDED_ROWS` rows.
+One shuffle by booking serves both to pick its top row in each snapshot and to compare those rows.
+A number on more than `CROWDED_ROWS` rows is cut down to its top rows beforehand, so however often
+it is repeated, its window is no longer than its month's list of snapshots.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from tripledger.functions.text import clean
 from tripledger.operators.catalog import with_neighbours
 from tripledger.operators.cleaning import clean_cells
 from tripledger.operators.locating import broadcast_parts, in_turn, located_parts
-from tripledger.operators.rules import is_listed
+from tripledger.operators.rules import MAX_INLINE_ENTRIES, is_listed
 from tripledger.operators.screening import maybe_among
 from tripledger.operators.skew import look_up
 from tripledger.schemas import BOOKING_KEY, CELLS, MONTH_KEY
@@ -40,21 +40,20 @@ def _billing_cells(rows: DataFrame) -> DataFrame:
     return cleaned.withColumns({"status": status_key(), "payment_mode": payment_key()})
 
 
-def sightings(rows: DataFrame, catalog: DataFrame, values: Sequence[Column | str]) -> DataFrame:
-    """Per snapshot and cleaned number, the `values` of its top row, with the catalog's columns."""
-    top_rows = (
-        rows.where(has_number())
-        .groupBy("snapshot_id", "booking_no")
-        .agg(F.min_by(F.struct(*values), "row_no").alias("top"))
-        .select("snapshot_id", "booking_no", "top.*")
-    )
-    return look_up(top_rows, catalog, ["snapshot_id"])
-
-
 def _timeline() -> WindowSpec:
     return Window.partitionBy(*BOOKING_KEY).orderBy("snapshot_id")
 
 
+def _crowded_numbers(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy("booking_no").count().where(F.col("count") > CROWDED_ROWS)
+
+
+def _needs_thinning(numbered: DataFrame) -> Column:
+    """Picks the crowded numbers, or all if a list of them would have to be joined to the rows."""
+    crowded = [row.booking_no for row in _crowded_numbers(numbered).take(MAX_INLINE_ENTRIES + 1)]
+    return F.col("booking_no").isin(crowded) if len(crowded) <= MAX_INLINE_ENTRIES else F.lit(True)
+
+
 def _thinned(rows: DataFrame, values: Sequence[str], is_crowded: Column) -> DataFrame:
     """The place, number and `values` of the rows; of a crowded number, only of its top rows."""
     key = ["snapshot_id", "booking_no"]
@@ -63,15 +62,32 @@ def _thinned(rows: DataFrame, values: Sequence[str], is_crowded: Column) -> Data
     return rows.where(~is_crowded).select(*key, "row_no", *values).union(top_rows)
 
 
+def _top_rows(located: DataFrame) -> DataFrame:
+    """Each booking's first row in every snapshot, dealt out and sorted as its timeline needs."""
+    by_place = Window.partitionBy(*BOOKING_KEY).orderBy("snapshot_id", F.asc_nulls_last("row_no"))
+    is_top = ~F.lag("snapshot_id").over(by_place).eqNullSafe(F.col("snapshot_id"))
+    return located.withColumn("is_top", is_top).where("is_top").drop("is_top")
+
+
+def sightings(rows: DataFrame, catalog: DataFrame, values: Sequence[Column | str]) -> DataFrame:
+    """Per snapshot and cleaned number, the `values` of its top row, with the catalog's columns.
+
+    The values are null if none of the number's rows in that snapshot has a `row_no`.
+    """
+    names = rows.select(*values).columns
+    numbered = rows.where(has_number()).select("snapshot_id", "booking_no", "row_no", *values)
+    if_placed = {name: F.when(F.isnotnull("row_no"), F.col(name)) for name in names}
+    thinned = _thinned(numbered.withColumns(if_placed), names, _needs_thinning(numbered))
+    return _top_rows(look_up(thinned, catalog, ["snapshot_id"])).drop("row_no")
+
+
 def _linked(located: DataFrame, values: Sequence[str]) -> DataFrame:
     """Each booking's top rows, with the snapshot and `values` of the one `before`.
 
     Both windows, and any other over the timeline, share one shuffle and one sort.
     """
-    by_place = Window.partitionBy(*BOOKING_KEY).orderBy("snapshot_id", F.asc_nulls_last("row_no"))
-    is_top = ~F.lag("snapshot_id").over(by_place).eqNullSafe(F.col("snapshot_id"))
     before = F.lag(F.struct("snapshot_id", *values)).over(_timeline())
-    return located.withColumn("is_top", is_top).where("is_top").withColumn("before", before)
+    return _top_rows(located).withColumn("before", before)
 
 
 def _was_listed() -> Column:
@@ -138,8 +154,7 @@ def change_feed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     numbered = clean_cells(rows, ["booking_no"]).where(has_number())
     snapshots = with_neighbours(catalog.select("snapshot_id", *MONTH_KEY).distinct())
-    crowded = numbered.groupBy("booking_no").count().where(F.col("count") > CROWDED_ROWS)
-    is_crowded = is_listed("booking_no", crowded)
+    is_crowded = is_listed("booking_no", _crowded_numbers(numbered))
 
     def located(chosen: DataFrame, values: Sequence[str]) -> list[DataFrame]:
         return [part for _, part in located_parts(_thinned(chosen, values, is_crowded), snapshots)]
