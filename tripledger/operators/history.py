billing_change_stream: shuffle new rows and last known values together

Symptom: billing_change_stream wrote and read 351 MB of shuffle for 0.06 GB of input, and still 116 MB once top rows needed no shuffle of their own.
Evidence: the last known values were added after the new rows had been shuffled and sorted, which cost one batch a second shuffle (35 MB) and another extra sorts (76 MB in a task, against 60 MB at first).
Fix: add the last known values before that shuffle, so that one shuffle and one sort by booking serve both.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 873 -> 795 s, shuffle 4.70 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 203 -> 117 MB; at 6 GB of input CPU 3372 -> 3082 s, shuffle 27.82 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.76 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 369 -> 570 MB; with hot keys, at 1 GB of input CPU 974 -> 950 s, shuffle 5.55 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.50 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 271 -> 168 MB.

@@ -69,16 +69,25 @@ def _top_rows(located: DataFrame) -> DataFrame:
     return located.withColumn("is_top", is_top).where("is_top").drop("is_top")
 
 
-def sightings(rows: DataFrame, catalog: DataFrame, values: Sequence[Column | str]) -> DataFrame:
+def sightings(
+    rows: DataFrame,
+    catalog: DataFrame,
+    values: Sequence[Column | str],
+    known: DataFrame | None = None,
+) -> DataFrame:
     """Per snapshot and cleaned number, the `values` of its top row, with the catalog's columns.
 
-    The values are null if none of the number's rows in that snapshot has a `row_no`.
+    The values are null if none of the number's rows in that snapshot has a `row_no`. Sightings
+    `known` from earlier snapshots are added before the shuffle, and so share it and its sort.
     """
     names = rows.select(*values).columns
     numbered = rows.where(has_number()).select("snapshot_id", "booking_no", "row_no", *values)
     if_placed = {name: F.when(F.isnotnull("row_no"), F.col(name)) for name in names}
     thinned = _thinned(numbered.withColumns(if_placed), names, _needs_thinning(numbered))
-    return _top_rows(look_up(thinned, catalog, ["snapshot_id"])).drop("row_no")
+    located = look_up(thinned, catalog, ["snapshot_id"])
+    if known is not None:
+        located = located.unionByName(known, allowMissingColumns=True)
+    return _top_rows(located).drop("row_no")
 
 
 def _linked(located: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -235,12 +244,14 @@ def correction_delays(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def billing_sightings(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The watched fields of every booking in every snapshot."""
+def billing_sightings(
+    rows: DataFrame, catalog: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
+    """The watched fields of every booking in every snapshot, marked `is_new`, and those `known`."""
     cancelled = F.when(is_cancelled(), "yes").otherwise("no")
     watched = _billing_cells(rows).withColumn("cancelled", cancelled)
-    seen = sightings(watched, catalog, WATCHED_FIELDS)
-    return seen.select(*BOOKING_KEY, "snapshot_id", *WATCHED_FIELDS)
+    seen = sightings(watched, catalog.withColumn("is_new", F.lit(True)), WATCHED_FIELDS, known)
+    return seen.select(*BOOKING_KEY, "snapshot_id", *WATCHED_FIELDS, "is_new")
 
 
 def link_sightings(seen: DataFrame) -> DataFrame:

@@ -46,9 +46,8 @@ class BillingChangeStream(SnapshotStream):
         log_failures(late, "late snapshots", self.late.path)
 
         timely = records.join(late, "snapshot_id", "left_anti")
-        sightings = history.billing_sightings(self.rows_of(timely), timely)
-        arrived = sightings.withColumn("is_new", F.lit(True))
-        timeline = history.link_sightings(arrived.unionByName(known, allowMissingColumns=True))
+        sightings = history.billing_sightings(self.rows_of(timely), timely, known)
+        timeline = history.link_sightings(sightings)
         with temporary_table(timeline.where("is_new")) as linked:
             self.alerts.append(history.billing_alerts(linked), batch)
             self.last_known.upsert(linked.where("is_last"), batch)
